@@ -2,6 +2,7 @@
 
 A sum of doubles depends on the order of its terms, and so on how Spark splits the data. Amounts
 are therefore turned into whole cents, summed as 64-bit integers and turned back at the very end.
+That holds sums up to 9 * 10 ** 16; beyond it Spark raises an overflow error.
 """
 
 from pyspark.sql import Column
@@ -45,3 +46,16 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
 def sum_cents(amount: Column) -> Column:
     """Aggregate: the exact sum of the finite amounts in cents, 0 if there are none."""
     return F.coalesce(F.sum(to_cents(amount)), F.lit(0))
+
+
+def as_decimal(amount: Column) -> Column:
+    """The amount to the cent, with room for 35 digits; null if it is not finite.
+
+    It is slower than `to_cents`, and serves where one absurd amount must not stop a job.
+    """
+    return amount.try_cast("decimal(37,2)")
+
+
+def sum_decimals(decimal: Column) -> Column:
+    """Aggregate: the exact sum as a double, 0 if there is nothing to add."""
+    return F.coalesce(F.sum(decimal).cast("double"), F.lit(0.0))

@@ -16,6 +16,7 @@ from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 MAX_ARRAY_SIZE = 128
+TILE_SIZE = 512
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def small_pairs(baskets: Baskets) -> DataFrame:
 
 def tiled_pairs(pruned: DataFrame) -> DataFrame:
     """The distinct pairs a < b in what is left of large baskets, made in tiles of bounded size."""
-    n_blocks, block = F.ceil(F.col("size") / MAX_ARRAY_SIZE), F.col("block")
+    n_blocks, block = F.ceil(F.col("size") / TILE_SIZE), F.col("block")
     blocks = pruned.groupBy("basket", "size", F.pmod(F.xxhash64("item"), n_blocks).alias("block"))
     blocks = blocks.agg(F.collect_list("item").alias("items"))
     facing = blocks.select(

@@ -58,6 +58,7 @@ def forecast_units(sales: DataFrame, cutoff: date | None, horizon: int = HORIZON
         (F.sum("sold") / (F.max("age") + 1)).alias("baseline_units"),
         _daily_rate(SHARE_HALF_LIFE).alias("rate"),
     )
+    expected = F.col("rate") * momentum * weekday_factor
     return (
         stores.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("date", F.date_add(F.lit(cutoff), "ahead"))
@@ -67,6 +68,6 @@ def forecast_units(sales: DataFrame, cutoff: date | None, horizon: int = HORIZON
             "date",
             F.coalesce("units", F.lit(0)).alias("actual_units"),
             "baseline_units",
-            F.greatest(F.col("rate") * momentum * weekday_factor, F.lit(0.0)).alias("forecast_units"),
+            F.round(F.greatest(expected, F.lit(0.0)), 4).alias("forecast_units"),
         )
     )

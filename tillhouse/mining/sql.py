@@ -1,5 +1,26 @@
 """What the queries of this package return, stated independently in DuckDB SQL for the tests."""
 
+from tillhouse.reports.sql import CUSTOMER_ACTIVITY
+
+# The customers that are put into segments.
+CUSTOMER_POINTS = f"FROM ({CUSTOMER_ACTIVITY}) WHERE customer_id <> 'C0'"
+
+# What may be recommended to whom, and the plain choice of the most widely bought products.
+RECOMMENDATION_STEPS = """
+    sales AS (
+        FROM (SELECT *, date > max(date) OVER () - 28 AS is_later FROM fact_sales)
+        WHERE customer_id <> 'C0'),
+    bought AS (SELECT DISTINCT customer_id, product_id FROM sales WHERE NOT is_later),
+    products AS (
+        SELECT product_id, row_number() OVER (ORDER BY count(*) DESC, product_id) AS standing
+        FROM bought GROUP BY product_id),
+    by_popularity AS (
+        SELECT customer_id, product_id,
+            row_number() OVER (PARTITION BY customer_id ORDER BY standing) AS place
+        FROM (SELECT customer_id, count(*) AS n_bought FROM bought GROUP BY customer_id)
+        JOIN products ON standing <= n_bought + 10
+        ANTI JOIN bought USING (customer_id, product_id) QUALIFY place <= 10)"""
+
 _BOUGHT = """
     bought AS MATERIALIZED (
         SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, store_id, date) AS visit, product_id

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_lines import parse_object
+from tillhouse.operators.parsing import evaluated_once
 
 # How the types that Spark finds in JSON values are declared in a table.
 _DECLARED_AS = {
@@ -27,11 +28,14 @@ def infer_fields(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``data_type`` is the kind that all of the field's non-null values share: bigint, double,
     boolean, struct or array, and string if they share none. ``declared_type`` spells it out with
-    its nested fields. Every line counts, and each task passes on one row per field.
+    its nested fields. An object without any field shows as a null ``column_name``. Every line
+    counts, and each task passes on one row per field.
     """
     fields = parse_object(F.col("line_text"), "map<string, variant>")
     return (
-        lines.select(*by, F.explode(fields).alias("column_name", "value"))
+        lines.select(*by, evaluated_once(fields).alias("fields"))
+        .where(F.col("fields").isNotNull())
+        .select(*by, F.explode_outer("fields").alias("column_name", "value"))
         .groupBy(*by, "column_name")
         .agg(_declared(F.schema_of_variant_agg("value")).alias("declared_type"))
         .withColumn("data_type", F.lower(F.substring_index("declared_type", "<", 1)))

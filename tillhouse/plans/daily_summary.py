@@ -5,6 +5,8 @@ in again, perhaps after further runs have added to it, the share is taken out fi
 can be repeated freely, and never needs an earlier day of silver.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,17 +64,25 @@ class DailySummary:
         """Merge in one ingestion day, by default the newest. Days must come in their order."""
         partition = partition or silver.newest_partition()
         day = day_of(partition)
-        self._folder.finish_rewrite()
-        stored = self._folder.read()
-        (latest,) = stored.select(F.max("last_day")).first()
+        latest = self._latest_day()
         if latest is not None and day < latest:
             raise ValueError(f"cannot fold in {day} after {latest}; rebuild the summary instead")
 
         changes = _contributions(silver.read([partition]))
         if day == latest:
-            changes = changes.unionByName(_withdrawals(stored.where(F.col("last_day") == day)))
+            folded_before = self._folder.read().where(F.col("last_day") == day)
+            changes = changes.unionByName(_withdrawals(folded_before))
         self._folder.merge(changes, lambda old, new: _add_up(old.unionByName(new)))
 
+    def catch_up(self, silver: Silver) -> None:
+        """Fold in the last folded day, which may have grown, and every day after it."""
+        if (latest := self._latest_day()) is None:
+            self.rebuild(silver.read_all())
+            return
+        for partition in sorted(silver.partitions(), key=day_of):
+            if day_of(partition) >= latest:
+                self.fold(silver, partition)
+
     def read(self) -> DataFrame:
         """The summary, with the ``action`` that the latest ingestion day took on each group."""
         stored = self._folder.read()
@@ -83,3 +93,7 @@ class DailySummary:
             .otherwise("updated")
         )
         return with_revenue(stored.select("date", "store_id", *MEASURES, action.alias("action")))
+
+    def _latest_day(self) -> date | None:
+        self._folder.finish_rewrite()
+        return self._folder.read().select(F.max("last_day")).first()[0]

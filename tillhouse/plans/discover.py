@@ -23,7 +23,7 @@ def discover_schema(
     A rerun replaces the table's schema. The catalog ignores case, so of field names that differ
     only in case the table shows the least; the result lists them all.
     """
-    fields = materialize(infer_fields(read_lines(spark, landing)))
+    fields = materialize(infer_fields(read_lines(spark, landing)).dropna(subset="column_name"))
     found = fields.orderBy("column_name").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the files under {landing} have more than {MAX_COLUMNS} field names")
@@ -33,7 +33,7 @@ def discover_schema(
         columns.setdefault(field.column_name.lower(), (field.column_name, field.declared_type))
     if columns:
         table = Warehouse(spark, database).full_name(RAW_PREFIX + name)
-        location = files.FileSystem(spark, landing).qualified(landing)
+        location = files.literal(files.FileSystem(spark, landing).qualified(landing))
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(
             f"CREATE TABLE {table} ({ddl(dict(columns.values()))}) USING json "

@@ -29,7 +29,14 @@ QUANTITIES = (1, 5)
 PRICE_CENTS = (100, 50_000)
 AGE_DAYS = (0, 365)
 
-# Made-up names.
+# Made-up stores and names.
+STORES = (
+    ("S1", "Harbour Market", "Eastwick"),
+    ("S2", "Mill Lane", "Northolm"),
+    ("S3", "Old Granary", "Westerby"),
+    ("S4", "Station Arcade", "Southmere"),
+    ("S5", "Orchard Corner", "Midvale"),
+)
 PRODUCT_WORDS = "Anchor Basket Candle Drum Easel Flask Globe Hammock Inkwell Jug Kettle Lantern"
 GIVEN_NAMES = "Alva Bruno Cleo Dario Edda Femi Greta Hiro Ines Jonas Kaya Luca Mira Nico Oona Pavel"
 FAMILY_NAMES = "Ashvale Birchmoor Cloverby Dunmere Elmhollow Fernwick Gorsedale Hazelby Ivyford"

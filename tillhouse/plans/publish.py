@@ -4,11 +4,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.money import from_cents, sum_cents
 from tillhouse.model import FACT_SALES
 from tillhouse.operators.cleaning import conform
+from tillhouse.operators.measures import control_totals
 from tillhouse.operators.star import newest_dimension, split_star
 from tillhouse.sources.gold import write_star
 from tillhouse.sources.silver import Silver
@@ -28,14 +27,10 @@ def publish_newest_day(spark: SparkSession, silver_path: str, gold: str) -> Publ
     """Overwrite the four gold folders with the star of silver's latest ingestion day."""
     star = dict(split_star(conform(Silver(spark, silver_path).read_newest_day())))
     seen = Observation()
-    star[FACT_SALES.name] = star[FACT_SALES.name].observe(
-        seen,
-        F.count("*").alias("rows_read"),
-        from_cents(sum_cents(F.col("total_amount"))).alias("revenue"),
-    )
+    star[FACT_SALES.name] = star[FACT_SALES.name].observe(seen, *control_totals())
     write_star(spark, star, gold)
 
-    result = Published(**seen.get)
+    result = Published(seen.get["n_rows"], seen.get["revenue"])
     log.info("rows read: %d", result.rows_read)
     return result
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import as_utc
 from tillhouse.model import DIMENSIONS, FACT_SALES
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.measures import count_stages, summarise, with_revenue
+from tillhouse.operators.measures import control_totals, count_stages
 from tillhouse.plans.discover import discover_schema
 from tillhouse.plans.ingest import ingest_batch
 from tillhouse.plans.load import replace_tables
@@ -80,8 +80,8 @@ class Run:
             {**cleaned, "silver_rows": published["rows_read"], "revenue": published["revenue"]},
         )
         dimensions = count_stages({table.name: warehouse.read(table.name) for table in DIMENSIONS})
-        facts = with_revenue(summarise(warehouse.read(FACT_SALES.name))).select(
-            F.lit(FACT_SALES.name).alias("stage"), F.col("n_sales").alias("n_rows"), "revenue"
+        facts = warehouse.read(FACT_SALES.name).select(
+            F.lit(FACT_SALES.name).alias("stage"), *control_totals()
         )
         return union_all([lake_stages, dimensions, facts])
 

@@ -7,7 +7,7 @@ from tillhouse.functions.batch_names import batch_time, is_batch
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.json_lines import is_blank, parse_object
 from tillhouse.functions.logic import any_of, fails
-from tillhouse.functions.money import is_finite, nearest_cent
+from tillhouse.functions.money import as_decimal, is_finite, nearest_cent, sum_decimals
 from tillhouse.model import RAW_TYPES, SALE_FIELDS
 from tillhouse.operators import cleaning
 from tillhouse.operators.inference import infer_fields
@@ -141,11 +141,12 @@ def drift(lines: DataFrame) -> DataFrame:
     old_type, new_type = F.col("old_type"), F.col("new_type")
     kind = F.when(old_type.isNull(), "added").when(new_type.isNull(), "removed").otherwise("retyped")
     return (
-        fields.join(batches, "object_key")
+        fields.dropna(subset="column_name")
+        .join(batches, "object_key")
         .select("column_name", sides)
         .groupBy("place", "column_name")
         .agg(F.max(old_type).alias("old_type"), F.max(new_type).alias("new_type"))
-        .where(~old_type.eqNullSafe(new_type))
+        .where((place > 1) & ~old_type.eqNullSafe(new_type))
         .join(batches, "place")
         .select("object_key", "column_name", kind.alias("change_kind"), old_type, new_type)
     )
@@ -156,9 +157,7 @@ def total_audit(lines: DataFrame) -> DataFrame:
     supplied, recomputed = F.col("supplied"), F.col("total_amount")
     distinct = _distinct_per_batch(lines).withColumn("supplied", nearest_cent(recomputed))
     is_given = is_finite(supplied)
-    # A supplied total can be any number at all, so it gets more room than 64 bits of cents.
-    difference = supplied.try_cast("decimal(37,2)") - recomputed.try_cast("decimal(37,2)")
-    net_difference = F.sum(F.when(is_given & (supplied != recomputed), difference))
+    difference = F.when(supplied != recomputed, as_decimal(supplied) - as_decimal(recomputed))
     return (
         cleaning.apply_rules(distinct)
         .where(is_finite(recomputed))
@@ -168,7 +167,7 @@ def total_audit(lines: DataFrame) -> DataFrame:
             F.count_if(fails(is_given)).alias("n_missing"),
             F.count_if(is_given & (supplied < recomputed)).alias("n_under"),
             F.count_if(is_given & (supplied > recomputed)).alias("n_over"),
-            F.coalesce(net_difference.cast("double"), F.lit(0.0)).alias("net_difference"),
+            sum_decimals(difference).alias("net_difference"),
         )
     )
 

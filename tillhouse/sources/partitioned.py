@@ -57,18 +57,18 @@ class PartitionedFolder:
 
     def append(self, rows: DataFrame, *, regroup: bool = True) -> None:
         """Add the rows. Turn ``regroup`` off to save a shuffle if they share one partition."""
+        self.finish_rewrite()
         with self._files.adding_to(self.path, depth=len(self.partition_by)) as folder:
             self._writer(rows, regroup).parquet(folder)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything in the folder."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite")
+        self._overwrite(self.path, rows, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and leave the others alone."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        self.finish_rewrite()
+        self._overwrite(self.path, rows, "dynamic")
 
     def rewrite(self, partitions: Sequence[Partition], rows: DataFrame) -> None:
         """Make the partitions hold exactly ``rows``, which may be computed from them.
@@ -93,10 +93,9 @@ class PartitionedFolder:
             return
         note = json.loads(text)
         rows = self.spark.read.schema(self.schema).parquet(files.literal(note["saved"]))
-        self.overwrite_partitions(rows)
+        self._overwrite(self.path, rows, "dynamic")
         for partition in set(map(tuple, note["partitions"])) - set(self.partitions_of(rows)):
-            no_rows = self._writer(rows.limit(0)).option("partitionOverwriteMode", "static")
-            no_rows.parquet(self._folder(partition), mode="overwrite")
+            self._overwrite(self._folder(partition), rows.limit(0), "static")
         self._files.write_text(note_path, "")
 
     def merge(
@@ -126,6 +125,9 @@ class PartitionedFolder:
         levels = zip(self.partition_by, partition, strict=True)
         return files.join(self.path, *(f"{name}={value}" for name, value in levels))
 
+    def _overwrite(self, path: str, rows: DataFrame, mode: str) -> None:
+        self._writer(rows).option("partitionOverwriteMode", mode).parquet(path, mode="overwrite")
+
     def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         rows = rows.select(*self.schema.names)

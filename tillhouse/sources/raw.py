@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.batch_names import batch_name, batch_time, is_batch, without_part
 from tillhouse.operators.parsing import parse_sales
 from tillhouse.sources import files
+from tillhouse.sources.scratch import materialize
 
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -59,6 +60,12 @@ def read_lines(spark: SparkSession, landing: str, keys: Sequence[str] | None = N
     return _name_lines(text, landing)
 
 
+def read_numbered_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """All lines with a unique ``line_id``. They are written down, so that the ids stay put."""
+    lines = read_lines(spark, landing)
+    return materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+
+
 def read_sales(spark: SparkSession, landing: str, keys: Sequence[str] | None = None) -> DataFrame:
     """The object_key and typed raw fields of each line of the given objects, or of all."""
     return parse_sales(read_lines(spark, landing, keys), keep=["object_key"])

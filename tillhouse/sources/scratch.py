@@ -6,12 +6,15 @@ Everything goes below the shared folder that the cluster names in ``spark.checkp
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
 
 SETTING = "spark.checkpoint.dir"
+_TEMPORARY_FOLDER = "tillhouse.temporaryFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +31,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    parent = spark.conf.get(_TEMPORARY_FOLDER, None) or shared_folder(spark)
+    return files.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that the block makes, once it has succeeded.
+
+    DataFrames that were built on them must be written or collected within the block.
+    """
+    shared = shared_folder(spark)
+    with files.FileSystem(spark, shared).work_folder(shared) as folder:
+        spark.conf.set(_TEMPORARY_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_TEMPORARY_FOLDER)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ class Silver(PartitionedFolder):
                 return partition
         raise FileNotFoundError(f"no ingestion day under {self.path}")
 
+    def read_all(self) -> DataFrame:
+        """The rows of all days. Unlike `read` it fails if there are none, as on a wrong path."""
+        self.newest_partition()
+        return self.read()
+
     def read_newest_day(self) -> DataFrame:
         """The rows of the latest day. Files of other days are not even listed."""
         return self.read([self.newest_partition()])

@@ -68,9 +68,11 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. They may be computed from it."""
-        with self._files.adding_to(self._location(name)) as folder:
-            self._write_like(name, rows, folder)
-        self.spark.catalog.refreshTable(self.full_name(name))
+        try:
+            with self._files.adding_to(self._location(name)) as folder:
+                self._write_like(name, rows, folder)
+        finally:
+            self.spark.catalog.refreshTable(self.full_name(name))
 
     def replace(
         self, contents: Mapping[str, DataFrame], on_replaced: Callable[[str], None] | None = None
