@@ -151,12 +151,19 @@ def _events(random: Random) -> list[dict]:
 def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     random = Random(seed)
     silver = _sales(random, 120)
+    # Keys with very few sales, where a single row decides a result.
+    rare = [
+        {**row, **{key: f"rare {random.randrange(90)}" for key in ("customer_id", "product_id")}}
+        for row in _sales(random, 160)
+    ]
+    rare += [sale(customer_id="one day", store_id=store) for store in ("S7", "S8")]
+    rare += [sale(customer_id="no day", store_id="undated", date=None, total_amount=NAN)]
     return write_dataset(
         folder,
         raw_lines=_raw_lines(random),
-        silver_sales=silver,
+        silver_sales=silver + rare[-60:],
         gold_records=_gold_records(),
-        fact_sales=silver[::3] + _sales(random, 1200),
+        fact_sales=silver[::3] + _sales(random, 1200) + rare,
         dim_store=[(key, *random.choices(TEXTS, k=2)) for key in [*STORES[1:], "S9"]],
         dim_product=[(key, *random.choices(TEXTS[:4], k=2)) for key in [*PRODUCTS[1:], "P9"]],
         dim_customer=[(key, random.choice(TEXTS)) for key in [*CUSTOMERS[:-3], "C99"]],

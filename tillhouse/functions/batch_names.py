@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import as_utc
 
-_BATCH_NAME = r"\Asales_((?!0000)[0-9]{8}_[0-9]{6})\.json\z"
+_BATCH_NAME = r"\Asales_(?!0000)[0-9]{8}_(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\.json\z"
+_NAME_FORMAT = "'sales_'yyyyMMdd_HHmmss'.json'"
 
 
 def batch_name(moment: datetime) -> str:
@@ -19,25 +20,20 @@ def batch_name(moment: datetime) -> str:
     return f"sales_{as_utc(moment):%Y%m%d_%H%M%S}.json"
 
 
+def is_batch(key: Column) -> Column:
+    """Whether the key's last segment is a batch name with a real date and time."""
+    name = F.substring_index(key, "/", -1)
+    # This runs on every raw line, and a cast checks a date much faster than a formatter does.
+    day = F.concat_ws("-", name.substr(7, 4), name.substr(11, 2), name.substr(13, 2))
+    return name.rlike(_BATCH_NAME) & day.try_cast("date").isNotNull()
+
+
 def batch_time(key: Column) -> Column:
-    """The time in the key's last segment; null unless that is a batch name with a real time."""
-    digits = F.regexp_extract(F.substring_index(key, "/", -1), _BATCH_NAME, 1)
-    in_utc = F.concat(F.nullif(digits, F.lit("")), F.lit("Z"))
-    return F.try_to_timestamp(in_utc, F.lit("yyyyMMdd_HHmmssX"))
+    """The time in the key's last segment; null unless the key names a batch."""
+    in_utc = F.concat(F.substring_index(key, "/", -1), F.lit("Z"))
+    return F.when(is_batch(key), F.try_to_timestamp(in_utc, F.lit(f"{_NAME_FORMAT}X")))
 
 
 def batch_epoch(key: Column) -> Column:
     """`batch_time` in seconds since 1970."""
     return F.unix_seconds(batch_time(key))
-
-
-def is_batch(key: Column) -> Column:
-    """Whether the key names a batch."""
-    return batch_time(key).isNotNull()
-
-
-def without_part(path: Column) -> Column:
-    """The object that a file belongs to: its folder for a ``part-`` file, else the file itself."""
-    name = F.substring_index(path, "/", -1)
-    folder = F.left(path, F.length(path) - F.length(name) - 1)
-    return F.when(name.startswith("part-"), folder).otherwise(path)

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DATE_FORMATS, parse_any_date
+from tillhouse.functions.logic import any_of
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -24,7 +25,8 @@ def is_well_quoted(record: Column) -> Column:
 def split_record(record: Column) -> Column:
     """The record's fields, still in their quotes; null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(is_well_quoted(record), fields)
+    is_plain = ~any_of(record.contains(character) for character in '"\r\n')
+    return F.when(is_plain, F.split(record, ",")).when(is_well_quoted(record), fields)
 
 
 def unquote(field: Column) -> Column:

@@ -9,17 +9,20 @@ def is_blank(line: Column) -> Column:
     return F.when(line.startswith("{"), False).otherwise(line.rlike(r"\A[ \t]*\r?\z"))
 
 
-def parse_object(line: Column, data_type: str) -> Column:
-    """The line as a struct or map of ``data_type``; null unless it is one complete JSON object.
+def parse_line(line: Column, data_type: str) -> Column:
+    """The line parsed as a struct or map of ``data_type``, to be taken out by `whole_object`.
 
     A field of the wrong type is null and leaves the others alone. On its own, Spark's parser
     stops after the first value and unpacks arrays. Parsing the line as a member of an enclosing
     object makes anything after that value a syntax error, at no second pass over the text.
     """
-    enclosed = F.from_json(
+    return F.from_json(
         F.concat(F.lit('{"line":'), line, F.lit(',"ended":true}')),
         f"line {data_type}, ended boolean",
         {"allowSingleQuotes": "false"},
     )
-    # The lambda binds the parsed value once; two plain field accesses would parse it twice.
-    return F.transform(F.array(enclosed), lambda parsed: F.when(parsed.ended, parsed.line))[0]
+
+
+def whole_object(parsed: Column) -> Column:
+    """The value that `parse_line` found; null unless the line was one complete JSON object."""
+    return F.when(parsed["ended"], parsed["line"])

@@ -63,48 +63,55 @@ def _nodes(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     return union_all(parts).groupBy("item").agg(*sums)
 
 
-def _pooled(large: DataFrame, offers: DataFrame) -> DataFrame:
+def _edges(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of the score of ``id`` that goes to ``target``."""
+    targets = nodes.select(F.col("item").alias("other"), F.col("id").alias("target"))
+    share = F.col("weight") / F.col("strength")
+    edges = _both_ways(pairs).join(nodes, "item").join(targets, "other")
+    return edges.select("id", "target", share.alias("share"))
+
+
+def _stakes(large: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of the score of ``id`` that goes to each other item of a large basket."""
+    members = large.where(F.col("size") > 1).join(nodes, "item")
+    return members.select("basket", "id", (1 / F.col("strength")).alias("share"))
+
+
+def _pooled(stakes: DataFrame, scores: DataFrame) -> DataFrame:
     """What each item receives from the other items of each of its large baskets."""
-    paid = large.join(offers, "item")
-    pools = paid.groupBy("basket").agg(F.sum("offer").alias("pool"))
-    amount = F.col("pool") - F.col("offer")
-    return attach(paid, pools, "basket").select("item", "strength", amount.alias("amount"))
+    paid = stakes.join(scores, "id").withColumn("paid", F.col("score") * F.col("share"))
+    pools = paid.groupBy("basket").agg(F.sum("paid").alias("pool"))
+    return attach(paid, pools, "basket").select("id", F.col("pool") - F.col("paid"))
 
 
 def page_rank(baskets: Baskets, iterations: int = ITERATIONS) -> DataFrame:
     """item, n_neighbours and ``score`` after that many iterations from equal scores."""
     pairs = materialize(small_pairs(baskets).groupBy("a", "b").agg(F.count("*").alias("weight")))
-    nodes = materialize(_nodes(baskets, pairs))
-    strength = F.col("strength")
+    nodes = materialize(_nodes(baskets, pairs).withColumn("id", F.monotonically_increasing_id()))
     n_items, n_isolated, max_degree = nodes.select(
-        F.count("*"), F.count_if(strength == 0), F.max("n_neighbours")
+        F.count("*"), F.count_if(F.col("strength") == 0), F.max("n_neighbours")
     ).first()
     if n_items == 0:
         return nodes.select("item", "n_neighbours", F.lit(0.0).alias("score"))
+    edges = materialize(_edges(pairs, nodes))
+    stakes = None if baskets.large is None else materialize(_stakes(baskets.large, nodes))
 
-    # Each edge carries the strength of the item it leads to, so an iteration is a single join.
-    linked = nodes.where(strength > 0).select("item", strength)
-    edges = materialize(_both_ways(pairs).join(linked, "item"))
-    large = None if baskets.large is None else materialize(baskets.large.join(linked, "item"))
-
-    # An item's offer is its score per unit of weight. Isolated items all have the same score, and
-    # give it to everyone, so it follows from a formula and takes no pass over the data.
+    # Isolated items all have the base score, and give it to everyone. So it follows from a formula
+    # and takes no pass over the data.
     base_score = 1 / n_items
-    offers = linked.select("item", (base_score / strength).alias("offer"))
+    scores = nodes.select("id", F.lit(base_score).alias("score"))
     for done in range(1, iterations + 1):
         base_score = (1 - DAMPING + DAMPING * n_isolated * base_score) / n_items
-        senders = offers.withColumnRenamed("item", "other")
         if max_degree > HUB_DEGREE:
-            sent = attach(edges, senders, "other")
+            sent = attach(edges, scores, "id")
         else:
-            sent = edges.join(senders.hint("shuffle_hash"), "other")
-        received = sent.select("item", strength, (F.col("offer") * F.col("weight")).alias("amount"))
-        if large is not None:
-            received = received.union(_pooled(large, offers))
-        score = base_score + DAMPING * F.sum("amount")
-        offers = received.groupBy("item").agg((score / F.max(strength)).alias("offer"))
-        if large is not None or done % ITERATIONS_PER_WRITE == 0:
-            offers = materialize(offers)
-
-    score = F.coalesce(F.col("offer") * strength, F.lit(base_score))
-    return nodes.join(offers, "item", "left").select("item", "n_neighbours", score.alias("score"))
+            sent = edges.join(scores.hint("shuffle_hash"), "id")
+        received = sent.select("target", F.col("score") * F.col("share")).toDF("id", "amount")
+        if stakes is not None:
+            received = received.union(_pooled(stakes, scores))
+        scores = received.groupBy("id").agg((base_score + DAMPING * F.sum("amount")).alias("score"))
+        if stakes is not None or done % ITERATIONS_PER_WRITE == 0:
+            scores = materialize(scores)
+
+    score = F.coalesce("score", F.lit(base_score))
+    return nodes.join(scores, "id", "left").select("item", "n_neighbours", score.alias("score"))

@@ -62,47 +62,55 @@ def identity_clusters(silver: DataFrame) -> DataFrame:
 
 
 def _similar_spellings(spellings: DataFrame) -> DataFrame:
-    """spelling, matched_spelling and match_kind for spellings that differ in at most one word.
+    """name_id, matched_id and match_kind for spellings that differ in one word.
 
     Each word is looked up, along with the other words of its name, under the few forms that one
-    slip of the pen or a shortening would give it. No two names are ever compared.
+    slip of the pen or a shortening would give it. No two names are ever compared, and all that is
+    shuffled are hashes.
     """
     word, name_words = F.col("word"), F.split("spelling", " ")
-    in_context = spellings.withColumn("word", F.explode(name_words)).withColumn(
-        "others", F.array_remove(name_words, word)
+    others = F.array_remove(name_words, word)
+    in_context = spellings.withColumn("word", F.explode(name_words)).select(
+        "name_id",
+        word,
+        F.xxhash64(F.array_join(others, " ")).alias("context"),
+        F.size(others).alias("n_others"),
     )
-    # A single word is too little to go on.
-    in_context = in_context.where(F.size("others") > 0)
-
-    def if_typable(forms: Column) -> Column:
-        return F.when(F.length(word).between(*TYPO_LENGTHS), forms).otherwise(F.array())
-
-    masked = if_typable(names.with_a_letter_masked(word))
-    index = (
-        in_context.withColumn("form", F.explode(F.array_append(masked, word)))
-        .groupBy("others", "form")
-        .agg(F.min("spelling").alias("matched_spelling"))
-    )
-    altered = F.concat(
-        names.with_a_letter_dropped(word), names.with_letters_swapped(word), names.beginnings(word)
+    # A single word is too little to go on, and other words that no second name has lead nowhere.
+    shared = in_context.where(F.col("n_others") > 0).groupBy("context").count()
+    contested = materialize(
+        attach(in_context, shared.where(F.col("count") > 1), "context", "left_semi")
     )
-    forms = F.concat(masked, if_typable(altered), F.array(F.left(word, F.lit(1))))
-    form = F.col("form")
-    probes = in_context.withColumn("form", F.explode(F.array_distinct(forms)))
-    probes = probes.where((form != word) & (form != ""))
 
+    def looked_up_as(*typo_forms: Column, plain_form: Column) -> DataFrame:
+        typos = F.when(F.length(word).between(*TYPO_LENGTHS), F.concat(*typo_forms))
+        forms = F.array_append(F.coalesce(typos, F.array()), plain_form)
+        keyed = contested.withColumn("form", F.explode(forms))
+        return keyed.withColumn("key", F.xxhash64("form"))
+
+    masked, form = names.with_a_letter_masked(word), F.col("form")
+    index = looked_up_as(masked, plain_form=word).groupBy("context", "key")
+    probes = looked_up_as(
+        masked,
+        names.with_a_letter_dropped(word),
+        names.with_letters_swapped(word),
+        names.beginnings(word),
+        plain_form=word.substr(1, 1),
+    )
     kind = (
         F.when(F.length(form) == 1, "initial")
         .when(F.length(form) < F.length(word) - 1, "shortened")
         .otherwise("misspelt")
     )
-    changed = attach(probes, index, ["others", "form"]).select(
-        "spelling", "matched_spelling", kind.alias("match_kind")
-    )
-    without_word = in_context.where(F.size("others") > 1).select(
-        "spelling", F.array_join("others", " "), F.lit("extra_word")
+    changed = attach(
+        probes.where((form != word) & (form != "")).withColumn("match_kind", kind),
+        index.agg(F.min("name_id").alias("matched_id")),
+        ["context", "key"],
+    ).select("name_id", "matched_id", "match_kind")
+    without_word = in_context.where(F.col("n_others") > 1).select(
+        "name_id", "context", F.lit("extra_word")
     )
-    return changed.where(F.col("spelling") != F.col("matched_spelling")).union(without_word)
+    return changed.where(F.col("name_id") != F.col("matched_id")).union(without_word)
 
 
 def fuzzy_matches(silver: DataFrame, customers: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -124,13 +132,16 @@ def fuzzy_matches(silver: DataFrame, customers: DataFrame, min_score: float = 0.
         .withColumn("store_id", F.explode(F.array("store_id", F.lit(None))))
         .select("customer_id", "spelling", F.struct("store_id").alias("place"))
         .distinct()
+        .withColumn("name_id", F.xxhash64("spelling"))
     )
-    spellings = accounts.select("spelling").distinct()
+    spellings = accounts.select("name_id", "spelling").distinct()
     likenesses = _similar_spellings(spellings).union(
-        spellings.select("spelling", "spelling", F.lit("same_words"))
+        spellings.select("name_id", "name_id", F.lit("same_words"))
     )
-    bearers = accounts.groupBy(F.col("spelling").alias("matched_spelling"), "place").agg(
-        F.min("customer_id").alias("matched_customer_id"), F.count("*").alias("n_bearers")
+    bearers = (
+        accounts.withColumnsRenamed({"name_id": "matched_id", "spelling": "matched_spelling"})
+        .groupBy("matched_id", "matched_spelling", "place")
+        .agg(F.min("customer_id").alias("matched_customer_id"), F.count("*").alias("n_bearers"))
     )
 
     shares_store = F.col("place.store_id").isNotNull()
@@ -142,7 +153,7 @@ def fuzzy_matches(silver: DataFrame, customers: DataFrame, min_score: float = 0.
     )
     ids = "customer_id", "matched_customer_id"
     proposals = (
-        attach(accounts.join(likenesses, "spelling"), bearers, ["matched_spelling", "place"])
+        attach(accounts.join(likenesses, "name_id"), bearers, ["matched_id", "place"])
         .withColumns({"shares_store": shares_store, "score": F.round(score, 4)})
         .where((F.col(ids[0]) != F.col(ids[1])) & (F.col("score") >= min_score))
         .withColumn("pair", F.sort_array(F.array(*ids)))

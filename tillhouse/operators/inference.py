@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_lines import parse_object
+from tillhouse.functions.json_lines import parse_line, whole_object
 from tillhouse.operators.parsing import evaluated_once
 
 # How the types that Spark finds in JSON values are declared in a table.
@@ -31,11 +31,12 @@ def infer_fields(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     its nested fields. An object without any field shows as a null ``column_name``. Every line
     counts, and each task passes on one row per field.
     """
-    fields = parse_object(F.col("line_text"), "map<string, variant>")
+    parsed = parse_line(F.col("line_text"), "map<string, variant>")
+    fields = whole_object(F.col("parsed"))
     return (
-        lines.select(*by, evaluated_once(fields).alias("fields"))
-        .where(F.col("fields").isNotNull())
-        .select(*by, F.explode_outer("fields").alias("column_name", "value"))
+        lines.select(*by, evaluated_once(parsed).alias("parsed"))
+        .where(fields.isNotNull())
+        .select(*by, F.explode_outer(fields).alias("column_name", "value"))
         .groupBy(*by, "column_name")
         .agg(_declared(F.schema_of_variant_agg("value")).alias("declared_type"))
         .withColumn("data_type", F.lower(F.substring_index("declared_type", "<", 1)))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import split_record, unquote
-from tillhouse.functions.json_lines import is_blank, parse_object
+from tillhouse.functions.json_lines import is_blank, parse_line, whole_object
 from tillhouse.functions.logic import fails
+from tillhouse.functions.money import is_finite
 from tillhouse.model import RAW_SCHEMA, RAW_TYPES, Table
 
 # Spark reads these texts as infinities too. The raw format knows only Infinity and -Infinity.
@@ -20,11 +21,12 @@ def evaluated_once(value: Column) -> Column:
 
 
 def _raw_field(name: str) -> Column:
-    value = F.col("record")[name]
+    value = whole_object(F.col("parsed"))[name]
     if RAW_TYPES[name] == "double":
         spelling = F.get_json_object("line_text", f"$.{name}")
-        is_foreign = (F.abs(value) == float("inf")) & spelling.isin(*_OTHER_INFINITIES)
-        value = F.when(is_foreign, None).otherwise(value)
+        value = F.when(is_finite(value) | value.isNull(), value).when(
+            ~spelling.isin(*_OTHER_INFINITIES), value
+        )
     return value.alias(name)
 
 
@@ -34,11 +36,11 @@ def parse_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A mistyped field is null, and a line that is no JSON object has 14 nulls. ``keep`` may name
     ``is_object``, which tells such a line from an object that has none of the fields.
     """
-    record = parse_object(F.col("line_text"), f"struct<{RAW_SCHEMA}>")
+    parsed = parse_line(F.col("line_text"), f"struct<{RAW_SCHEMA}>")
     return (
         lines.where(~is_blank(F.col("line_text")))
-        .withColumn("record", evaluated_once(record))
-        .withColumn("is_object", F.col("record").isNotNull())
+        .withColumn("parsed", evaluated_once(parsed))
+        .withColumn("is_object", whole_object(F.col("parsed")).isNotNull())
         .select(*keep, *map(_raw_field, RAW_TYPES))
     )
 

@@ -11,13 +11,13 @@ from tillhouse.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE
 from tillhouse.operators import cleaning, star
 from tillhouse.operators.measures import count_stages
 from tillhouse.operators.parsing import parse_sales
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_for_parsing, read_table
 
 
 def _raw_sales(spark: SparkSession, dataset: str) -> DataFrame:
     """The object_key and typed fields of the lines of all batches."""
-    lines = read_table(spark, dataset, "raw_lines").where(is_batch(F.col("object_key")))
-    return parse_sales(lines, keep=["object_key"])
+    lines = read_for_parsing(spark, dataset, "raw_lines", "line_id")
+    return parse_sales(lines.where(is_batch(F.col("object_key"))), keep=["object_key"])
 
 
 def filename_epoch(spark: SparkSession, dataset: str) -> DataFrame:

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import Draws
 from tillhouse.operators.copies import number_copies
-from tillhouse.operators.joins import attach
-
-# A stratum is cut into 2 ** 12 slots by its rows' draws. Only one slot is ever sorted.
-SLOT_BITS = 12
+from tillhouse.operators.joins import union_all
+from tillhouse.sources.scratch import materialize
 
 
 def with_draw(rows: DataFrame, seed: int) -> DataFrame:
@@ -20,37 +18,32 @@ def with_draw(rows: DataFrame, seed: int) -> DataFrame:
 def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
     """Exactly ceil(n / ``one_in``) of each stratum's n rows, with a ``weight`` that sums to n.
 
-    The sample is the rows with the least draws. A histogram of the draws shows the slot in which
-    a stratum's quota runs out: lower slots are taken whole, and that one alone is ranked.
+    The sample is the rows with the least draws. A draw tells a row's rank to within a margin, so
+    only the rows near the quota, on the order of the square root of n, are ever sorted (Meng,
+    2013). The chance that a stratum's ranks stray beyond the margin is below 1e-13.
     """
-    slot = F.col("slot")
-    drawn = (
+    quota, likely_rank = F.col("quota"), F.col("likely_rank")
+    margin = 8 * F.sqrt(quota) + 64
+    sizes = rows.groupBy(F.struct(stratum).alias("stratum")).agg(
+        F.count("*").alias("n_rows"), F.ceil(F.count("*") / one_in).alias("quota")
+    )
+    candidates = materialize(
         with_draw(rows, seed)
-        .withColumn("slot", F.shiftright("draw", 64 - SLOT_BITS))
         .withColumn("stratum", F.struct(stratum))
+        .join(materialize(sizes), "stratum")
+        .withColumn("likely_rank", (F.col("draw") / 2.0**64 + 0.5) * F.col("n_rows"))
+        .where(likely_rank < quota + margin)
     )
-    of_stratum = Window.partitionBy("stratum")
-    quota, n_below = F.col("quota"), F.col("n_below")
-    cuts = (
-        drawn.groupBy("stratum", "slot")
-        .count()
-        .withColumn("n_below", F.sum("count").over(of_stratum.orderBy(slot)) - F.col("count"))
-        .withColumn("n_rows", F.sum("count").over(of_stratum))
-        .withColumn("quota", F.ceil(F.col("n_rows") / one_in))
-        .where((n_below < quota) & (quota <= n_below + F.col("count")))
-        .select(
-            "stratum",
-            slot.alias("last_slot"),
-            (quota - n_below).alias("n_from_last"),
-            (F.col("n_rows") / quota).alias("weight"),
-        )
+    is_sure = likely_rank < quota - margin
+    open_places = candidates.groupBy("stratum").agg(
+        (F.max(quota) - F.count_if(is_sure)).alias("n_open")
     )
-    candidates = attach(drawn, cuts, "stratum")
-    ranked = (
-        candidates.where(slot == F.col("last_slot"))
-        .withColumn("place", F.row_number().over(of_stratum.orderBy("draw", *rows.columns)))
-        .where(F.col("place") <= F.col("n_from_last"))
-        .drop("place")
+    by_draw = Window.partitionBy("stratum").orderBy("draw", *rows.columns)
+    admitted = (
+        candidates.where(~is_sure)
+        .withColumn("place", F.row_number().over(by_draw))
+        .join(open_places, "stratum")
+        .where(F.col("place") <= F.col("n_open"))
     )
-    taken = candidates.where(slot < F.col("last_slot")).unionByName(ranked)
-    return taken.select(*rows.columns, "weight")
+    taken = union_all([candidates.where(is_sure), admitted])
+    return taken.select(*rows.columns, (F.col("n_rows") / quota).alias("weight"))

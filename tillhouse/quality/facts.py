@@ -11,6 +11,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.measures import summarise, with_revenue
 from tillhouse.operators.ranking import with_quantiles
 from tillhouse.operators.star import Star
+from tillhouse.sources.scratch import materialize
 
 
 def shared_transaction_ids(sales: DataFrame) -> DataFrame:
@@ -57,5 +58,6 @@ def outlying_prices(sales: DataFrame, factor: float = 4) -> DataFrame:
     """The sales priced more than ``factor`` times above or below their product's median."""
     price, median = F.col("unit_price"), F.col("median_price")
     outlying = prices_with_median(sales).where((price > median * factor) | (price * factor < median))
-    found = sales.join(outlying, ["product_id", "unit_price"])
+    # Few prices are outliers. Once Spark has seen their size, it need not shuffle the sales.
+    found = sales.join(materialize(outlying), ["product_id", "unit_price"])
     return found.select(*FACT_SALES.columns, "median_price")

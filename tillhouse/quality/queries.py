@@ -4,37 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality import facts, gold, raw, silver
 from tillhouse.sources.scratch import new_folder
-from tillhouse.sources.tables import read_star_tables, read_table
+from tillhouse.sources.tables import read_for_parsing, read_star_tables, read_table
+
+
+def _raw_lines(spark: SparkSession, dataset: str) -> DataFrame:
+    return read_for_parsing(spark, dataset, "raw_lines", "line_id")
 
 
 def raw_quarantine(spark: SparkSession, dataset: str) -> DataFrame:
     """Every raw line that cleaning drops, with the reason, as stored in a quarantine table."""
-    return raw.quarantine(read_table(spark, dataset, "raw_lines"), new_folder(spark, "quarantine"))
+    return raw.quarantine(_raw_lines(spark, dataset), new_folder(spark, "quarantine"))
 
 
 def cleaning_funnel(spark: SparkSession, dataset: str) -> DataFrame:
     """For every batch, how many rows are left after each cleaning rule."""
-    return raw.funnel(read_table(spark, dataset, "raw_lines"))
+    return raw.funnel(_raw_lines(spark, dataset))
 
 
 def raw_field_profile(spark: SparkSession, dataset: str) -> DataFrame:
     """How often each declared field is absent, null or lost to a wrong type."""
-    return raw.field_profile(read_table(spark, dataset, "raw_lines"))
+    return raw.field_profile(_raw_lines(spark, dataset))
 
 
 def schema_drift(spark: SparkSession, dataset: str) -> DataFrame:
     """Fields that appear, vanish or change type from one batch to the next."""
-    return raw.drift(read_table(spark, dataset, "raw_lines"))
+    return raw.drift(_raw_lines(spark, dataset))
 
 
 def supplied_total_audit(spark: SparkSession, dataset: str) -> DataFrame:
     """Per store, how far the tills' totals are from quantity times price."""
-    return raw.total_audit(read_table(spark, dataset, "raw_lines"))
+    return raw.total_audit(_raw_lines(spark, dataset))
 
 
 def resent_batch_overlap(spark: SparkSession, dataset: str) -> DataFrame:
     """Records that a batch repeats from an earlier one, which cleaning lets through twice."""
-    return raw.resent_records(read_table(spark, dataset, "raw_lines"))
+    return raw.resent_records(_raw_lines(spark, dataset))
 
 
 def constraint_check(spark: SparkSession, dataset: str) -> DataFrame:

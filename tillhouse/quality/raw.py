@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.batch_names import batch_time, is_batch
 from tillhouse.functions.dates import parse_date
-from tillhouse.functions.json_lines import is_blank, parse_object
+from tillhouse.functions.json_lines import is_blank, parse_line, whole_object
 from tillhouse.functions.logic import any_of, fails
 from tillhouse.functions.money import as_decimal, is_finite, nearest_cent, sum_decimals
 from tillhouse.model import RAW_TYPES, SALE_FIELDS
@@ -87,8 +87,8 @@ def field_profile(lines: DataFrame) -> DataFrame:
     """For each raw field, in how many JSON objects it is absent, null, mistyped or valid."""
     # Only a line with a null field is parsed again, to learn what it held there.
     has_null = any_of(F.col(name).isNull() for name in SALE_FIELDS)
-    as_sent = F.when(has_null, parse_object(F.col("line_text"), "map<string, string>"))
-    sent = F.col("as_sent")
+    as_sent = F.when(has_null, parse_line(F.col("line_text"), "map<string, string>"))
+    sent = whole_object(F.col("as_sent"))
 
     def finding(name: str) -> Column:
         state = (

@@ -26,6 +26,8 @@ def lifetime_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
     date = F.col("date")
     visit_before = F.lag(date).over(Window.partitionBy("customer_id").orderBy(date))
     at_store = F.sum("n_sales").over(Window.partitionBy("customer_id", "store_id"))
+    is_new_day = ~date.eqNullSafe(F.col("date_before"))
+    most_used_first = F.struct(-F.col("n_at_store"), "store_id")
     buyers = (
         summarise(sales, "customer_id", "store_id", "date")
         .withColumn("date_before", visit_before)
@@ -36,9 +38,9 @@ def lifetime_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
             F.sum("cents").alias("cents"),
             F.min(date).alias("first_date"),
             F.max(date).alias("last_date"),
-            F.count_if(~date.eqNullSafe(F.col("date_before"))).alias("active_days"),
-            F.max(F.datediff(date, "date_before")).alias("longest_gap_days"),
-            F.min_by("store_id", F.struct(-F.col("n_at_store"), "store_id")).alias("usual_store_id"),
+            F.count_if(is_new_day).alias("active_days"),
+            F.max(F.when(is_new_day, F.datediff(date, "date_before"))).alias("longest_gap_days"),
+            F.min_by("store_id", most_used_first).alias("usual_store_id"),
         )
     )
     everyone = customers.join(buyers, "customer_id", "full")

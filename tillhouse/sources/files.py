@@ -49,6 +49,10 @@ class FileSystem:
         """The absolute path with its scheme and host."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def url(self, path: str) -> str:
+        """`qualified` with special characters escaped, as Spark reports the file of a row."""
+        return self._path(self.qualified(path)).toUri().toString().rstrip("/")
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The matches of ``pattern`` below ``folder``, relative to it."""
         found = self._fs.globStatus(self._path(join(literal(folder), pattern))) or []

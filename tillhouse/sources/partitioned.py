@@ -5,7 +5,10 @@ except that appends may run side by side.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +58,19 @@ class PartitionedFolder:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*present).select(*self.schema.names)
 
+    @contextmanager
+    def appending(self) -> Iterator[Self]:
+        """An empty folder of the same layout. What the block leaves in it is added to this one."""
+        self.finish_rewrite()
+        with self._files.adding_to(self.path, depth=len(self.partition_by)) as path:
+            draft = copy(self)
+            draft.path = path
+            yield draft
+
     def append(self, rows: DataFrame, *, regroup: bool = True) -> None:
         """Add the rows. Turn ``regroup`` off to save a shuffle if they share one partition."""
-        self.finish_rewrite()
-        with self._files.adding_to(self.path, depth=len(self.partition_by)) as folder:
-            self._writer(rows, regroup).parquet(folder)
+        with self.appending() as draft:
+            self._writer(rows, regroup).parquet(draft.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything in the folder."""

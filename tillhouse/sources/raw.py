@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.batch_names import batch_name, batch_time, is_batch, without_part
+from tillhouse.functions.batch_names import batch_name, batch_time, is_batch
 from tillhouse.operators.parsing import parse_sales
 from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
@@ -15,12 +15,20 @@ from tillhouse.sources.scratch import materialize
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
+def _object_path() -> Column:
+    """The URL of a row's object: its folder for a ``part-`` file, else the file itself."""
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    # Cutting bytes spares counting the characters of the path anew for every line.
+    folder = path.cast("binary").substr(F.lit(1), F.octet_length(path) - F.octet_length(name) - 1)
+    return F.when(name.startswith("part-"), folder.cast("string")).otherwise(path)
+
+
 def _object_key(spark: SparkSession, landing: str) -> Column:
     """The object that a row was read from, relative to the landing folder."""
-    path = F.regexp_replace("_metadata.file_path", r"\A[^/]*(?://[^/]*)?", "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    root = files.FileSystem(spark, landing).absolute(landing)
-    return without_part(F.substr(decoded, F.lit(len(root) + 2))).alias("object_key")
+    root = files.FileSystem(spark, landing).url(landing)
+    key = F.substr(_object_path().cast("binary"), F.lit(len(root.encode()) + 2)).cast("string")
+    decoded = F.url_decode(F.replace(key, F.lit("+"), F.lit("%2B")))
+    return F.when(key.contains("%"), decoded).otherwise(key).alias("object_key")
 
 
 def _name_lines(text: DataFrame, landing: str) -> DataFrame:
@@ -29,7 +37,7 @@ def _name_lines(text: DataFrame, landing: str) -> DataFrame:
 
 def _in_batches(text: DataFrame) -> DataFrame:
     """A filter on the path alone, which Spark applies to the listing before it opens a file."""
-    return text.where(is_batch(without_part(F.col("_metadata.file_path"))))
+    return text.where(is_batch(_object_path()))
 
 
 def list_batches(spark: SparkSession, landing: str) -> DataFrame:

@@ -35,3 +35,14 @@ def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
 def read_star_tables(spark: SparkSession, dataset: str) -> dict[str, DataFrame]:
     """The dataset's fact table and dimensions by name."""
     return {table.name: read_table(spark, dataset, table.name) for table in STAR}
+
+
+def read_for_parsing(spark: SparkSession, dataset: str, name: str, by: str) -> DataFrame:
+    """A table of text, dealt out ``by`` a column if it has too few pieces to busy the cores.
+
+    Text compresses so well that a piece which Spark takes for small is long work for one parser.
+    A large table has enough pieces, and is not shuffled.
+    """
+    rows, n_cores = read_table(spark, dataset, name), spark.sparkContext.defaultParallelism
+    is_lumped = rows.rdd.getNumPartitions() < n_cores / 2
+    return rows.repartition(n_cores, by) if is_lumped else rows

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.batch_names import batch_time
-from tillhouse.functions.dates import utc_date
 from tillhouse.plans.ingest import clean_batches
 from tillhouse.plans.load import replace_tables
 from tillhouse.plans.publish import publish_newest_day
-from tillhouse.session import cached
 from tillhouse.sources.lake import Lake, run_name
 from tillhouse.sources.raw import read_sales, stream_batches
-from tillhouse.sources.silver import Silver, partition_of
+from tillhouse.sources.silver import Silver
 from tillhouse.streaming.runner import start
 
 FILES_PER_MICRO_BATCH = 10_000
@@ -27,22 +24,18 @@ def append_arrivals(arrived: DataFrame, landing: str, silver: Silver) -> None:
     apart. Such a batch is read whole from the landing folder, so that duplicates across its files
     are found, and only the rows that silver lacks are added.
     """
-    key = F.col("object_key")
-    silver.finish_rewrite()
-    with cached(arrived):
-        batches = arrived.select(key).distinct().withColumn("day", utc_date(batch_time(key)))
-        day_of_batch = dict(batches.collect())
-        if not day_of_batch:
-            return
-        days = {partition_of(day) for day in day_of_batch.values()}
-        stored = silver.read(days).where(key.isin(*day_of_batch))
-        begun = [row.object_key for row in stored.select(key).distinct().collect()]
-
-        rows = clean_batches(arrived.where(~key.isin(begun)))
-        if begun:
-            whole = clean_batches(read_sales(silver.spark, landing, begun))
-            rows = rows.unionByName(whole.select(*stored.columns).exceptAll(stored))
-        silver.append(rows)
+    with silver.appending() as draft:
+        draft.overwrite(clean_batches(arrived))
+        days = draft.partitions()
+        stored = silver.read(days)
+        in_both = stored.select("object_key").distinct().join(
+            draft.read().select("object_key").distinct(), "object_key"
+        )
+        if begun := [row.object_key for row in in_both.collect()]:
+            is_begun = F.col("object_key").isin(begun)
+            whole = clean_batches(read_sales(silver.spark, landing, begun)).select(*stored.columns)
+            lacking = whole.exceptAll(stored.where(is_begun))
+            draft.rewrite(days, draft.read().where(~is_begun).union(lacking))
 
 
 def start_ingest(
