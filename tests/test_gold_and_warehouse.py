@@ -13,7 +13,7 @@ from tests.awkward import TEXTS
 from tests.building import INFINITY, NAN, bag, frame, sale, write_lines
 from tillhouse.model import DIM_CUSTOMER, FACT_SALES, STAR
 from tillhouse.operators.star import split_star, stack_star
-from tillhouse.plans.load import LoadRefused, append_facts, replace_tables
+from tillhouse.plans.load import LoadRefused, append_facts, replace_tables, validate
 from tillhouse.plans.publish import Published, publish_newest_day
 from tillhouse.reports.tables import preview, row_count
 from tillhouse.sources import gold as gold_files
@@ -99,6 +99,22 @@ def test_quoting_is_followed_across_the_splits_of_a_file(spark, tmp_path, config
     assert gold_files.broken_lines(spark, gold, [DIM_CUSTOMER]).isEmpty()
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('a,"b"', True), ("a\nb", False), ("a\rb", False)])
+def test_a_large_file_is_split_if_it_can_be(spark, tmp_path, configure, monkeypatch, name, is_split):
+    monkeypatch.setattr(gold_files, "LARGE_FILE_BYTES", 256)
+    configure({"spark.sql.files.maxPartitionBytes": "256"})
+    records = ['#1,""', "C2,", 'C3,"' + name.replace('"', '""') + '"'] * 40
+    rows = gold_files.read_gold(spark, write_export(tmp_path, dim_customer=records), DIM_CUSTOMER)
+    assert bag(rows) == {("#1", ""): 40, ("C2", None): 40, ("C3", name): 40}
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+
+
+def test_windows_line_ends_are_no_part_of_a_value(spark, tmp_path):
+    write_lines(tmp_path / "dim_customer_csv/chunk.csv", "id,name\r", "C1,a\r", 'C2,"b"\r')
+    validate(spark, str(tmp_path), [DIM_CUSTOMER])
+    assert bag(gold_files.read_gold(spark, str(tmp_path), DIM_CUSTOMER), "customer_name") == Counter("ab")
+
+
 FAULTS = [
     ({"dim_product": None}, "dim_product_csv is missing"),
     ({"dim_store": ["S" * 21 + ",a,b"]}, "too_long in dim_store.store_id: 1"),

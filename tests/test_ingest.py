@@ -9,7 +9,8 @@ import pytest
 from tests.building import bag, frame, line, utc, write_lines
 from tillhouse.model import INGESTION_DAY, SALE_FIELDS
 from tillhouse.operators.cleaning import conform
-from tillhouse.plans.discover import discover_schema
+from tillhouse.plans import discover
+from tillhouse.plans.discover import discover_schema, update_schema
 from tillhouse.plans.ingest import Ingested, backfill, ingest_latest_batch
 from tillhouse.sources import raw
 from tillhouse.sources.silver import Silver
@@ -155,3 +156,32 @@ def test_discovery_registers_a_table_and_updates_it(spark, tmp_path, warehouse):
     discover_schema(spark, str(tmp_path / "raw"), warehouse.database)
     found = bag(warehouse.read("raw_sales"), "unit_price", "till.lane")
     assert found == Counter([("19.99", None), ("FREE", 4)])
+
+
+def test_discovery_never_drops_a_table_with_data_of_its_own(spark, landing, warehouse):
+    spark.range(3).write.saveAsTable(warehouse.full_name("raw_sales"))
+    write_lines(landing / BATCH, line())
+    with pytest.raises(ValueError, match="raw_sales"):
+        discover_schema(spark, str(landing), warehouse.database)
+    assert warehouse.read("raw_sales").count() == 3
+
+
+def test_updating_the_schema_reads_only_new_objects(spark, landing, tmp_path, warehouse, monkeypatch):
+    reads = []
+
+    def read_lines(session, folder, keys):
+        reads.append(keys)
+        return raw.read_lines(session, folder, keys)
+
+    def updated() -> dict[str, str]:
+        update_schema(spark, str(landing), warehouse.database, str(tmp_path / "memory"))
+        return dict(warehouse.read("raw_sales").dtypes)
+
+    monkeypatch.setattr(discover, "read_lines", read_lines)
+    write_lines(landing / "first", '{"a": 1, "b": null, "c": {"x": 1}, "d": 1}')
+    assert updated() == {"a": "bigint", "b": "string", "c": "struct<x:bigint>", "d": "bigint"}
+    write_lines(landing / "second", '{"a": 1.5, "b": true, "c": {"y": 1}, "d": "x", "e": 1}')
+    wanted = {"a": "double", "b": "boolean", "c": "variant", "d": "string", "e": "bigint"}
+    assert updated() == updated() == wanted
+    assert reads == [None, ["second"]]
+    assert bag(warehouse.read("raw_sales"), "a") == Counter([1.0, 1.5])

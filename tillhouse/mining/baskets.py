@@ -50,11 +50,11 @@ def gather(members: DataFrame, max_array_size: int = MAX_ARRAY_SIZE, min_size: i
     if oversized.isEmpty():
         return Baskets(_pack(members, min_size), None)
 
-    rows = members.join(oversized, "basket").select((-1 - F.col("id")).alias("basket"), "item")
-    rows = materialize(rows.distinct())
+    marked, is_small = materialize(members.join(oversized, "basket", "left")), F.col("id").isNull()
+    rows = marked.where(~is_small).select((-1 - F.col("id")).alias("basket"), "item").distinct()
     sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
-    small = _pack(members.join(oversized, "basket", "left_anti"), min_size)
-    return Baskets(small, materialize(attach(rows, sizes, "basket")))
+    large = materialize(attach(rows, sizes, "basket"))
+    return Baskets(_pack(marked.where(is_small), min_size), large)
 
 
 def small_pairs(baskets: Baskets) -> DataFrame:

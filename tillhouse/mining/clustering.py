@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import cached, concurrently, shuffle_partitions
 
+POINTS_PER_TASK = 20_000
+
+# The search ends when no centre moves further than this. Points are expected at a scale of 1.
+TOLERANCE = 0.01
+
 
 def k_means(
     rows: DataFrame,
@@ -22,16 +27,16 @@ def k_means(
 
     Of several starts, which run side by side, the one with the tightest clusters wins.
     """
+    spark, n_rows = rows.sparkSession, rows.count()
+    if n_rows == 0:
+        return rows.withColumn("cluster", F.lit(0))
     points = rows.withColumn("features", array_to_vector(point))
     # The starting centres are drawn by position, so the rows are put in a fixed order.
-    in_order = points.repartition(shuffle_partitions(rows.sparkSession), key)
-    with cached(in_order.sortWithinPartitions(key).select("features")) as features:
-        if features.count() == 0:
-            return rows.withColumn("cluster", F.lit(0))
-        starts = [
-            KMeans(k=k, seed=seed + start, maxIter=max_iterations, tol=0.005, predictionCol="cluster")
-            for start in range(n_starts)
-        ]
-        models = concurrently(rows.sparkSession, lambda start: start.fit(features), starts)
+    n_tasks = min(2 + n_rows // POINTS_PER_TASK, shuffle_partitions(spark))
+    in_order = points.repartition(n_tasks, key).sortWithinPartitions(key)
+    settings = {"k": k, "maxIter": max_iterations, "tol": TOLERANCE, "predictionCol": "cluster"}
+    starts = [KMeans(seed=seed + number, **settings) for number in range(n_starts)]
+    with cached(in_order.select("features")) as features:
+        models = concurrently(spark, lambda start: start.fit(features), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

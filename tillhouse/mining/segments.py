@@ -26,5 +26,5 @@ def segment_customers(sales: DataFrame, n_segments: int = 5, seed: int = 0) -> D
             for trait, (mean, spread) in zip(traits, scales, strict=True)
         )
     )
-    clustered = k_means(customers, "customer_id", point, n_segments, seed=seed, n_starts=3)
+    clustered = k_means(customers, "customer_id", point, n_segments, seed=seed, n_starts=2)
     return clustered.withColumnRenamed("cluster", "segment")

@@ -1,13 +1,14 @@
 """Checking CSV fields against the warehouse's types, widths and primary keys."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import convert
 from tillhouse.functions.dates import DATE_FORMATS
-from tillhouse.model import SALE_TYPES, WIDTHS, Table
+from tillhouse.model import SALE_TYPES, WIDTHS, Table, quoted
 from tillhouse.operators.joins import union_all
 
 
@@ -25,23 +26,23 @@ def _rules(table: Table, date_formats: Sequence[str]) -> Iterator[tuple[str, str
         yield "duplicate_key", table.key, F.col(table.key).isNotNull()
 
 
-def _findings(
-    fields: DataFrame, table: Table, by: Sequence[str], date_formats: Sequence[str]
-) -> DataFrame:
-    """One row per record and rule it falls under. Every key is listed, as a possible duplicate."""
+@cache
+def _findings(table: Table, date_formats: tuple[str, ...]) -> Column:
+    """Generator: rule, column_name and key for each rule that a record falls under.
+
+    Every primary key is listed, as a possible duplicate. The expression is long, so it is kept.
+    """
 
-    def finding(rule: str, column: str, applies: Column) -> Column:
-        key = F.col(column) if rule == "duplicate_key" else F.lit("")
-        labels = F.lit(rule).alias("rule"), F.lit(column).alias("column_name")
-        return F.when(applies, F.struct(*labels, key.alias("key")))
+    def finding(rule: str, column: str) -> Column:
+        key = quoted(column) if rule == "duplicate_key" else "''"
+        return F.expr(f"struct('{rule}' AS rule, '{column}' AS column_name, {key} AS key)")
 
-    is_malformed = F.col("is_malformed")
-    findings = [finding("malformed", "*", is_malformed)] + [
-        finding(rule, column, ~is_malformed & applies)
+    found = (
+        F.when(applies, finding(rule, column))
         for rule, column, applies in _rules(table, date_formats)
-    ]
-    listed = fields.select(*by, F.lit(table.name).alias("table_name"), F.inline(F.array(*findings)))
-    return listed.where(F.col("rule").isNotNull())
+    )
+    malformed = F.when(F.col("is_malformed"), F.array(finding("malformed", "*")))
+    return F.inline(malformed.otherwise(F.array(*found)))
 
 
 def violations(
@@ -55,7 +56,12 @@ def violations(
     bad_value, too_long, null_key and duplicate_key; a malformed record breaks no other. All are
     checked in one pass over the records.
     """
-    findings = union_all(_findings(rows, table, by, date_formats) for table, rows in fields.items())
+    findings = union_all(
+        rows.select(*by, _findings(table, tuple(date_formats)))
+        .where(F.col("rule").isNotNull())
+        .withColumn("table_name", F.lit(table.name))
+        for table, rows in fields.items()
+    )
     group = [*by, "table_name", "rule", "column_name"]
     allowed = (F.col("rule") == "duplicate_key").cast("int")
     return (

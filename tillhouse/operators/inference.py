@@ -38,6 +38,9 @@ def infer_fields(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .where(fields.isNotNull())
         .select(*by, F.explode_outer(fields).alias("column_name", "value"))
         .groupBy(*by, "column_name")
-        .agg(_declared(F.schema_of_variant_agg("value")).alias("declared_type"))
+        .agg(F.schema_of_variant_agg("value").alias("found_type"))
+        .withColumn("is_always_null", F.col("found_type") == "VOID")
+        .withColumn("declared_type", _declared(F.col("found_type")))
         .withColumn("data_type", F.lower(F.substring_index("declared_type", "<", 1)))
+        .drop("found_type")
     )

@@ -1,6 +1,7 @@
 """Turning lines of JSON and records of CSV into columns, and sales back into lines."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+@cache
 def _raw_field(name: str) -> Column:
     value = whole_object(F.col("parsed"))[name]
     if RAW_TYPES[name] == "double":

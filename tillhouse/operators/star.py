@@ -17,6 +17,12 @@ def fact(sales: DataFrame) -> DataFrame:
     return sales.select(*FACT_SALES.columns)
 
 
+def in_period_of(facts: DataFrame, sales: DataFrame) -> DataFrame:
+    """The fact rows whose date allows them to equal one of the sales. The scan skips the rest."""
+    first, last = sales.select(F.min("date"), F.max("date")).first()
+    return facts.where(F.col("date").isNull() | F.col("date").between(first, last))
+
+
 def dimension(sales: DataFrame, table: Table) -> DataFrame:
     """One row per key. Where sales disagree, the least attributes win, all from one sale."""
     return first_per_group(sales.select(*table.columns), [table.key], ascending(table.attributes))

@@ -1,42 +1,94 @@
 """Make the landing folder queryable, under whatever schema its files turn out to have."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import ddl
 from tillhouse.operators.inference import infer_fields
 from tillhouse.sources import files
-from tillhouse.sources.raw import read_lines
+from tillhouse.sources.raw import list_objects, read_lines
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, sql_text
 
-RAW_PREFIX = "raw_"
+RAW_TABLE = "raw_sales"
+
+# Each field's declared type; None as long as it has only been null.
+ColumnTypes = dict[str, str | None]
 
 # More field names than this means that data is used as names, and no table can describe it.
 MAX_COLUMNS = 10_000
 
 
-def discover_schema(
-    spark: SparkSession, landing: str, database: str, name: str = "sales"
-) -> DataFrame:
-    """Register ``raw_<name>`` over all landed files, and return its column_name and data_type.
+def _infer(lines: DataFrame) -> DataFrame:
+    return infer_fields(lines).dropna(subset="column_name")
 
-    A rerun replaces the table's schema. The catalog ignores case, so of field names that differ
-    only in case the table shows the least; the result lists them all.
-    """
-    fields = materialize(infer_fields(read_lines(spark, landing)).dropna(subset="column_name"))
+
+def _column_types(fields: DataFrame) -> ColumnTypes:
     found = fields.orderBy("column_name").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files under {landing} have more than {MAX_COLUMNS} field names")
-
-    columns = {}
-    for field in found:
-        columns.setdefault(field.column_name.lower(), (field.column_name, field.declared_type))
-    if columns:
-        table = Warehouse(spark, database).full_name(RAW_PREFIX + name)
-        location = files.literal(files.FileSystem(spark, landing).qualified(landing))
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(
-            f"CREATE TABLE {table} ({ddl(dict(columns.values()))}) USING json "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_text(location)}"
-        )
+        raise ValueError(f"the landed files have more than {MAX_COLUMNS} field names")
+    return {row.column_name: None if row.is_always_null else row.declared_type for row in found}
+
+
+def _register(spark: SparkSession, landing: str, database: str, types: ColumnTypes) -> None:
+    """The catalog ignores case, so of names that differ only in case the table shows the least."""
+    if not types:
+        return
+    names = sorted({name.lower(): name for name in sorted(types, reverse=True)}.values())
+    schema = ddl({name: types[name] or "STRING" for name in names})
+    table = Warehouse(spark, database).full_name(RAW_TABLE)
+    location = files.literal(files.FileSystem(spark, landing).qualified(landing))
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} holds data of its own, which replacing it would delete")
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(
+        f"CREATE TABLE {table} ({schema}) USING json "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_text(location)}"
+    )
+
+
+def discover_schema(spark: SparkSession, landing: str, database: str) -> DataFrame:
+    """Register the raw table over all landed files, and return its column_name and data_type.
+
+    Every line is read. A rerun replaces the table's schema.
+    """
+    fields = materialize(_infer(read_lines(spark, landing)))
+    _register(spark, landing, database, _column_types(fields))
     return fields.select("column_name", "data_type")
+
+
+def _widened(*types: str | None) -> str | None:
+    """A type that holds the values of all the given ones."""
+    distinct = set(types) - {None}
+    if len(distinct) <= 1:
+        return min(distinct, default=None)
+    if distinct == {"BIGINT", "DOUBLE"}:
+        return "DOUBLE"
+    are_nested = all(name.startswith(("STRUCT", "ARRAY", "VARIANT")) for name in distinct)
+    return "VARIANT" if are_nested else "STRING"
+
+
+def update_schema(spark: SparkSession, landing: str, database: str, memory: str) -> None:
+    """Keep the raw table current by reading only the objects that are new or have changed.
+
+    The folder ``memory`` holds the objects seen and the types found so far. Types only widen: a
+    field stays when its files go, and a nested field whose shape changes becomes a variant.
+    """
+    storage = files.FileSystem(spark, memory)
+    types_path, seen_path = files.join(memory, "types.json"), files.join(memory, "objects")
+    known = json.loads(storage.read_text(types_path) or "{}")
+    unseen = list_objects(spark, landing)
+    keys = None
+    if known and storage.exists(seen_path):
+        seen = spark.read.schema(unseen.schema).parquet(files.literal(seen_path))
+        unseen = unseen.join(seen, unseen.columns, "left_anti")
+        keys = [row.object_key for row in unseen.collect()]
+
+    if keys != []:
+        found = _column_types(_infer(read_lines(spark, landing, keys)))
+        known = {name: _widened(known.get(name), found.get(name)) for name in known | found}
+        storage.write_text(types_path, json.dumps(known))
+        unseen.write.parquet(seen_path, mode="append")
+    _register(spark, landing, database, known)

@@ -7,7 +7,7 @@ from tillhouse.functions.logic import fails
 from tillhouse.model import DIM_CUSTOMER, FACT_SALES, Table, ddl
 from tillhouse.operators.joins import missing_rows
 from tillhouse.operators.ranking import first_per_group
-from tillhouse.operators.star import dimension_history, fact
+from tillhouse.operators.star import dimension_history, fact, in_period_of
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -56,7 +56,7 @@ def insert_new_sales(silver: DataFrame, warehouse: Warehouse) -> None:
     All nine columns are compared, since unrelated sales share transaction ids. What is missing is
     worked out from the stored rows each time, so a repeat or a restart adds nothing twice.
     """
-    stored = warehouse.read(FACT_SALES.name)
+    stored = in_period_of(warehouse.read(FACT_SALES.name), silver)
     warehouse.append(FACT_SALES.name, missing_rows(fact(silver), stored))
 
 

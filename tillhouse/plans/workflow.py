@@ -13,7 +13,7 @@ from tillhouse.functions.dates import as_utc
 from tillhouse.model import DIMENSIONS, FACT_SALES
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.measures import control_totals, count_stages
-from tillhouse.plans.discover import discover_schema
+from tillhouse.plans.discover import update_schema
 from tillhouse.plans.ingest import ingest_batch
 from tillhouse.plans.load import replace_tables
 from tillhouse.plans.publish import publish_newest_day
@@ -86,7 +86,7 @@ class Run:
         return union_all([lake_stages, dimensions, facts])
 
     def _discover(self) -> dict:
-        discover_schema(self.spark, self.lake.landing, self.database)
+        update_schema(self.spark, self.lake.landing, self.database, self.lake.raw_schema)
         return {}
 
     def _clean(self) -> dict:

@@ -10,6 +10,7 @@ from tillhouse.functions.money import from_cents, sum_cents
 from tillhouse.model import DIMENSIONS, FACT_SALES, INGESTION_DAY, Table
 from tillhouse.operators.joins import join_null_safe, union_all
 from tillhouse.operators.ranking import with_quantiles
+from tillhouse.operators.star import fact, in_period_of
 
 
 def conflicting_attributes(silver: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def conflicting_attributes(silver: DataFrame) -> DataFrame:
 
 def reconcile(silver: DataFrame, facts: DataFrame) -> DataFrame:
     """Per ingestion day, the rows and the revenue that no fact row vouches for."""
-    loaded = facts.select(*FACT_SALES.columns).distinct().withColumn("is_loaded", F.lit(True))
+    loaded = fact(in_period_of(facts, silver)).distinct().withColumn("is_loaded", F.lit(True))
     is_missing = F.col("is_loaded").isNull()
     missing_cents = sum_cents(F.when(is_missing, F.col("total_amount")))
     return (

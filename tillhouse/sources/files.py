@@ -41,6 +41,10 @@ class FileSystem:
             return 0
         return self._fs.getFileStatus(self._path(path)).getModificationTime()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def absolute(self, path: str) -> str:
         """The path from the top of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath().rstrip("/")

@@ -17,6 +17,7 @@ from tillhouse.sources import files
 
 # A file whose fields may hold line breaks is read by one task, so files are kept small.
 RECORDS_PER_FILE = 1_000_000
+LARGE_FILE_BYTES = 256 * 2**20
 
 _DIALECT = {"header": "true", "escape": '"'}
 _WRITE_OPTIONS = {
@@ -28,7 +29,6 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {
     **_DIALECT,
-    "multiLine": "true",
     "recursiveFileLookup": "true",
     "columnNameOfCorruptRecord": "unread_record",
     # The reader puts this in place of a bare empty field and then takes it for null, which keeps
@@ -51,11 +51,27 @@ def write_star(spark: SparkSession, star: Star, gold: str) -> None:
     concurrently(spark, export, STAR)
 
 
+def _can_and_should_be_split(spark: SparkSession, folder: str) -> bool:
+    """Whether another producer has left a large file here, and no record spans several lines."""
+    if files.FileSystem(spark, folder).size(folder) <= LARGE_FILE_BYTES:
+        return False
+    reader, pattern = spark.read.option("recursiveFileLookup", "true"), files.literal(folder)
+    large_files = reader.load(pattern, "binaryFile").where(F.col("length") > LARGE_FILE_BYTES)
+    if large_files.isEmpty():
+        return False
+    return reader.text(pattern).where(_has_odd_quotes(F.col("value"))).count() == 0
+
+
+def _has_odd_quotes(line: Column) -> Column:
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
 def read_fields(spark: SparkSession, gold: str, table: Table) -> DataFrame:
     """A table's records by position: its columns as text, and ``is_malformed``."""
     schema = ddl(dict.fromkeys([*table.columns, "unread_record"], "string"))
-    folder = files.literal(files.join(gold, table.gold_folder))
-    records = spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder)
+    folder = files.join(gold, table.gold_folder)
+    options = {**_READ_OPTIONS, "multiLine": not _can_and_should_be_split(spark, folder)}
+    records = spark.read.schema(schema).options(**options).csv(files.literal(folder))
     return records.select(*table.columns, F.col("unread_record").isNotNull().alias("is_malformed"))
 
 
@@ -63,9 +79,8 @@ def read_gold(
     spark: SparkSession, gold: str, table: Table, date_formats: Sequence[str] = DATE_FORMATS
 ) -> DataFrame:
     """A table's records in the table's types."""
-    return read_fields(spark, gold, table).select(
-        *(convert(F.col(name), SALE_TYPES[name], date_formats).alias(name) for name in table.columns)
-    )
+    typed = (convert(F.col(name), SALE_TYPES[name], date_formats) for name in table.columns)
+    return read_fields(spark, gold, table).select(*typed).toDF(*table.columns)
 
 
 def read_star(spark: SparkSession, gold: str) -> Star:
@@ -83,18 +98,18 @@ def broken_lines(spark: SparkSession, gold: str, tables: Sequence[Table]) -> Dat
     folders = [files.literal(files.join(gold, table.gold_folder)) for table in tables]
     lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(folders)
     line = F.rtrim("value", F.lit("\r"))
-    flips = F.regexp_count(line, F.lit('"')) % 2 == 1
+    flips, is_empty = _has_odd_quotes(line), F.trim(line, F.lit(" \t")) == ""
 
     def is_sound(opening: str, is_left_open: Column) -> Column:
         closing = F.when(is_left_open, '"').otherwise("")
         return is_well_quoted(F.concat(F.lit(opening), line, closing))
 
-    suspects = lines.where(line.contains('"') | (line == "")).select(
+    suspects = lines.where(line.contains('"') | is_empty).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         flips.cast("int").alias("flips"),
-        (is_sound("", flips) & (line != "")).alias("sound_as_start"),
+        (is_sound("", flips) & ~is_empty).alias("sound_as_start"),
         is_sound('"', ~flips).alias("sound_as_middle"),
     )
     in_file = Window.partitionBy("file").orderBy("block", "position")

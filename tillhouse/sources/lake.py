@@ -27,6 +27,7 @@ class Lake:
         self.landing = files.join(root, "raw")
         self.silver = files.join(root, "silver")
         self.gold = files.join(root, "gold")
+        self.raw_schema = files.join(root, "raw_schema")
         self.runs = files.join(root, "runs")
         self.notices = files.join(root, "notices")
 

@@ -40,17 +40,23 @@ def _in_batches(text: DataFrame) -> DataFrame:
     return text.where(is_batch(_object_path()))
 
 
-def list_batches(spark: SparkSession, landing: str) -> DataFrame:
-    """The batches at any depth of the landing folder: object_key, batch_ts and size_bytes."""
+def list_objects(spark: SparkSession, landing: str) -> DataFrame:
+    """What has landed, at any depth: object_key, size_bytes and modified_at. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     return (
-        _in_batches(listing.load(files.literal(landing)))
-        .select(_object_key(spark, landing), "length")
+        listing.load(files.literal(landing))
+        .select(_object_key(spark, landing), "length", "modificationTime")
         .groupBy("object_key")
-        .agg(batch_time(F.col("object_key")).alias("batch_ts"), F.sum("length").alias("size_bytes"))
+        .agg(F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at"))
     )
 
 
+def list_batches(spark: SparkSession, landing: str) -> DataFrame:
+    """The objects that are batches, with the time in their names as ``batch_ts``."""
+    key = F.col("object_key")
+    return list_objects(spark, landing).where(is_batch(key)).withColumn("batch_ts", batch_time(key))
+
+
 def latest_batch(spark: SparkSession, landing: str) -> str:
     """The key of the batch with the latest time in its name; of several, the least."""
     newest = None

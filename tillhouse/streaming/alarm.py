@@ -10,7 +10,7 @@ from tillhouse.functions.dates import month_label, utc_date
 from tillhouse.model import JOB_LOG_SCHEMA
 from tillhouse.monitoring.errors import ERROR_TERMS, PERIOD_SECONDS, THRESHOLD, alarms
 from tillhouse.sources.partitioned import PartitionedFolder
-from tillhouse.streaming.runner import follow, start
+from tillhouse.streaming.runner import STATE_PARTITIONS, follow, start_aggregate
 
 
 def _alerts(spark: SparkSession, path: str) -> PartitionedFolder:
@@ -28,6 +28,7 @@ def start_error_alarm(
     period_seconds: int = PERIOD_SECONDS,
     threshold: int = THRESHOLD,
     every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Raise an alert as soon as a period reaches the threshold, and keep its count current.
 
@@ -35,11 +36,13 @@ def start_error_alarm(
     with errors: it grows with the calendar, not with the volume of the logs.
     """
     table = _alerts(spark, alerts_path)
-    changed = alarms(follow(spark, logs_folder, JOB_LOG_SCHEMA), terms, period_seconds, threshold)
-    changed = changed.withColumn("month", month_label(utc_date(F.col("window_start"))))
-    return start(
-        changed, lambda rows: table.upsert(rows, ["window_start"]), checkpoint, every, "update"
-    )
+
+    def store(changed: DataFrame) -> None:
+        month = month_label(utc_date(F.col("window_start")))
+        table.upsert(changed.withColumn("month", month), ["window_start"])
+
+    raised = alarms(follow(spark, logs_folder, JOB_LOG_SCHEMA), terms, period_seconds, threshold)
+    return start_aggregate(raised, store, checkpoint, every, state_partitions)
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillhouse.operators.star import newest_dimension, newest_variant
 from tillhouse.session import cached
 from tillhouse.sources.partitioned import PartitionedFolder
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import follow_silver, start
+from tillhouse.streaming.runner import STATE_PARTITIONS, follow_silver, start, start_aggregate
 
 
 def _daily_sales(spark: SparkSession, path: str) -> PartitionedFolder:
@@ -30,6 +30,7 @@ def start_store_daily_sales(
     checkpoint: str,
     *,
     every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep a table of sales per store and day of sale, with names from the store dimension.
 
@@ -40,10 +41,11 @@ def start_store_daily_sales(
 
     def store(changed: DataFrame) -> None:
         named = with_revenue(changed).join(stores, "store_id", "left")
-        table.upsert(named.withColumn("sale_month", month_label(F.col("date"))), ["store_id", "date"])
+        placed = named.withColumn("sale_month", month_label(F.col("date")))
+        table.upsert(placed, ["store_id", "date"])
 
     totals = summarise(follow_silver(spark, silver_path), "store_id", "date")
-    return start(totals, store, checkpoint, every, "update")
+    return start_aggregate(totals, store, checkpoint, every, state_partitions)
 
 
 def read_store_daily_sales(spark: SparkSession, table_path: str) -> DataFrame:

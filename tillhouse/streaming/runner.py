@@ -8,6 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.model import SALE_FIELDS, SILVER_TYPES, ddl
 from tillhouse.sources.files import ARRIVAL_OPTIONS
 
+Store = Callable[[DataFrame], None]
+
+STATE_PARTITIONS = 4
+
 
 def follow(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files that arrive at any depth of a folder, as a stream."""
@@ -20,18 +24,31 @@ def follow_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start(
-    stream: DataFrame,
-    store: Callable[[DataFrame], None],
-    checkpoint: str,
-    every: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, checkpoint: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Pass each micro-batch of the stream to ``store``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda rows, _number: store(rows))
-        .outputMode(output_mode)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
+
+
+def start_aggregate(
+    totals: DataFrame, store: Store, checkpoint: str, every: str | None, state_partitions: int
+) -> StreamingQuery:
+    """Pass the groups that each micro-batch has changed to ``store``.
+
+    A stream keeps one state store per shuffle partition, as set when it first starts. The
+    session's setting is sized for whole tables, and far too high for a few totals per day.
+    """
+    settings, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(name)
+    settings.set(name, state_partitions)
+    try:
+        return start(totals, store, checkpoint, every, "update")
+    finally:
+        settings.set(name, usual)
