@@ -11,9 +11,12 @@ from random import Random
 from tests.building import INFINITY, NAN, RAW_SALE, log_line, sale, upload, utc, write_dataset
 from tillhouse.model import STAR
 
-TEXTS = [None, "", " ", "a", "A", " a ", "é", "é", "￮", "😀", 'x,"y"\n\\z', "\\N"]
+# These two sort one way by code point, and the other way as UTF-16.
+CIRCLE, FACE = "\N{HALFWIDTH WHITE CIRCLE}", "\N{GRINNING FACE}"
+ACCENTED = ["\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"]
+TEXTS = [None, "", " ", "a", "A", " a ", *ACCENTED, CIRCLE, FACE, 'x,"y"\n\\z', "\\N"]
 STORES = ["S1", "s1", "S1 ", "", "S2"]
-PRODUCTS = ["P1", "P2", "P3", "p1", "", "P￮", "P😀"]
+PRODUCTS = ["P1", "P2", "P3", "p1", "", CIRCLE, FACE]
 CUSTOMERS = ["C0", "c0", "", *(f"C{number}" for number in range(1, 12))]
 AMOUNTS = [0.0, 1.005, -2.675, 0.1, 0.1, 10.0, 10.0, 40.0, 40.01, 2.5, 1e12, NAN, INFINITY]
 DATES = [None, *(date(2024, 11, 30) + timedelta(days=n) for n in (0, 1, 32, 33, 100, 200))]
@@ -76,7 +79,8 @@ def _raw_lines(random: Random) -> list[tuple]:
         changed = random.sample(sorted(odd_values), 2)
         record = {**RAW_SALE, **{name: random.choice(odd_values[name]) for name in changed}}
         fields = random.sample(sorted(record), len(record) - random.choice([0, 0, 1]))
-        text = json.dumps({name: record[name] for name in fields}, ensure_ascii=random.random() < 0.5)
+        is_escaped = random.random() < 0.5
+        text = json.dumps({name: record[name] for name in fields}, ensure_ascii=is_escaped)
         texts.append(random.choice([text] * 9 + [text[:-1], text + " x", text + text]))
     lines = [(random.choice(KEYS), random.choice(texts)) for _ in range(900)]
     lines += [("raw/sales/sales_20250910_080000.json", " "), (KEYS[0], texts[2])]
@@ -89,7 +93,11 @@ def _gold_records() -> list[tuple]:
         "dim_store": ['S1,"a,""b""\n\nc",', '"", x ,""', "s1," + "😀" * 100 + ",\\"],
         "dim_product": ["P1,,"],
         "dim_customer": ["#1,Kim", "customer_id,customer_name"],
-        "fact_sales": ['t1,03/14/2025,S1,P1,C1,+3,1e2,NaN,""', ',20250314,,,,,"2.5",-Infinity,'] * 2,
+        "fact_sales": [
+            't1,03/14/2025,S1,P1,C1,+3,1e2,NaN,""',
+            't1,03/14/2025,S1,P1,C1,+3,1e2,NaN,""',
+            ',20250314,,,,,"2.5",-Infinity,',
+        ],
     }
     faulty = {
         "dim_store": ["S1,a,b", '"S1",c,d', "S1,e,f", ",a,b", ",a,b", "S" * 21 + ",a,b"],

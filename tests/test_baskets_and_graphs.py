@@ -5,7 +5,6 @@ from itertools import combinations, pairwise, permutations
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.building import bag, frame
 from tillhouse.mining import baskets, centrality
@@ -46,7 +45,7 @@ def test_pair_affinity(members, contents, max_size):
 
 def test_frequent_sets(members, contents, max_size):
     counts = Counter(
-        chosen for items in contents for size in range(2, 11) for chosen in combinations(items, size)
+        chosen for items in contents for n in range(2, 11) for chosen in combinations(items, n)
     )
     wanted = sorted((list(chosen), n) for chosen, n in counts.items() if n >= 4)
     assert max(len(chosen) for chosen, _ in wanted) >= 4
@@ -64,25 +63,28 @@ def test_page_rank(members, contents, max_size, monkeypatch):
         received = Counter()
         for item, score in scores.items():
             receivers = weights[item] or everyone
-            received.update({other: score * n / receivers.total() for other, n in receivers.items()})
+            for other, weight in receivers.items():
+                received[other] += score * weight / receivers.total()
         scores = {item: 0.15 / len(everyone) + 0.85 * received[item] for item in everyone}
 
     rows = centrality.page_rank(baskets.gather(members, max_size), iterations=3).collect()
     assert {row.item: row.score for row in rows} == pytest.approx(scores, rel=1e-12)
-    assert {row.item: row.n_neighbours for row in rows} == {item: len(weights[item]) for item in scores}
+    assert all(row.n_neighbours == len(weights[row.item]) for row in rows)
 
 
 def test_giant_baskets_are_never_expanded_into_pairs(spark):
     # Expanding them would make ten billion pairs.
-    giants = spark.range(200_000).select((F.col("id") % 2).alias("basket"), F.expr("id div 2 AS item"))
-    gathered = baskets.gather(giants.union(frame(spark, "basket long, item long", [(2, 5), (2, 6)])))
+    giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
+    ordinary = frame(spark, "basket long, item long", [(2, 5), (2, 6)])
+    gathered = baskets.gather(giants.union(ordinary))
     assert bag(baskets.frequent_pairs(gathered, 3)) == {(5, 6, 3): 1}
     assert bag(centrality.page_rank(gathered, iterations=1), "n_neighbours") == {99_999: 100_000}
 
 
 def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     chain, spokes = [f"chain {n:04}" for n in range(1500)], [f"spoke {n}" for n in range(500)]
-    edges = [*pairwise(chain), *((spoke, "") for spoke in spokes), ("x", "y"), ("y", "x"), ("z", "z")]
+    edges = [*pairwise(chain), *((spoke, "") for spoke in spokes)]
+    edges += [("x", "y"), ("y", "x"), ("z", "z")]
     found = defaultdict(list)
     for row in connected_components(frame(spark, "a string, b string", edges)).collect():
         found[row.component].append(row.node)

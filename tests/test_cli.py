@@ -23,7 +23,8 @@ def test_all_commands(spark, run, tmp_path, warehouse, dataset):
     write_parquet(tmp_path / "logs/1.parquet", "job_logs", [log_line(1, "2025-10-01", "ERROR")])
     write_parquet(tmp_path / "events/1.parquet", "object_events", [upload(1, "2025-10-01")])
     landing, database = f"--landing {tmp_path}/raw", f"--database {warehouse.database}"
-    silver, gold, logs, events = (f"--{name} {tmp_path}/{name}" for name in ("silver", "gold", "logs", "events"))
+    folders = ("silver", "gold", "logs", "events")
+    silver, gold, logs, events = (f"--{name} {tmp_path}/{name}" for name in folders)
 
     def own(name: str, *options: str) -> str:
         return " ".join(f"--{option} {tmp_path}/{option}s/{name}" for option in options)
@@ -48,6 +49,7 @@ def test_all_commands(spark, run, tmp_path, warehouse, dataset):
         f"quarantine {landing} {own('rejects', 'target')}": "bad_price",
         f"count {database}": "n_rows",
         f"preview {database} --table dim_store --n-rows 1": "S1",
+        f"slice {database} --by city payment_method": "PayPal",
         f"report --name revenue_by_store --dataset {dataset}": "revenue",
         f"refresh --lake {tmp_path} {database} {own('refresh', 'checkpoint')}": "",
         f"stream-ingest {landing} {silver} {own('ingest', 'checkpoint')}": "",
@@ -64,7 +66,8 @@ def test_all_commands(spark, run, tmp_path, warehouse, dataset):
     n_sales = warehouse.read("fact_sales").count()
     n_rejected = spark.read.parquet(f"{tmp_path}/targets/rejects").count()
     assert n_sales + n_rejected == warehouse.read("raw_sales").count()
-    assert spark.read.parquet(f"{tmp_path}/targets/days").groupBy().sum("n_sales").first()[0] == n_sales
+    store_days = spark.read.parquet(f"{tmp_path}/targets/days")
+    assert store_days.groupBy().sum("n_sales").first()[0] == n_sales
 
 
 def test_a_result_can_be_written_instead_of_shown(spark, run, tmp_path, dataset):

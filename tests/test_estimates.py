@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tests.comparing import duck
 from tillhouse.reports import estimates, queries
 
-all_datasets = pytest.mark.parametrize("tables", ["large_dataset", "awkward_dataset", "empty_dataset"])
+all_datasets = pytest.mark.parametrize(
+    "tables", ["large_dataset", "awkward_dataset", "empty_dataset"]
+)
 
 
 def assert_customers_are_close(result, sql: str, dataset: str) -> None:
@@ -61,10 +63,12 @@ def test_amount_quantiles(spark, request, tables):
 @all_datasets
 def test_best_sellers(spark, request, tables):
     dataset = request.getfixturevalue(tables)
-    counts = dict(duck(dataset).sql("SELECT product_id, count(*) FROM fact_sales GROUP BY 1").fetchall())
+    sql = "SELECT product_id, count(*) FROM fact_sales GROUP BY product_id"
+    counts = dict(duck(dataset).sql(sql).fetchall())
     total = sum(counts.values())
     rows = queries.approx_best_sellers(spark, dataset).collect()
-    assert {row.product_id for row in rows} >= {key for key, n in counts.items() if n * 200 >= total}
+    required = {key for key, n in counts.items() if n * 200 >= total}
+    assert {row.product_id for row in rows} >= required
     for row in rows:
         assert row.total_sales == total
         assert counts[row.product_id] >= 0.0045 * total
@@ -74,7 +78,9 @@ def test_best_sellers(spark, request, tables):
 def test_best_sellers_among_more_products_than_the_sketch_tracks(spark):
     number = F.col("id")
     product = F.when(number % 200 == 0, "on the line").when(number % 250 == 1, "below")
-    sales = spark.range(1_000_000).select(product.otherwise(number.cast("string")).alias("product_id"))
+    sales = spark.range(1_000_000).select(
+        product.otherwise(number.cast("string")).alias("product_id")
+    )
     (row,) = estimates.best_sellers(sales).collect()
     assert row.product_id == "on the line"
     assert 5_000 <= row.approx_sales <= 5_500

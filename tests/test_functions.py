@@ -44,7 +44,8 @@ def test_dates_must_fit_a_format_exactly(spark):
 def test_the_first_fitting_date_format_wins(spark):
     formats = ["dd/MM/yyyy", "MM/dd/yyyy", "d MMM yyyy"]
     texts = ["01/02/2025", "01/13/2025", "3 Sep 2025", "03 Sep 2025"]
-    assert applied(spark, lambda text: dates.matching_format(text, formats), texts) == [*formats, None]
+    matched = applied(spark, lambda text: dates.matching_format(text, formats), texts)
+    assert matched == [*formats, None]
     parsed = applied(spark, lambda text: dates.parse_any_date(text, formats), texts)
     assert parsed == [date(2025, 2, 1), date(2025, 1, 13), date(2025, 9, 3), None]
 
@@ -102,7 +103,8 @@ def test_csv_numbers_are_read_strictly(spark, data_type, wanted):
 def test_spellings_of_a_name_have_the_same_words(spark):
     # A made-up person.
     spellings = ["Zoë D'Ørsk", "D’ORSK, ZOË", ' zoe "Z" dorsk 🌿', "Zoe Dorsk\nc/o the desk"]
-    assert applied(spark, names.person_words, spellings) == [["dorsk", "zoe"]] * 4
+    spellings.append("Zoe\N{COMBINING DIAERESIS} Dorsk")
+    assert applied(spark, names.person_words, spellings) == [["dorsk", "zoe"]] * 5
 
 
 def test_draws_are_uniform_and_independent(spark):

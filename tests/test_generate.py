@@ -52,7 +52,9 @@ def test_a_seed_fixes_the_sales_on_any_cluster(spark, configure):
 def test_a_generated_batch_has_its_size_and_loses_the_known_share(spark, tmp_path):
     landing, at = tmp_path / "raw", utc("2025-10-13 06:00")
     n_rows = generate.rows_for_size(spark, 10_000_000, generate.STORES)
-    key = generate.generate_batch(spark, str(landing), n_rows, generate.STORES, at, defect_ratio=0.05)
+    key = generate.generate_batch(
+        spark, str(landing), n_rows, generate.STORES, at, defect_ratio=0.05
+    )
     assert key == "sales_20251013_060000.json"
     size = sum(path.stat().st_size for path in (landing / key).glob("part-*"))
     assert size == pytest.approx(10_000_000, rel=0.01)
@@ -86,17 +88,22 @@ def test_lines_spell_out_nulls_and_numbers_that_are_not_finite(spark):
 
 
 def test_unpicked_lines_read_back_as_their_sales(spark, awkward_dataset):
-    silver, lines = read_table(spark, awkward_dataset, "silver_sales"), inject_defects(spark, awkward_dataset)
-    assert bag(lines, "transaction_id", "total_amount") == bag(silver, "transaction_id", "total_amount")
-    assert bag(parse_dates(parse_sales(lines.where(~F.col("is_picked"))))) <= bag(silver, *SALE_FIELDS)
+    silver = read_table(spark, awkward_dataset, "silver_sales")
+    lines = inject_defects(spark, awkward_dataset)
+    untouched = "transaction_id", "total_amount"
+    assert bag(lines, *untouched) == bag(silver, *untouched)
+    read_back = parse_dates(parse_sales(lines.where(~F.col("is_picked"))))
+    assert bag(read_back) <= bag(silver, *SALE_FIELDS)
 
 
 @pytest.mark.parametrize("tables", ["dataset", "awkward_dataset", "empty_dataset"])
 def test_every_store_gives_exactly_its_quota(spark, request, tables):
     dataset = request.getfixturevalue(tables)
-    sales, sample = read_table(spark, dataset, "fact_sales"), stratified_sales_sample(spark, dataset)
+    sales = read_table(spark, dataset, "fact_sales")
+    sample = stratified_sales_sample(spark, dataset)
     quotas = {store: (n, math.ceil(n / 20)) for store, n in bag(sales, "store_id").items()}
-    assert bag(sample, "store_id", "weight") == {(store, n / k): k for store, (n, k) in quotas.items()}
+    wanted = {(store, n / k): k for store, (n, k) in quotas.items()}
+    assert bag(sample, "store_id", "weight") == wanted
     assert bag(sample, *FACT_SALES.columns) <= bag(sales)
 
 

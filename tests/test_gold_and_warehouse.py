@@ -89,18 +89,20 @@ def test_any_text_survives_the_files(spark, tmp_path_factory, rows):
     gold = tmp_path_factory.mktemp("gold")
     gold_files.export_csv(frame(spark, "dim_customer", rows), str(gold / DIM_CUSTOMER.gold_folder))
     assert bag(gold_files.read_gold(spark, str(gold), DIM_CUSTOMER)) == Counter(rows)
-    assert gold_files.broken_lines(spark, str(gold), [DIM_CUSTOMER]).isEmpty()
+    assert gold_files.misquoted_files(spark, str(gold), [DIM_CUSTOMER]).isEmpty()
 
 
 def test_quoting_is_followed_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "64"})
     records = [f'C{number},"a\n""b"",\n\nc"' for number in range(40)]
     gold = write_export(tmp_path, dim_customer=records)
-    assert gold_files.broken_lines(spark, gold, [DIM_CUSTOMER]).isEmpty()
+    assert gold_files.misquoted_files(spark, gold, [DIM_CUSTOMER]).isEmpty()
+    write_export(tmp_path, dim_customer=[*records, 'C,"a\nb,"c"\nd"', *records])
+    assert gold_files.misquoted_files(spark, gold, [DIM_CUSTOMER]).count() == 1
 
 
 @pytest.mark.parametrize(("name", "is_split"), [('a,"b"', True), ("a\nb", False), ("a\rb", False)])
-def test_a_large_file_is_split_if_it_can_be(spark, tmp_path, configure, monkeypatch, name, is_split):
+def test_a_large_file_is_split_if_safe(spark, tmp_path, configure, monkeypatch, name, is_split):
     monkeypatch.setattr(gold_files, "LARGE_FILE_BYTES", 256)
     configure({"spark.sql.files.maxPartitionBytes": "256"})
     records = ['#1,""', "C2,", 'C3,"' + name.replace('"', '""') + '"'] * 40
@@ -112,7 +114,8 @@ def test_a_large_file_is_split_if_it_can_be(spark, tmp_path, configure, monkeypa
 def test_windows_line_ends_are_no_part_of_a_value(spark, tmp_path):
     write_lines(tmp_path / "dim_customer_csv/chunk.csv", "id,name\r", "C1,a\r", 'C2,"b"\r')
     validate(spark, str(tmp_path), [DIM_CUSTOMER])
-    assert bag(gold_files.read_gold(spark, str(tmp_path), DIM_CUSTOMER), "customer_name") == Counter("ab")
+    customers = gold_files.read_gold(spark, str(tmp_path), DIM_CUSTOMER)
+    assert bag(customers, "customer_name") == Counter("ab")
 
 
 FAULTS = [
@@ -135,7 +138,9 @@ def test_a_faulty_export_is_refused_whole(spark, tmp_path, warehouse):
     before = bag(stack_star(warehouse.read_star()))
     for number, (records, reason) in enumerate(FAULTS):
         with pytest.raises(LoadRefused) as refusal:
-            replace_tables(spark, write_export(tmp_path / str(number), **records), warehouse.database)
+            replace_tables(
+                spark, write_export(tmp_path / str(number), **records), warehouse.database
+            )
         assert reason in str(refusal.value)
     assert bag(stack_star(warehouse.read_star())) == before
 
@@ -146,7 +151,7 @@ def test_loads_replace_in_order_and_can_be_repeated(spark, tmp_path, warehouse):
         replace_tables(spark, gold, warehouse.database, on_loaded=loaded.append)
         assert bag(warehouse.read("fact_sales"), "date") == {date(2025, 3, 14): 2}
     assert loaded == ["dim_store", "dim_product", "dim_customer", "fact_sales"] * 3
-    assert sorted(table.name for table in spark.catalog.listTables(warehouse.database)) == sorted(SOUND)
+    assert {table.name for table in spark.catalog.listTables(warehouse.database)} == set(SOUND)
 
 
 def test_appending_keeps_old_rows_and_ignores_the_dimensions(spark, tmp_path, warehouse):

@@ -37,7 +37,8 @@ def test_a_mistyped_field_nulls_only_itself(spark, landing):
         line(transaction_id=" É ", quantity_sold=2**31, unit_price="+INF"),
         line(transaction_id="windows", unit_price=7) + "\r",
     )
-    found = bag(raw.read_sales(spark, str(landing)), "transaction_id", "quantity_sold", "unit_price")
+    sales = raw.read_sales(spark, str(landing))
+    found = bag(sales, "transaction_id", "quantity_sold", "unit_price")
     wanted = [("12", None, "NaN"), ('{"a":[1,true]}', None, None), (" É ", None, None)]
     assert found == Counter([*wanted, ("windows", 3, 7.0)])
 
@@ -49,12 +50,13 @@ def test_anything_but_one_whole_object_gives_one_row_of_nulls(spark, landing):
 
 
 def test_the_newest_batch_is_found_by_name_at_any_depth(spark, landing):
-    names = [f"b/{BATCH}", f"a/x/{BATCH}/part-0", f"a/x/{BATCH}/part-1", "sales_20250930_080000.json"]
+    parts = [f"a/x/{BATCH}/part-0", f"a/x/{BATCH}/part-1"]
+    names = [f"b/{BATCH}", *parts, "sales_20250930_080000.json"]
     for name in [*names, "sales_old.json", "sales_20251399_250000.json", f"{BATCH}.tmp"]:
         write_lines(landing / name, line(transaction_id=name))
     assert raw.list_batches(spark, str(landing)).count() == 3
     assert raw.latest_batch(spark, str(landing)) == f"a/x/{BATCH}"
-    assert bag(raw.read_latest_batch(spark, str(landing)), "transaction_id") == Counter(names[1:3])
+    assert bag(raw.read_latest_batch(spark, str(landing)), "transaction_id") == Counter(parts)
 
 
 @pytest.mark.parametrize("names", [[], ["sales_old.json"]])
@@ -69,7 +71,8 @@ def test_a_landing_folder_without_a_batch_is_named(spark, landing, silver, names
 def test_cleaning_rules(spark, landing, silver):
     dropped = [
         json.dumps(json.loads(line(coupon="X")), sort_keys=True),
-        *(line(**{name: None}) for name in ("transaction_id", "store_id", "product_id", "customer_id")),
+        line(transaction_id=None),
+        *(line(**{name: None}) for name in ("store_id", "product_id", "customer_id")),
         *(line(unit_price=price) for price in ("FREE", 0, -1, None)),
         *(line(quantity_sold=quantity) for quantity in (-5, 0, "3")),
         "not json",
@@ -106,7 +109,8 @@ def test_every_run_appends_under_its_own_day(spark, landing, silver):
 @pytest.mark.parametrize(("text", "rows_read"), [(" ", 0), ("not json", 1)])
 def test_a_batch_without_a_valid_sale_adds_nothing(spark, landing, silver, text, rows_read):
     write_lines(landing / BATCH, text)
-    assert ingest_latest_batch(spark, str(landing), silver.path, AT) == Ingested(BATCH, rows_read, 0)
+    ingested = ingest_latest_batch(spark, str(landing), silver.path, AT)
+    assert ingested == Ingested(BATCH, rows_read, 0)
     assert silver.read().isEmpty()
 
 
@@ -166,7 +170,7 @@ def test_discovery_never_drops_a_table_with_data_of_its_own(spark, landing, ware
     assert warehouse.read("raw_sales").count() == 3
 
 
-def test_updating_the_schema_reads_only_new_objects(spark, landing, tmp_path, warehouse, monkeypatch):
+def test_a_schema_update_reads_only_new_objects(spark, landing, tmp_path, warehouse, monkeypatch):
     reads = []
 
     def read_lines(session, folder, keys):

@@ -101,7 +101,7 @@ def test_customers_are_merged_by_their_latest_name(spark, warehouse):
     assert bag(warehouse.read(DIM_CUSTOMER.name)) == Counter(row[:2] for row in wanted)
 
 
-def test_missing_sales_are_inserted_once_even_after_a_stop(spark, warehouse, monkeypatch, configure):
+def test_missing_sales_are_inserted_once_despite_a_stop(spark, warehouse, monkeypatch, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     warehouse.create_tables([FACT_SALES])
     odd = sale(date=None, quantity_sold=0, total_amount=NAN)
@@ -119,7 +119,9 @@ def test_missing_sales_are_inserted_once_even_after_a_stop(spark, warehouse, mon
 def test_reading_a_month_touches_no_other(spark, tmp_path):
     monthly = MonthlyFacts(spark, str(tmp_path))
     monthly.store(frame(spark, "fact_sales", [sale(date=date(2020, 1, 1))]))
-    sales = frame(spark, "fact_sales", [sale(), sale(), sale(date=None), sale(date=date(2025, 4, 1))])
+    sales = frame(
+        spark, "fact_sales", [sale(), sale(), sale(date=None), sale(date=date(2025, 4, 1))]
+    )
     monthly.store(sales)
     assert bag(monthly.read().drop("sale_month")) == bag(sales)
     assert monthly.read("2025-03").count() == 2

@@ -35,7 +35,8 @@ def test_segments_are_tight(spark, request, tables):
     assert set(rows.segment) == set(range(5))
     means = np.array([points[rows.segment == segment].mean(axis=0) for segment in range(5)])
     left_over = ((points - means[rows.segment]) ** 2).sum() / (points**2).sum()
-    at_nearest = (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == rows.segment).mean()
+    distances = ((points[:, None] - means) ** 2).sum(axis=2)
+    at_nearest = (distances.argmin(axis=1) == rows.segment).mean()
     assert left_over <= 0.32
     assert at_nearest >= 0.95
 
@@ -64,7 +65,8 @@ def test_recommendations_are_complete_new_and_better_than_best_sellers(spark, re
     connection.register("offered", queries.product_recommendations(spark, dataset).toArrow())
 
     def count(rows: str) -> int:
-        return connection.sql(f"WITH {RECOMMENDATION_STEPS} SELECT count(*) FROM {rows}").fetchall()[0][0]
+        sql = f"WITH {RECOMMENDATION_STEPS} SELECT count(*) FROM {rows}"
+        return connection.sql(sql).fetchall()[0][0]
 
     assert count("offered SEMI JOIN bought USING (customer_id, product_id)") == 0
     assert count("offered ANTI JOIN products USING (product_id)") == 0
@@ -86,7 +88,8 @@ def test_forecasts_hold_up_against_the_plain_mean(spark, request, tables, bound)
             SELECT store_id, cutoff + unnest(range(1, 29))::INT AS date,
                 sum(quantity_sold) / (cutoff - min(sales.date) + 1) AS baseline_units
             FROM sales WHERE sales.date <= cutoff GROUP BY store_id, cutoff)
-        SELECT store_id, date, coalesce(sum(quantity_sold), 0)::BIGINT AS actual_units, baseline_units
+        SELECT store_id, date, coalesce(sum(quantity_sold), 0)::BIGINT AS actual_units,
+            baseline_units
         FROM days LEFT JOIN fact_sales USING (store_id, date) GROUP BY ALL"""
     assert_matches_sql(result.drop("forecast_units"), outcomes, dataset)
 
@@ -124,7 +127,8 @@ def test_categories_of_held_out_products(spark, request, tables, bound):
 
 def test_categories_come_from_names_and_training_rows_alone(spark):
     held_out = [("Kite", "Toys")]
-    labelled = [("Red Mug", "Café")] * 4 + held_out + [("Hose", "")] * 3 + [("Cup", "Café")] + held_out
+    labelled = [("Red Mug", "Café")] * 4 + held_out
+    labelled += [("Hose", "")] * 3 + [("Cup", "Café")] + held_out
     unlabelled = [(name, None) for name in ("HOSE", "hose", "Kite", "", None)]
     rows = [(f"P{number:02}", *row) for number, row in enumerate(labelled + unlabelled)]
     result = predict_with_holdout(frame(spark, "dim_product", rows)).orderBy("product_id").collect()
@@ -134,8 +138,9 @@ def test_categories_come_from_names_and_training_rows_alone(spark):
 
 
 def matches(spark, seen: list[tuple], registered: list[tuple] = ()):
-    silver = [sale(customer_id=key, customer_name=name, store_id=store) for key, name, store in seen]
-    return fuzzy_matches(frame(spark, "silver_sales", silver), frame(spark, "dim_customer", registered))
+    silver = [sale(customer_id=key, customer_name=name, store_id=at) for key, name, at in seen]
+    customers = frame(spark, "dim_customer", registered)
+    return fuzzy_matches(frame(spark, "silver_sales", silver), customers)
 
 
 def test_variants_of_a_name_are_matched(spark):
@@ -152,11 +157,8 @@ def test_variants_of_a_name_are_matched(spark):
     seen = [(f"id {name}", name, "S1") for name in [*variants, *strangers]]
     seen += [(key, "Marguerite Quillfeather", "S1") for key in ("A", "C0")]
 
-    kinds = {
-        max(ids): kind
-        for *ids, kind in bag(matches(spark, seen), "customer_id", "matched_customer_id", "match_kind")
-        if min(ids) == "A"
-    }
+    found = bag(matches(spark, seen), "customer_id", "matched_customer_id", "match_kind")
+    kinds = {max(ids): kind for *ids, kind in found if min(ids) == "A"}
     assert kinds == {f"id {name}": kind for name, kind in variants.items()}
 
 

@@ -41,7 +41,8 @@ def test_no_step_of_a_report_has_a_plan_that_cannot_scale(spark, dataset, monkey
 def test_scans_read_only_the_columns_and_rows_they_need(spark, dataset):
     read_columns = "ReadSchema: struct<store_id:string,quantity_sold:int,total_amount:double>"
     assert read_columns in plan(REPORTS["revenue_by_store"](spark, dataset))
-    assert re.search("PushedFilters.*StringContains", plan(REPORTS["error_log_filter"](spark, dataset)))
+    error_lines = plan(REPORTS["error_log_filter"](spark, dataset))
+    assert re.search("PushedFilters.*StringContains", error_lines)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, dataset):
@@ -60,7 +61,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, configure):
     )
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", key)
-    joined = attach(rows, rows.groupBy("key").count(), "key").select(F.sum(F.col("id") * F.col("count")))
+    joined = attach(rows, rows.groupBy("key").count(), "key").selectExpr("sum(id * count)")
     joined.collect()
     assert "skew=true" in plan(joined)
 
@@ -86,7 +87,8 @@ def test_running_totals_continue_across_ranges(spark, configure):
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     paths = scratch.materialize(spark.range(3)).inputFiles()
-    assert paths and all(scratch.shared_folder(spark).removeprefix("file:") in path for path in paths)
+    shared = scratch.shared_folder(spark).removeprefix("file:")
+    assert paths and all(shared in path for path in paths)
 
 
 def test_a_cluster_gets_no_local_folder(spark, monkeypatch):

@@ -79,7 +79,8 @@ def test_a_batch_whose_parts_arrive_apart_is_cleaned_as_a_whole(spark, inbox, ta
     for number, lines in enumerate(parts):
         write_lines(inbox / FIRST / f"part-{2 - number}", *lines)
         if number != 1:
-            ingest.start_ingest(spark, str(inbox), target, checkpoint, max_files=1).awaitTermination()
+            stream = ingest.start_ingest(spark, str(inbox), target, checkpoint, max_files=1)
+            stream.awaitTermination()
     assert bag(Silver(spark, target).read(), "city") == {"Alder": 2, "Birch": 1}
 
 
@@ -111,7 +112,8 @@ def test_late_errors_count_in_their_own_minute(spark, inbox, target, checkpoint,
     write_parquet(inbox / "1.parquet", "job_logs", lines)
     start().awaitTermination()
 
-    lines = [early, log_line(3, "2025-10-01 00:00:59.999", "Failed"), log_line(4, "2025-10-02", "failed")]
+    late = log_line(3, "2025-10-01 00:00:59.999", "Failed")
+    lines = [early, late, log_line(4, "2025-10-02", "failed")]
     write_parquet(inbox / "2.parquet", "job_logs", lines)
     crash_and_replay(start, monkeypatch, PartitionedFolder, "_overwrite", after=True)
     assert bag(alarm.read_alerts(spark, target)) == {
@@ -125,7 +127,8 @@ def test_a_running_alarm_takes_terms_period_and_threshold(spark, inbox, target,
     stream = alarm.start_error_alarm(spark, str(inbox), target, checkpoint, **settings)
     try:
         for number, wanted in enumerate([{}, {2: 1}]):
-            lines = [log_line(number, f"2025-10-01 08:{number}0", text) for text in ("slow", "ERROR")]
+            time = f"2025-10-01 08:{number}0"
+            lines = [log_line(number, time, text) for text in ("slow", "ERROR")]
             write_parquet(inbox / "_writing", "job_logs", lines)
             (inbox / "_writing").rename(inbox / f"{number}.parquet")
             stream.processAllAvailable()
@@ -144,7 +147,9 @@ def test_each_upload_is_queued_once(spark, inbox, target, checkpoint, monkeypatc
         upload(4, "2025-10-01", bucket_name="lake-test"),
         upload(5, "2025-10-01", object_key="raw/sales_archive/x"),
     ]
-    write_parquet(inbox / "1.parquet", "object_events", [first, first, upload(2, "2025-10-01"), *others])
+    write_parquet(
+        inbox / "1.parquet", "object_events", [first, first, upload(2, "2025-10-01"), *others]
+    )
     start().awaitTermination()
     write_parquet(inbox / "2.parquet", "object_events", [first, upload(6, "2024-01-01")])
     crash_and_replay(start, monkeypatch, PartitionedFolder, "append", after=True)
@@ -158,7 +163,8 @@ def test_uploads_meet_their_loads_in_either_order(spark, tmp_path, target, check
         return uploads.start_load_delays(spark, str(events), str(logs), target, checkpoint)
 
     def arrive(name: str, uploaded: list[int], loaded: list[tuple[int, str]]) -> None:
-        write_parquet(events / name, "object_events", [upload(n, "2025-09-30 23:30") for n in uploaded])
+        rows = [upload(number, "2025-09-30 23:30") for number in uploaded]
+        write_parquet(events / name, "object_events", rows)
         lines = [log_line(run, ts, "stage finished", run, "load") for run, ts in loaded]
         write_parquet(logs / name, "job_logs", lines)
 
@@ -198,9 +204,14 @@ def test_an_older_product_row_overwrites_nothing(spark, inbox, checkpoint, wareh
     initial = frame(spark, "dim_product", [("P1", "Old", "Old"), ("P2", "Unsold", None)])
 
     def start():
-        return live_tables.start_dimension_upsert(str(inbox), DIM_PRODUCT, initial, warehouse, checkpoint)
+        return live_tables.start_dimension_upsert(
+            str(inbox), DIM_PRODUCT, initial, warehouse, checkpoint
+        )
 
-    rows = [sale("2025-10-02", product_name="B", category=None), sale("2025-10-02", product_name=None)]
+    rows = [
+        sale("2025-10-02", product_name="B", category=None),
+        sale("2025-10-02", product_name=None),
+    ]
     write_parquet(inbox / "1.parquet", "silver_sales", rows)
     start().awaitTermination()
     rows = [sale("2025-10-01", product_name="A"), sale("2025-10-01", product_id="P3")]

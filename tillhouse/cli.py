@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.mining import queries as mining_queries
-from tillhouse.model import DIM_PRODUCT, DIM_STORE, FACT_SALES
+from tillhouse.model import DIM_PRODUCT, DIM_STORE, FACT_SALES, SALE_FIELDS
 from tillhouse.monitoring import errors
 from tillhouse.monitoring import queries as monitoring_queries
 from tillhouse.plans import discover, generate, ingest, load, merge, publish, repair, workflow
@@ -19,6 +19,7 @@ from tillhouse.plans.layouts import MonthlyFacts
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.raw import quarantine
 from tillhouse.reports import queries as report_queries
+from tillhouse.reports.sales import slice_sales
 from tillhouse.reports.tables import preview, row_count
 from tillhouse.session import build_session
 from tillhouse.sources.raw import list_batches, read_numbered_lines
@@ -52,14 +53,23 @@ OPTIONS: dict[str, dict] = {
     "database": {"help": "the warehouse's database in the session's catalog"},
     "table": {"help": "a table of the warehouse", "default": FACT_SALES.name},
     "name": {"help": "the report", "choices": sorted(REPORTS), "metavar": "NAME"},
-    "at": {"help": "an ISO time in UTC; by default now", "type": datetime.fromisoformat, "default": None},
+    "at": {
+        "help": "an ISO time in UTC; by default now",
+        "type": datetime.fromisoformat,
+        "default": None,
+    },
     "every": {"help": "keep running at this interval, such as '1 minute'", "default": None},
     "terms": {"help": "words that mark an error line", "nargs": "+", "default": errors.ERROR_TERMS},
     "period": {"help": "seconds per window", "type": int, "default": errors.PERIOD_SECONDS},
-    "threshold": {"help": "error lines that raise an alert", "type": int, "default": errors.THRESHOLD},
+    "threshold": {"help": "error lines for an alert", "type": int, "default": errors.THRESHOLD},
     "megabytes": {"help": "size of the batch", "type": float, "default": 50},
-    "defect_ratio": {"help": "share of rows open to defects", "type": float, "default": generate.PICKED_SHARE},
+    "defect_ratio": {
+        "help": "share of rows open to defects",
+        "type": float,
+        "default": generate.PICKED_SHARE,
+    },
     "seed": {"help": "seed of the random draws", "type": int, "default": 0},
+    "by": {"help": "columns to group by", "nargs": "+", "choices": SALE_FIELDS, "metavar": "NAME"},
     "order_by": {"help": "columns to order by", "nargs": "+", "default": ()},
     "n_rows": {"help": "number of rows", "type": int, "default": 10},
 }
@@ -198,6 +208,12 @@ def _preview(spark, database, table, order_by, n_rows):
     return preview(spark, _star(spark, database).full_name(table), order_by, n_rows)
 
 
+@command
+def _slice(spark, database, by):
+    """Show the warehouse's sales, units and revenue by any columns of the star."""
+    return slice_sales(_star(spark, database).read_star(), by).orderBy(*by)
+
+
 @command
 def _report(spark, name, dataset):
     """Run one of the audits, reports or models over a dataset."""
@@ -239,7 +255,9 @@ def _stream_delays(spark, events, logs, target, checkpoint, every):
 def _stream_store_sales(spark, silver, database, target, checkpoint, every):
     """Keep a live table of sales per store and day."""
     stores = materialize(_star(spark, database).read(DIM_STORE.name))
-    return live_tables.start_store_daily_sales(spark, silver, stores, target, checkpoint, every=every)
+    return live_tables.start_store_daily_sales(
+        spark, silver, stores, target, checkpoint, every=every
+    )
 
 
 @command
@@ -254,7 +272,7 @@ def _stream_products(spark, silver, database, checkpoint, every):
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    parser.add_argument("--output", help="write a resulting table here as Parquet, not to the screen")
+    parser.add_argument("--output", help="write a resulting table here as Parquet")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def is_blank(line: Column) -> Column:
     """Whether the line holds only spaces and tabs, or the rest of a Windows line end."""
-    return F.when(line.startswith("{"), False).otherwise(line.rlike(r"\A[ \t]*\r?\z"))
+    # Nearly every line has a comma early on, which spares it the pattern.
+    return ~line.contains(",") & line.rlike(r"\A[ \t]*\r?\z")
 
 
 def parse_line(line: Column, data_type: str) -> Column:

@@ -4,21 +4,24 @@ Each aspect of a sale is measured as surprise: roughly minus the logarithm of it
 other sales of the same product, customer or store. Surprises share a unit, so they add up.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import fails
 from tillhouse.functions.money import is_finite, line_total
-from tillhouse.model import FACT_SALES
 from tillhouse.operators.cleaning import POSITIVE_FIELDS, is_positive
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import attach, join_null_safe
 from tillhouse.quality.facts import prices_with_median
-from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 
 # A product or customer with few sales is taken to have had this many more of the ordinary kind.
 PRIOR_SALES = 10
 
+# Likewise, every store and payment method is taken to have been chosen this many more times.
+PRIOR_CHOICES = 4
+
 # Spreads of logarithms: the least assumed for prices, and the ordinary ones for the others.
 MIN_PRICE_SPREAD = 0.1
 QUANTITY_SPREAD = 0.5
@@ -36,27 +39,25 @@ def _log_amount() -> Column:
     return F.when(_is_priced(), F.log("quantity_sold") + F.log("unit_price"))
 
 
-def _moments(value: Column, name: str) -> list[Column]:
-    """Aggregates: the count, sum and sum of squares of the values that are not null."""
-    return [F.sum(F.pow(value, power)).alias(f"{name}_{power}") for power in range(3)]
+def _moments(value: Column) -> dict[str, Column]:
+    """What a value adds to its group's count, sum and sum of squares."""
+    return {"n": F.when(value.isNotNull(), 1), "total": value, "squares": value * value}
 
 
-def _deviation_surprise(value: Column, name: str, ordinary_spread: float) -> Column:
-    """The surprise of a value among the others of its group, whose `_moments` include it."""
-    n, total, squares = (F.col(f"{name}_{power}") - F.pow(value, power) for power in range(3))
-    mean = F.try_divide(total, n)
-    variance = (squares - total * mean + PRIOR_SALES * ordinary_spread**2) / (n + PRIOR_SALES)
-    return (value - mean) ** 2 / (2 * variance) * n / (n + 1)
+def _summed(columns: Mapping[str, Column]) -> list[Column]:
+    return [F.sum(value).alias(name) for name, value in columns.items()]
 
 
-def _rarity(counts: str, value: Column, n_options: int = 4) -> Column:
-    """The surprise of a value, given a map that counts it among the group's sales."""
-    n_all = F.aggregate(F.map_values(counts), F.lit(0).cast("bigint"), lambda total, n: total + n)
-    return F.log((n_all + n_options) / (F.col(counts)[value] + n_options))
+def _deviation_surprise(value: Column, ordinary_spread: float) -> Column:
+    """The surprise of a value among the others of its group, whose summed `_moments` include it."""
+    n, total, squares = (F.col(name) - own for name, own in _moments(value).items())
+    mean = F.try_divide(total, n)
+    variance = (squares - total * mean + PRIOR_SALES * ordinary_spread**2) / (n + PRIOR_SALES)
+    return (value - mean) * (value - mean) / (2 * variance) * n / (n + 1)
 
 
 def _price_norms(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's median price and its spread, for which rare products lean on their category."""
+    """Each product's median price and spread. A rare product's spread leans on its category's."""
     deviation = F.abs(F.log("unit_price") - F.log("median_price")) * F.col("n_rows")
     per_product = materialize(
         prices_with_median(sales)
@@ -76,58 +77,58 @@ def _price_norms(sales: DataFrame, products: DataFrame) -> DataFrame:
 def _product_norms(sales: DataFrame, products: DataFrame) -> DataFrame:
     return (
         sales.groupBy("product_id")
-        .agg(*_moments(F.log("quantity_sold"), "quantity"))
+        .agg(*_summed(_moments(F.log("quantity_sold"))))
         .join(_price_norms(sales, products), "product_id", "left")
         .join(products.select("product_id", F.lit(True).alias("is_listed")), "product_id", "left")
     )
 
 
 def _habits(sales: DataFrame, key: str, choice: str) -> DataFrame:
-    """Per key, the moments of its amounts and a count of each value of ``choice``, a short list."""
-    names = [f"{key}_{power}" for power in range(3)]
-    counts = F.map_from_entries(F.collect_list(F.struct(F.struct(choice), "n_sales")))
-    return (
-        sales.groupBy(key, choice)
-        .agg(F.count("*").alias("n_sales"), *_moments(_log_amount(), key))
-        .groupBy(key)
-        .agg(counts.alias(f"{choice}_counts"), *(F.sum(name).alias(name) for name in names))
-    )
+    """Per key and choice, the ``rarity`` of that choice and the moments of the key's amounts."""
+    measures = {"n_sales": F.lit(1), **_moments(_log_amount())}
+    per_choice = materialize(sales.groupBy(key, choice).agg(*_summed(measures)))
+    per_key = per_choice.groupBy(key).agg(*_summed({name: F.col(name) for name in measures}))
+    chosen = per_choice.select(key, choice, F.col("n_sales").alias("n_alike"))
+    rarity = F.log((F.col("n_sales") + PRIOR_CHOICES) / (F.col("n_alike") + PRIOR_CHOICES))
+    return attach(chosen, per_key, key).withColumn("rarity", rarity)
 
 
-def score_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sale with its ``suspicion_score`` and the aspect that adds most, ``main_reason``."""
-    norms = {
-        "store_id": _habits(sales, "store_id", "payment_method"),
-        "customer_id": _habits(sales, "customer_id", "store_id"),
-        "product_id": _product_norms(sales, products),
-    }
-    stored = concurrently(sales.sparkSession, materialize, norms.values())
-    for key, norm in zip(norms, stored, strict=True):
-        sales = sales.join(norm, key)
-
+def _product_surprises() -> dict[str, Column]:
     expected_total = line_total(F.col("quantity_sold"), F.col("unit_price"))
     adds_up = _is_priced() & (F.abs(F.col("total_amount") - expected_total) < 0.015)
-    surprises = {
+    price_gap = F.abs(F.log("unit_price") - F.log("median_price"))
+    return {
         "faulty_amount": F.when(fails(adds_up), FAULTY_AMOUNT),
         "missing_date": F.when(F.col("date").isNull(), MISSING_DETAIL),
         "unknown_product": F.when(F.col("is_listed").isNull(), MISSING_DETAIL),
-        "price_for_product": F.when(
-            _is_priced(), F.abs(F.log("unit_price") - F.log("median_price")) / F.col("spread")
-        ),
-        "quantity_for_product": _deviation_surprise(
-            F.log("quantity_sold"), "quantity", QUANTITY_SPREAD
-        ),
-        "amount_for_customer": _deviation_surprise(_log_amount(), "customer_id", AMOUNT_SPREAD),
-        "amount_for_store": _deviation_surprise(_log_amount(), "store_id", AMOUNT_SPREAD),
-        "store_for_customer": _rarity("store_id_counts", F.struct("store_id")),
-        "payment_for_store": _rarity("payment_method_counts", F.struct("payment_method")),
+        "price_for_product": F.when(_is_priced(), price_gap / F.col("spread")),
+        "quantity_for_product": _deviation_surprise(F.log("quantity_sold"), QUANTITY_SPREAD),
     }
-    measured = sales.withColumns(
-        {reason: F.coalesce(surprise, F.lit(0.0)) for reason, surprise in surprises.items()}
-    )
-    largest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int")
-    return measured.select(
-        *FACT_SALES.columns,
-        F.round(sum(map(F.col, surprises)), 3).alias("suspicion_score"),
-        F.element_at(F.lit(list(surprises)), largest).alias("main_reason"),
+
+
+def _measure(
+    sales: DataFrame, norms: DataFrame, on: Sequence[str], surprises: Mapping[str, Column]
+) -> DataFrame:
+    """Add the surprises to the sales. One that cannot be told counts as none."""
+    measured = (F.coalesce(value, F.lit(0.0)).alias(name) for name, value in surprises.items())
+    return join_null_safe(sales, materialize(norms), on, "inner").select(*sales.columns, *measured)
+
+
+def score_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Every sale with its ``suspicion_score`` and the aspect that adds most, ``main_reason``."""
+    scored = _measure(sales, _product_norms(sales, products), ["product_id"], _product_surprises())
+    amount, rarity = _deviation_surprise(_log_amount(), AMOUNT_SPREAD), F.col("rarity")
+    habits = {
+        ("customer_id", "store_id"): {"amount_for_customer": amount, "store_for_customer": rarity},
+        ("store_id", "payment_method"): {"amount_for_store": amount, "payment_for_store": rarity},
+    }
+    for on, surprises in habits.items():
+        scored = _measure(scored, _habits(sales, *on), on, surprises)
+
+    reasons = [name for name in scored.columns if name not in sales.columns]
+    largest = F.array_position(F.array(*reasons), F.greatest(*reasons)).cast("int")
+    return scored.select(
+        *sales.columns,
+        F.round(sum(map(F.col, reasons)), 3).alias("suspicion_score"),
+        F.element_at(F.lit(reasons), largest).alias("main_reason"),
     )

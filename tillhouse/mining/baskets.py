@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import attach, union_all
+from tillhouse.operators.joins import attach, never_broadcast, union_all
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
@@ -21,7 +21,7 @@ TILE_SIZE = 512
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets under compact ids: ``small`` has basket and items, ``large`` basket, item and size."""
+    """Baskets by compact id. ``small`` has basket and items, ``large`` basket, item and size."""
 
     small: DataFrame
     large: DataFrame | None
@@ -70,9 +70,11 @@ def tiled_pairs(pruned: DataFrame) -> DataFrame:
     blocks = pruned.groupBy("basket", "size", F.pmod(F.xxhash64("item"), n_blocks).alias("block"))
     blocks = blocks.agg(F.collect_list("item").alias("items"))
     facing = blocks.select(
-        "basket", F.explode(F.sequence(block, n_blocks - 1)).alias("block"), F.col("items").alias("xs")
+        "basket",
+        F.explode(F.sequence(block, n_blocks - 1)).alias("block"),
+        F.col("items").alias("xs"),
     )
-    tiles = facing.join(blocks, ["basket", "block"]).select("xs", "items")
+    tiles = never_broadcast(facing).join(blocks, ["basket", "block"]).select("xs", "items")
     return (
         tiles.repartition(shuffle_partitions(pruned.sparkSession))
         .select(F.explode("xs").alias("x"), "items")

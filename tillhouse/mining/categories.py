@@ -68,6 +68,7 @@ def predict_with_holdout(products: DataFrame, test_every: int = 5) -> DataFrame:
         .when(F.col("place") % test_every == 0, "test")
         .otherwise("train")
     )
-    split = materialize(number_rows(named, [~is_labelled, "product_id"]).withColumn("subset", subset))
-    model = learn(split.where(F.col("subset") == "train"))
+    numbered = number_rows(named, [~is_labelled, "product_id"])
+    split = materialize(numbered.withColumn("subset", subset))
+    model = materialize(learn(split.where(F.col("subset") == "train")))
     return predict(split, model).select("product_id", "category", "subset", "predicted_category")

@@ -40,8 +40,8 @@ def _neighbours_in_large(large: DataFrame) -> DataFrame:
     others = touching.join(stand_ins.select(F.col("item").alias("other"), "n_alike"), "other")
     reach = others.groupBy("item").agg(F.sum("n_alike").alias("n_unlike"))
     n_neighbours = F.col("n_alike") - 1 + F.coalesce("n_unlike", F.lit(0))
-    per_kind = stand_ins.join(reach, "item", "left").select("kind", n_neighbours.alias("n_neighbours"))
-    return kinds.join(per_kind, "kind").drop("kind")
+    per_kind = stand_ins.join(reach, "item", "left").withColumn("n_neighbours", n_neighbours)
+    return kinds.join(per_kind.select("kind", "n_neighbours"), "kind").drop("kind")
 
 
 def _nodes(baskets: Baskets, pairs: DataFrame) -> DataFrame:

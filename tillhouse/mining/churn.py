@@ -56,7 +56,8 @@ def churn_scores(sales: DataFrame, cutoff: date | None, horizon: int = HORIZON_D
     if 0 < n_lost < n_examples:
         learner = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4)
         model = learner.fit(examples.withColumn("features", array_to_vector("earlier_habits")))
-        terms = (F.col("habits")[at] * float(weight) for at, weight in enumerate(model.coefficients))
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.col("habits")[at] * weight for at, weight in enumerate(weights))
         score = 1 / (1 + F.exp(-sum(terms, start=F.lit(model.intercept))))
     else:
         # Without both outcomes there is nothing to tell customers apart by.

@@ -50,7 +50,8 @@ def forecast_units(sales: DataFrame, cutoff: date | None, horizon: int = HORIZON
     daily = materialize(with_age(daily, cutoff))
     history = daily.where(F.col("age") >= 0)
     weekday_factor = _weekday_factor(history)
-    adjusted = history.withColumns({"sold": F.col("units"), "units": F.col("units") / weekday_factor})
+    sold = F.col("units")
+    adjusted = history.withColumns({"sold": sold, "units": sold / weekday_factor})
 
     momentum = F.try_divide(_daily_rate(LEVEL_HALF_LIFE), _daily_rate(SHARE_HALF_LIFE))
     momentum = adjusted.select(F.coalesce(momentum, F.lit(1.0))).scalar()

@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions import names
 from tillhouse.model import WALK_IN_CUSTOMER
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import attach, never_broadcast
 from tillhouse.operators.parsing import evaluated_once
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.sources.scratch import materialize
 
 # How strongly each kind of likeness between two names speaks for one person.
-LIKENESS = {"same_words": 1.0, "misspelt": 0.85, "extra_word": 0.8, "shortened": 0.7, "initial": 0.6}
+LIKENESS = {
+    "same_words": 1.0,
+    "misspelt": 0.85,
+    "extra_word": 0.8,
+    "shortened": 0.7,
+    "initial": 0.6,
+}
 
 # What is left of that when the accounts have no store in common.
 APART_FACTOR = 0.65
@@ -102,10 +108,9 @@ def _similar_spellings(spellings: DataFrame) -> DataFrame:
         .when(F.length(form) < F.length(word) - 1, "shortened")
         .otherwise("misspelt")
     )
+    probes = probes.where((form != word) & (form != "")).withColumn("match_kind", kind)
     changed = attach(
-        probes.where((form != word) & (form != "")).withColumn("match_kind", kind),
-        index.agg(F.min("name_id").alias("matched_id")),
-        ["context", "key"],
+        never_broadcast(probes), index.agg(F.min("name_id").alias("matched_id")), ["context", "key"]
     ).select("name_id", "matched_id", "match_kind")
     without_word = in_context.where(F.col("n_others") > 1).select(
         "name_id", "context", F.lit("extra_word")

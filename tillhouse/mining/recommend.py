@@ -8,7 +8,7 @@ not have yet. The work is linear in the purchases: no customer is scored against
 from datetime import date
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.mining.clustering import k_means
@@ -20,17 +20,39 @@ from tillhouse.sources.scratch import materialize
 TASTE_DIMENSIONS = 16
 CUSTOMERS_PER_GROUP = 50
 MAX_GROUPS = 32
+PURCHASES_PER_ID = 100_000
 PURCHASES_PER_BLOCK = 1_000_000
 
 # The group of all customers, whose ranking serves those who have exhausted their own group's.
 EVERYONE = -1
 
 
-def _taste_groups(bought: DataFrame, n_purchases: int, n_groups: int, seed: int) -> DataFrame:
-    """The ``group`` of each customer, under the 32-bit ``id`` that the customer_id hashes to.
+def _slice_id(key: str, slice_no: Column) -> Column:
+    """The 32-bit id that the factorisation needs. A collision blurs two tastes and drops nobody."""
+    return F.hash(key, slice_no.cast("bigint"))
+
+
+def _ratings(bought: DataFrame) -> DataFrame:
+    """The purchases as user, item and rating.
 
-    Customers whose hashes collide share a taste. That blurs it a little and drops nobody.
+    One task solves for an id from all its purchases, so a customer or product with very many is
+    entered as several, each with a random slice of them.
     """
+    ratings = bought
+    sides = {"user": ("customer_id", "product_id"), "item": ("product_id", "customer_id")}
+    for side, (key, other) in sides.items():
+        sizes = bought.groupBy(key).agg(F.ceil(F.count("*") / PURCHASES_PER_ID).alias("n_slices"))
+        slice_no = F.pmod(F.xxhash64(other), F.coalesce("n_slices", F.lit(1)))
+        ratings = (
+            ratings.join(materialize(sizes.where(F.col("n_slices") > 1)), key, "left")
+            .withColumn(side, _slice_id(key, slice_no))
+            .drop("n_slices")
+        )
+    return ratings.select(*sides, F.lit(1.0).alias("rating"))
+
+
+def _taste_groups(bought: DataFrame, n_purchases: int, n_groups: int, seed: int) -> DataFrame:
+    """The ``group`` of each ``id`` that `_ratings` gives to customers."""
     n_blocks = 4 + n_purchases // PURCHASES_PER_BLOCK
     learner = ALS(
         rank=TASTE_DIMENSIONS,
@@ -41,8 +63,7 @@ def _taste_groups(bought: DataFrame, n_purchases: int, n_groups: int, seed: int)
         numItemBlocks=n_blocks,
         seed=seed,
     )
-    ratings = bought.select(F.hash("customer_id"), F.hash("product_id"), F.lit(1.0))
-    tastes = learner.fit(ratings.toDF("user", "item", "rating")).userFactors.toDF("id", "taste")
+    tastes = learner.fit(_ratings(bought)).userFactors.toDF("id", "taste")
     length = F.sqrt(F.aggregate("taste", F.lit(1e-12), lambda total, x: total + x * x))
     direction = F.transform("taste", lambda x: x / F.col("length"))
     tastes = tastes.withColumn("length", length)
@@ -58,7 +79,8 @@ def _grouped_customers(bought: DataFrame, seed: int) -> DataFrame:
     if n_groups < 2:
         return customers.withColumn("group", F.lit(0))
     groups = _taste_groups(bought, n_purchases, n_groups, seed)
-    return materialize(customers.join(groups, F.hash("customer_id") == F.col("id")).drop("id"))
+    first_slices = customers.withColumn("id", _slice_id("customer_id", F.lit(0)))
+    return materialize(first_slices.join(groups, "id").drop("id"))
 
 
 def recommend(sales: DataFrame, cutoff: date | None, limit: int = 10, seed: int = 0) -> DataFrame:

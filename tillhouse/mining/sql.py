@@ -23,7 +23,8 @@ RECOMMENDATION_STEPS = """
 
 _BOUGHT = """
     bought AS MATERIALIZED (
-        SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, store_id, date) AS visit, product_id
+        SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, store_id, date) AS visit,
+            product_id
         FROM fact_sales WHERE date IS NOT NULL AND customer_id <> 'C0')"""
 
 PRODUCT_PAIR_AFFINITY_SQL = f"""
@@ -51,7 +52,8 @@ _ITERATIONS = ", ".join(
     f"""
     scores_{done + 1} AS MATERIALIZED (
         SELECT nodes.product_id, nodes.n_neighbours,
-            (0.15 + 0.85 * (SELECT coalesce(sum(score), 0) FROM scores_{done} WHERE n_neighbours = 0))
+            (0.15 + 0.85 * (
+                SELECT coalesce(sum(score), 0) FROM scores_{done} WHERE n_neighbours = 0))
                 / (SELECT count(*) FROM nodes) + 0.85 * coalesce(sum(s.score * share), 0) AS score
         FROM nodes LEFT JOIN edges ON target = nodes.product_id
         LEFT JOIN scores_{done} s ON s.product_id = source

@@ -41,6 +41,11 @@ def unalarmed_failures(spark: SparkSession, dataset: str) -> DataFrame:
     return runs.silent_failures(read_table(spark, dataset, "job_logs"))
 
 
+def overlapping_runs(spark: SparkSession, dataset: str) -> DataFrame:
+    """Runs that used the gold folders at the same time as others, and may have mixed exports."""
+    return runs.overlaps(read_table(spark, dataset, "job_logs"))
+
+
 def skipped_and_repeated_batches(spark: SparkSession, dataset: str) -> DataFrame:
     """Uploads that no run read, or several did, because runs pick the newest batch."""
     uploads = objects.uploads(read_table(spark, dataset, "object_events"))

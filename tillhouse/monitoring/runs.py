@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import fails
 from tillhouse.monitoring.errors import ERROR_TERMS, is_error
+from tillhouse.operators.ranking import running_totals
 
 STARTED, FINISHED, FAILED = "stage started", "stage finished", "stage failed"
 PICKED = "picked batch "
 
+# The stages that write or read the gold folders.
+GOLD_STAGES = ("publish", "load")
+
 
 def _last(value: Column) -> Column:
     """Aggregate: the value in the last line where it is not null."""
@@ -122,6 +126,7 @@ def load_delays(uploads: DataFrame, loads: DataFrame, within: timedelta) -> Data
     """
     upload = ["event_id", "object_key", "uploaded_at"]
     in_time = F.col("ts").between(F.col("uploaded_at"), F.col("uploaded_at") + F.lit(within))
+    # Spark can split a run with very many lines in an inner join, but not in a left join.
     return (
         uploads.select(*upload)
         .distinct()
@@ -131,3 +136,28 @@ def load_delays(uploads: DataFrame, loads: DataFrame, within: timedelta) -> Data
         .agg(F.min("ts").alias("loaded_at"))
         .withColumn("delay_ms", _millis_between("uploaded_at", "loaded_at"))
     )
+
+
+def overlaps(logs: DataFrame, stages: Sequence[str] = GOLD_STAGES) -> DataFrame:
+    """The runs that were in those stages at the same time as ``n_overlapping`` others.
+
+    Runs share one set of gold folders, so such a run may have loaded a mix of two exports. The
+    others are those that began by its end, less those that ended before it began; two running
+    counts over all beginnings and ends give that without pairing any runs.
+    """
+    spans = (
+        logs.where(F.col("run_id").isNotNull() & F.col("stage").isin(*stages))
+        .groupBy("run_id")
+        .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"))
+    )
+    moments = spans.select("*", F.posexplode(F.array("started_at", "ended_at")).alias("ends", "ts"))
+    ends = F.col("ends")
+    counted, _ = running_totals(
+        moments, ["ts", "ends", "run_id"], {"n_begun": 1 - ends, "n_ended": ends}
+    )
+    others = F.when(ends == 1, F.col("n_begun") - 1).otherwise(-F.col("n_ended"))
+    return (
+        counted.groupBy(*spans.columns)
+        .agg(F.sum(others).alias("n_overlapping"))
+        .where(F.col("n_overlapping") > 0)
+    )

@@ -20,7 +20,8 @@ ERROR_ALARM_SQL = f"{ERROR_COUNT_WINDOW_SQL} HAVING count(*) >= 1"
 
 ALARM_EPISODES_SQL = f"""
     WITH minutes AS (
-        SELECT *, window_start IS DISTINCT FROM lag(window_end) OVER (ORDER BY window_start) AS opens
+        SELECT *,
+            window_start IS DISTINCT FROM lag(window_end) OVER (ORDER BY window_start) AS opens
         FROM ({ERROR_ALARM_SQL}))
     SELECT min(window_start) AS alarm_start, max(window_end) AS alarm_end, count(*) AS n_minutes,
         sum(error_count)::BIGINT AS error_count, max(error_count) AS peak_count
@@ -76,3 +77,12 @@ BATCH_LISTING_SQL = f"""
     FROM latest
     WHERE detail_type = 'Object Created' AND starts_with(object_key, 'raw/')
         AND batch_ts IS NOT NULL"""
+
+OVERLAPPING_RUNS_SQL = """
+    WITH spans AS (
+        SELECT run_id, min(ts) AS started_at, max(ts) AS ended_at
+        FROM job_logs WHERE stage IN ('publish', 'load') GROUP BY run_id)
+    SELECT a.*, count(*) AS n_overlapping
+    FROM spans a JOIN spans b
+        ON a.run_id <> b.run_id AND a.started_at <= b.ended_at AND b.started_at <= a.ended_at
+    GROUP BY ALL"""

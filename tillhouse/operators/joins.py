@@ -29,6 +29,11 @@ def attach(
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """For joins of exploded rows, which Spark takes to be as few as they were before."""
+    return rows.hint("merge")
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which null equals null. The key columns appear once."""
     renamed = {name: f"other_{name}" for name in on}

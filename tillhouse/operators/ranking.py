@@ -48,7 +48,8 @@ def running_totals(
     those before it. Only these totals, one per shuffle partition, are collected. The ranges come
     from a sample, so they are written down first.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged)
     sums = [F.sum(weight).alias(name) for name, weight in weights.items()]
     by_range = {row["range"]: row for row in ranged.groupBy("range").agg(*sums).collect()}
     ranges = range(max(by_range, default=0) + 1)

@@ -60,7 +60,7 @@ def dimension(table: Table, source: str, first_by: str = "") -> str:
 
 def stacked(selects: dict[str, str]) -> str:
     """The rows of the four named tables in one result."""
-    parts = (f"SELECT '{name}' AS table_name, * FROM ({select})" for name, select in selects.items())
+    parts = (f"SELECT '{name}' AS table_name, * FROM ({rows})" for name, rows in selects.items())
     return f"SELECT table_name, {FIELDS} FROM ({' UNION ALL BY NAME '.join(parts)})"
 
 

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import DATE_FORMATS
 from tillhouse.model import FACT_SALES, STAR, Table
 from tillhouse.operators.constraints import violations
 from tillhouse.sources import files
-from tillhouse.sources.gold import broken_lines, read_fields, read_gold
+from tillhouse.sources.gold import misquoted_files, read_fields, read_gold
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -38,10 +38,10 @@ def validate(
         F.format_string("%s in %s.%s: %d", "rule", "table_name", "column_name", "n_records")
     )
     broken_files = (
-        broken_lines(spark, gold, tables)
-        .agg(F.count("*").alias("n_lines"), F.min("file").alias("file"))
-        .where(F.col("n_lines") > 0)
-        .select(F.format_string("malformed lines, first in %s: %d", "file", "n_lines"))
+        misquoted_files(spark, gold, tables)
+        .agg(F.count("*").alias("n_files"), F.min("file").alias("file"))
+        .where(F.col("n_files") > 0)
+        .select(F.format_string("malformed files, such as %s: %d", "file", "n_files"))
     )
     if reasons := sorted(reason for (reason,) in broken_rules.union(broken_files).collect()):
         raise LoadRefused(gold, reasons)

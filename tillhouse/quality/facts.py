@@ -57,7 +57,8 @@ def prices_with_median(sales: DataFrame) -> DataFrame:
 def outlying_prices(sales: DataFrame, factor: float = 4) -> DataFrame:
     """The sales priced more than ``factor`` times above or below their product's median."""
     price, median = F.col("unit_price"), F.col("median_price")
-    outlying = prices_with_median(sales).where((price > median * factor) | (price * factor < median))
+    is_far = (price > median * factor) | (price * factor < median)
+    outlying = prices_with_median(sales).where(is_far)
     # Few prices are outliers. Once Spark has seen their size, it need not shuffle the sales.
     found = sales.join(materialize(outlying), ["product_id", "unit_price"])
     return found.select(*FACT_SALES.columns, "median_price")

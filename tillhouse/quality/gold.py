@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DATE_FORMATS, matching_format, parse_any_date
-from tillhouse.model import FACT_SALES, STAR
+from tillhouse.model import DIMENSIONS, FACT_SALES, STAR, Table
 from tillhouse.operators.constraints import violations
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.parsing import parse_gold_records
+from tillhouse.operators.ranking import number_rows
+from tillhouse.operators.versions import beside_previous
 
 
 def export_violations(records: DataFrame) -> DataFrame:
@@ -32,3 +35,33 @@ def date_spellings(records: DataFrame, formats: Sequence[str] = DATE_FORMATS) ->
             "n_records",
         )
     )
+
+
+def export_changes(records: DataFrame) -> DataFrame:
+    """Per export and dimension, the keys added, removed, changed and kept since the export before.
+
+    A load replaces the dimension, so the removed keys are what the warehouse would forget.
+    Malformed records and null keys are left out. A repeated key counts with its least attributes.
+    """
+
+    def keyed(table: Table) -> DataFrame:
+        rows = parse_gold_records(records, table, keep=["exported_at"])
+        return rows.where(~F.col("is_malformed") & F.col(table.key).isNotNull()).select(
+            "exported_at",
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("key"),
+            F.array(*table.attributes).alias("value"),
+        )
+
+    exports = number_rows(records.select("exported_at").distinct(), ["exported_at"])
+    old, new = F.col("old_value"), F.col("new_value")
+    return (
+        beside_previous(union_all(map(keyed, DIMENSIONS)), exports, ["table_name", "key"], "value")
+        .groupBy("exported_at", "table_name")
+        .agg(
+            F.count_if(old.isNull()).alias("n_added"),
+            F.count_if(new.isNull()).alias("n_removed"),
+            F.count_if(old != new).alias("n_changed"),
+            F.count_if(old == new).alias("n_kept"),
+        )
+    )

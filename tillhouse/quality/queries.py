@@ -51,6 +51,16 @@ def auto_date_parse(spark: SparkSession, dataset: str) -> DataFrame:
     return gold.date_spellings(read_table(spark, dataset, "gold_records"))
 
 
+def gold_export_changes(spark: SparkSession, dataset: str) -> DataFrame:
+    """How many dimension rows each export adds, removes and changes against the one before."""
+    return gold.export_changes(read_table(spark, dataset, "gold_records"))
+
+
+def silver_width_check(spark: SparkSession, dataset: str) -> DataFrame:
+    """The silver days that hold text too wide for the warehouse, before a load refuses them."""
+    return silver.too_wide_values(read_table(spark, dataset, "silver_sales"))
+
+
 def dimension_conflicts(spark: SparkSession, dataset: str) -> DataFrame:
     """The ids for which a dimension has to pick one of several versions."""
     return silver.conflicting_attributes(read_table(spark, dataset, "silver_sales"))

@@ -13,6 +13,7 @@ from tillhouse.operators import cleaning
 from tillhouse.operators.inference import infer_fields
 from tillhouse.operators.parsing import evaluated_once, parse_sales
 from tillhouse.operators.ranking import number_rows
+from tillhouse.operators.versions import beside_previous
 from tillhouse.sources.scratch import materialize
 
 
@@ -130,25 +131,13 @@ def drift(lines: DataFrame) -> DataFrame:
     fields = materialize(infer_fields(batch_lines(lines), by=["object_key"]))
     in_time = [batch_time(F.col("object_key")), "object_key"]
     batches = number_rows(fields.select("object_key").distinct(), in_time)
-
-    # A batch's field speaks twice: as the new type here, and as the old type at the next batch.
-    def at(place: Column, old_type: Column | None, new_type: Column | None) -> Column:
-        types = F.lit(old_type).alias("old_type"), F.lit(new_type).alias("new_type")
-        return F.struct(place.alias("place"), *types)
-
-    place, data_type = F.col("place"), F.col("data_type")
-    sides = F.inline(F.array(at(place, None, data_type), at(place + 1, data_type, None)))
-    old_type, new_type = F.col("old_type"), F.col("new_type")
-    kind = F.when(old_type.isNull(), "added").when(new_type.isNull(), "removed").otherwise("retyped")
+    old, new = F.col("old_value"), F.col("new_value")
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("retyped")
     return (
-        fields.dropna(subset="column_name")
-        .join(batches, "object_key")
-        .select("column_name", sides)
-        .groupBy("place", "column_name")
-        .agg(F.max(old_type).alias("old_type"), F.max(new_type).alias("new_type"))
-        .where((place > 1) & ~old_type.eqNullSafe(new_type))
-        .join(batches, "place")
-        .select("object_key", "column_name", kind.alias("change_kind"), old_type, new_type)
+        beside_previous(fields.dropna(subset="column_name"), batches, ["column_name"], "data_type")
+        .where(~old.eqNullSafe(new))
+        .select("object_key", "column_name", kind.alias("change_kind"), old, new)
+        .withColumnsRenamed({"old_value": "old_type", "new_value": "new_type"})
     )
 
 

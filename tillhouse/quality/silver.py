@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
+from tillhouse.functions.logic import any_of
 from tillhouse.functions.money import from_cents, sum_cents
-from tillhouse.model import DIMENSIONS, FACT_SALES, INGESTION_DAY, Table
+from tillhouse.model import DIMENSIONS, FACT_SALES, INGESTION_DAY, WIDTHS, Table
 from tillhouse.operators.joins import join_null_safe, union_all
 from tillhouse.operators.ranking import with_quantiles
 from tillhouse.operators.star import fact, in_period_of
@@ -68,3 +69,20 @@ def arrival_lags(silver: DataFrame) -> DataFrame:
             (F.sum(lag * n_rows) / F.sum(F.when(lag.isNotNull(), n_rows))).alias("mean_lag"),
         )
     )
+
+
+def too_wide_values(silver: DataFrame) -> DataFrame:
+    """Per ingestion day and column, the rows whose text the warehouse could not hold.
+
+    Cleaning lets such text through, and one such value in an export gets the whole load refused.
+    """
+    sizes = (F.struct(F.lit(name), F.lit(width), F.length(name)) for name, width in WIDTHS.items())
+    # Text has at least as many bytes as characters, and bytes need no counting.
+    may_be_too_wide = any_of(F.octet_length(name) > width for name, width in WIDTHS.items())
+    return (
+        silver.where(may_be_too_wide)
+        .select(*INGESTION_DAY, F.inline(F.array(*sizes)).alias("column_name", "width", "length"))
+        .where(F.col("length") > F.col("width"))
+        .groupBy(*INGESTION_DAY, "column_name", "width")
+        .agg(F.count("*").alias("n_rows"), F.max("length").alias("max_length"))
+    )

@@ -93,6 +93,40 @@ AUTO_DATE_PARSE_SQL = f"""
         {GOLD_DATE} AS parsed_date, count(*) AS n_records
     FROM cells WHERE column_name = 'date' AND text IS NOT NULL GROUP BY text"""
 
+GOLD_EXPORT_CHANGES_SQL = f"""
+    WITH {GOLD_STEPS},
+    keyed AS (
+        SELECT exported_at, table_name, max(text) FILTER (is_key) AS key,
+            max(text) FILTER (position = 2) AS name, max(text) FILTER (position = 3) AS detail
+        FROM cells GROUP BY exported_at, table_name, record_id HAVING key IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY exported_at, table_name, key
+            ORDER BY name NULLS FIRST, detail NULLS FIRST) = 1),
+    steps AS (
+        SELECT exported_at AS new_at, lag(exported_at) OVER (ORDER BY exported_at) AS old_at
+        FROM (SELECT DISTINCT exported_at FROM gold_records) QUALIFY old_at IS NOT NULL),
+    compared AS (
+        SELECT new_at, table_name,
+            CASE WHEN a.key IS NULL THEN 'added' WHEN b.key IS NULL THEN 'removed'
+                WHEN a.name IS DISTINCT FROM b.name OR a.detail IS DISTINCT FROM b.detail
+                THEN 'changed' ELSE 'kept' END AS kind
+        FROM (FROM steps JOIN keyed ON exported_at = old_at) a
+        FULL JOIN (FROM steps JOIN keyed ON exported_at = new_at) b USING (new_at, table_name, key))
+    SELECT new_at AS exported_at, table_name,
+        count(*) FILTER (kind = 'added') AS n_added,
+        count(*) FILTER (kind = 'removed') AS n_removed,
+        count(*) FILTER (kind = 'changed') AS n_changed,
+        count(*) FILTER (kind = 'kept') AS n_kept
+    FROM compared GROUP BY new_at, table_name"""
+
+SILVER_WIDTH_CHECK_SQL = " UNION ALL ".join(
+    f"""
+    SELECT sales_year, sales_month, sales_day, '{name}' AS column_name, {width} AS width,
+        count(*) AS n_rows, max(length({name}))::INT AS max_length
+    FROM silver_sales WHERE length({name}) > {width} GROUP BY ALL"""
+    for name, width in WIDTHS.items()
+)
+
 RAW_QUARANTINE_SQL = f"""
     WITH {RAW_STEPS}
     SELECT line_id, object_key,
@@ -124,7 +158,8 @@ RAW_FIELD_PROFILE_SQL = f"WITH {RAW_STEPS} " + " UNION ALL ".join(
         count(*) FILTER (kind = 'NULL') AS n_null,
         count(*) FILTER (kind <> 'NULL' AND {name} IS NULL) AS n_mistyped,
         count({name}) AS n_valid, count(DISTINCT {name}) AS n_distinct
-    FROM (SELECT {name}, json_type(record, '$.{name}') AS kind FROM typed WHERE record IS NOT NULL)"""
+    FROM (SELECT record, {name}, json_type(record, '$.{name}') AS kind FROM typed)
+    WHERE record IS NOT NULL"""
     for name in SALE_FIELDS
 )
 
@@ -134,7 +169,8 @@ SCHEMA_DRIFT_SQL = f"""
     steps AS (
         SELECT object_key AS new_key,
             lag(object_key) OVER (ORDER BY {BATCH_TIME}, object_key) AS old_key
-        FROM (SELECT DISTINCT object_key FROM lines WHERE record IS NOT NULL AND batch_ts IS NOT NULL)
+        FROM (
+            SELECT DISTINCT object_key FROM lines WHERE record IS NOT NULL AND batch_ts IS NOT NULL)
         QUALIFY old_key IS NOT NULL),
     earlier AS (
         SELECT new_key, column_name, data_type AS old_type
@@ -152,7 +188,8 @@ SCHEMA_DRIFT_SQL = f"""
 SUPPLIED_TOTAL_AUDIT_SQL = f"""
     WITH {RAW_STEPS},
     compared AS (
-        SELECT store_id, {AMOUNT} - try_cast(({LINE_TOTAL})::VARCHAR AS DECIMAL(38, 2)) AS difference
+        SELECT store_id,
+            {AMOUNT} - try_cast(({LINE_TOTAL})::VARCHAR AS DECIMAL(38, 2)) AS difference
         FROM distinct_rows WHERE {IS_KEPT} AND isfinite(quantity_sold * unit_price))
     SELECT store_id, count(*) AS n_rows, count(*) FILTER (difference IS NULL) AS n_missing,
         count(*) FILTER (difference < 0) AS n_under, count(*) FILTER (difference > 0) AS n_over,

@@ -1,5 +1,8 @@
 """Who buys, how often, and whether they come back."""
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,10 +81,9 @@ def _score_bars(customers: DataFrame, merits: list[Column]) -> list[list[int]]:
         values.groupBy("merit", "value").count(), ["merit", "value"], {"end": F.col("count")}
     )
     n_customers = totals["end"] // len(merits)
-    positions = [
-        [merit * n_customers - (-k * n_customers // N_SCORES) for k in range(1, N_SCORES)]
-        for merit in range(len(merits))
-    ]
+    cuts = [math.ceil(Fraction(k * n_customers, N_SCORES)) for k in range(1, N_SCORES)]
+    # The merits' histograms lie end to end, each with all the customers.
+    positions = [[merit * n_customers + cut for cut in cuts] for merit in range(len(merits))]
 
     def value_at(position: int) -> Column:
         return F.min_by("value", F.when(F.col("end") >= position, F.col("end")))

@@ -102,11 +102,13 @@ CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
     gaps AS (
         SELECT customer_id, max(gap)::INT AS longest_gap_days
         FROM (
-            SELECT customer_id, date - lag(date) OVER (PARTITION BY customer_id ORDER BY date) AS gap
+            SELECT customer_id,
+                date - lag(date) OVER (PARTITION BY customer_id ORDER BY date) AS gap
             FROM (SELECT DISTINCT customer_id, date FROM fact_sales WHERE date IS NOT NULL))
         GROUP BY customer_id),
     usual AS (
-        SELECT customer_id, store_id AS usual_store_id FROM fact_sales GROUP BY customer_id, store_id
+        SELECT customer_id, store_id AS usual_store_id
+        FROM fact_sales GROUP BY customer_id, store_id
         QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, store_id) = 1)
     SELECT customer_id, customer_name, coalesce(n_sales, 0) AS n_sales,
         coalesce(revenue, 0) AS revenue, first_date, last_date,
@@ -121,7 +123,7 @@ CUSTOMER_ACTIVITY = f"""
 
 CUSTOMER_RFM_SCORES_SQL = f"""
     SELECT *,
-        (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_score,
+        (1 + 5 * (rank() OVER (ORDER BY -recency_days) - 1) // count(*) OVER ())::INT AS r_score,
         (1 + 5 * (rank() OVER (ORDER BY active_days) - 1) // count(*) OVER ())::INT AS f_score,
         (1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER ())::INT AS m_score
     FROM ({CUSTOMER_ACTIVITY})"""
@@ -130,7 +132,7 @@ COHORT_RETENTION_SQL = f"""
     WITH sales AS (
         SELECT *, min({_MONTH}) OVER (PARTITION BY customer_id) AS cohort_month
         FROM fact_sales WHERE date IS NOT NULL),
-    sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS n FROM sales GROUP BY cohort_month)
+    sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS n FROM sales GROUP BY 1)
     SELECT cohort_month, date_diff('month', cohort_month, date)::INT AS months_since,
         count(DISTINCT customer_id) AS n_customers,
         count(DISTINCT customer_id) / max(n) AS retention, {REVENUE}::DOUBLE AS revenue

@@ -35,11 +35,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def modified_at(self, path: str) -> int:
-        """Milliseconds since 1970 at the last change; 0 if the path does not exist."""
+    def make_folder(self, path: str) -> None:
         if not self.exists(path):
-            return 0
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+            self._fs.mkdirs(self._path(path))
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
@@ -68,12 +66,11 @@ class FileSystem:
         destination = self._path(target)
         if self._fs.exists(destination):
             raise FileExistsError(f"{target} already exists")
-        if not self._fs.exists(destination.getParent()):
-            self._fs.mkdirs(destination.getParent())
+        self.make_folder(destination.getParent().toString())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def write_text(self, path: str, text: str = "") -> None:
+    def write_text(self, path: str, text: str) -> None:
         """Write a small file, such as a marker or a note."""
         stream = self._fs.create(self._path(path), True)
         try:

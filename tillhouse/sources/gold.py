@@ -4,12 +4,14 @@
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import convert, is_well_quoted
 from tillhouse.functions.dates import DATE_FORMATS
+from tillhouse.functions.json_lines import is_blank
 from tillhouse.model import SALE_TYPES, STAR, Table, ddl
 from tillhouse.operators.star import Star
 from tillhouse.session import concurrently
@@ -33,7 +35,7 @@ _READ_OPTIONS = {
     "columnNameOfCorruptRecord": "unread_record",
     # The reader puts this in place of a bare empty field and then takes it for null, which keeps
     # "" apart from null. It consists of Unicode noncharacters, so no text is mistaken for it.
-    "nullValue": "￿﷐￿",
+    "nullValue": chr(0xFFFF) + chr(0xFDD0),
 }
 
 
@@ -88,35 +90,59 @@ def read_star(spark: SparkSession, gold: str) -> Star:
     return {table.name: read_gold(spark, gold, table) for table in STAR}
 
 
-def broken_lines(spark: SparkSession, gold: str, tables: Sequence[Table]) -> DataFrame:
-    """The ``file`` of each line that has broken quoting or is an empty record.
-
-    Spark's CSV reader guesses its way past such lines, and may swallow the records after them.
-    Here each line with a quote is tried both as the start of a record and as the middle of a
-    quoted field; the quotes before it in its file then tell which it is.
-    """
-    folders = [files.literal(files.join(gold, table.gold_folder)) for table in tables]
-    lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(folders)
+@cache
+def _line_readings() -> tuple[Column, ...]:
+    """Whether a line opens or closes a field, and if it is sound outside and inside of one."""
     line = F.rtrim("value", F.lit("\r"))
-    flips, is_empty = _has_odd_quotes(line), F.trim(line, F.lit(" \t")) == ""
+    flips = _has_odd_quotes(line)
 
     def is_sound(opening: str, is_left_open: Column) -> Column:
         closing = F.when(is_left_open, '"').otherwise("")
         return is_well_quoted(F.concat(F.lit(opening), line, closing))
 
-    suspects = lines.where(line.contains('"') | is_empty).select(
+    return (
+        flips.cast("int").alias("flips"),
+        (is_sound("", flips) & ~is_blank(line)).alias("sound_outside"),
+        is_sound('"', ~flips).alias("sound_inside"),
+    )
+
+
+def misquoted_files(spark: SparkSession, gold: str, tables: Sequence[Table]) -> DataFrame:
+    """Each ``file`` of the tables that has broken quoting or an empty record.
+
+    Spark's CSV reader guesses its way past such lines, and may swallow the records after them.
+    Whether a line starts inside a quoted field depends on all quotes before it. So each block of
+    a file is checked for both ways it may start, and the blocks before it tell which one counts.
+    """
+    folders = [files.literal(files.join(gold, table.gold_folder)) for table in tables]
+    lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(folders)
+    suspects = lines.where(F.col("value").contains('"') | is_blank(F.col("value"))).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        flips.cast("int").alias("flips"),
-        (is_sound("", flips) & ~is_empty).alias("sound_as_start"),
-        is_sound('"', ~flips).alias("sound_as_middle"),
+        *_line_readings(),
+    )
+    flips, so_far = F.col("flips"), F.col("flips_so_far")
+    is_flipped = (so_far - flips) % 2 == 1
+    outside, inside = F.col("sound_outside"), F.col("sound_inside")
+    from_outside = F.when(is_flipped, inside).otherwise(outside)
+    from_inside = F.when(is_flipped, outside).otherwise(inside)
+
+    in_block = Window.partitionBy("file", "block").orderBy("position")
+    blocks = (
+        suspects.withColumn("flips_so_far", F.sum(flips).over(in_block))
+        .groupBy("file", "block")
+        .agg(
+            F.sum(flips).alias("flips"),
+            F.bool_and(from_outside).alias("sound_outside"),
+            F.bool_and(from_inside).alias("sound_inside"),
+        )
     )
-    in_file = Window.partitionBy("file").orderBy("block", "position")
-    ends_open = F.sum("flips").over(in_file) % 2
-    is_last = F.lead("flips").over(in_file).isNull()
-    sound = F.when(ends_open == F.col("flips"), F.col("sound_as_start")).otherwise(
-        F.col("sound_as_middle")
+    in_file = Window.partitionBy("file").orderBy("block")
+    return (
+        blocks.withColumn("flips_so_far", F.sum(flips).over(in_file))
+        .groupBy("file")
+        .agg((F.bool_and(from_outside) & (F.sum(flips) % 2 == 0)).alias("is_sound"))
+        .where(~F.col("is_sound"))
+        .select("file")
     )
-    is_broken = ~sound | (is_last & (ends_open == 1))
-    return suspects.withColumn("is_broken", is_broken).where("is_broken").select("file")

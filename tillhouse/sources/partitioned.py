@@ -21,6 +21,7 @@ from tillhouse.sources import files
 # The values of the partition columns as they stand in a folder's name: numbers, dates or words.
 Partition = tuple[str, ...]
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING_REWRITE = "_pending_rewrite.json"
 
 
@@ -42,7 +43,10 @@ class PartitionedFolder:
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that the rows belong in."""
         distinct = rows.select(*self.partition_by).distinct()
-        return [tuple(map(str, values)) for values in distinct.collect()]
+        return [
+            tuple(_NULL_PARTITION if value is None else str(value) for value in values)
+            for values in distinct.collect()
+        ]
 
     def data_files(self, partition: Partition) -> list[str]:
         """The names of a partition's files."""

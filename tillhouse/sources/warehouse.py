@@ -16,8 +16,8 @@ from tillhouse.session import concurrently
 from tillhouse.sources import files
 from tillhouse.sources.scratch import new_folder
 
-# Written to a folder when it goes live, so that a new catalog can find the table's rows again.
-_LIVE_MARKER = "_LIVE"
+# A number that rises whenever a folder goes live, by which a new catalog finds the current one.
+_GENERATION = "_generation"
 
 
 def sql_text(text: str) -> str:
@@ -45,7 +45,8 @@ class Warehouse:
     def create(self, name: str, schema: str, location: str | None = None) -> None:
         """Create a table if it is absent, over the files at ``location`` if that is given."""
         if location is None:
-            location = max(self._folders(name), key=self._went_live_at)
+            location = max(self._folders(name), key=self._generation)
+            self._files.make_folder(location)
         else:
             location = files.FileSystem(self.spark, location).qualified(location)
         self.spark.sql(
@@ -89,15 +90,16 @@ class Warehouse:
         spares = concurrently(self.spark, write_spare, contents)
         for name, folder in zip(contents, spares, strict=True):
             self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET LOCATION {sql_text(folder)}")
-            self._files.write_text(files.join(folder, _LIVE_MARKER))
+            generation = 1 + max(map(self._generation, self._folders(name)))
+            self._files.write_text(files.join(folder, _GENERATION), str(generation))
             if on_replaced:
                 on_replaced(name)
 
     def _folders(self, name: str) -> tuple[str, str]:
         return files.join(self._root, f"{name}.a"), files.join(self._root, f"{name}.b")
 
-    def _went_live_at(self, folder: str) -> int:
-        return self._files.modified_at(files.join(folder, _LIVE_MARKER))
+    def _generation(self, folder: str) -> int:
+        return int(self._files.read_text(files.join(folder, _GENERATION)) or 0)
 
     def _location(self, name: str) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name(name)}").collect()
