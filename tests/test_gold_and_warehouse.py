@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -80,16 +81,24 @@ def test_odd_values_reach_the_tables_unchanged(spark, tmp_path, warehouse):
     assert bag(stack_star(warehouse.read_star())) == bag(wanted)
 
 
+def assert_round_trip(spark, gold, rows) -> None:
+    gold_files.export_csv(frame(spark, "dim_customer", rows), str(gold / DIM_CUSTOMER.gold_folder))
+    assert bag(gold_files.read_gold(spark, str(gold), DIM_CUSTOMER)) == Counter(rows)
+    assert gold_files.misquoted_files(spark, str(gold), [DIM_CUSTOMER]).isEmpty()
+
+
+def test_every_short_run_of_special_characters_survives_the_files(spark, tmp_path):
+    texts = ["".join(run) for size in range(5) for run in product('",\n\r\\ #a\t\0', repeat=size)]
+    assert_round_trip(spark, tmp_path, [(text, text) for text in texts])
+
+
 ANY_TEXT = st.none() | st.text('",\n\r\\ #a\t') | st.text()
 
 
 @settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(ANY_TEXT, ANY_TEXT), min_size=50))
 def test_any_text_survives_the_files(spark, tmp_path_factory, rows):
-    gold = tmp_path_factory.mktemp("gold")
-    gold_files.export_csv(frame(spark, "dim_customer", rows), str(gold / DIM_CUSTOMER.gold_folder))
-    assert bag(gold_files.read_gold(spark, str(gold), DIM_CUSTOMER)) == Counter(rows)
-    assert gold_files.misquoted_files(spark, str(gold), [DIM_CUSTOMER]).isEmpty()
+    assert_round_trip(spark, tmp_path_factory.mktemp("gold"), rows)
 
 
 def test_quoting_is_followed_across_the_splits_of_a_file(spark, tmp_path, configure):

@@ -58,7 +58,7 @@ class DailySummary:
 
     def rebuild(self, silver: DataFrame) -> None:
         """Start over from these silver rows."""
-        self._folder.overwrite(_add_up(_contributions(silver)))
+        self._folder.rewrite(self._folder.partitions(), _add_up(_contributions(silver)))
 
     def fold(self, silver: Silver, partition: Partition | None = None) -> None:
         """Merge in one ingestion day, by default the newest. Days must come in their order."""

@@ -70,9 +70,14 @@ def ingest_latest_batch(
     return ingest_batch(spark, landing, object_key, silver_path, at or datetime.now(UTC))
 
 
-def clean_batches(sales: DataFrame) -> DataFrame:
-    """Silver rows of many batches, each cleaned on its own and stamped with its name's time."""
+def clean_batches(sales: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """Silver rows of many batches, each cleaned on its own and stamped with its name's time.
+
+    ``without`` holds silver rows of those batches that are stored already, whenever that was.
+    """
     cleaned = cleaning.clean(sales, within=["object_key"])
+    if without is not None:
+        cleaned = cleaned.exceptAll(without.select(*cleaned.columns))
     return cleaning.stamp(cleaned, batch_time(F.col("object_key")))
 
 

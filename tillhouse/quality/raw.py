@@ -57,9 +57,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine(lines: DataFrame, path: str) -> DataFrame:
-    """Store `rejected_lines` as the Parquet table at ``path``, and return that table."""
+    """Store `rejected_lines` as a new Parquet table at ``path``, and return that table."""
     rejected = rejected_lines(lines)
-    rejected.write.parquet(path, mode="overwrite")
+    rejected.write.parquet(path)
     return lines.sparkSession.read.schema(rejected.schema).parquet(path)
 
 

@@ -38,8 +38,8 @@ def distinct_customers(sales: DataFrame) -> DataFrame:
 
 
 def store_daily_sketches(sales: DataFrame, path: str) -> None:
-    """Store each store's number of sales and a sketch of its buyers for each day."""
-    _customer_sketches(sales, "store_id", "date").write.parquet(path, mode="overwrite")
+    """Write a new table with each store's number of sales and a sketch of its buyers per day."""
+    _customer_sketches(sales, "store_id", "date").write.parquet(path)
 
 
 def rolling_customers(spark: SparkSession, path: str, n_days: int = 30) -> DataFrame:

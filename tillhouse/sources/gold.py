@@ -21,7 +21,8 @@ from tillhouse.sources import files
 RECORDS_PER_FILE = 1_000_000
 LARGE_FILE_BYTES = 256 * 2**20
 
-_DIALECT = {"header": "true", "escape": '"'}
+# Unless the last option is set, the reader takes the NUL character for an escape.
+_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "lineSep": "\n",

@@ -27,15 +27,13 @@ def append_arrivals(arrived: DataFrame, landing: str, silver: Silver) -> None:
     with silver.appending() as draft:
         draft.overwrite(clean_batches(arrived))
         days = draft.partitions()
-        stored = silver.read(days)
-        in_both = stored.select("object_key").distinct().join(
-            draft.read().select("object_key").distinct(), "object_key"
-        )
-        if begun := [row.object_key for row in in_both.collect()]:
+        stored, new = silver.read(days), draft.read()
+        stored_keys, new_keys = (rows.select("object_key").distinct() for rows in (stored, new))
+        if begun := [key for (key,) in stored_keys.join(new_keys, "object_key").collect()]:
             is_begun = F.col("object_key").isin(begun)
-            whole = clean_batches(read_sales(silver.spark, landing, begun)).select(*stored.columns)
-            lacking = whole.exceptAll(stored.where(is_begun))
-            draft.rewrite(days, draft.read().where(~is_begun).union(lacking))
+            whole = read_sales(silver.spark, landing, begun)
+            lacking = clean_batches(whole, without=stored.where(is_begun))
+            draft.rewrite(days, new.where(~is_begun).unionByName(lacking))
 
 
 def start_ingest(
