@@ -11,8 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
-from tests.building import INFINITY, NAN, bag, frame, sale, write_lines
-from tillhouse.model import DIM_CUSTOMER, FACT_SALES, STAR
+from tests.building import INFINITY, NAN, RAW_SALE, bag, frame, sale, write_lines, write_parquet
+from tillhouse.model import DIM_CUSTOMER, FACT_SALES, STAR, ddl
 from tillhouse.operators.star import split_star, stack_star
 from tillhouse.plans.load import LoadRefused, append_facts, replace_tables, validate
 from tillhouse.plans.publish import Published, publish_newest_day
@@ -61,6 +61,15 @@ def test_only_the_newest_day_is_published(spark, tmp_path):
             assert path.read_text().startswith(",".join(table.columns) + "\n")
 
 
+def test_types_are_enforced_on_silver_from_another_writer(spark, tmp_path):
+    as_text = {name: str(value) for name, value in {**RAW_SALE, "unit_price": "FREE"}.items()}
+    day = tmp_path / "silver/sales_year=2025/sales_month=09/sales_day=01"
+    write_parquet(day / "sales.parquet", ddl(dict.fromkeys(RAW_SALE, "string")), [as_text])
+    publish_newest_day(spark, str(tmp_path / "silver"), str(tmp_path / "gold"))
+    (path,) = (tmp_path / "gold/fact_sales_csv").glob("*.csv")
+    assert path.read_text().splitlines()[1:] == ["t1,2025-03-14,S1,P1,C1,3,,59.97,Cash"]
+
+
 def test_silver_without_a_day_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=str(tmp_path)):
         publish_newest_day(spark, str(tmp_path), str(tmp_path / "gold"))

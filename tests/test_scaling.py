@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import bag
+from tests.comparing import assert_matches_sql
 from tillhouse.cli import REPORTS
 from tillhouse.operators.copies import repeat_rows
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ranking import running_totals
+from tillhouse.reports.sql import SALES_CUBE_SQL
 from tillhouse.sources import scratch
 from tillhouse.sources.files import FileSystem
 
@@ -45,6 +47,14 @@ def test_scans_read_only_the_columns_and_rows_they_need(spark, dataset):
     assert re.search("PushedFilters.*StringContains", error_lines)
 
 
+@pytest.mark.parametrize("limit", ["-1", "3k"], ids=["no small dimension", "small stores"])
+def test_the_cube_is_the_same_with_large_dimensions(spark, dataset, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    cube = REPORTS["sales_cube"](spark, dataset)
+    assert "SortMergeJoin" in plan(cube)
+    assert_matches_sql(cube, SALES_CUBE_SQL, dataset)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, dataset):
     top_lists = plan(REPORTS["top_customers_per_store"](spark, dataset))
     assert re.search("WindowGroupLimit.*Partial", top_lists)

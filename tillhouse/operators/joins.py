@@ -29,6 +29,13 @@ def attach(
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the table is known to be within the session's limit for a broadcast."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(size) <= limit
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """For joins of exploded rows, which Spark takes to be as few as they were before."""
     return rows.hint("merge")

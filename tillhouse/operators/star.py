@@ -25,7 +25,8 @@ def in_period_of(facts: DataFrame, sales: DataFrame) -> DataFrame:
 
 def dimension(sales: DataFrame, table: Table) -> DataFrame:
     """One row per key. Where sales disagree, the least attributes win, all from one sale."""
-    return first_per_group(sales.select(*table.columns), [table.key], ascending(table.attributes))
+    variants = sales.select(*table.columns).distinct()
+    return first_per_group(variants, [table.key], ascending(table.attributes))
 
 
 def newest_dimension(silver: DataFrame, table: Table) -> DataFrame:

@@ -18,12 +18,15 @@ def shared_transaction_ids(sales: DataFrame) -> DataFrame:
     """The ids used more than once: by copies of one sale, by unrelated sales, or by both."""
     n_rows, n_distinct = F.col("n_rows"), F.col("n_distinct_sales")
     kind = F.when(n_distinct == 1, "copies").when(n_distinct == n_rows, "collision")
+    # Few ids are shared. Finding them first spares comparing all columns of all sales.
+    shared = materialize(sales.groupBy("transaction_id").count().where(F.col("count") > 1))
     return (
-        sales.groupBy(*FACT_SALES.columns)
+        sales.join(shared, "transaction_id", "left_semi")
+        .hint("rebalance")
+        .groupBy(*FACT_SALES.columns)
         .count()
         .groupBy("transaction_id")
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_sales"))
-        .where(n_rows > 1)
         .withColumn("kind", kind.otherwise("mixed"))
     )
 

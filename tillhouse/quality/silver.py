@@ -9,7 +9,7 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.logic import any_of
 from tillhouse.functions.money import from_cents, sum_cents
 from tillhouse.model import DIMENSIONS, FACT_SALES, INGESTION_DAY, WIDTHS, Table
-from tillhouse.operators.joins import join_null_safe, union_all
+from tillhouse.operators.joins import join_null_safe, missing_rows, union_all
 from tillhouse.operators.ranking import with_quantiles
 from tillhouse.operators.star import fact, in_period_of
 
@@ -36,15 +36,16 @@ def conflicting_attributes(silver: DataFrame) -> DataFrame:
 
 def reconcile(silver: DataFrame, facts: DataFrame) -> DataFrame:
     """Per ingestion day, the rows and the revenue that no fact row vouches for."""
-    loaded = fact(in_period_of(facts, silver)).distinct().withColumn("is_loaded", F.lit(True))
-    is_missing = F.col("is_loaded").isNull()
+    missing = missing_rows(fact(silver), in_period_of(facts, silver))
+    marks = missing.withColumn("is_missing", F.lit(True))
+    is_missing = F.col("is_missing").isNotNull()
     missing_cents = sum_cents(F.when(is_missing, F.col("total_amount")))
     return (
-        join_null_safe(silver, loaded, FACT_SALES.columns, "left")
+        join_null_safe(silver, marks, FACT_SALES.columns, "left")
         .groupBy(*INGESTION_DAY)
         .agg(
             F.count("*").alias("n_rows"),
-            F.count("is_loaded").alias("n_loaded"),
+            F.count_if(~is_missing).alias("n_loaded"),
             F.count_if(is_missing).alias("n_missing"),
             from_cents(missing_cents).alias("missing_revenue"),
         )

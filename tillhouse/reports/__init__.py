@@ -1,5 +1,5 @@
 """Business reports on the star.
 
-Every report first reduces the fact table to the keys it needs. Joins and windows then see one row
-per key, so the walk-in account or a best seller weighs no more than any other.
+The fact table is reduced to the keys that a report needs before it is shuffled. Joins and windows
+then see one row per key, so the walk-in account or a best seller weighs no more than any other.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import from_cents
 from tillhouse.model import DIMENSIONS, FACT_SALES
+from tillhouse.operators.joins import will_be_broadcast
 from tillhouse.operators.measures import (
     MEASURES,
     dated,
@@ -20,13 +21,25 @@ from tillhouse.operators.star import Star
 
 
 def _measures_by(star: Star, columns: Sequence[str]) -> DataFrame:
-    """Only the dimensions that own one of the columns are read and joined."""
-    needed = [table for table in DIMENSIONS if set(table.attributes) & set(columns)]
-    own = [name for name in columns if name in FACT_SALES.columns]
-    keys = dict.fromkeys([*(table.key for table in needed), *own])
-    summary = summarise(star[FACT_SALES.name], *keys)
-    for table in needed:
-        summary = summary.join(star[table.name], table.key, "left")
+    """Only the dimensions that own one of the columns are read and joined.
+
+    A small dimension is looked up as the sales are read, which takes no shuffle. Before a large
+    one, the sales are reduced to the columns still needed, so that no key stays hot.
+    """
+    sales, large = star[FACT_SALES.name], {}
+    for table in DIMENSIONS:
+        if wanted := [name for name in table.attributes if name in columns]:
+            attributes = star[table.name].select(table.key, *wanted)
+            if will_be_broadcast(attributes):
+                sales = sales.join(attributes, table.key, "left")
+            else:
+                large[table.key] = attributes
+    if not large:
+        return summarise(sales, *columns)
+
+    summary = summarise(sales, *(name for name in sales.columns if name in {*columns, *large}))
+    for key, attributes in large.items():
+        summary = summary.join(attributes, key, "left")
     return roll_up(summary, *columns)
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import INGESTION_DAY, SILVER_SCHEMA
+from tillhouse.sources import files
 from tillhouse.sources.partitioned import Partition, PartitionedFolder
 
 
@@ -37,5 +38,8 @@ class Silver(PartitionedFolder):
         return self.read()
 
     def read_newest_day(self) -> DataFrame:
-        """The rows of the latest day. Files of other days are not even listed."""
-        return self.read([self.newest_partition()])
+        """The rows of the latest day, in their files' own types and without the partition columns.
+
+        Files of other days are not even listed.
+        """
+        return self.spark.read.parquet(files.literal(self._folder(self.newest_partition())))
