@@ -2,12 +2,14 @@
 
 import math
 import os
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import concurrently
 from tillhouse.sources.tables import SCHEMAS, table_path
 
 
@@ -52,6 +54,17 @@ def assert_matches_sql(result: DataFrame, sql: str, dataset: str) -> None:
     """Both have the same columns, types and bag of rows."""
     found, wanted = result.toArrow(), duck(dataset).sql(sql).to_arrow_table()
     assert _types(found) == _types(wanted)
-    assert found.num_rows == wanted.num_rows
+    assert found.num_rows == wanted.num_rows, dataset
     for row, wanted_row in zip(_sorted_rows(found), _sorted_rows(wanted), strict=True):
-        assert row == wanted_row or all(map(_is_close, row, wanted_row)), (row, wanted_row)
+        assert row == wanted_row or all(map(_is_close, row, wanted_row)), (dataset, row, wanted_row)
+
+
+def assert_query_matches_sql(
+    spark: SparkSession, query: Callable, sql: str, datasets: Sequence[str]
+) -> None:
+    """`assert_matches_sql` for a query on each of the datasets, which run side by side."""
+
+    def check(dataset: str) -> None:
+        assert_matches_sql(query(spark, dataset), sql, dataset)
+
+    concurrently(spark, check, datasets)

@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_query_matches_sql
 
 
 def queries_with_sql():
@@ -16,8 +16,6 @@ def queries_with_sql():
                 yield pytest.param(getattr(queries, name), sql, id=name)
 
 
-@pytest.mark.parametrize("tables", ["dataset", "awkward_dataset", "empty_dataset"])
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, request, query, sql, tables):
-    dataset = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, dataset), sql, dataset)
+def test_query_matches_sql(spark, dataset, awkward_dataset, empty_dataset, query, sql):
+    assert_query_matches_sql(spark, query, sql, [dataset, awkward_dataset, empty_dataset])

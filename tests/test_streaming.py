@@ -20,6 +20,7 @@ from tests.building import (
     write_parquet,
 )
 from tillhouse.model import DIM_PRODUCT
+from tillhouse.plans.ingest import ingest_latest_batch
 from tillhouse.plans.load import LoadRefused
 from tillhouse.sources.files import FileSystem
 from tillhouse.sources.lake import Lake
@@ -103,6 +104,30 @@ def test_the_warehouse_follows_the_newest_day(spark, tmp_path, checkpoint, wareh
     assert bag(Lake(spark, str(tmp_path)).read_notices(), "outcome") == {"success": 3, "failure": 1}
 
 
+def test_a_running_refresh_outlives_a_refused_load(spark, tmp_path, checkpoint, warehouse):
+    write_lines(tmp_path / "raw" / "notes.txt", "no batch yet")
+    stream = ingest.start_refresh(
+        spark, str(tmp_path), warehouse.database, checkpoint, every="1 second"
+    )
+    try:
+        stream.processAllAvailable()
+        for name, city, n_loaded in [(FIRST, "x" * 101, 0), (SECOND, "Alder", 1)]:
+            write_lines(tmp_path / "upload", line(city=city))
+            (tmp_path / "upload").rename(tmp_path / "raw" / name)
+            stream.processAllAvailable()
+            assert warehouse.read("fact_sales").count() == n_loaded
+    finally:
+        stream.stop()
+    assert bag(Lake(spark, str(tmp_path)).read_notices(), "outcome") == {"failure": 2, "success": 1}
+
+
+def test_a_batch_that_the_batch_job_appended_is_not_repeated(spark, inbox, target, checkpoint):
+    write_lines(inbox / FIRST, line())
+    ingest_latest_batch(spark, str(inbox), target, utc("2025-10-01 09:00"))
+    ingest.start_ingest(spark, str(inbox), target, checkpoint).awaitTermination()
+    assert Silver(spark, target).read().count() == 1
+
+
 def test_late_errors_count_in_their_own_minute(spark, inbox, target, checkpoint, monkeypatch):
     def start():
         return alarm.start_error_alarm(spark, str(inbox), target, checkpoint)

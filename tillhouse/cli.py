@@ -27,7 +27,7 @@ from tillhouse.sources.scratch import materialize, temporary_steps
 from tillhouse.sources.silver import Silver
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import alarm, live_tables, uploads
-from tillhouse.streaming.ingest import refresh_warehouse, start_ingest
+from tillhouse.streaming.ingest import refresh_warehouse, start_ingest, start_refresh
 
 log = logging.getLogger(__name__)
 
@@ -221,9 +221,11 @@ def _report(spark, name, dataset):
 
 
 @command
-def _refresh(spark, lake, database, checkpoint):
+def _refresh(spark, lake, database, checkpoint, every):
     """Ingest all new batches, then publish and load the newest day."""
-    refresh_warehouse(spark, lake, database, checkpoint)
+    if every:
+        return start_refresh(spark, lake, database, checkpoint, every=every)
+    return refresh_warehouse(spark, lake, database, checkpoint)
 
 
 @command

@@ -14,6 +14,7 @@ from tillhouse.sources.scratch import materialize
 DAMPING = 0.85
 ITERATIONS = 20
 ITERATIONS_PER_WRITE = 5
+EDGES_PER_PACK = 1024
 
 # An item with more edges than this has them split over several tasks, at two more small shuffles.
 HUB_DEGREE = 1_000_000
@@ -64,11 +65,22 @@ def _nodes(baskets: Baskets, pairs: DataFrame) -> DataFrame:
 
 
 def _edges(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``share`` of the score of ``id`` that goes to ``target``."""
+    """Each ``id`` with its ``edges``: the share of its score that goes to each target.
+
+    Every iteration reads them all, which is far quicker in packs than one row at a time. An item
+    with many edges has several packs.
+    """
     targets = nodes.select(F.col("item").alias("other"), F.col("id").alias("target"))
-    share = F.col("weight") / F.col("strength")
-    edges = _both_ways(pairs).join(nodes, "item").join(targets, "other")
-    return edges.select("id", "target", share.alias("share"))
+    edge = F.struct("target", (F.col("weight") / F.col("strength")).alias("share"))
+    pack = F.pmod(F.xxhash64("target"), F.ceil(F.col("n_neighbours") / EDGES_PER_PACK))
+    return (
+        _both_ways(pairs)
+        .join(nodes, "item")
+        .join(targets, "other")
+        .groupBy("id", pack)
+        .agg(F.collect_list(edge).alias("edges"))
+        .select("id", "edges")
+    )
 
 
 def _stakes(large: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -106,6 +118,7 @@ def page_rank(baskets: Baskets, iterations: int = ITERATIONS) -> DataFrame:
             sent = attach(edges, scores, "id")
         else:
             sent = edges.join(scores.hint("shuffle_hash"), "id")
+        sent = sent.select("score", F.inline("edges"))
         received = sent.select("target", F.col("score") * F.col("share")).toDF("id", "amount")
         if stakes is not None:
             received = received.union(_pooled(stakes, scores))

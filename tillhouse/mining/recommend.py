@@ -17,6 +17,9 @@ from tillhouse.operators.copies import repeat_rows
 from tillhouse.operators.ranking import number_rows, top_per_group
 from tillhouse.sources.scratch import materialize
 
+# How much more a purchase says about a taste than the lack of one.
+PURCHASE_WEIGHT = 40.0
+
 TASTE_DIMENSIONS = 16
 CUSTOMERS_PER_GROUP = 50
 MAX_GROUPS = 32
@@ -58,7 +61,8 @@ def _taste_groups(bought: DataFrame, n_purchases: int, n_groups: int, seed: int)
         rank=TASTE_DIMENSIONS,
         maxIter=5,
         implicitPrefs=True,
-        alpha=5.0,
+        alpha=PURCHASE_WEIGHT,
+        regParam=5.0,
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
         seed=seed,

@@ -9,6 +9,10 @@ from tillhouse.sources import files
 from tillhouse.sources.partitioned import Partition, PartitionedFolder
 
 
+class EmptySilver(FileNotFoundError):
+    """A silver folder holds no ingestion day."""
+
+
 def partition_of(day: date) -> Partition:
     """The partition that holds what was ingested on that day."""
     return str(day.year), str(day.month), str(day.day)
@@ -30,7 +34,7 @@ class Silver(PartitionedFolder):
         for partition in sorted(self.partitions(), key=day_of, reverse=True):
             if self.data_files(partition):
                 return partition
-        raise FileNotFoundError(f"no ingestion day under {self.path}")
+        raise EmptySilver(f"no ingestion day under {self.path}")
 
     def read_all(self) -> DataFrame:
         """The rows of all days. Unlike `read` it fails if there are none, as on a wrong path."""

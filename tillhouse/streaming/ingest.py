@@ -1,5 +1,7 @@
 """Let arriving batches drive silver, and the warehouse behind it."""
 
+from collections.abc import Callable
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.ingest import clean_batches
-from tillhouse.plans.load import replace_tables
+from tillhouse.plans.load import LoadRefused, replace_tables
 from tillhouse.plans.publish import publish_newest_day
 from tillhouse.sources.lake import Lake, run_name
 from tillhouse.sources.raw import read_sales, stream_batches
-from tillhouse.sources.silver import Silver
+from tillhouse.sources.silver import EmptySilver, Silver
 from tillhouse.streaming.runner import start
 
 FILES_PER_MICRO_BATCH = 10_000
@@ -55,13 +57,39 @@ def start_ingest(
     return start(sales, lambda rows: append_arrivals(rows, landing, silver), checkpoint, every)
 
 
+def _refresh(spark: SparkSession, lake: Lake, database: str, ingest: Callable[[], object]) -> None:
+    with lake.noticed(run_name("refresh", datetime.now(UTC))):
+        ingest()
+        publish_newest_day(spark, lake.silver, lake.gold)
+        replace_tables(spark, lake.gold, database)
+
+
 def refresh_warehouse(spark: SparkSession, lake_root: str, database: str, checkpoint: str) -> None:
     """Drain the stream of batches into silver, then publish and load silver's newest day.
 
-    Call it whenever files have arrived. Each call leaves a notice of its outcome in the lake.
+    Each call leaves a notice of its outcome in the lake.
     """
     lake = Lake(spark, lake_root)
-    with lake.noticed(run_name("refresh", datetime.now(UTC))):
+
+    def drain() -> None:
         start_ingest(spark, lake.landing, lake.silver, checkpoint).awaitTermination()
-        publish_newest_day(spark, lake.silver, lake.gold)
-        replace_tables(spark, lake.gold, database)
+
+    _refresh(spark, lake, database, drain)
+
+
+def start_refresh(
+    spark: SparkSession, lake_root: str, database: str, checkpoint: str, *, every: str
+) -> StreamingQuery:
+    """`refresh_warehouse` as a stream that keeps running, and acts whenever files have arrived.
+
+    A refused load, or nothing to publish yet, leaves a failure notice and does not stop the stream.
+    """
+    lake = Lake(spark, lake_root)
+    silver = Silver(spark, lake.silver)
+
+    def store(arrived: DataFrame) -> None:
+        with suppress(LoadRefused, EmptySilver):
+            _refresh(spark, lake, database, lambda: append_arrivals(arrived, lake.landing, silver))
+
+    sales = stream_batches(spark, lake.landing, FILES_PER_MICRO_BATCH)
+    return start(sales, store, checkpoint, every)

@@ -1,6 +1,7 @@
 """The two ends that all streams share."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,8 @@ Store = Callable[[DataFrame], None]
 
 STATE_PARTITIONS = 4
 
+_CHANGING_SETTINGS = Lock()
+
 
 def follow(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files that arrive at any depth of a folder, as a stream."""
@@ -46,9 +49,10 @@ def start_aggregate(
     session's setting is sized for whole tables, and far too high for a few totals per day.
     """
     settings, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(name)
-    settings.set(name, state_partitions)
-    try:
-        return start(totals, store, checkpoint, every, "update")
-    finally:
-        settings.set(name, usual)
+    with _CHANGING_SETTINGS:
+        usual = settings.get(name)
+        settings.set(name, state_partitions)
+        try:
+            return start(totals, store, checkpoint, every, "update")
+        finally:
+            settings.set(name, usual)
