@@ -1,5 +1,6 @@
 """From silver through CSV files into the tables. The faulty records are made up for the tests."""
 
+import re
 from collections import Counter
 from datetime import date
 from itertools import product
@@ -110,6 +111,21 @@ def test_any_text_survives_the_files(spark, tmp_path_factory, rows):
     assert_round_trip(spark, tmp_path_factory.mktemp("gold"), rows)
 
 
+def test_a_file_passes_exactly_if_all_its_records_are_well_formed(spark, tmp_path):
+    field = r'("([^"]|"")*"|[^",\n]*)'
+    bodies = ["".join(run) for size in range(6) for run in product('",\na', repeat=size)]
+    for number, body in enumerate(bodies):
+        write_lines(tmp_path / DIM_CUSTOMER.gold_folder / str(number), "id,name", body)
+
+    fields = gold_files.read_fields(spark, str(tmp_path), DIM_CUSTOMER)
+    records = fields.withColumn("file", F.input_file_name()).collect()
+    misquoted = gold_files.misquoted_files(spark, str(tmp_path), [DIM_CUSTOMER]).collect()
+    faulty = [*misquoted, *(record for record in records if record.is_malformed)]
+    assert {bodies[int(row.file.rsplit("/", 1)[1])] for row in faulty} == {
+        body for body in bodies if not re.fullmatch(f"({field},{field}\n)+", body + "\n")
+    }
+
+
 def test_quoting_is_followed_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "64"})
     records = [f'C{number},"a\n""b"",\n\nc"' for number in range(40)]

@@ -9,6 +9,7 @@ import pytest
 from tests.building import bag, frame, line, utc, write_lines
 from tillhouse.model import INGESTION_DAY, SALE_FIELDS
 from tillhouse.operators.cleaning import conform
+from tillhouse.operators.parsing import parse_sales
 from tillhouse.plans import discover
 from tillhouse.plans.discover import discover_schema, update_schema
 from tillhouse.plans.ingest import Ingested, backfill, ingest_latest_batch
@@ -49,6 +50,24 @@ def test_anything_but_one_whole_object_gives_one_row_of_nulls(spark, landing):
     assert bag(raw.read_sales(spark, str(landing)), *SALE_FIELDS) == {(None,) * 14: len(broken)}
 
 
+def test_a_damaged_line_is_an_object_exactly_if_it_is_still_valid_json(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    whole = line(city='é "}', unit_price="FREE", quantity_sold=[1], till={"lane": [True, None]})
+    damaged = {whole[:cut] for cut in range(1, len(whole))} | {
+        whole[:at] + character + whole[at + 1 :]
+        for at in range(len(whole))
+        for character in ["", *'"\\{}[],:x1\t']
+    }
+    lines = frame(spark, "line_text string", [(text,) for text in damaged])
+    found = bag(parse_sales(lines, keep=["line_text", "is_object"]), "line_text", "is_object")
+    assert [text for text, verdict in found if verdict != is_object(text)] == []
+
+
 def test_the_newest_batch_is_found_by_name_at_any_depth(spark, landing):
     parts = [f"a/x/{BATCH}/part-0", f"a/x/{BATCH}/part-1"]
     names = [f"b/{BATCH}", *parts, "sales_20250930_080000.json"]

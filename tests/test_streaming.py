@@ -44,8 +44,9 @@ def checkpoint(tmp_path):
 
 @pytest.fixture
 def inbox(tmp_path):
-    (tmp_path / "inbox").mkdir()
-    return tmp_path / "inbox"
+    folder = tmp_path / "inbox [1]"
+    folder.mkdir()
+    return folder
 
 
 def crash_and_replay(start, monkeypatch, owner, name: str, **how) -> None:

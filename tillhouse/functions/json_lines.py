@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "doubtful_text"}
+
 
 def is_blank(line: Column) -> Column:
     """Whether the line holds only spaces and tabs, or the rest of a Windows line end."""
@@ -19,11 +21,15 @@ def parse_line(line: Column, data_type: str) -> Column:
     """
     return F.from_json(
         F.concat(F.lit('{"line":'), line, F.lit(',"ended":true}')),
-        f"line {data_type}, ended boolean",
-        {"allowSingleQuotes": "false"},
+        f"line {data_type}, ended boolean, doubtful_text string",
+        _OPTIONS,
     )
 
 
 def whole_object(parsed: Column) -> Column:
     """The value that `parse_line` found; null unless the line was one complete JSON object."""
-    return F.when(parsed["ended"], parsed["line"])
+    # A syntax error inside a value can pass for a mistyped field, so a line with such a field is
+    # parsed once more for its syntax alone.
+    doubtful = parsed["doubtful_text"]
+    is_sound = doubtful.isNull() | F.from_json(doubtful, "ended boolean", _OPTIONS)["ended"]
+    return F.when(parsed["ended"] & is_sound, parsed["line"])

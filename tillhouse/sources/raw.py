@@ -1,6 +1,5 @@
 """The landing folder: batches of JSON lines, as the tills send them."""
 
-import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -99,7 +98,7 @@ def read_batches(spark: SparkSession, landing: str) -> DataFrame:
 def stream_batches(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
     """`read_batches` as a stream, which takes up to ``max_files`` arrivals per micro-batch."""
     options = {**_LINE_OPTIONS, **files.ARRIVAL_OPTIONS, "maxFilesPerTrigger": max_files}
-    text = spark.readStream.options(**options).text(landing)
+    text = spark.readStream.options(**options).text(files.literal(landing))
     return parse_sales(_name_lines(_in_batches(text), landing), keep=["object_key"])
 
 
@@ -108,8 +107,11 @@ def land_batch(lines: DataFrame, landing: str, made_at: datetime) -> str:
 
     The parts are written under a hidden name first, so no reader takes up a half-written batch.
     """
-    hidden = files.join(landing, f"_landing-{uuid.uuid4().hex}")
-    key = batch_name(made_at)
-    lines.select("line_text").write.text(hidden)
-    files.FileSystem(lines.sparkSession, landing).move(hidden, files.join(landing, key))
+    storage, key = files.FileSystem(lines.sparkSession, landing), batch_name(made_at)
+    target = files.join(landing, key)
+    if storage.exists(target):
+        raise FileExistsError(f"{target} has landed already")
+    with storage.work_folder(landing) as hidden:
+        lines.select("line_text").write.text(hidden)
+        storage.move(hidden, target)
     return key

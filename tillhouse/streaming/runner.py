@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model import SALE_FIELDS, SILVER_TYPES, ddl
-from tillhouse.sources.files import ARRIVAL_OPTIONS
+from tillhouse.sources.files import ARRIVAL_OPTIONS, literal
 
 Store = Callable[[DataFrame], None]
 
@@ -18,7 +18,7 @@ _CHANGING_SETTINGS = Lock()
 
 def follow(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files that arrive at any depth of a folder, as a stream."""
-    return spark.readStream.schema(schema).options(**ARRIVAL_OPTIONS).parquet(folder)
+    return spark.readStream.schema(schema).options(**ARRIVAL_OPTIONS).parquet(literal(folder))
 
 
 def follow_silver(spark: SparkSession, folder: str) -> DataFrame:
