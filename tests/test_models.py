@@ -14,6 +14,7 @@ from tillhouse.mining.anomalies import score_sales
 from tillhouse.mining.categories import predict_with_holdout
 from tillhouse.mining.churn import churn_scores
 from tillhouse.mining.forecast import forecast_units
+from tillhouse.mining.history import personal
 from tillhouse.mining.identity import fuzzy_matches
 from tillhouse.mining.recommend import recommend
 from tillhouse.mining.sql import CUSTOMER_POINTS, RECOMMENDATION_STEPS
@@ -78,6 +79,13 @@ def test_recommendations_are_complete_new_and_better_than_best_sellers(spark, re
         assert count(f"offered {hits}") > 1.2 * count(f"by_popularity {hits}")
 
 
+def test_slicing_hot_customers_and_products_leaves_nobody_out(spark, dataset, monkeypatch):
+    monkeypatch.setattr("tillhouse.mining.recommend.PURCHASES_PER_ID", 2)
+    sales = read_table(spark, dataset, "fact_sales")
+    offered = bag(recommend(sales, date(2030, 1, 1)), "customer_id")
+    assert offered == dict.fromkeys(bag(personal(sales), "customer_id"), 10)
+
+
 @pytest.mark.parametrize(("tables", "bound"), [("dataset", 1.1), ("large_dataset", 0.85)])
 def test_forecasts_hold_up_against_the_plain_mean(spark, request, tables, bound):
     dataset = request.getfixturevalue(tables)

@@ -84,7 +84,7 @@ def _grouped_customers(bought: DataFrame, seed: int) -> DataFrame:
         return customers.withColumn("group", F.lit(0))
     groups = _taste_groups(bought, n_purchases, n_groups, seed)
     first_slices = customers.withColumn("id", _slice_id("customer_id", F.lit(0)))
-    return materialize(first_slices.join(groups, "id").drop("id"))
+    return materialize(first_slices.join(groups, "id", "left").drop("id").fillna(0, "group"))
 
 
 def recommend(sales: DataFrame, cutoff: date | None, limit: int = 10, seed: int = 0) -> DataFrame:
