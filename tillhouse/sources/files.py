@@ -72,9 +72,12 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small file, such as a marker or a note."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._fs.create(self._path(path), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
