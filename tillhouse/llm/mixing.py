@@ -64,12 +64,12 @@ class _Cells:
 
     def add_sum(self, name: str, value: Column, dimension: int | None = None) -> None:
         """Give each cell the sum over those with its level of a dimension, or over all."""
-        level = F.slice("cell", 1, 0) if dimension is None else F.slice("cell", dimension + 1, 1)
-        rows = self.rows.withColumn("level", level)
+        level = F.expr("slice(cell, 1, 0)" if dimension is None else f"array(cell[{dimension}])")
         if self._is_small:
-            total = F.sum(value).over(Window.partitionBy("level"))
-            self.rows = rows.coalesce(1).withColumn(name, total)
+            total = F.sum(value).over(Window.partitionBy(level))
+            self.rows = self.rows.coalesce(1).withColumn(name, total)
         else:
+            rows = self.rows.withColumn("level", level)
             totals = rows.groupBy("level").agg(F.sum(value).alias(name))
             self.rows = materialize(attach(rows.drop(name), totals, "level"))
 
@@ -95,15 +95,16 @@ def _add_goal(cells: _Cells, dimension: int, target: Target, token_share: float)
 
 def _rake(cells: _Cells, n_dimensions: int, tolerance: float, max_sweeps: int) -> None:
     """Scale the cells' ``weight`` towards their goals until no probability moves any more."""
-    weight = F.col("weight")
-    probability = F.least(weight, F.lit(1.0))
+    probability = F.least("weight", F.lit(1.0))
+    drawn_tokens = probability * F.col("n_tokens")
+    factors = (F.try_divide(f"goal_{dimension}", "expected") for dimension in range(n_dimensions))
+    scaled = [F.least(F.col("weight") * F.nvl(by, F.lit(1.0)), F.lit(_MAX_WEIGHT)) for by in factors]
     for done in range(0, max_sweeps, SWEEPS_PER_STEP):
         for _ in range(min(SWEEPS_PER_STEP, max_sweeps - done)):
             cells.add(before=probability)
-            for dimension in range(n_dimensions):
-                cells.add_sum("expected", probability * F.col("n_tokens"), dimension)
-                factor = F.coalesce(F.try_divide(f"goal_{dimension}", "expected"), F.lit(1.0))
-                cells.add(weight=F.least(weight * factor, F.lit(_MAX_WEIGHT)))
+            for dimension, weight in enumerate(scaled):
+                cells.add_sum("expected", drawn_tokens, dimension)
+                cells.add(weight=weight)
         if cells.greatest(F.abs(F.try_divide(probability, "before") - 1)) <= tolerance:
             return
 
@@ -115,7 +116,7 @@ def mix_to_targets(
     dimensions: Mapping[str, Column] | None = None,
     n_tokens: Column | None = None,
     seed: int = 0,
-    tolerance: float = 1e-4,
+    tolerance: float = 1e-3,
     max_sweeps: int = 40,
     max_cells_in_a_task: int = MAX_CELLS_IN_A_TASK,
 ) -> DataFrame:
