@@ -42,12 +42,15 @@ def test_all_commands(spark, run, tmp_path, warehouse, dataset):
         f"load {gold} {database}": "",
         f"append-facts {gold} {database}": "",
         f"merge-customers {silver} {database}": "unchanged",
-        f"merge-facts {silver} {database}": "",
+        f"merge-facts {silver} {database} --no-width-limits": "",
         f"product-history {silver} {database}": "",
         f"partition-facts {database} {own('months', 'target')}": "",
         f"summarise {silver} {own('summary', 'target')}": "",
         f"quarantine {landing} {own('rejects', 'target')}": "bad_price",
+        f"replay {landing} --quarantine {tmp_path}/targets/rejects {silver}": "object_key",
+        f"erase --customers {dataset}/dim_customer.parquet {silver} {database}": "",
         f"count {database}": "n_rows",
+        f"count --database moved --warehouse {tmp_path}/databases": "n_rows",
         f"preview {database} --table dim_store --n-rows 1": "S1",
         f"slice {database} --by city payment_method": "PayPal",
         f"report --name revenue_by_store --dataset {dataset}": "revenue",
@@ -63,6 +66,7 @@ def test_all_commands(spark, run, tmp_path, warehouse, dataset):
     for text, shown in commands.items():
         assert shown in run(text)
 
+    assert (tmp_path / "databases/moved/fact_sales.a").exists()
     n_sales = warehouse.read("fact_sales").count()
     n_rejected = spark.read.parquet(f"{tmp_path}/targets/rejects").count()
     assert n_sales + n_rejected == warehouse.read("raw_sales").count()

@@ -33,6 +33,11 @@ def test_amounts_that_are_not_finite_add_nothing(spark):
     assert rows.limit(4).select(money.sum_cents(F.col("x"))).first()[0] == 0
 
 
+def test_huge_amounts_are_summed_exactly(spark):
+    rows = frame(spark, "x double", [(1e17,), (1e30,), (0.01,), (-1e30,), (-1e17,)])
+    assert rows.select(money.from_cents(money.sum_cents(F.col("x")))).first()[0] == 0.01
+
+
 def test_dates_must_fit_a_format_exactly(spark):
     read = dict.fromkeys(["2024-02-29", "02/29/2024", "20240229"], date(2024, 2, 29))
     unread = ["2025-02-29", "2025-9-3", "31/08/2025", " 20240229", "2024-02-29\n", "", None]

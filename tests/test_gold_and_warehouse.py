@@ -12,13 +12,25 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
-from tests.building import INFINITY, NAN, RAW_SALE, bag, frame, sale, write_lines, write_parquet
+from tests.building import (
+    INFINITY,
+    NAN,
+    RAW_SALE,
+    Crash,
+    bag,
+    crash_on_call,
+    frame,
+    sale,
+    write_lines,
+    write_parquet,
+)
 from tillhouse.model import DIM_CUSTOMER, FACT_SALES, STAR, ddl
 from tillhouse.operators.star import split_star, stack_star
-from tillhouse.plans.load import LoadRefused, append_facts, replace_tables, validate
+from tillhouse.plans.load import LoadRefused, append_facts, replace_tables
 from tillhouse.plans.publish import Published, publish_newest_day
 from tillhouse.reports.tables import preview, row_count
 from tillhouse.sources import gold as gold_files
+from tillhouse.sources.files import FileSystem
 from tillhouse.sources.silver import Silver
 from tillhouse.sources.warehouse import Warehouse
 
@@ -91,14 +103,22 @@ def test_odd_values_reach_the_tables_unchanged(spark, tmp_path, warehouse):
     assert bag(stack_star(warehouse.read_star())) == bag(wanted)
 
 
+def read_customers(spark, gold):
+    return gold_files.read_star(spark, str(gold), [DIM_CUSTOMER])[DIM_CUSTOMER.name]
+
+
+def misquoted_files(spark, gold):
+    return gold_files.quoted_files(spark, str(gold), [DIM_CUSTOMER]).where("NOT is_sound")
+
+
 def assert_round_trip(spark, gold, rows) -> None:
     gold_files.export_csv(frame(spark, "dim_customer", rows), str(gold / DIM_CUSTOMER.gold_folder))
-    assert bag(gold_files.read_gold(spark, str(gold), DIM_CUSTOMER)) == Counter(rows)
-    assert gold_files.misquoted_files(spark, str(gold), [DIM_CUSTOMER]).isEmpty()
+    assert bag(read_customers(spark, gold)) == Counter(rows)
 
 
-def test_every_short_run_of_special_characters_survives_the_files(spark, tmp_path):
-    texts = ["".join(run) for size in range(5) for run in product('",\n\r\\ #a\t\0', repeat=size)]
+@pytest.mark.parametrize("breaks", ["\n\r", ""])
+def test_every_short_run_of_special_characters_survives_the_files(spark, tmp_path, breaks):
+    texts = ["".join(run) for n in range(5) for run in product(f'",{breaks}\\ #a\t\0', repeat=n)]
     assert_round_trip(spark, tmp_path, [(text, text) for text in texts])
 
 
@@ -112,44 +132,48 @@ def test_any_text_survives_the_files(spark, tmp_path_factory, rows):
 
 
 def test_a_file_passes_exactly_if_all_its_records_are_well_formed(spark, tmp_path):
-    field = r'("([^"]|"")*"|[^",\n]*)'
-    bodies = ["".join(run) for size in range(6) for run in product('",\na', repeat=size)]
+    field = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
+    record = f"(?!\n){field}(?:,{field})*\n"
+    bodies = ["".join(run) + "\n" for size in range(6) for run in product('",\na', repeat=size)]
     for number, body in enumerate(bodies):
-        write_lines(tmp_path / DIM_CUSTOMER.gold_folder / str(number), "id,name", body)
+        write_lines(tmp_path / DIM_CUSTOMER.gold_folder / str(number), "id,name", body[:-1])
+    sound = [body for body in bodies if re.fullmatch(f"({record})+", body)]
+    misquoted = bag(misquoted_files(spark, tmp_path), "file")
+    assert {bodies[int(file.rsplit("/", 1)[1])] for file in misquoted} == {*bodies} - {*sound}
 
-    fields = gold_files.read_fields(spark, str(tmp_path), DIM_CUSTOMER)
-    records = fields.withColumn("file", F.input_file_name()).collect()
-    misquoted = gold_files.misquoted_files(spark, str(tmp_path), [DIM_CUSTOMER]).collect()
-    faulty = [*misquoted, *(record for record in records if record.is_malformed)]
-    assert {bodies[int(row.file.rsplit("/", 1)[1])] for row in faulty} == {
-        body for body in bodies if not re.fullmatch(f"({field},{field}\n)+", body + "\n")
-    }
+    records = [text[:-1] for text in re.findall(record, "".join(sound))]
+    for has_line_breaks in (True, False):
+        texts = [text for text in records if has_line_breaks or "\n" not in text]
+        gold = write_export(tmp_path / f"{has_line_breaks}", dim_customer=texts)
+        fields = gold_files.read_fields(spark, gold, DIM_CUSTOMER, has_line_breaks)
+        wanted = Counter(not re.fullmatch(f"{field},{field}", text) for text in texts)
+        assert Counter(row.is_malformed for row in fields.collect()) == wanted
 
 
 def test_quoting_is_followed_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "64"})
     records = [f'C{number},"a\n""b"",\n\nc"' for number in range(40)]
     gold = write_export(tmp_path, dim_customer=records)
-    assert gold_files.misquoted_files(spark, gold, [DIM_CUSTOMER]).isEmpty()
+    assert misquoted_files(spark, gold).isEmpty()
     write_export(tmp_path, dim_customer=[*records, 'C,"a\nb,"c"\nd"', *records])
-    assert gold_files.misquoted_files(spark, gold, [DIM_CUSTOMER]).count() == 1
+    assert misquoted_files(spark, gold).count() == 1
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('a,"b"', True), ("a\nb", False), ("a\rb", False)])
-def test_a_large_file_is_split_if_safe(spark, tmp_path, configure, monkeypatch, name, is_split):
-    monkeypatch.setattr(gold_files, "LARGE_FILE_BYTES", 256)
-    configure({"spark.sql.files.maxPartitionBytes": "256"})
-    records = ['#1,""', "C2,", 'C3,"' + name.replace('"', '""') + '"'] * 40
-    rows = gold_files.read_gold(spark, write_export(tmp_path, dim_customer=records), DIM_CUSTOMER)
-    assert bag(rows) == {("#1", ""): 40, ("C2", None): 40, ("C3", name): 40}
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
+@pytest.mark.parametrize("name", ['a,"b"', "a\nb", "a\rb", "C9,x\n" * 200])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, configure, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.files.maxPartitionBytes": str(200 + len(name) // 2)})
+    records = ['#1,""', "C2,", 'C3,"' + name.replace('"', '""') + '"'] * 400
+    rows = read_customers(spark, write_export(tmp_path, dim_customer=records))
+    assert bag(rows) == {("#1", ""): 400, ("C2", None): 400, ("C3", name): 400}
+    assert len(bag(rows.select(F.spark_partition_id()))) > 2
 
 
 def test_windows_line_ends_are_no_part_of_a_value(spark, tmp_path):
     write_lines(tmp_path / "dim_customer_csv/chunk.csv", "id,name\r", "C1,a\r", 'C2,"b"\r')
-    validate(spark, str(tmp_path), [DIM_CUSTOMER])
-    customers = gold_files.read_gold(spark, str(tmp_path), DIM_CUSTOMER)
-    assert bag(customers, "customer_name") == Counter("ab")
+    assert bag(read_customers(spark, tmp_path), "customer_name") == Counter("ab")
+    write_lines(tmp_path / "dim_customer_csv/more.csv", '"i\nd",name\r', 'C3,"c\r\nd"\r')
+    assert bag(read_customers(spark, tmp_path), "customer_name") == Counter(["a", "b", "c\r\nd"])
 
 
 FAULTS = [
@@ -198,6 +222,27 @@ def test_appending_keeps_old_rows_and_ignores_the_dimensions(spark, tmp_path, wa
     assert row_count(spark, warehouse.full_name(FACT_SALES.name)).first().n_rows == 4
 
 
+def test_a_stopped_append_adds_each_record_once_when_retried(spark, tmp_path, warehouse, monkeypatch):
+    gold = write_export(tmp_path / "gold")
+    for number in range(3):
+        write_lines(tmp_path / f"gold/fact_sales_csv/{number}.csv", "header", *SOUND["fact_sales"])
+    crash_on_call(monkeypatch, FileSystem, "move", call_no=2)
+    with pytest.raises(Crash):
+        append_facts(spark, gold, warehouse.database)
+    assert warehouse.read(FACT_SALES.name).count() < 8
+    for wanted in (8, 16):
+        append_facts(spark, gold, warehouse.database)
+        assert warehouse.read(FACT_SALES.name).count() == wanted
+
+
+def test_a_cluster_gets_no_warehouse_on_a_local_default(spark, monkeypatch, tmp_path):
+    monkeypatch.chdir(tmp_path)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.conf, "get", lambda name: f"file:{tmp_path}/spark-warehouse")
+    with pytest.raises(RuntimeError, match="all executors share"):
+        Warehouse(spark, "homeless")
+
+
 def test_a_failed_write_changes_no_table(spark, tmp_path, warehouse):
     replace_tables(spark, write_export(tmp_path / "gold"), warehouse.database)
     before = bag(stack_star(warehouse.read_star()))

@@ -6,13 +6,15 @@ from datetime import date
 
 import pytest
 
-from tests.building import bag, frame, line, utc, write_lines
+from tests.building import INFINITY, NAN, bag, frame, line, utc, write_lines
 from tillhouse.model import INGESTION_DAY, SALE_FIELDS
 from tillhouse.operators.cleaning import conform
+from tillhouse.operators.inference import infer_fields
 from tillhouse.operators.parsing import parse_sales
 from tillhouse.plans import discover
 from tillhouse.plans.discover import discover_schema, update_schema
 from tillhouse.plans.ingest import Ingested, backfill, ingest_latest_batch
+from tillhouse.quality.raw import rejected_lines
 from tillhouse.sources import raw
 from tillhouse.sources.silver import Silver
 
@@ -46,8 +48,14 @@ def test_a_mistyped_field_nulls_only_itself(spark, landing):
 
 def test_anything_but_one_whole_object_gives_one_row_of_nulls(spark, landing):
     broken = [line()[:-1], line() + line(), line() + " x", f"[{line()},{line()}]", "[]", "{'a': 1}"]
-    write_lines(landing / "notes.txt", *broken, "", " \t")
+    tails = [',"x":1', ',"ended":true} junk', ",", ",{}", '],"x":[1', ',{}],"x":[1', "]}"]
+    broken += [line() + tail for tail in tails] + [head + line() for head in ('0,"line":', "0,")]
+    broken += [line(unit_price=NAN), line(extra=[-INFINITY]), "null", "1", '"text"']
+    write_lines(landing / BATCH, *broken, "", " \t")
     assert bag(raw.read_sales(spark, str(landing)), *SALE_FIELDS) == {(None,) * 14: len(broken)}
+    lines = raw.read_numbered_lines(spark, str(landing))
+    assert bag(rejected_lines(lines), "reason") == {"malformed": len(broken)}
+    assert infer_fields(lines).isEmpty()
 
 
 def test_a_damaged_line_is_an_object_exactly_if_it_is_still_valid_json(spark):
@@ -78,6 +86,19 @@ def test_the_newest_batch_is_found_by_name_at_any_depth(spark, landing):
     assert bag(raw.read_latest_batch(spark, str(landing)), "transaction_id") == Counter(parts)
 
 
+def test_hidden_names_are_read_but_not_what_writers_leave(spark, landing):
+    newest = "sales/_resent/sales_20251012_080000.json"
+    names = [BATCH, newest, f".old/_er/{BATCH}", "sales/_notes.txt", "_a/.b"]
+    for name in [*names, f"_work/1/{BATCH}", "sales/_SUCCESS", f"_temporary/{BATCH}"]:
+        write_lines(landing / name, line(transaction_id=name))
+    sales = raw.read_sales(spark, str(landing))
+    assert bag(sales, "object_key", "transaction_id") == Counter(zip(names, names))
+    assert bag(raw.list_objects(spark, str(landing)), "object_key") == Counter(names)
+    assert bag(raw.read_batches(spark, str(landing)), "object_key") == Counter(names[:3])
+    assert bag(raw.read_latest_batch(spark, str(landing)), "object_key") == {newest: 1}
+    assert raw.read_lines(spark, str(landing), ["_a/.b"]).count() == 1
+
+
 @pytest.mark.parametrize("names", [[], ["sales_old.json"]])
 def test_a_landing_folder_without_a_batch_is_named(spark, landing, silver, names):
     for name in names:
@@ -177,10 +198,24 @@ def test_discovery_registers_a_table_and_updates_it(spark, tmp_path, warehouse):
 
     write_lines(tmp_path / "raw" / "deep" / "more.txt", line(unit_price="FREE", till={"lane": 4}))
     discover_schema(spark, str(tmp_path / "raw"), warehouse.database)
-    found = bag(warehouse.read("raw_sales"), "unit_price", "till.lane")
+    found = bag(warehouse.read("raw_sales").selectExpr("unit_price", "till:lane::int"))
     assert found == Counter([("19.99", None), ("FREE", 4)])
 
 
+def test_discovery_survives_any_valid_line(spark, tmp_path, warehouse):
+    many = {f"f{number}": number for number in range(10_001)}
+    repeated = r'{"m":{"k":1,"k":2},"z":1,"s":"{\":","t":"7","n":null,"l":[{"k":1,"k":"x"}],"d":1.0}'
+    write_lines(tmp_path / "raw/notes", '{"till":{"lane":1,"Lane":2}}', repeated, json.dumps(many))
+    found = dict(discover_schema(spark, str(tmp_path / "raw"), warehouse.database).collect())
+    assert found == {
+        **dict.fromkeys([*many, "z"], "bigint"),
+        **dict.fromkeys("stn", "string"),
+        **{"till": "struct", "m": "struct", "l": "array", "d": "double"},
+    }
+    assert 2 in bag(warehouse.read("raw_sales").selectExpr("till:Lane::int"))
+    assert 9999 in bag(warehouse.read("raw_sales_records").selectExpr("record:f9999::int"))
+
+
 def test_discovery_never_drops_a_table_with_data_of_its_own(spark, landing, warehouse):
     spark.range(3).write.saveAsTable(warehouse.full_name("raw_sales"))
     write_lines(landing / BATCH, line())
@@ -197,14 +232,15 @@ def test_a_schema_update_reads_only_new_objects(spark, landing, tmp_path, wareho
         return raw.read_lines(session, folder, keys)
 
     def updated() -> dict[str, str]:
-        update_schema(spark, str(landing), warehouse.database, str(tmp_path / "memory"))
+        objects = raw.list_objects(spark, str(landing))
+        update_schema(objects, str(landing), warehouse.database, str(tmp_path / "memory"))
         return dict(warehouse.read("raw_sales").dtypes)
 
     monkeypatch.setattr(discover, "read_lines", read_lines)
     write_lines(landing / "first", '{"a": 1, "b": null, "c": {"x": 1}, "d": 1}')
-    assert updated() == {"a": "bigint", "b": "string", "c": "struct<x:bigint>", "d": "bigint"}
+    assert updated() == {"a": "bigint", "b": "string", "c": "variant", "d": "bigint"}
     write_lines(landing / "second", '{"a": 1.5, "b": true, "c": {"y": 1}, "d": "x", "e": 1}')
     wanted = {"a": "double", "b": "boolean", "c": "variant", "d": "string", "e": "bigint"}
     assert updated() == updated() == wanted
-    assert reads == [None, ["second"]]
+    assert reads == [("first",), ("second",)]
     assert bag(warehouse.read("raw_sales"), "a") == Counter([1.0, 1.5])

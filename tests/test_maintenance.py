@@ -4,17 +4,18 @@ from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 
 from tests.building import NAN, Crash, bag, crash_on_call, frame, sale
 from tillhouse.model import DIM_CUSTOMER, FACT_SALES
 from tillhouse.plans.daily_summary import DailySummary
 from tillhouse.plans.layouts import MonthlyFacts
+from tillhouse.plans.load import LoadRefused
 from tillhouse.plans.merge import insert_new_sales, upsert_customers
 from tillhouse.plans.repair import repair_reruns
 from tillhouse.sources.files import FileSystem
 from tillhouse.sources.partitioned import PartitionedFolder
 from tillhouse.sources.silver import Silver
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def test_repair_rewrites_only_the_days_that_lose_rows(spark, silver):
     assert bag(silver.read(), "sales_day", "city") == REPAIRED
     assert silver.data_files(("2025", "10", "1")) == first_day
     assert len(silver.data_files(("2025", "10", "2"))) == 1
-    assert silver.newest_partition() == ("2025", "10", "2")
+    assert sorted(silver.partitions()) == [("2025", "10", "1"), ("2025", "10", "2")]
     assert repair_reruns(spark, silver.path) == []
 
 
@@ -96,11 +97,27 @@ def test_customers_are_merged_by_their_latest_name(spark, warehouse):
     ]
     assert bag(upsert_customers(silver, warehouse)) == Counter(wanted)
     assert bag(upsert_customers(silver, warehouse), "action") == {"unchanged": 6}
-    with pytest.raises(PySparkException):
+    with pytest.raises(LoadRefused, match="dim_customer.customer_name"):
         upsert_customers(frame(spark, "silver_sales", [sale(customer_name="x" * 101)]), warehouse)
     assert bag(warehouse.read(DIM_CUSTOMER.name)) == Counter(row[:2] for row in wanted)
 
 
+def test_wide_values_need_a_table_without_limits(spark, warehouse, tmp_path):
+    warehouse.create_tables()
+    warehouse.append(FACT_SALES.name, frame(spark, "fact_sales", [sale()]))
+    silver = frame(spark, "silver_sales", [sale(payment_method="x" * 50 + " ")])
+    with pytest.raises(LoadRefused, match="fact_sales.payment_method"):
+        insert_new_sales(silver, warehouse)
+    warehouse.lift_widths(FACT_SALES)
+    insert_new_sales(silver, warehouse)
+
+    reopened = Warehouse(spark, f"{warehouse.database}_again", str(tmp_path / "warehouse"))
+    reopened.create_tables()
+    assert bag(reopened.read(FACT_SALES.name), "payment_method") == {"Cash": 1, "x" * 50 + " ": 1}
+    assert reopened.widths(FACT_SALES.name) == {}
+    assert reopened.widths(DIM_CUSTOMER.name) == {"customer_id": 20, "customer_name": 100}
+
+
 def test_missing_sales_are_inserted_once_despite_a_stop(spark, warehouse, monkeypatch, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     warehouse.create_tables([FACT_SALES])

@@ -26,7 +26,6 @@ from tillhouse.sources.files import FileSystem
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.partitioned import PartitionedFolder
 from tillhouse.sources.silver import Silver
-from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import alarm, ingest, live_tables, uploads
 
 FIRST, SECOND = "sales_20251001_080000.json", "sales_20251002_235959.json"
@@ -76,6 +75,19 @@ def test_each_batch_is_ingested_once(spark, inbox, target, checkpoint, monkeypat
     }
 
 
+def test_a_new_batch_opens_no_stored_file(spark, inbox, tmp_path, target, checkpoint):
+    write_lines(inbox / FIRST, line())
+    ingest.start_ingest(spark, str(inbox), target, checkpoint).awaitTermination()
+    # Deliberately corrupted for the test: reading this file would fail the stream.
+    (stored,) = (tmp_path / "target").rglob("*.parquet")
+    content = stored.read_bytes()
+    stored.write_bytes(b"no Parquet")
+    write_lines(inbox / "_re,sent [2]" / FIRST, line())
+    ingest.start_ingest(spark, str(inbox), target, checkpoint).awaitTermination()
+    stored.write_bytes(content)
+    assert bag(Silver(spark, target).read(), "object_key") == {FIRST: 1, f"_re,sent [2]/{FIRST}": 1}
+
+
 def test_a_batch_whose_parts_arrive_apart_is_cleaned_as_a_whole(spark, inbox, target, checkpoint):
     parts = [[line(), line(city="Birch")], [line()], [line(total_amount=1), line(city="Birch")]]
     for number, lines in enumerate(parts):
@@ -214,7 +226,7 @@ def test_store_sales_follow_silver(spark, inbox, target, checkpoint, monkeypatch
     def start():
         return live_tables.start_store_daily_sales(spark, silver.path, stores, target, checkpoint)
 
-    rows = [sale(), sale(date=None), sale(store_id="S2")]
+    rows = [sale(), sale(date=None), sale(store_id="S2", total_amount=1e17)]
     silver.append(frame(spark, "silver_sales", rows).to(silver.schema))
     start().awaitTermination()
     silver.append(frame(spark, "silver_sales", rows[:2]).to(silver.schema))
@@ -222,7 +234,7 @@ def test_store_sales_follow_silver(spark, inbox, target, checkpoint, monkeypatch
     assert bag(live_tables.read_store_daily_sales(spark, target)) == {
         ("S1", date(2025, 3, 14), "Registered name", 2, 6, 119.94): 1,
         ("S1", None, "Registered name", 2, 6, 119.94): 1,
-        ("S2", date(2025, 3, 14), None, 1, 3, 59.97): 1,
+        ("S2", date(2025, 3, 14), None, 1, 3, 1e17): 1,
     }
 
 
@@ -242,9 +254,18 @@ def test_an_older_product_row_overwrites_nothing(spark, inbox, checkpoint, wareh
     start().awaitTermination()
     rows = [sale("2025-10-01", product_name="A"), sale("2025-10-01", product_id="P3")]
     write_parquet(inbox / "2.parquet", "silver_sales", rows)
-    crash_and_replay(start, monkeypatch, Warehouse, "replace", after=True)
+    crash_and_replay(start, monkeypatch, PartitionedFolder, "_overwrite", after=True)
     assert bag(warehouse.read("dim_product_live")) == {
         ("P1", "B", None, utc("2025-10-02")): 1,
         ("P2", "Unsold", None, None): 1,
         ("P3", "Lamp", "Furniture", utc("2025-10-01")): 1,
     }
+
+
+def test_one_changed_product_rewrites_one_part(spark, warehouse):
+    initial = frame(spark, "dim_product", [(f"P{number}", "Old", None) for number in range(200)])
+    dimension = live_tables.LiveDimension(warehouse, DIM_PRODUCT, initial)
+    before = set(warehouse.read("dim_product_live").inputFiles())
+    dimension.upsert(frame(spark, "silver_sales", [sale()]))
+    assert len(before - set(warehouse.read("dim_product_live").inputFiles())) == 1 < len(before)
+    assert bag(warehouse.read("dim_product_live"), "product_name") == {"Old": 199, "Lamp": 1}

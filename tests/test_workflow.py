@@ -1,5 +1,7 @@
 """The whole workflow, with stops and restarts."""
 
+import json
+
 import pytest
 
 from tests.building import Crash, bag, crash_on_call, line, utc, write_lines
@@ -68,6 +70,13 @@ def test_a_half_written_batch_is_completed(spark, root, warehouse, monkeypatch,
     assert bag(run_workflow(spark, str(root), warehouse.database, AT)) == REPORT
 
 
+def test_odd_files_block_nothing_and_the_tables_lie_in_the_lake(spark, root):
+    many = json.dumps({f"f{number}": number for number in range(10_001)})
+    write_lines(root / "raw/_notes.json", many, '{"till":{"lane":1,"Lane":2}}')
+    assert bag(run_workflow(spark, str(root), "in_the_lake", AT)) == REPORT
+    assert all(f"{root}/warehouse/" in path for path in spark.table("in_the_lake.dim_store").inputFiles())
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path, warehouse):
     write_lines(tmp_path / "raw/notes.txt", line())
     with pytest.raises(FileNotFoundError):

@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.mining import queries as mining_queries
-from tillhouse.model import DIM_PRODUCT, DIM_STORE, FACT_SALES, SALE_FIELDS
+from tillhouse.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, SALE_FIELDS, Table
 from tillhouse.monitoring import errors
 from tillhouse.monitoring import queries as monitoring_queries
 from tillhouse.plans import discover, generate, ingest, load, merge, publish, repair, workflow
 from tillhouse.plans.daily_summary import DailySummary
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.layouts import MonthlyFacts
+from tillhouse.plans.replay import replay_quarantine
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.raw import quarantine
 from tillhouse.reports import queries as report_queries
 from tillhouse.reports.sales import slice_sales
 from tillhouse.reports.tables import preview, row_count
 from tillhouse.session import build_session
+from tillhouse.sources import files
 from tillhouse.sources.raw import list_batches, read_numbered_lines
 from tillhouse.sources.scratch import materialize, temporary_steps
 from tillhouse.sources.silver import Silver
@@ -51,6 +54,17 @@ OPTIONS: dict[str, dict] = {
     "target": {"help": "folder to keep the result in"},
     "checkpoint": {"help": "shared folder in which the stream keeps its progress"},
     "database": {"help": "the warehouse's database in the session's catalog"},
+    "warehouse": {
+        "help": "shared folder of the databases; by default <lake>/warehouse, else the session's",
+        "default": None,
+    },
+    "no_width_limits": {
+        "help": "let the table hold text of any length from now on",
+        "action": "store_true",
+        "default": False,
+    },
+    "quarantine": {"help": "folder that the quarantine command has written"},
+    "customers": {"help": "Parquet table with the column customer_id"},
     "table": {"help": "a table of the warehouse", "default": FACT_SALES.name},
     "name": {"help": "the report", "choices": sorted(REPORTS), "metavar": "NAME"},
     "at": {
@@ -83,9 +97,11 @@ def command(function: Callable) -> Callable:
     return function
 
 
-def _star(spark: SparkSession, database: str) -> Warehouse:
+def _star(spark: SparkSession, database: str, unlimited: Sequence[Table] = ()) -> Warehouse:
     warehouse = Warehouse(spark, database)
     warehouse.create_tables()
+    for table in unlimited:
+        warehouse.lift_widths(table)
     return warehouse
 
 
@@ -166,16 +182,30 @@ def _quarantine(spark, landing, target):
 
 
 @command
-def _merge_customers(spark, silver, database):
+def _replay(spark, landing, quarantine, silver):
+    """Move quarantined sales whose numbers were only in the wrong form to silver."""
+    return replay_quarantine(spark, landing, quarantine, silver).groupBy("object_key").count()
+
+
+@command
+def _erase(spark, customers, silver, database):
+    """Erase customers from silver and the warehouse, keeping their sales as anonymous ones."""
+    erase_customers(spark.read.parquet(files.literal(customers)), silver, database)
+
+
+@command
+def _merge_customers(spark, silver, database, no_width_limits):
     """Merge silver's customers into the stored dimension."""
-    merged = merge.upsert_customers(Silver(spark, silver).read_all(), _star(spark, database))
+    warehouse = _star(spark, database, unlimited=[DIM_CUSTOMER] if no_width_limits else [])
+    merged = merge.upsert_customers(Silver(spark, silver).read_all(), warehouse)
     return merged.groupBy("action").count()
 
 
 @command
-def _merge_facts(spark, silver, database):
+def _merge_facts(spark, silver, database, no_width_limits):
     """Add the silver sales that the fact table lacks."""
-    merge.insert_new_sales(Silver(spark, silver).read_all(), _star(spark, database))
+    warehouse = _star(spark, database, unlimited=[FACT_SALES] if no_width_limits else [])
+    merge.insert_new_sales(Silver(spark, silver).read_all(), warehouse)
 
 
 @command
@@ -278,7 +308,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for option in list(inspect.signature(function).parameters)[1:]:
+        names = list(inspect.signature(function).parameters)[1:]
+        for option in [*names, "warehouse"] if "database" in names else names:
             flag, settings = "--" + option.replace("_", "-"), OPTIONS[option]
             options.add_argument(flag, required="default" not in settings, **settings)
     return parser
@@ -302,6 +333,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session()
+    if folder := options.pop("warehouse", None):
+        Warehouse(spark, options["database"], files.join(folder, options["database"]))
     try:
         with temporary_steps(spark):
             _deliver(function(spark, **options), output)

@@ -1,9 +1,20 @@
-"""Reading a line of text as exactly one JSON object."""
+"""Reading a line of text as exactly one JSON object.
+
+On its own, Spark's parser stops after the first value and unpacks arrays. So a line is parsed as the
+first of two items of an array, whose second is a marker. Anything after the line's first value then
+is a syntax error or pushes the marker from its place. The names around the line are drawn anew in
+every process, so that no line can imitate them.
+"""
+
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "doubtful_text"}
+_NAME = f"m{uuid.uuid4().hex[:15]}"
+_LENIENT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": f"{_NAME}_doubtful"}
+_STRICT = {**_LENIENT, "allowNonNumericNumbers": "false"}
 
 
 def is_blank(line: Column) -> Column:
@@ -12,24 +23,37 @@ def is_blank(line: Column) -> Column:
     return ~line.contains(",") & line.rlike(r"\A[ \t]*\r?\z")
 
 
+def _parse(wrapped: Column, data_type: str, options: dict[str, str]) -> Column:
+    item_type = data_type.replace("struct<", f"struct<{_NAME} string, ", 1)
+    return F.from_json(wrapped, f"{_NAME} array<{item_type}>, {_NAME}_doubtful string", options)
+
+
+def _first_item(parsed: Column) -> Column:
+    items = parsed[_NAME]
+    return F.when(F.get(items, 1)[_NAME].isNotNull(), F.get(items, 0))
+
+
 def parse_line(line: Column, data_type: str) -> Column:
-    """The line parsed as a struct or map of ``data_type``, to be taken out by `whole_object`.
+    """The line parsed as a struct or map of ``data_type``, to be taken out by `whole_object`."""
+    wrapped = F.concat(F.lit(f'{{"{_NAME}":['), line, F.lit(f',{{"{_NAME}":""}}]}}'))
+    return _parse(wrapped, data_type, _STRICT)
 
-    A field of the wrong type is null and leaves the others alone. On its own, Spark's parser
-    stops after the first value and unpacks arrays. Parsing the line as a member of an enclosing
-    object makes anything after that value a syntax error, at no second pass over the text.
-    """
-    return F.from_json(
-        F.concat(F.lit('{"line":'), line, F.lit(',"ended":true}')),
-        f"line {data_type}, ended boolean, doubtful_text string",
-        _OPTIONS,
-    )
+
+def read_leniently(wrapped: Column, data_type: str) -> Column:
+    """A second look at a sound line, which takes the texts "NaN" and "Infinity" for numbers too."""
+    return F.get(_parse(wrapped, data_type, _LENIENT)[_NAME], 0)
 
 
-def whole_object(parsed: Column) -> Column:
-    """The value that `parse_line` found; null unless the line was one complete JSON object."""
+def whole_object(parsed: Column, read_again: Callable[[Column], Column] | None = None) -> Column:
+    """The value that `parse_line` found; null unless the line was one complete JSON object.
+
+    A field of the wrong type is null and leaves the others alone. If ``read_again`` is given, it
+    supplies the value of a line with such a field, from the text that `read_leniently` takes.
+    """
     # A syntax error inside a value can pass for a mistyped field, so a line with such a field is
     # parsed once more for its syntax alone.
-    doubtful = parsed["doubtful_text"]
-    is_sound = doubtful.isNull() | F.from_json(doubtful, "ended boolean", _OPTIONS)["ended"]
-    return F.when(parsed["ended"] & is_sound, parsed["line"])
+    doubtful = parsed[f"{_NAME}_doubtful"]
+    syntax = _parse(doubtful, f"struct<{_NAME}_absent string>", _STRICT)[_NAME]
+    is_sound = F.get(syntax, 1)[_NAME].isNotNull()
+    second_look = read_again(doubtful) if read_again else _first_item(parsed)
+    return F.when(doubtful.isNull(), _first_item(parsed)).when(is_sound, second_look)

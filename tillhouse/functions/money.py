@@ -1,13 +1,15 @@
 """Exact arithmetic on money that is stored as doubles.
 
 A sum of doubles depends on the order of its terms, and so on how Spark splits the data. Amounts
-are therefore turned into whole cents, summed as 64-bit integers and turned back at the very end.
-That holds sums up to 9 * 10 ** 16; beyond it Spark raises an overflow error.
+are therefore turned into whole cents, summed as decimals of 38 digits and turned back at the very
+end. An amount of 10 ** 33 or more leaves no room for sums in any decimal, and counts as infinite.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CENTS_TYPE = "decimal(38,0)"
+
 
 def is_finite(amount: Column) -> Column:
     """False for NaN and the infinities. Spark orders NaN above every number."""
@@ -22,14 +24,19 @@ def _is_far_from_a_tie(amount: Column) -> Column:
 
 def to_cents(amount: Column) -> Column:
     """The amount as whole cents, rounded half-up; null if it is not finite."""
-    quick = F.rint(amount * 100).cast("bigint")
-    decimal = (amount.cast("decimal(20,2)") * 100).cast("bigint")
-    return F.when(_is_far_from_a_tie(amount), quick).when(is_finite(amount), decimal)
+    quick = F.rint(amount * 100).cast("bigint").cast(CENTS_TYPE)
+    decimal = (amount.try_cast("decimal(35,2)") * 100).cast(CENTS_TYPE)
+    return F.when(_is_far_from_a_tie(amount), quick).otherwise(decimal)
 
 
 def from_cents(cents: Column) -> Column:
     """Whole cents as an amount."""
-    return cents / 100
+    return cents.cast("double") / 100
+
+
+def ratio(cents: Column, of_cents: Column) -> Column:
+    """One amount as a multiple of another; null if that is zero."""
+    return F.try_divide(cents.cast("double"), of_cents.cast("double"))
 
 
 def nearest_cent(amount: Column) -> Column:
@@ -45,17 +52,4 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
 
 def sum_cents(amount: Column) -> Column:
     """Aggregate: the exact sum of the finite amounts in cents, 0 if there are none."""
-    return F.coalesce(F.sum(to_cents(amount)), F.lit(0))
-
-
-def as_decimal(amount: Column) -> Column:
-    """The amount to the cent, with room for 35 digits; null if it is not finite.
-
-    It is slower than `to_cents`, and serves where one absurd amount must not stop a job.
-    """
-    return amount.try_cast("decimal(37,2)")
-
-
-def sum_decimals(decimal: Column) -> Column:
-    """Aggregate: the exact sum as a double, 0 if there is nothing to add."""
-    return F.coalesce(F.sum(decimal).cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(to_cents(amount)), F.lit(0).cast(CENTS_TYPE))

@@ -1,6 +1,6 @@
 """Checking CSV fields against the warehouse's types, widths and primary keys."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,20 +12,40 @@ from tillhouse.model import SALE_TYPES, WIDTHS, Table, quoted
 from tillhouse.operators.joins import union_all
 
 
-def _rules(table: Table, date_formats: Sequence[str]) -> Iterator[tuple[str, str, Column]]:
+def _rules(table: Table, typed: Callable[[str], Column]) -> Iterator[tuple[str, str, Column]]:
     """Rule, column and the condition under which a well-formed record falls under the rule."""
     for name in table.columns:
         text = F.col(name)
         if name in WIDTHS:
             yield "too_long", name, F.length(text) > WIDTHS[name]
         else:
-            value = convert(text, SALE_TYPES[name], date_formats)
-            yield "bad_value", name, text.isNotNull() & value.isNull()
+            yield "bad_value", name, text.isNotNull() & typed(name).isNull()
     if table.key:
         yield "null_key", table.key, F.col(table.key).isNull()
         yield "duplicate_key", table.key, F.col(table.key).isNotNull()
 
 
+@cache
+def fault_counts(table: Table) -> tuple[Column, ...]:
+    """Aggregates: the `violations` other than duplicate keys, each named by its rule and place.
+
+    The records need their converted values too, as the struct ``typed``.
+    """
+    is_malformed = F.col("is_malformed")
+    faults = {
+        f"{rule} in {table.name}.{column}": applies & ~is_malformed
+        for rule, column, applies in _rules(table, F.col("typed").getField)
+        if rule != "duplicate_key"
+    }
+    faults[f"malformed in {table.name}.*"] = is_malformed
+    return tuple(F.count_if(applies).alias(fault) for fault, applies in faults.items())
+
+
+def count_duplicate_keys(rows: DataFrame, table: Table) -> int:
+    """How many rows have a key that an earlier row has too."""
+    return rows.select(F.count(table.key) - F.count_distinct(table.key)).first()[0]
+
+
 @cache
 def _findings(table: Table, date_formats: tuple[str, ...]) -> Column:
     """Generator: rule, column_name and key for each rule that a record falls under.
@@ -37,9 +57,12 @@ def _findings(table: Table, date_formats: tuple[str, ...]) -> Column:
         key = quoted(column) if rule == "duplicate_key" else "''"
         return F.expr(f"struct('{rule}' AS rule, '{column}' AS column_name, {key} AS key)")
 
+    def typed(name: str) -> Column:
+        return convert(F.col(name), SALE_TYPES[name], date_formats)
+
     found = (
         F.when(applies, finding(rule, column))
-        for rule, column, applies in _rules(table, date_formats)
+        for rule, column, applies in _rules(table, typed)
     )
     malformed = F.when(F.col("is_malformed"), F.array(finding("malformed", "*")))
     return F.inline(malformed.otherwise(F.array(*found)))

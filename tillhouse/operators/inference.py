@@ -5,42 +5,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_lines import parse_line, whole_object
+from tillhouse.functions.json_lines import parse_line, read_leniently, whole_object
 from tillhouse.operators.parsing import evaluated_once
 
-# How the types that Spark finds in JSON values are declared in a table.
-_DECLARED_AS = {
-    "OBJECT": "STRUCT",
-    r"DECIMAL\([0-9]+,[0-9]+\)": "DOUBLE",
-    "VARIANT|VOID": "STRING",
-}
+_TEXT = r'(?:[^"\\]++|\\.)*+'
 
 
-def _declared(found_type: Column) -> Column:
-    for found, declared in _DECLARED_AS.items():
-        in_place_of_a_type = rf"(?<=\A|<|: )(?:{found})(?=[<>,]|\z)"
-        found_type = F.regexp_replace(found_type, in_place_of_a_type, declared)
-    return found_type
+def _shallow_values(wrapped: Column) -> Column:
+    """The fields of a line that no variant can hold, say because a nested key repeats.
 
+    Texts, objects and arrays come back empty, which is enough to tell their kind.
+    """
+    without_texts = F.regexp_replace(wrapped, rf'("{_TEXT}"\s*:)|("){_TEXT}"', "$1$2$2")
+
+    def emptied(_name: Column, json: Column) -> Column:
+        shallow = F.when(json.startswith("{"), "{}").when(json.startswith("["), "[]")
+        return F.parse_json(shallow.when(json == "", '""').otherwise(json))
+
+    return F.transform_values(read_leniently(without_texts, "map<string, string>"), emptied)
 
-def infer_fields(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per value of ``by`` and top-level field of the JSON objects in ``line_text``.
 
-    ``data_type`` is the kind that all of the field's non-null values share: bigint, double,
-    boolean, struct or array, and string if they share none. ``declared_type`` spells it out with
-    its nested fields. An object without any field shows as a null ``column_name``. Every line
-    counts, and each task passes on one row per field.
+def field_kinds(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each ``kind`` of value that a top-level field has in the JSON objects in ``line_text``.
+
+    The kinds are bigint, double, boolean, struct, array, string and null. ``n_fields`` is the size
+    of the smallest object with such a value. An object without any field shows as a null
+    ``column_name``. Every line counts, and each task passes on one row per field and kind.
     """
     parsed = parse_line(F.col("line_text"), "map<string, variant>")
-    fields = whole_object(F.col("parsed"))
+    found = F.col("found")
+    kind = F.when(found == "OBJECT", "struct").when(found.startswith("DECIMAL"), "double")
     return (
         lines.select(*by, evaluated_once(parsed).alias("parsed"))
-        .where(fields.isNotNull())
-        .select(*by, F.explode_outer(fields).alias("column_name", "value"))
-        .groupBy(*by, "column_name")
-        .agg(F.schema_of_variant_agg("value").alias("found_type"))
-        .withColumn("is_always_null", F.col("found_type") == "VOID")
-        .withColumn("declared_type", _declared(F.col("found_type")))
-        .withColumn("data_type", F.lower(F.substring_index("declared_type", "<", 1)))
-        .drop("found_type")
+        .select(*by, evaluated_once(whole_object(F.col("parsed"), _shallow_values)).alias("fields"))
+        .where(F.col("fields").isNotNull())
+        .withColumn("n_fields", F.size("fields"))
+        .select(*by, "n_fields", F.explode_outer("fields").alias("column_name", "value"))
+        .withColumn("found", F.substring_index(F.schema_of_variant("value"), "<", 1))
+        .groupBy(*by, "column_name", kind.when(found != "VOID", F.lower(found)).alias("kind"))
+        .agg(F.min("n_fields").alias("n_fields"))
     )
+
+
+def shared_types(kinds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From `field_kinds`, the ``data_type`` that all of a field's non-null values share.
+
+    Whole and other numbers share double. A field whose values share nothing else is a string.
+    """
+    seen = F.sort_array(F.collect_set("kind"))
+    are_numbers = seen == F.lit(["bigint", "double"])
+    data_type = F.when(F.size(seen) == 1, seen[0]).when(are_numbers, "double")
+    return kinds.groupBy(*by, "column_name").agg(
+        data_type.otherwise("string").alias("data_type"), F.min("n_fields").alias("n_fields")
+    )
+
+
+def infer_fields(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `shared_types` of the fields in ``line_text``, per value of ``by``."""
+    return shared_types(field_kinds(lines, by), by)

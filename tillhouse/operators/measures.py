@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import as_decimal, from_cents, sum_cents, sum_decimals
+from tillhouse.functions.money import from_cents, sum_cents
 from tillhouse.operators.joins import union_all
 
 MEASURES = ("n_sales", "units", "cents")
@@ -46,7 +46,7 @@ def with_revenue(summary: DataFrame) -> DataFrame:
 
 def control_totals() -> list[Column]:
     """Aggregates that show whether a load has lost anything: n_rows and revenue."""
-    revenue = sum_decimals(as_decimal(F.col("total_amount")))
+    revenue = from_cents(sum_cents(F.col("total_amount")))
     return [F.count("*").alias("n_rows"), revenue.alias("revenue")]
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import split_record, unquote
-from tillhouse.functions.json_lines import is_blank, parse_line, whole_object
+from tillhouse.functions.json_lines import is_blank, parse_line, read_leniently, whole_object
 from tillhouse.functions.logic import fails
 from tillhouse.functions.money import is_finite
 from tillhouse.model import RAW_SCHEMA, RAW_TYPES, Table
 
+_RAW_STRUCT = f"struct<{RAW_SCHEMA}>"
+
 # Spark reads these texts as infinities too. The raw format knows only Infinity and -Infinity.
 _OTHER_INFINITIES = ("+INF", "-INF", "+Infinity")
 
@@ -21,9 +23,14 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+@cache
+def _sale() -> Column:
+    return whole_object(F.col("parsed"), lambda text: read_leniently(text, _RAW_STRUCT))
+
+
 @cache
 def _raw_field(name: str) -> Column:
-    value = whole_object(F.col("parsed"))[name]
+    value = F.col("sale")[name]
     if RAW_TYPES[name] == "double":
         spelling = F.get_json_object("line_text", f"$.{name}")
         value = F.when(is_finite(value) | value.isNull(), value).when(
@@ -38,11 +45,12 @@ def parse_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A mistyped field is null, and a line that is no JSON object has 14 nulls. ``keep`` may name
     ``is_object``, which tells such a line from an object that has none of the fields.
     """
-    parsed = parse_line(F.col("line_text"), f"struct<{RAW_SCHEMA}>")
+    parsed = parse_line(F.col("line_text"), _RAW_STRUCT)
     return (
         lines.where(~is_blank(F.col("line_text")))
         .withColumn("parsed", evaluated_once(parsed))
-        .withColumn("is_object", whole_object(F.col("parsed")).isNotNull())
+        .withColumn("sale", evaluated_once(_sale()))
+        .withColumn("is_object", F.col("sale").isNotNull())
         .select(*keep, *map(_raw_field, RAW_TYPES))
     )
 
@@ -55,19 +63,20 @@ def sale_line(replaced: Mapping[str, Column] | None = None) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def parse_gold_records(records: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
-    """A table's records out of ``gold_records``: its columns as text, and ``is_malformed``.
+def split_records(records: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in ``keep``, a table's columns as text, and ``is_malformed`` of ``record_text``.
 
-    Headers are left out. A record is malformed if its quoting or its number of fields is wrong.
+    A record is malformed if its quoting or its number of fields is wrong.
     """
-    in_folder = F.col("object_key").startswith(f"gold/{table.gold_folder}/")
     fields = F.col("fields")
-    return (
-        records.where(in_folder & (F.col("record_no") != 1))
-        .withColumn("fields", evaluated_once(split_record(F.col("record_text"))))
-        .select(
-            *keep,
-            *(unquote(F.get(fields, at)).alias(name) for at, name in enumerate(table.columns)),
-            fails(F.array_size(fields) == len(table.columns)).alias("is_malformed"),
-        )
+    return records.withColumn("fields", evaluated_once(split_record(F.col("record_text")))).select(
+        *keep,
+        *(unquote(F.get(fields, at)).alias(name) for at, name in enumerate(table.columns)),
+        fails(F.array_size(fields) == len(table.columns)).alias("is_malformed"),
     )
+
+
+def parse_gold_records(records: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
+    """`split_records` of a table's records out of ``gold_records``, without the headers."""
+    in_folder = F.col("object_key").startswith(f"gold/{table.gold_folder}/")
+    return split_records(records.where(in_folder & (F.col("record_no") != 1)), table, keep)

@@ -51,15 +51,16 @@ def running_totals(
     ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
     ranged = materialize(ranged)
     sums = [F.sum(weight).alias(name) for name, weight in weights.items()]
-    by_range = {row["range"]: row for row in ranged.groupBy("range").agg(*sums).collect()}
+    range_totals = ranged.groupBy("range").agg(*sums)
+    by_range, types = {row["range"]: row for row in range_totals.collect()}, dict(range_totals.dtypes)
     ranges = range(max(by_range, default=0) + 1)
 
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     columns, totals = {}, {}
     for name, weight in weights.items():
-        sizes = ((by_range[at][name] or 0) if at in by_range else 0 for at in ranges)
+        sizes = (int(by_range[at][name] or 0) if at in by_range else 0 for at in ranges)
         *offsets, totals[name] = accumulate(sizes, initial=0)
-        starts = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")
+        starts = F.split(F.lit(",".join(map(str, offsets))), ",").cast(f"array<{types[name]}>")
         columns[name] = starts[F.col("range")] + F.sum(weight).over(so_far)
     return RunningTotals(ranged.withColumns(columns).drop("range"), totals)
 

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
+from tillhouse.functions.money import CENTS_TYPE
 from tillhouse.model import INGESTION_DAY
 from tillhouse.operators.measures import MEASURES, summarise, summed_measures, with_revenue
 from tillhouse.sources.partitioned import Partition, PartitionedFolder
 from tillhouse.sources.silver import Silver, day_of
 
 _SCHEMA = (
-    "date date, store_id string, n_sales bigint, units bigint, cents bigint, last_day date, "
-    "last_n_sales bigint, last_units bigint, last_cents bigint, sale_month string"
+    f"date date, store_id string, n_sales bigint, units bigint, cents {CENTS_TYPE}, last_day date, "
+    f"last_n_sales bigint, last_units bigint, last_cents {CENTS_TYPE}, sale_month string"
 )
 _GROUP = ("sale_month", "date", "store_id")
 _SHARES = {f"last_{name}": name for name in MEASURES}

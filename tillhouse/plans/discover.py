@@ -1,94 +1,89 @@
-"""Make the landing folder queryable, under whatever schema its files turn out to have."""
+"""Make the landing folder queryable, under whatever schema its files turn out to have.
 
-import json
+Two tables lie over the same files. ``raw_sales`` has a typed column per field, with objects and
+arrays as variants. A catalog ignores case and cannot hold any number of columns, so
+``raw_sales_records`` has each whole line as one variant, in which every field can be reached.
+"""
+
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.model import ddl
-from tillhouse.operators.inference import infer_fields
+from tillhouse.model import SALE_FIELDS, ddl
+from tillhouse.operators.inference import field_kinds, infer_fields, shared_types
 from tillhouse.sources import files
-from tillhouse.sources.raw import list_objects, read_lines
+from tillhouse.sources.raw import read_lines
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, sql_text
 
-RAW_TABLE = "raw_sales"
+RAW_TABLE, RECORD_TABLE = "raw_sales", "raw_sales_records"
 
-# Each field's declared type; None as long as it has only been null.
-ColumnTypes = dict[str, str | None]
+TYPED_COLUMNS = 1_000
+OBJECTS_PER_READ = 10_000
 
-# More field names than this means that data is used as names, and no table can describe it.
-MAX_COLUMNS = 10_000
+_DECLARED_AS = {"struct": "variant", "array": "variant"}
 
 
-def _infer(lines: DataFrame) -> DataFrame:
-    return infer_fields(lines).dropna(subset="column_name")
+def _typed_schema(fields: DataFrame) -> str:
+    """Where fields compete for a column, a sale's own come first, then those of small objects."""
+    name = F.col("column_name")
+    ranked = fields.where(name != "").orderBy(~name.isin(*SALE_FIELDS), "n_fields", name)
+    chosen = {field.column_name.lower(): field for field in reversed(ranked.take(TYPED_COLUMNS))}
+    return ddl({name: _DECLARED_AS.get(kind, kind) for name, kind, _ in sorted(chosen.values())})
 
 
-def _column_types(fields: DataFrame) -> ColumnTypes:
-    found = fields.orderBy("column_name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the landed files have more than {MAX_COLUMNS} field names")
-    return {row.column_name: None if row.is_always_null else row.declared_type for row in found}
+def _register(spark: SparkSession, landing: str, database: str, fields: DataFrame) -> None:
+    warehouse = Warehouse(spark, database)
+    location = sql_text(files.literal(files.FileSystem(spark, landing).qualified(landing)))
 
+    def declare(name: str, schema: str, options: str = "") -> None:
+        table = warehouse.full_name(name)
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} holds data of its own, which replacing it would delete")
+            spark.sql(f"DROP TABLE {table}")
+        spark.sql(
+            f"CREATE TABLE {table} ({schema}) USING json "
+            f"OPTIONS (recursiveFileLookup 'true'{options}) LOCATION {location}"
+        )
 
-def _register(spark: SparkSession, landing: str, database: str, types: ColumnTypes) -> None:
-    """The catalog ignores case, so of names that differ only in case the table shows the least."""
-    if not types:
-        return
-    names = sorted({name.lower(): name for name in sorted(types, reverse=True)}.values())
-    schema = ddl({name: types[name] or "STRING" for name in names})
-    table = Warehouse(spark, database).full_name(RAW_TABLE)
-    location = files.literal(files.FileSystem(spark, landing).qualified(landing))
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} holds data of its own, which replacing it would delete")
-        spark.sql(f"DROP TABLE {table}")
-    spark.sql(
-        f"CREATE TABLE {table} ({schema}) USING json "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_text(location)}"
-    )
+    if schema := _typed_schema(fields):
+        declare(RAW_TABLE, schema)
+    declare(RECORD_TABLE, "record variant", ", singleVariantColumn 'record'")
 
 
 def discover_schema(spark: SparkSession, landing: str, database: str) -> DataFrame:
-    """Register the raw table over all landed files, and return its column_name and data_type.
+    """Register the raw tables, and return column_name and data_type of every field there is.
 
-    Every line is read. A rerun replaces the table's schema.
+    Every line is read. A rerun replaces the tables' schemas.
     """
-    fields = materialize(_infer(read_lines(spark, landing)))
-    _register(spark, landing, database, _column_types(fields))
+    fields = materialize(infer_fields(read_lines(spark, landing)).dropna(subset="column_name"))
+    _register(spark, landing, database, fields)
     return fields.select("column_name", "data_type")
 
 
-def _widened(*types: str | None) -> str | None:
-    """A type that holds the values of all the given ones."""
-    distinct = set(types) - {None}
-    if len(distinct) <= 1:
-        return min(distinct, default=None)
-    if distinct == {"BIGINT", "DOUBLE"}:
-        return "DOUBLE"
-    are_nested = all(name.startswith(("STRUCT", "ARRAY", "VARIANT")) for name in distinct)
-    return "VARIANT" if are_nested else "STRING"
-
-
-def update_schema(spark: SparkSession, landing: str, database: str, memory: str) -> None:
-    """Keep the raw table current by reading only the objects that are new or have changed.
+def update_schema(objects: DataFrame, landing: str, database: str, memory: str) -> None:
+    """Keep the raw tables current by reading only the listed objects that are new or have changed.
 
-    The folder ``memory`` holds the objects seen and the types found so far. Types only widen: a
-    field stays when its files go, and a nested field whose shape changes becomes a variant.
+    The folder ``memory`` holds the objects seen and the kinds of values found so far. Types only
+    widen: a field stays when its files go. A backlog is read a bounded number of objects at a time.
     """
+    spark = objects.sparkSession
     storage = files.FileSystem(spark, memory)
-    types_path, seen_path = files.join(memory, "types.json"), files.join(memory, "objects")
-    known = json.loads(storage.read_text(types_path) or "{}")
-    unseen = list_objects(spark, landing)
-    keys = None
-    if known and storage.exists(seen_path):
-        seen = spark.read.schema(unseen.schema).parquet(files.literal(seen_path))
-        unseen = unseen.join(seen, unseen.columns, "left_anti")
-        keys = [row.object_key for row in unseen.collect()]
-
-    if keys != []:
-        found = _column_types(_infer(read_lines(spark, landing, keys)))
-        known = {name: _widened(known.get(name), found.get(name)) for name in known | found}
-        storage.write_text(types_path, json.dumps(known))
+    kinds_path, seen_path = files.join(memory, "kinds"), files.join(memory, "objects")
+
+    def remembered(path: str, schema: str) -> DataFrame:
+        storage.make_folder(path)
+        return spark.read.schema(schema).parquet(files.literal(path))
+
+    unseen = objects.join(remembered(seen_path, objects.schema.toDDL()), objects.columns, "left_anti")
+    unseen_keys = (row.object_key for row in unseen.toLocalIterator())
+    has_read = False
+    for keys in batched(unseen_keys, OBJECTS_PER_READ):
+        field_kinds(read_lines(spark, landing, keys)).write.parquet(kinds_path, mode="append")
+        has_read = True
+    kinds = remembered(kinds_path, "column_name string, kind string")
+    _register(spark, landing, database, shared_types(kinds))
+    if has_read:
         unseen.write.parquet(seen_path, mode="append")
-    _register(spark, landing, database, known)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.batch_names import batch_time
-from tillhouse.functions.dates import as_utc, instant
+from tillhouse.functions.dates import as_utc, instant, utc_date
 from tillhouse.operators import cleaning
 from tillhouse.sources import raw
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.silver import Silver, partition_of
 
 log = logging.getLogger(__name__)
@@ -47,12 +48,13 @@ def ingest_batch(
     rows = (
         cleaning.stamp(cleaning.apply_rules(distinct), instant(at))
         .withColumn("object_key", F.lit(object_key))
-        .select(*silver.schema.names)
+        .to(silver.schema)
     )
     if is_retry:
         silver.finish_rewrite()
         that_day = silver.read([partition_of(as_utc(at).date())])
         rows = rows.exceptAll(that_day.where(F.col("ingested_at") == instant(at)))
+    silver.note_batch(object_key)
     silver.append(rows, regroup=False)
 
     result = Ingested(object_key, **seen.get)
@@ -78,13 +80,23 @@ def clean_batches(sales: DataFrame, without: DataFrame | None = None) -> DataFra
     cleaned = cleaning.clean(sales, within=["object_key"])
     if without is not None:
         cleaned = cleaned.exceptAll(without.select(*cleaned.columns))
-    return cleaning.stamp(cleaned, batch_time(F.col("object_key")))
+    stamped = cleaning.stamp(cleaned, batch_time(F.col("object_key")))
+    return stamped.withColumn("recovered_line", F.lit(None).cast("bigint"))
 
 
 def backfill(spark: SparkSession, landing: str, silver_path: str) -> None:
     """Rebuild, from all landed batches, the silver days that their names cover.
 
     This recovers batches that were never the newest when a run started. Other days stay as they
-    are, and a second backfill changes nothing.
+    are, so do sales recovered from the quarantine, and a second backfill changes nothing.
     """
-    Silver(spark, silver_path).overwrite_partitions(clean_batches(raw.read_batches(spark, landing)))
+    silver = Silver(spark, silver_path)
+    silver.finish_rewrite()
+    rows, days = clean_batches(raw.read_batches(spark, landing)), set()
+    batches = raw.list_batches(spark, landing).select("object_key", utc_date(F.col("batch_ts")))
+    for object_key, day in batches.toLocalIterator():
+        silver.note_batch(object_key)
+        days.add(partition_of(day))
+    if days & set(silver.partitions()):
+        rows = rows.unionByName(materialize(silver.read(days).dropna(subset="recovered_line")))
+    silver.overwrite_partitions(rows)

@@ -1,49 +1,63 @@
-"""Gold to warehouse. Everything is checked first, so a faulty export costs no stored row."""
+"""Gold to warehouse. Everything is checked first, so a faulty export costs no stored row.
 
-from collections.abc import Callable, Sequence
+An export is read twice: its lines for their quoting, and its records once to be typed, checked and
+written beside the live rows. Primary keys are then checked on what was written.
+"""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DATE_FORMATS
 from tillhouse.model import FACT_SALES, STAR, Table
-from tillhouse.operators.constraints import violations
+from tillhouse.operators.constraints import count_duplicate_keys, fault_counts
+from tillhouse.session import concurrently
 from tillhouse.sources import files
-from tillhouse.sources.gold import misquoted_files, read_fields, read_gold
+from tillhouse.sources.gold import read_fields, survey_quoting, typed_columns
 from tillhouse.sources.warehouse import Warehouse
 
 
 class LoadRefused(Exception):
-    """The gold files do not fit the warehouse's tables, which were left as they were."""
+    """The rows on offer do not fit the warehouse's tables, which were left as they were."""
 
-    def __init__(self, gold: str, reasons: Sequence[str]):
-        super().__init__(f"refused to load {gold}: {'; '.join(reasons)}")
+    def __init__(self, source: str, reasons: Sequence[str]):
+        super().__init__(f"refused to load {source}: {'; '.join(reasons)}")
         self.reasons = list(reasons)
 
 
-def validate(
-    spark: SparkSession,
-    gold: str,
-    tables: Sequence[Table] = STAR,
-    date_formats: Sequence[str] = DATE_FORMATS,
+def _write_typed(
+    fields: DataFrame, table: Table, folder: str, date_formats: Sequence[str]
+) -> list[str]:
+    """Write the records in the table's types, and return the rules that they break."""
+    seen = Observation()
+    typed = F.struct(*typed_columns(table, tuple(date_formats)))
+    rows = fields.withColumn("typed", typed).observe(seen, *fault_counts(table)).select("typed.*")
+    rows.write.parquet(folder, mode="overwrite")
+    faults = dict(seen.get)
+    if table.key and not faults[f"malformed in {table.name}.*"]:
+        written = fields.sparkSession.read.schema(table.schema).parquet(files.literal(folder))
+        faults[f"duplicate_key in {table.name}.{table.key}"] = count_duplicate_keys(written, table)
+    return [f"{fault}: {n_records}" for fault, n_records in faults.items() if n_records]
+
+
+def _write_drafts(
+    spark: SparkSession, gold: str, drafts: Mapping[Table, str], date_formats: Sequence[str]
 ) -> None:
-    """Raise `LoadRefused` unless each table's folder exists and all its records fit the table."""
+    """Write each table to its folder, and raise `LoadRefused` unless all records fit them all."""
     storage = files.FileSystem(spark, gold)
-    folders = [table.gold_folder for table in tables]
+    folders = [table.gold_folder for table in drafts]
     if absent := [name for name in folders if not storage.exists(files.join(gold, name))]:
         raise LoadRefused(gold, [f"{name} is missing" for name in absent])
+    quoting = survey_quoting(spark, gold, list(drafts))
+
+    def write(table: Table) -> list[str]:
+        if quoting[table].misquoted_file:
+            return [f"malformed files in {table.name}, such as {quoting[table].misquoted_file}"]
+        fields = read_fields(spark, gold, table, quoting[table].has_line_breaks)
+        return _write_typed(fields, table, drafts[table], date_formats)
 
-    fields = {table: read_fields(spark, gold, table) for table in tables}
-    broken_rules = violations(fields, date_formats=date_formats).select(
-        F.format_string("%s in %s.%s: %d", "rule", "table_name", "column_name", "n_records")
-    )
-    broken_files = (
-        misquoted_files(spark, gold, tables)
-        .agg(F.count("*").alias("n_files"), F.min("file").alias("file"))
-        .where(F.col("n_files") > 0)
-        .select(F.format_string("malformed files, such as %s: %d", "file", "n_files"))
-    )
-    if reasons := sorted(reason for (reason,) in broken_rules.union(broken_files).collect()):
+    if reasons := sorted(sum(concurrently(spark, write, drafts), [])):
         raise LoadRefused(gold, reasons)
 
 
@@ -61,16 +75,20 @@ def replace_tables(
     """
     warehouse = Warehouse(spark, database)
     warehouse.create_tables(tables)
-    validate(spark, gold, tables, date_formats)
-    contents = {table.name: read_gold(spark, gold, table, date_formats) for table in tables}
-    warehouse.replace(contents, on_loaded)
+    with warehouse.replacing([table.name for table in tables], on_loaded) as spares:
+        _write_drafts(spark, gold, dict(zip(tables, spares, strict=True)), date_formats)
 
 
 def append_facts(
     spark: SparkSession, gold: str, database: str, date_formats: Sequence[str] = DATE_FORMATS
 ) -> None:
-    """Add every record of the gold fact folder to the fact table, which keeps its rows."""
+    """Add every record of the gold fact folder to the fact table, which keeps its rows.
+
+    If an earlier call with the same files was stopped midway, this one only finishes it.
+    """
     warehouse = Warehouse(spark, database)
     warehouse.create_tables([FACT_SALES])
-    validate(spark, gold, [FACT_SALES], date_formats)
-    warehouse.append(FACT_SALES.name, read_gold(spark, gold, FACT_SALES, date_formats))
+    source = files.FileSystem(spark, gold).version(files.join(gold, FACT_SALES.gold_folder))
+    if warehouse.finish_append(FACT_SALES.name) != source:
+        with warehouse.appending(FACT_SALES.name, source) as draft:
+            _write_drafts(spark, gold, {FACT_SALES: draft}, date_formats)

@@ -8,6 +8,7 @@ from tillhouse.model import DIM_CUSTOMER, FACT_SALES, Table, ddl
 from tillhouse.operators.joins import missing_rows
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.operators.star import dimension_history, fact, in_period_of
+from tillhouse.plans.load import LoadRefused
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -40,12 +41,22 @@ def merged_customers(stored: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def _require_fit(rows: DataFrame, table: Table, warehouse: Warehouse) -> None:
+    """Raise `LoadRefused` if a value is wider than its column. `Warehouse.lift_widths` ends that."""
+    widths = warehouse.widths(table.name)
+    too_wide = (F.count_if(F.length(name) > width).alias(name) for name, width in widths.items())
+    counts = rows.select(*too_wide).first().asDict() if widths else {}
+    if reasons := [f"too_long in {table.name}.{name}: {n}" for name, n in counts.items() if n]:
+        raise LoadRefused("silver", reasons)
+
+
 def upsert_customers(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store `merged_customers` as the customer dimension, and return it with the actions.
 
-    A merge that fails, say on a name too wide for the table, leaves the old rows in place.
+    A value too wide for the table refuses the whole merge, and any failure leaves the old rows.
     """
     merged = materialize(merged_customers(warehouse.read(DIM_CUSTOMER.name), silver))
+    _require_fit(merged, DIM_CUSTOMER, warehouse)
     warehouse.replace({DIM_CUSTOMER.name: merged})
     return merged
 
@@ -56,6 +67,8 @@ def insert_new_sales(silver: DataFrame, warehouse: Warehouse) -> None:
     All nine columns are compared, since unrelated sales share transaction ids. What is missing is
     worked out from the stored rows each time, so a repeat or a restart adds nothing twice.
     """
+    _require_fit(silver, FACT_SALES, warehouse)
+    warehouse.finish_append(FACT_SALES.name)
     stored = in_period_of(warehouse.read(FACT_SALES.name), silver)
     warehouse.append(FACT_SALES.name, missing_rows(fact(silver), stored))
 

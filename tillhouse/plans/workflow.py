@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,7 @@ from tillhouse.plans.load import replace_tables
 from tillhouse.plans.publish import publish_newest_day
 from tillhouse.sources import files
 from tillhouse.sources.lake import Lake, run_name
-from tillhouse.sources.raw import latest_batch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.raw import latest_batch, list_objects
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,7 @@ class Run:
     def __init__(self, spark: SparkSession, lake_root: str, database: str, at: datetime):
         self.spark = spark
         self.lake = Lake(spark, lake_root)
+        self.warehouse = self.lake.warehouse(database)
         self.database = database
         self.at = as_utc(at)
         self.name = run_name("run", at)
@@ -67,7 +68,7 @@ class Run:
         cleaned, published = self._recall("clean"), self._recall("publish")
         if cleaned is None or published is None:
             raise RuntimeError(f"{self.name} has not published anything yet")
-        warehouse = Warehouse(self.spark, self.database)
+        warehouse = self.warehouse
         warehouse.create_tables()
 
         lake_stages = self.spark.sql(
@@ -85,14 +86,19 @@ class Run:
         )
         return union_all([lake_stages, dimensions, facts])
 
+    @cached_property
+    def _objects(self) -> DataFrame:
+        """The landing folder's listing, which all stages share."""
+        return list_objects(self.spark, self.lake.landing)
+
     def _discover(self) -> dict:
-        update_schema(self.spark, self.lake.landing, self.database, self.lake.raw_schema)
+        update_schema(self._objects, self.lake.landing, self.database, self.lake.raw_schema)
         return {}
 
     def _clean(self) -> dict:
         earlier_choice = self._recall("batch")
         choice = earlier_choice or {
-            "object_key": latest_batch(self.spark, self.lake.landing),
+            "object_key": latest_batch(self.spark, self.lake.landing, self._objects),
             "at": self.at.isoformat(),
         }
         if earlier_choice is None:

@@ -7,13 +7,14 @@ from tillhouse.functions.batch_names import batch_time, is_batch
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.json_lines import is_blank, parse_line, whole_object
 from tillhouse.functions.logic import any_of, fails
-from tillhouse.functions.money import as_decimal, is_finite, nearest_cent, sum_decimals
+from tillhouse.functions.money import from_cents, is_finite, nearest_cent, to_cents
 from tillhouse.model import RAW_TYPES, SALE_FIELDS
 from tillhouse.operators import cleaning
 from tillhouse.operators.inference import infer_fields
 from tillhouse.operators.parsing import evaluated_once, parse_sales
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.versions import beside_previous
+from tillhouse.sources.quarantine import Quarantine
 from tillhouse.sources.scratch import materialize
 
 
@@ -57,10 +58,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine(lines: DataFrame, path: str) -> DataFrame:
-    """Store `rejected_lines` as a new Parquet table at ``path``, and return that table."""
-    rejected = rejected_lines(lines)
-    rejected.write.parquet(path)
-    return lines.sparkSession.read.schema(rejected.schema).parquet(path)
+    """Store `rejected_lines` as a new `Quarantine` at ``path``, and return its rows."""
+    table = Quarantine(lines.sparkSession, path)
+    table.create(rejected_lines(lines))
+    return table.read()
 
 
 def funnel(lines: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def total_audit(lines: DataFrame) -> DataFrame:
     supplied, recomputed = F.col("supplied"), F.col("total_amount")
     distinct = _distinct_per_batch(lines).withColumn("supplied", nearest_cent(recomputed))
     is_given = is_finite(supplied)
-    difference = F.when(supplied != recomputed, as_decimal(supplied) - as_decimal(recomputed))
+    difference = F.when(supplied != recomputed, to_cents(supplied) - to_cents(recomputed))
     return (
         cleaning.apply_rules(distinct)
         .where(is_finite(recomputed))
@@ -156,7 +157,7 @@ def total_audit(lines: DataFrame) -> DataFrame:
             F.count_if(fails(is_given)).alias("n_missing"),
             F.count_if(is_given & (supplied < recomputed)).alias("n_under"),
             F.count_if(is_given & (supplied > recomputed)).alias("n_over"),
-            sum_decimals(difference).alias("net_difference"),
+            from_cents(F.coalesce(F.sum(difference), F.lit(0))).alias("net_difference"),
         )
     )
 

@@ -1,12 +1,13 @@
 """Which products carry the revenue, and how their sales respond to price."""
 
 import math
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import is_finite
+from tillhouse.functions.money import is_finite, ratio
 from tillhouse.operators.cleaning import require_positive
 from tillhouse.operators.measures import summarise, with_revenue
 from tillhouse.operators.ranking import running_totals, top_per_group
@@ -33,17 +34,17 @@ def abc_classes(sales: DataFrame) -> DataFrame:
     )
     total, before = totals["cents_so_far"], F.col("cents_so_far") - F.col("cents")
     abc_class = (
-        F.when(before < math.ceil(total * A_SHARE), "A")
-        .when(before < math.ceil(total * AB_SHARE), "B")
+        F.when(before < Decimal(math.ceil(total * A_SHARE)), "A")
+        .when(before < Decimal(math.ceil(total * AB_SHARE)), "B")
         .otherwise("C")
     )
-    has_revenue = F.lit(total > 0)
+    has_revenue, share = F.lit(total > 0), ratio(F.col("cents_so_far"), F.lit(float(total)))
     return with_revenue(
         ranked.select(
             "product_id",
             "cents",
             "place",
-            F.when(has_revenue, F.col("cents_so_far") / total).alias("cumulative_share"),
+            F.when(has_revenue, share).alias("cumulative_share"),
             F.when(has_revenue, abc_class).alias("abc_class"),
         )
     )

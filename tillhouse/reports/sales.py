@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import from_cents
+from tillhouse.functions.money import from_cents, ratio
 from tillhouse.model import DIMENSIONS, FACT_SALES
 from tillhouse.operators.joins import will_be_broadcast
 from tillhouse.operators.measures import (
@@ -74,7 +74,7 @@ def monthly_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
         month,
         from_cents(cents).alias("revenue"),
         from_cents(previous).alias("previous_revenue"),
-        F.try_divide(cents - previous, previous).alias("growth"),
+        ratio(cents - previous, previous).alias("growth"),
         from_cents(F.sum(cents).over(in_year)).alias("year_to_date"),
     )
 
@@ -89,7 +89,7 @@ def payment_mix(sales: DataFrame) -> DataFrame:
         n_sales,
         from_cents(cents).alias("revenue"),
         (n_sales / F.sum(n_sales).over(of_store)).alias("sales_share"),
-        F.try_divide(cents, F.sum(cents).over(of_store)).alias("revenue_share"),
+        ratio(cents, F.sum(cents).over(of_store)).alias("revenue_share"),
     )
 
 
@@ -106,11 +106,12 @@ def daily_trend(sales: DataFrame) -> DataFrame:
         .withColumns({name: F.when(is_sale_day, F.col(name)).otherwise(0) for name in MEASURES})
     )
     in_time = Window.partitionBy("store_id").orderBy(date)
+    week = in_time.rowsBetween(-6, 0)
     return all_days.select(
         "store_id",
         date,
         "n_sales",
         from_cents(F.col("cents")).alias("revenue"),
-        from_cents(F.avg("cents").over(in_time.rowsBetween(-6, 0))).alias("average_7d"),
+        from_cents(ratio(F.sum("cents").over(week), F.count("*").over(week))).alias("average_7d"),
         from_cents(F.sum("cents").over(in_time)).alias("running_revenue"),
     )

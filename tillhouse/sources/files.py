@@ -4,6 +4,8 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,11 @@ from tillhouse.session import concurrently
 # For streams of files. Left to itself, Spark skips a file a week older than the newest it has seen.
 ARRIVAL_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+_WORK = "_work"
+
+# What Spark, Hadoop and this library leave beside data while and after they write it.
+WRITERS_NAMES = rf"{_WORK}|_temporary|_SUCCESS|_spark_metadata|\.spark-staging-[^/]*|\.[^/]*\.crc"
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``."""
@@ -23,6 +30,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    name = path.rpartition("/")[2]
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``."""
 
@@ -61,6 +74,39 @@ class FileSystem:
         skipped = len(self.absolute(folder)) + 1
         return [status.getPath().toUri().getPath()[skipped:] for status in found]
 
+    def hidden_below(self, folder: str) -> list[str]:
+        """The data that `is_hidden`, at any depth and relative to ``folder``.
+
+        The folder is listed level by level, and only the hidden names reach Python.
+        """
+        hidden = []
+        for depth in count():
+            level = self._fs.globStatus(self._path(join(literal(folder), *"*" * (depth + 1))))
+            if not level:
+                return hidden
+            for path in self.glob(folder, "*/" * depth + "[_.]*"):
+                if is_hidden(path) and not re.search(f"(^|/)({WRITERS_NAMES})(/|$)", path):
+                    hidden.append(path)
+
+    def is_file(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isFile()
+
+    def modified_at(self, path: str) -> datetime:
+        millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
+    def version(self, folder: str) -> str:
+        """A text that changes when a folder is written anew."""
+        if not self.exists(folder):
+            return self.qualified(folder)
+        return f"{self.qualified(folder)} {self.size(folder)} {self.modified_at(folder)}"
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new path, which may be on another file system."""
+        copier = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        other = FileSystem(self._spark, target)._fs
+        copier.copy(self._fs, self._path(source), other, self._path(target), False, other.getConf())
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. It never replaces what is at the target."""
         destination = self._path(target)
@@ -94,10 +140,22 @@ class FileSystem:
     @contextmanager
     def work_folder(self, parent: str) -> Iterator[str]:
         """A new folder below ``parent`` that readers skip. It is removed if the block succeeds."""
-        folder = join(parent, "_work", uuid.uuid4().hex)
+        folder = join(parent, _WORK, uuid.uuid4().hex)
         yield folder
         self._fs.delete(self._path(folder), True)
 
+    def work_folders(self, parent: str) -> list[str]:
+        """The work folders below ``parent`` of jobs that are running or were stopped."""
+        return [join(parent, name) for name in self.glob(parent, f"{_WORK}/*")]
+
+    def move_parts(self, folder: str, target: str, depth: int = 0) -> None:
+        """Move the files that Spark wrote, ``depth`` levels down, to the same place in ``target``."""
+        concurrently(
+            self._spark,
+            lambda name: self.move(join(folder, name), join(target, name)),
+            self.glob(folder, "*/" * depth + "part-*"),
+        )
+
     @contextmanager
     def adding_to(self, target: str, depth: int = 0) -> Iterator[str]:
         """A folder to write to, whose files then move into ``target``, ``depth`` levels down.
@@ -107,8 +165,4 @@ class FileSystem:
         """
         with self.work_folder(target) as folder:
             yield folder
-            concurrently(
-                self._spark,
-                lambda name: self.move(join(folder, name), join(target, name)),
-                self.glob(folder, "*/" * depth + "part-*"),
-            )
+            self.move_parts(folder, target, depth)

@@ -5,6 +5,7 @@
 
 from collections.abc import Sequence
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from tillhouse.functions.csv_fields import convert, is_well_quoted
 from tillhouse.functions.dates import DATE_FORMATS
 from tillhouse.functions.json_lines import is_blank
 from tillhouse.model import SALE_TYPES, STAR, Table, ddl
+from tillhouse.operators.parsing import split_records
 from tillhouse.operators.star import Star
 from tillhouse.session import concurrently
 from tillhouse.sources import files
 
-# A file whose fields may hold line breaks is read by one task, so files are kept small.
+# Other readers cannot split a file whose fields may hold line breaks, so files are kept small.
 RECORDS_PER_FILE = 1_000_000
-LARGE_FILE_BYTES = 256 * 2**20
 
 # Unless the last option is set, the reader takes the NUL character for an escape.
 _DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -54,47 +55,37 @@ def write_star(spark: SparkSession, star: Star, gold: str) -> None:
     concurrently(spark, export, STAR)
 
 
-def _can_and_should_be_split(spark: SparkSession, folder: str) -> bool:
-    """Whether another producer has left a large file here, and no record spans several lines."""
-    if files.FileSystem(spark, folder).size(folder) <= LARGE_FILE_BYTES:
-        return False
-    reader, pattern = spark.read.option("recursiveFileLookup", "true"), files.literal(folder)
-    large_files = reader.load(pattern, "binaryFile").where(F.col("length") > LARGE_FILE_BYTES)
-    if large_files.isEmpty():
-        return False
-    return reader.text(pattern).where(_has_odd_quotes(F.col("value"))).count() == 0
+class Quoting(NamedTuple):
+    """What the lines of a folder show: a file with broken quoting, and line breaks in fields."""
 
-
-def _has_odd_quotes(line: Column) -> Column:
-    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    misquoted_file: str | None = None
+    has_line_breaks: bool = False
 
 
-def read_fields(spark: SparkSession, gold: str, table: Table) -> DataFrame:
-    """A table's records by position: its columns as text, and ``is_malformed``."""
-    schema = ddl(dict.fromkeys([*table.columns, "unread_record"], "string"))
-    folder = files.join(gold, table.gold_folder)
-    options = {**_READ_OPTIONS, "multiLine": not _can_and_should_be_split(spark, folder)}
-    records = spark.read.schema(schema).options(**options).csv(files.literal(folder))
-    return records.select(*table.columns, F.col("unread_record").isNotNull().alias("is_malformed"))
+def _read_lines(spark: SparkSession, gold: str, tables: Sequence[Table]) -> DataFrame:
+    """Each line's ``value``, ``file``, ``block`` of the file, and a ``position`` that rises in it."""
+    folders = [files.literal(files.join(gold, table.gold_folder)) for table in tables]
+    lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(folders)
+    return lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+    )
 
 
-def read_gold(
-    spark: SparkSession, gold: str, table: Table, date_formats: Sequence[str] = DATE_FORMATS
-) -> DataFrame:
-    """A table's records in the table's types."""
-    typed = (convert(F.col(name), SALE_TYPES[name], date_formats) for name in table.columns)
-    return read_fields(spark, gold, table).select(*typed).toDF(*table.columns)
+def _has_odd_quotes(line: Column) -> Column:
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
 
 
-def read_star(spark: SparkSession, gold: str) -> Star:
-    """The four tables by name."""
-    return {table.name: read_gold(spark, gold, table) for table in STAR}
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 @cache
 def _line_readings() -> tuple[Column, ...]:
     """Whether a line opens or closes a field, and if it is sound outside and inside of one."""
-    line = F.rtrim("value", F.lit("\r"))
+    line = _without_line_end(F.col("value"))
     flips = _has_odd_quotes(line)
 
     def is_sound(opening: str, is_left_open: Column) -> Column:
@@ -103,47 +94,115 @@ def _line_readings() -> tuple[Column, ...]:
 
     return (
         flips.cast("int").alias("flips"),
+        (flips | line.contains("\r")).alias("has_line_breaks"),
         (is_sound("", flips) & ~is_blank(line)).alias("sound_outside"),
         is_sound('"', ~flips).alias("sound_inside"),
     )
 
 
-def misquoted_files(spark: SparkSession, gold: str, tables: Sequence[Table]) -> DataFrame:
-    """Each ``file`` of the tables that has broken quoting or an empty record.
+def quoted_files(spark: SparkSession, gold: str, tables: Sequence[Table]) -> DataFrame:
+    """Each ``file`` of the tables with a quote or a blank line: ``is_sound``, ``has_line_breaks``.
 
-    Spark's CSV reader guesses its way past such lines, and may swallow the records after them.
+    Spark's CSV reader guesses its way past broken quoting, and may swallow the records after it.
     Whether a line starts inside a quoted field depends on all quotes before it. So each block of
     a file is checked for both ways it may start, and the blocks before it tell which one counts.
     """
-    folders = [files.literal(files.join(gold, table.gold_folder)) for table in tables]
-    lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(folders)
-    suspects = lines.where(F.col("value").contains('"') | is_blank(F.col("value"))).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        *_line_readings(),
-    )
+    lines = _read_lines(spark, gold, tables)
+    suspects = lines.where(F.col("value").contains('"') | is_blank(F.col("value")))
     flips, so_far = F.col("flips"), F.col("flips_so_far")
     is_flipped = (so_far - flips) % 2 == 1
     outside, inside = F.col("sound_outside"), F.col("sound_inside")
     from_outside = F.when(is_flipped, inside).otherwise(outside)
     from_inside = F.when(is_flipped, outside).otherwise(inside)
+    has_line_breaks = F.bool_or("has_line_breaks").alias("has_line_breaks")
 
     in_block = Window.partitionBy("file", "block").orderBy("position")
     blocks = (
-        suspects.withColumn("flips_so_far", F.sum(flips).over(in_block))
+        suspects.select("file", "block", "position", *_line_readings())
+        .withColumn("flips_so_far", F.sum(flips).over(in_block))
         .groupBy("file", "block")
         .agg(
             F.sum(flips).alias("flips"),
             F.bool_and(from_outside).alias("sound_outside"),
             F.bool_and(from_inside).alias("sound_inside"),
+            has_line_breaks,
         )
     )
     in_file = Window.partitionBy("file").orderBy("block")
-    return (
-        blocks.withColumn("flips_so_far", F.sum(flips).over(in_file))
-        .groupBy("file")
-        .agg((F.bool_and(from_outside) & (F.sum(flips) % 2 == 0)).alias("is_sound"))
-        .where(~F.col("is_sound"))
-        .select("file")
+    is_sound = F.bool_and(from_outside) & (F.sum(flips) % 2 == 0)
+    by_file = blocks.withColumn("flips_so_far", F.sum(flips).over(in_file)).groupBy("file")
+    return by_file.agg(is_sound.alias("is_sound"), has_line_breaks)
+
+
+def survey_quoting(spark: SparkSession, gold: str, tables: Sequence[Table]) -> dict[Table, Quoting]:
+    """`quoted_files`, summed up for each table."""
+    depth = files.FileSystem(spark, gold).url(gold).count("/") + 1
+    by_folder = quoted_files(spark, gold, tables).groupBy(F.split("file", "/")[depth])
+    misquoted = F.min(F.when(~F.col("is_sound"), F.col("file")))
+    found = {row[0]: row[1:] for row in by_folder.agg(misquoted, F.max("has_line_breaks")).collect()}
+    return {table: Quoting(*found.get(table.gold_folder, ())) for table in tables}
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The ``record_text`` of every record but the headers, from the lines of soundly quoted files.
+
+    Each block is numbered on its own, and only learns how many quotes the blocks before it have. So
+    a file of any size is read by many tasks, which Spark's reader cannot do with such records.
+    """
+    in_block = Window.partitionBy("file", "block").orderBy("position")
+    flips = _has_odd_quotes(F.col("value")).cast("int")
+    # Both uses of the numbered lines read one shuffle, and so see the same blocks.
+    numbered = lines.repartition("file", "block").withColumn("flips", flips)
+    numbered = numbered.withColumn("so_far", F.sum("flips").over(in_block))
+    earlier_blocks = Window.partitionBy("file").orderBy("block")
+    blocks = numbered.groupBy("file", "block").agg(F.max("so_far").alias("n"))
+    blocks = blocks.withColumn("before", F.sum("n").over(earlier_blocks) - F.col("n"))
+
+    so_far = F.col("before") + F.col("so_far")
+    is_partial = (F.col("flips") == 1) | (so_far % 2 == 1)
+    placed = (
+        numbered.withColumn("is_header", F.col("block") + F.row_number().over(in_block) == 1)
+        .join(blocks, ["file", "block"])
+        .withColumn("record_no", F.when(is_partial, F.ceil(so_far / 2)))
     )
+    parts = F.sort_array(F.collect_list(F.struct("block", "position", "value")))
+    joined = (
+        placed.where("record_no IS NOT NULL")
+        .groupBy("file", "record_no")
+        .agg(F.array_join(parts["value"], "\n").alias("value"), F.max("is_header").alias("is_header"))
+    )
+    records = placed.where("record_no IS NULL").select(*joined.columns).union(joined)
+    return records.where("NOT is_header").select(_without_line_end(F.col("value")).alias("record_text"))
+
+
+def read_fields(spark: SparkSession, gold: str, table: Table, has_line_breaks: bool) -> DataFrame:
+    """A table's soundly quoted records by position: its columns as text, and ``is_malformed``."""
+    if has_line_breaks:
+        return split_records(_join_lines(_read_lines(spark, gold, [table])), table)
+    schema = ddl(dict.fromkeys([*table.columns, "unread_record"], "string"))
+    folder = files.literal(files.join(gold, table.gold_folder))
+    records = spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder)
+    return records.select(*table.columns, F.col("unread_record").isNotNull().alias("is_malformed"))
+
+
+@cache
+def typed_columns(table: Table, date_formats: tuple[str, ...]) -> tuple[Column, ...]:
+    """The columns of `read_fields` in the table's types."""
+    types = {name: SALE_TYPES[name] for name in table.columns}
+    return tuple(convert(F.col(name), kind, date_formats).alias(name) for name, kind in types.items())
+
+
+def read_star(
+    spark: SparkSession,
+    gold: str,
+    tables: Sequence[Table] = STAR,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> Star:
+    """The tables by name, in their types. Broken quoting raises a ValueError."""
+    star = {}
+    for table, quoting in survey_quoting(spark, gold, tables).items():
+        if quoting.misquoted_file:
+            raise ValueError(f"{quoting.misquoted_file} has broken quoting or an empty record")
+        fields = read_fields(spark, gold, table, quoting.has_line_breaks)
+        star[table.name] = fields.select(*typed_columns(table, tuple(date_formats)))
+    return star

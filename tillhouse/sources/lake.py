@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import as_utc
 from tillhouse.sources import files
+from tillhouse.sources.warehouse import Warehouse
 
 NOTICE_SCHEMA = "run_name string, outcome string, detail string, noted_at timestamp"
 
@@ -30,6 +31,11 @@ class Lake:
         self.raw_schema = files.join(root, "raw_schema")
         self.runs = files.join(root, "runs")
         self.notices = files.join(root, "notices")
+        self._warehouses = files.join(root, "warehouse")
+
+    def warehouse(self, database: str) -> Warehouse:
+        """The database. Unless the catalog knows it already, it lies in the lake."""
+        return Warehouse(self._spark, database, files.join(self._warehouses, database))
 
     @contextmanager
     def noticed(self, name: str) -> Iterator[None]:

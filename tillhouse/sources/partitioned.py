@@ -5,6 +5,7 @@ except that appends may run side by side.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
@@ -23,6 +24,7 @@ Partition = tuple[str, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING_REWRITE = "_pending_rewrite.json"
+_RETIRED = "_retired"
 
 
 class PartitionedFolder:
@@ -76,6 +78,10 @@ class PartitionedFolder:
         with self.appending() as draft:
             self._writer(rows, regroup).parquet(draft.path)
 
+    def create(self, rows: DataFrame) -> None:
+        """Write the folder for the first time. It fails if the folder exists."""
+        self._writer(rows).parquet(self.path)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace everything in the folder."""
         self._overwrite(self.path, rows, "static")
@@ -110,7 +116,7 @@ class PartitionedFolder:
         rows = self.spark.read.schema(self.schema).parquet(files.literal(note["saved"]))
         self._overwrite(self.path, rows, "dynamic")
         for partition in set(map(tuple, note["partitions"])) - set(self.partitions_of(rows)):
-            self._overwrite(self._folder(partition), rows.limit(0), "static")
+            self._retire(partition, rows.limit(0))
         self._files.write_text(note_path, "")
 
     def merge(
@@ -140,6 +146,11 @@ class PartitionedFolder:
         levels = zip(self.partition_by, partition, strict=True)
         return files.join(self.path, *(f"{name}={value}" for name, value in levels))
 
+    def _retire(self, partition: Partition, no_rows: DataFrame) -> None:
+        """Empty a partition, and put its folder where no reader takes it for one."""
+        self._overwrite(self._folder(partition), no_rows, "static")
+        self._files.move(self._folder(partition), files.join(self.path, _RETIRED, uuid.uuid4().hex))
+
     def _overwrite(self, path: str, rows: DataFrame, mode: str) -> None:
         self._writer(rows).option("partitionOverwriteMode", mode).parquet(path, mode="overwrite")
 

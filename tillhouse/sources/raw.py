@@ -1,5 +1,9 @@
-"""The landing folder: batches of JSON lines, as the tills send them."""
+"""The landing folder: batches of JSON lines, as the tills send them.
 
+Spark passes over names that begin with ``_`` or ``.``. The readers here take those up as well.
+"""
+
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.batch_names import batch_name, batch_time, is_batch
 from tillhouse.operators.parsing import parse_sales
 from tillhouse.sources import files
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, new_folder
 
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -39,38 +43,79 @@ def _in_batches(text: DataFrame) -> DataFrame:
     return text.where(is_batch(_object_path()))
 
 
+def _hidden(spark: SparkSession, landing: str) -> tuple[list[str], list[str]]:
+    """The keys of the hidden folders, and those of the hidden files."""
+    storage = files.FileSystem(spark, landing)
+    keys = storage.hidden_below(landing)
+    lone_files = [key for key in keys if storage.is_file(files.join(landing, key))]
+    return sorted({*keys} - {*lone_files}), lone_files
+
+
+def _patterns(landing: str, keys: Sequence[str]) -> list[str]:
+    return [files.literal(files.join(landing, key)) for key in keys]
+
+
 def list_objects(spark: SparkSession, landing: str) -> DataFrame:
     """What has landed, at any depth: object_key, size_bytes and modified_at. No file is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return (
-        listing.load(files.literal(landing))
-        .select(_object_key(spark, landing), "length", "modificationTime")
-        .groupBy("object_key")
-        .agg(F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at"))
+    storage = files.FileSystem(spark, landing)
+    if not storage.exists(landing):
+        raise FileNotFoundError(f"there is no landing folder {landing}")
+    folders, lone_files = _hidden(spark, landing)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listing = reader.load(_patterns(landing, ["", *folders]))
+    listing = listing.select(_object_key(spark, landing), "length", "modificationTime")
+    if lone_files:
+        paths = {key: files.join(landing, key) for key in lone_files}
+        rows = [(key, storage.size(path), storage.modified_at(path)) for key, path in paths.items()]
+        listing = listing.union(spark.createDataFrame(rows, listing.schema))
+    return listing.groupBy("object_key").agg(
+        F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at")
     )
 
 
+def _batches_among(objects: DataFrame) -> DataFrame:
+    key = F.col("object_key")
+    return objects.where(is_batch(key)).withColumn("batch_ts", batch_time(key))
+
+
 def list_batches(spark: SparkSession, landing: str) -> DataFrame:
     """The objects that are batches, with the time in their names as ``batch_ts``."""
-    key = F.col("object_key")
-    return list_objects(spark, landing).where(is_batch(key)).withColumn("batch_ts", batch_time(key))
+    return _batches_among(list_objects(spark, landing))
 
 
-def latest_batch(spark: SparkSession, landing: str) -> str:
-    """The key of the batch with the latest time in its name; of several, the least."""
-    newest = None
-    if files.FileSystem(spark, landing).exists(landing):
-        newest = list_batches(spark, landing).orderBy(F.desc("batch_ts"), "object_key").first()
+def latest_batch(spark: SparkSession, landing: str, objects: DataFrame | None = None) -> str:
+    """The key of the batch with the latest time in its name; of several, the least.
+
+    Pass the result of `list_objects`, if it is at hand, to spare another listing.
+    """
+    batches = _batches_among(list_objects(spark, landing) if objects is None else objects)
+    newest = batches.orderBy(F.desc("batch_ts"), "object_key").first()
     if newest is None:
         raise FileNotFoundError(f"no batch named sales_YYYYMMDD_HHMMSS.json under {landing}")
     return newest.object_key
 
 
+def _read_text(spark: SparkSession, landing: str, keys: Sequence[str]) -> DataFrame:
+    return spark.read.options(**_LINE_OPTIONS).text(_patterns(landing, keys))
+
+
 def read_lines(spark: SparkSession, landing: str, keys: Sequence[str] | None = None) -> DataFrame:
-    """The lines of the given objects, or of all: object_key and line_text."""
-    paths = [landing] if keys is None else [files.join(landing, key) for key in keys]
-    text = spark.read.options(**_LINE_OPTIONS).text([files.literal(path) for path in paths])
-    return _name_lines(text, landing)
+    """The lines of the given objects, or of all: object_key and line_text.
+
+    Spark refuses to open a file whose own name is hidden, so such a file, which is never a batch,
+    is read from a copy in the shared folder.
+    """
+    storage = files.FileSystem(spark, landing)
+    keys = ["", *storage.hidden_below(landing)] if keys is None else keys
+    hidden = filter(files.is_hidden, keys)
+    lone_files = [key for key in hidden if storage.is_file(files.join(landing, key))]
+    lines = _name_lines(_read_text(spark, landing, sorted({*keys} - {*lone_files})), landing)
+    if not lone_files:
+        return lines
+    copies = new_folder(spark, "landed")
+    for key in lone_files:
+        storage.copy(files.join(landing, key), files.join(copies, key, "part-0"))
+    return lines.union(_name_lines(_read_text(spark, copies, lone_files), copies))
 
 
 def read_numbered_lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -91,14 +136,23 @@ def read_latest_batch(spark: SparkSession, landing: str) -> DataFrame:
 
 def read_batches(spark: SparkSession, landing: str) -> DataFrame:
     """`read_sales` of every batch. Other files are not opened."""
-    text = spark.read.options(**_LINE_OPTIONS).text(files.literal(landing))
+    folders, _ = _hidden(spark, landing)
+    text = _read_text(spark, landing, ["", *folders])
     return parse_sales(_name_lines(_in_batches(text), landing), keep=["object_key"])
 
 
 def stream_batches(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
-    """`read_batches` as a stream, which takes up to ``max_files`` arrivals per micro-batch."""
+    """`read_batches` as a stream, which takes up to ``max_files`` arrivals per micro-batch.
+
+    It follows the hidden folders that exist when it starts; a restart takes up newer ones.
+    """
+    pattern, (folders, _) = files.literal(landing), _hidden(spark, landing)
+    if folders:
+        # Hadoop removes one level of escapes when it spells out the alternatives in braces.
+        below = (re.sub(r"([\\{},])", r"\\\1", files.literal(key)) for key in folders)
+        pattern = pattern.rstrip("/") + "{,/" + ",/".join(below) + "}"
     options = {**_LINE_OPTIONS, **files.ARRIVAL_OPTIONS, "maxFilesPerTrigger": max_files}
-    text = spark.readStream.options(**options).text(files.literal(landing))
+    text = spark.readStream.options(**options).text(pattern)
     return parse_sales(_name_lines(_in_batches(text), landing), keep=["object_key"])
 
 

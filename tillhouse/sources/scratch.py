@@ -3,7 +3,6 @@
 Everything goes below the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import is_local
 from tillhouse.sources import files
 
 SETTING = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
         context.setCheckpointDir(folder)

@@ -1,6 +1,7 @@
 """The silver layer: cleaned sales as Parquet, partitioned by their day of ingestion."""
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +25,26 @@ def day_of(partition: Partition) -> date:
 
 
 class Silver(PartitionedFolder):
-    """A silver folder. ``object_key`` names a row's batch, and is null where that is not known."""
+    """A silver folder.
+
+    ``object_key`` names a row's batch, and is null where that is not known. ``recovered_line`` is
+    the line's id in the quarantine, for a sale that came from there.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{SILVER_SCHEMA}, object_key string", INGESTION_DAY)
+        schema = f"{SILVER_SCHEMA}, object_key string, recovered_line bigint"
+        super().__init__(spark, path, schema, INGESTION_DAY)
+
+    def note_batch(self, object_key: str) -> None:
+        """Enter a batch in the ledger. Do so before any of its rows is added."""
+        self._files.write_text(self._ledger_entry(object_key), object_key)
+
+    def may_hold(self, object_key: str) -> bool:
+        """Whether the batch is in the ledger. If not, it is new, and no row need be read."""
+        return self._files.exists(self._ledger_entry(object_key))
+
+    def _ledger_entry(self, object_key: str) -> str:
+        return files.join(self.path, "_batches", sha256(object_key.encode()).hexdigest())
 
     def newest_partition(self) -> Partition:
         """The latest day that has files. Days compare as dates, so 10/1 comes after 9/30."""

@@ -5,19 +5,23 @@ table here has two folders instead. New contents go to the one that is not in us
 is pointed at it only when they are complete.
 """
 
+import json
+import os
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import STAR, Table, quoted
 from tillhouse.operators.star import Star
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, is_local
 from tillhouse.sources import files
 from tillhouse.sources.scratch import new_folder
 
 # A number that rises whenever a folder goes live, by which a new catalog finds the current one.
 _GENERATION = "_generation"
+_PENDING_APPEND = "_pending_append.json"
 
 
 def sql_text(text: str) -> str:
@@ -25,6 +29,12 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _has_unshared_default(spark: SparkSession) -> bool:
+    """Whether a cluster would put a new database in Spark's default, a folder of this machine."""
+    default = f"file:{os.path.abspath('spark-warehouse')}"
+    return not is_local(spark) and spark.conf.get("spark.sql.warehouse.dir").rstrip("/") == default
+
+
 class Warehouse:
     """A database, created if absent: at ``location``, or else where the session keeps them."""
 
@@ -34,30 +44,53 @@ class Warehouse:
         place = ""
         if location:
             place = f"LOCATION {sql_text(files.FileSystem(spark, location).qualified(location))}"
+        elif _has_unshared_default(spark) and not spark.catalog.databaseExists(database):
+            raise RuntimeError(f"give {database} a location that all executors share")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {place}")
-        self._root = spark.catalog.getDatabase(database).locationUri
-        self._files = files.FileSystem(spark, self._root)
+        self.root = spark.catalog.getDatabase(database).locationUri
+        self._files = files.FileSystem(spark, self.root)
 
     def full_name(self, name: str) -> str:
         """The name by which SQL finds a table of this warehouse."""
         return f"{quoted(self.database)}.{quoted(name)}"
 
     def create(self, name: str, schema: str, location: str | None = None) -> None:
-        """Create a table if it is absent, over the files at ``location`` if that is given."""
+        """Create a table if it is absent, over all files below ``location`` if that is given."""
+        options = ""
         if location is None:
             location = max(self._folders(name), key=self._generation)
             self._files.make_folder(location)
         else:
             location = files.FileSystem(self.spark, location).qualified(location)
+            options = "OPTIONS (recursiveFileLookup 'true')"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} ({schema}) "
-            f"USING parquet LOCATION {sql_text(location)}"
+            f"USING parquet {options} LOCATION {sql_text(location)}"
         )
 
     def create_tables(self, tables: Iterable[Table] = STAR) -> None:
-        """Create the typed, width-limited tables that are absent. Existing rows stay."""
+        """Create the typed tables that are absent, width-limited unless `lift_widths` was called.
+
+        Existing rows stay.
+        """
         for table in tables:
-            self.create(table.name, table.limited_schema)
+            is_unlimited = self._files.exists(self._unlimited_marker(table))
+            self.create(table.name, table.schema if is_unlimited else table.limited_schema)
+
+    def lift_widths(self, table: Table) -> None:
+        """Let a table hold text of any length, from now on and in later sessions. Its rows stay."""
+        self._files.write_text(self._unlimited_marker(table), "")
+        self.create_tables([table])
+        if self.widths(table.name):
+            self._require_own_folder(table.name)
+            self.spark.sql(f"DROP TABLE {self.full_name(table.name)}")
+            self.create_tables([table])
+
+    def widths(self, name: str) -> dict[str, int]:
+        """The most characters that each width-limited column of a table holds."""
+        fields = self.read(name).schema
+        types = {field.name: field.metadata.get("__CHAR_VARCHAR_TYPE_STRING") for field in fields}
+        return {column: int(kind.strip("varchar()")) for column, kind in types.items() if kind}
 
     def read(self, name: str) -> DataFrame:
         """A table's rows."""
@@ -67,44 +100,87 @@ class Warehouse:
         """The four tables by name."""
         return {table.name: self.read(table.name) for table in STAR}
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table. They may be computed from it."""
+    def location(self, name: str) -> str:
+        """The folder that holds a table's rows now."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name(name)}").collect()
+        return {row.col_name: row.data_type for row in details}["Location"]
+
+    @contextmanager
+    def appending(self, name: str, source: str = "") -> Iterator[str]:
+        """A folder to write Parquet files to, which are added to the table if the block succeeds.
+
+        They are noted before the first one moves, so that `finish_append` can add the rest.
+        """
+        self.finish_append(name)
+        location = self.location(name)
+        with self._files.work_folder(location) as draft:
+            yield draft
+            note = json.dumps({"draft": draft, "source": source})
+            self._files.write_text(files.join(location, _PENDING_APPEND), note)
+            self.finish_append(name)
+
+    def finish_append(self, name: str) -> str | None:
+        """Complete the append that is under way or was stopped, if any, and return its source."""
+        location = self.location(name)
+        if not (text := self._files.read_text(files.join(location, _PENDING_APPEND))):
+            return None
+        note = json.loads(text)
         try:
-            with self._files.adding_to(self._location(name)) as folder:
-                self._write_like(name, rows, folder)
+            self._files.move_parts(note["draft"], location)
         finally:
             self.spark.catalog.refreshTable(self.full_name(name))
+        self._files.write_text(files.join(location, _PENDING_APPEND), "")
+        return note["source"]
 
-    def replace(
-        self, contents: Mapping[str, DataFrame], on_replaced: Callable[[str], None] | None = None
-    ) -> None:
-        """Give the named tables new rows, in that order. None changes until all are written."""
-
-        def write_spare(name: str) -> str:
-            first, second = self._folders(name)
-            in_use = self._files.absolute(self._location(name))
-            spare = second if in_use == self._files.absolute(first) else first
-            self._write_like(name, contents[name], spare)
-            return spare
-
-        spares = concurrently(self.spark, write_spare, contents)
-        for name, folder in zip(contents, spares, strict=True):
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table. They may be computed from it, after `finish_append`."""
+        with self.appending(name) as draft:
+            self._write_like(name, rows, draft)
+
+    @contextmanager
+    def replacing(
+        self, names: Sequence[str], on_replaced: Callable[[str], None] | None = None
+    ) -> Iterator[list[str]]:
+        """For each table a folder to overwrite, to which it switches if the block succeeds."""
+        spares = list(map(self._spare, names))
+        yield spares
+        for name, folder in zip(names, spares, strict=True):
             self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET LOCATION {sql_text(folder)}")
             generation = 1 + max(map(self._generation, self._folders(name)))
             self._files.write_text(files.join(folder, _GENERATION), str(generation))
             if on_replaced:
                 on_replaced(name)
 
+    def replace(self, contents: Mapping[str, DataFrame]) -> None:
+        """Give the named tables new rows, in that order. None changes until all are written."""
+        with self.replacing(list(contents)) as spares:
+            writes = zip(contents, contents.values(), spares, strict=True)
+            concurrently(self.spark, lambda write: self._write_like(*write), writes)
+
+    def forget_replaced_rows(self, name: str) -> None:
+        """Overwrite the table's spare folder, which holds the rows from before the last switch."""
+        self._require_own_folder(name)
+        self.read(name).limit(0).write.parquet(self._spare(name), mode="overwrite")
+
     def _folders(self, name: str) -> tuple[str, str]:
-        return files.join(self._root, f"{name}.a"), files.join(self._root, f"{name}.b")
+        return files.join(self.root, f"{name}.a"), files.join(self.root, f"{name}.b")
+
+    def _spare(self, name: str) -> str:
+        first, second = self._folders(name)
+        is_first_live = self._files.absolute(self.location(name)) == self._files.absolute(first)
+        return second if is_first_live else first
+
+    def _require_own_folder(self, name: str) -> None:
+        own = map(self._files.absolute, self._folders(name))
+        if self._files.absolute(self.location(name)) not in own:
+            raise ValueError(f"{self.full_name(name)} lies outside the warehouse's own folders")
+
+    def _unlimited_marker(self, table: Table) -> str:
+        return files.join(self.root, f"{table.name}.unlimited")
 
     def _generation(self, folder: str) -> int:
         return int(self._files.read_text(files.join(folder, _GENERATION)) or 0)
 
-    def _location(self, name: str) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name(name)}").collect()
-        return {row.col_name: row.data_type for row in details}["Location"]
-
     def _write_like(self, name: str, rows: DataFrame, folder: str) -> None:
         """Write through a short-lived twin of the table, so Spark enforces its types and widths."""
         twin = self.full_name(f"{name}_{uuid.uuid4().hex}")

@@ -10,7 +10,7 @@ from tillhouse.functions.dates import month_label, utc_date
 from tillhouse.model import JOB_LOG_SCHEMA
 from tillhouse.monitoring.errors import ERROR_TERMS, PERIOD_SECONDS, THRESHOLD, alarms
 from tillhouse.sources.partitioned import PartitionedFolder
-from tillhouse.streaming.runner import STATE_PARTITIONS, follow, start_aggregate
+from tillhouse.streaming.runner import STATE_PARTITIONS, aggregating_session, follow, start
 
 
 def _alerts(spark: SparkSession, path: str) -> PartitionedFolder:
@@ -41,8 +41,8 @@ def start_error_alarm(
         month = month_label(utc_date(F.col("window_start")))
         table.upsert(changed.withColumn("month", month), ["window_start"])
 
-    raised = alarms(follow(spark, logs_folder, JOB_LOG_SCHEMA), terms, period_seconds, threshold)
-    return start_aggregate(raised, store, checkpoint, every, state_partitions)
+    logs = follow(aggregating_session(spark, state_partitions), logs_folder, JOB_LOG_SCHEMA)
+    return start(alarms(logs, terms, period_seconds, threshold), store, checkpoint, every, "update")
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:

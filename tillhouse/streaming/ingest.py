@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import UTC, datetime
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.plans.ingest import clean_batches
 from tillhouse.plans.load import LoadRefused, replace_tables
 from tillhouse.plans.publish import publish_newest_day
+from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake, run_name
 from tillhouse.sources.raw import read_sales, stream_batches
 from tillhouse.sources.silver import EmptySilver, Silver
@@ -24,18 +26,19 @@ def append_arrivals(arrived: DataFrame, landing: str, silver: Silver) -> None:
 
     Silver may have a part of a batch already: after a crash, or because the batch's files arrived
     apart. Such a batch is read whole from the landing folder, so that duplicates across its files
-    are found, and only the rows that silver lacks are added.
+    are found, and only the rows that silver lacks are added. Silver's ledger tells those batches,
+    so a new one opens no stored file. The keys are no more than a micro-batch has files.
     """
     with silver.appending() as draft:
         draft.overwrite(clean_batches(arrived))
-        days = draft.partitions()
-        stored, new = silver.read(days), draft.read()
-        stored_keys, new_keys = (rows.select("object_key").distinct() for rows in (stored, new))
-        if begun := [key for (key,) in stored_keys.join(new_keys, "object_key").collect()]:
+        days, new = draft.partitions(), draft.read()
+        keys = [key for (key,) in new.select("object_key").distinct().collect()]
+        if begun := list(compress(keys, concurrently(silver.spark, silver.may_hold, keys))):
             is_begun = F.col("object_key").isin(begun)
-            whole = read_sales(silver.spark, landing, begun)
-            lacking = clean_batches(whole, without=stored.where(is_begun))
+            stored = silver.read(days).where(is_begun & F.isnull("recovered_line"))
+            lacking = clean_batches(read_sales(silver.spark, landing, begun), without=stored)
             draft.rewrite(days, new.where(~is_begun).unionByName(lacking))
+        concurrently(silver.spark, silver.note_batch, keys)
 
 
 def start_ingest(
@@ -61,7 +64,7 @@ def _refresh(spark: SparkSession, lake: Lake, database: str, ingest: Callable[[]
     with lake.noticed(run_name("refresh", datetime.now(UTC))):
         ingest()
         publish_newest_day(spark, lake.silver, lake.gold)
-        replace_tables(spark, lake.gold, database)
+        replace_tables(spark, lake.gold, lake.warehouse(database).database)
 
 
 def refresh_warehouse(spark: SparkSession, lake_root: str, database: str, checkpoint: str) -> None:

@@ -8,10 +8,13 @@ from tillhouse.functions.dates import month_label
 from tillhouse.model import Table
 from tillhouse.operators.measures import summarise, with_revenue
 from tillhouse.operators.star import newest_dimension, newest_variant
-from tillhouse.session import cached
+from tillhouse.sources import files
 from tillhouse.sources.partitioned import PartitionedFolder
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import STATE_PARTITIONS, follow_silver, start, start_aggregate
+from tillhouse.streaming.runner import STATE_PARTITIONS, aggregating_session, follow_silver, start
+
+MIN_PARTS = 16
+ROWS_PER_PART = 250_000
 
 
 def _daily_sales(spark: SparkSession, path: str) -> PartitionedFolder:
@@ -44,8 +47,8 @@ def start_store_daily_sales(
         placed = named.withColumn("sale_month", month_label(F.col("date")))
         table.upsert(placed, ["store_id", "date"])
 
-    totals = summarise(follow_silver(spark, silver_path), "store_id", "date")
-    return start_aggregate(totals, store, checkpoint, every, state_partitions)
+    sales = follow_silver(aggregating_session(spark, state_partitions), silver_path)
+    return start(summarise(sales, "store_id", "date"), store, checkpoint, every, "update")
 
 
 def read_store_daily_sales(spark: SparkSession, table_path: str) -> DataFrame:
@@ -58,14 +61,34 @@ def live_name(table: Table) -> str:
     return f"{table.name}_live"
 
 
-def upsert_dimension(silver: DataFrame, table: Table, warehouse: Warehouse) -> None:
-    """Merge silver rows into a live dimension. The outcome does not depend on their order."""
-    stored = warehouse.read(live_name(table))
-    with cached(newest_dimension(silver, table)) as arrived:
-        contested = stored.join(arrived, table.key, "left_semi").unionByName(arrived)
-        untouched = stored.join(arrived, table.key, "left_anti")
-        merged = untouched.unionByName(newest_variant(contested, table))
-        warehouse.replace({live_name(table): merged})
+class LiveDimension:
+    """A dimension that is stored in parts by a hash of its key, so a change rewrites one part.
+
+    It starts as ``initial_rows``, whose number fixes that of the parts.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: Table, initial_rows: DataFrame):
+        self._warehouse, self._table = warehouse, table
+        path = files.join(warehouse.root, live_name(table))
+        schema = f"{table.schema}, last_seen_at timestamp"
+        self._folder = PartitionedFolder(warehouse.spark, path, f"{schema}, part int", ["part"])
+        storage, note = files.FileSystem(warehouse.spark, path), files.join(path, "_n_parts")
+        self._n_parts = int(storage.read_text(note) or 0)
+        if not self._n_parts:
+            self._n_parts = MIN_PARTS + initial_rows.count() // ROWS_PER_PART
+            self._folder.overwrite(self._in_parts(initial_rows))
+            storage.write_text(note, str(self._n_parts))
+        warehouse.create(live_name(table), schema, path)
+
+    def upsert(self, silver: DataFrame) -> None:
+        """Merge in silver rows. The outcome does not depend on their order."""
+        arrived = self._in_parts(newest_dimension(silver, self._table))
+        self._folder.merge(arrived, lambda old, new: newest_variant(old.union(new), self._table))
+        self._warehouse.spark.catalog.refreshTable(self._warehouse.full_name(live_name(self._table)))
+
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        part = F.pmod(F.hash(self._table.key), F.lit(self._n_parts))
+        return rows.withColumn("part", part).to(self._folder.schema)
 
 
 def start_dimension_upsert(
@@ -82,10 +105,6 @@ def start_dimension_upsert(
     The table starts as ``initial_rows``. It has no width limits, and its ``last_seen_at`` keeps an
     older row that arrives later from overwriting anything.
     """
-    name = live_name(table)
-    warehouse.create(name, f"{table.schema}, last_seen_at timestamp")
-    if warehouse.read(name).isEmpty():
-        never_seen = F.lit(None).cast("timestamp")
-        warehouse.replace({name: initial_rows.withColumn("last_seen_at", never_seen)})
+    dimension = LiveDimension(warehouse, table, initial_rows)
     arrivals = follow_silver(warehouse.spark, silver_path).select(*table.columns, "ingested_at")
-    return start(arrivals, lambda rows: upsert_dimension(rows, table, warehouse), checkpoint, every)
+    return start(arrivals, dimension.upsert, checkpoint, every)

@@ -1,7 +1,6 @@
 """The two ends that all streams share."""
 
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +12,6 @@ Store = Callable[[DataFrame], None]
 
 STATE_PARTITIONS = 4
 
-_CHANGING_SETTINGS = Lock()
-
 
 def follow(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files that arrive at any depth of a folder, as a stream."""
@@ -40,19 +37,12 @@ def start(
     )
 
 
-def start_aggregate(
-    totals: DataFrame, store: Store, checkpoint: str, every: str | None, state_partitions: int
-) -> StreamingQuery:
-    """Pass the groups that each micro-batch has changed to ``store``.
+def aggregating_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session for a stream of totals, so that its settings reach no other job.
 
-    A stream keeps one state store per shuffle partition, as set when it first starts. The
-    session's setting is sized for whole tables, and far too high for a few totals per day.
+    A stream keeps one state store per shuffle partition, as set when it first starts. The usual
+    setting is sized for whole tables, and far too high for a few totals per day.
     """
-    settings, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
-    with _CHANGING_SETTINGS:
-        usual = settings.get(name)
-        settings.set(name, state_partitions)
-        try:
-            return start(totals, store, checkpoint, every, "update")
-        finally:
-            settings.set(name, usual)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
