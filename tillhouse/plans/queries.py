@@ -14,7 +14,7 @@ from tillhouse.plans.layouts import MonthlyFacts
 from tillhouse.plans.merge import store_history
 from tillhouse.plans.publish import publish_history
 from tillhouse.sources import files
-from tillhouse.sources.gold import export_csv, read_gold, read_star
+from tillhouse.sources.gold import export_csv, read_star
 from tillhouse.sources.raw import read_sales
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import read_table
@@ -25,7 +25,7 @@ def csv_export(spark: SparkSession, dataset: str) -> DataFrame:
     """The fact table, exported as a gold CSV folder."""
     gold = new_folder(spark, "gold")
     export_csv(read_table(spark, dataset, "fact_sales"), files.join(gold, FACT_SALES.gold_folder))
-    return read_gold(spark, gold, FACT_SALES)
+    return read_star(spark, gold, [FACT_SALES])[FACT_SALES.name]
 
 
 def star_full_rebuild(spark: SparkSession, dataset: str) -> DataFrame:
