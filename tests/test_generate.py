@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import INFINITY, NAN, RAW_SALE, bag, frame, sale, utc
 from tillhouse.model import FACT_SALES, SALE_FIELDS
 from tillhouse.operators.cleaning import parse_dates
+from tillhouse.operators.copies import number_copies
 from tillhouse.operators.parsing import parse_sales
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.plans import generate
@@ -116,3 +117,12 @@ def test_copies_are_separate_candidates_for_the_sample(spark):
     assert_share(sample[29_999], 4_500, 1 / 3)
     assert bag(stratified_sample(rows.repartition(3), "store", 20, seed=1), "value") == sample
     assert bag(stratified_sample(rows, "store", 20, seed=2), "value") != sample
+    assert bag(stratified_sample(rows, "store", 20, seed=1, spreads=0), "value") == sample
+
+
+def test_copies_get_the_same_numbers_however_many_repeat(spark, configure):
+    rows = frame(spark, "a string, b string", [("x", None), (None, "x"), ("y", "y"), ("y", "y"), ("z", "")])
+    wanted = Counter([("x", None, 1), (None, "x", 1), ("y", "y", 1), ("y", "y", 2), ("z", "", 1)])
+    assert bag(number_copies(rows)) == wanted
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert bag(number_copies(rows)) == wanted

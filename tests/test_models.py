@@ -1,6 +1,5 @@
 """Models, judged on held-out data and on planted cases. All people here are made up."""
 
-from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -42,6 +41,12 @@ def test_segments_are_tight(spark, request, tables):
     assert at_nearest >= 0.95
 
 
+def test_segments_do_not_depend_on_the_shuffle_partitions(spark, dataset, configure):
+    usual = bag(queries.customer_segments(spark, dataset))
+    configure({"spark.sql.shuffle.partitions": "1"})
+    assert bag(queries.customer_segments(spark, dataset)) == usual
+
+
 @both_sizes
 def test_churn_scores_rank_those_who_left_higher(spark, request, tables):
     dataset = request.getfixturevalue(tables)
@@ -170,13 +175,27 @@ def test_variants_of_a_name_are_matched(spark):
     assert kinds == {f"id {name}": kind for name, kind in variants.items()}
 
 
-def test_weak_evidence_needs_a_shared_store_and_a_rare_name(spark):
+def test_weak_evidence_lowers_the_score_but_keeps_the_pair(spark):
     seen = [("A", "Odile Brackenridge", "S1"), ("B", "O Brackenridge", "S2")]
-    seen += [(f"common {number}", "Jo Doe", "S1") for number in range(300)]
-    seen += [(key, "Jo Doe", "S2") for key in ("X", "Y")]
-    found = matches(spark, seen, registered=[("D", "Brackenridge, Odile")])
-    wanted = [("D", "A", False), ("Y", "X", True)]
-    assert bag(found, "customer_id", "matched_customer_id", "shares_store") == Counter(wanted)
+    seen += [(f"common {number:03}", "Jo Doe", "S1") for number in range(300)]
+    seen += [(f"few {number}", "Ximena Roe", "S1") for number in range(9)]
+    seen += [("L1", "Marguerite Lee", "S1"), ("L2", "Marguerite Lea", "S1")]
+    seen += [("K1", "やまだたろう", "S1"), ("K2", "やまだたろお", "S1")]
+    seen += [("W1", "Bo " + "ab" * 40, "S1"), ("W2", "Bo " + "ab" * 40 + "c", "S1")]
+    found = matches(spark, seen, registered=[("D", "Brackenridge, Odile")]).collect()
+    scores = {tuple(sorted(row[:2])): row.score for row in found}
+    assert scores == pytest.approx(
+        {
+            ("A", "D"): 0.65,
+            ("A", "B"): 0.65 * 0.6,
+            ("B", "D"): 0.65 * 0.6,
+            ("L1", "L2"): 0.85 * 3 / 5,
+            ("K1", "K2"): 0.85 * 0.6,
+            ("W1", "W2"): 0.85,
+            **{("common 000", f"common {number:03}"): 4 / 300 for number in range(1, 300)},
+            **{("few 0", f"few {number}"): 4 / 9 for number in range(1, 9)},
+        }
+    )
 
 
 def test_planted_oddities_get_the_highest_scores(spark):

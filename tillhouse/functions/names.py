@@ -1,7 +1,7 @@
 """Reducing names to their words, and listing the ways a word may have been mistyped."""
 
 import unicodedata
-from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,35 +31,23 @@ def person_words(name: Column) -> Column:
     return words(F.regexp_replace(name, r'(?i)"[^"]*"|\bc/o\b.*', " "))
 
 
-def _at_each_letter(word: Column, change: Callable[[Column, Column, Column], Column]) -> Column:
-    """``change(before, letter, after)`` for each letter of the word."""
-    one = F.lit(1)
-    return F.transform(
-        F.sequence(one, F.length(word)),
-        lambda at: change(F.left(word, at - 1), F.substr(word, at, one), F.substr(word, at + 1)),
-    )
-
-
-def with_a_letter_masked(word: Column) -> Column:
-    """The word with each letter in turn replaced by ``?``."""
-    return _at_each_letter(word, lambda before, _, after: F.concat(before, F.lit("?"), after))
+class Slips(NamedTuple):
+    """What a word becomes by a slip at one of its letters."""
 
+    masked: Column
+    dropped: Column
+    swapped: Column
+    cut_off: Column
 
-def with_a_letter_dropped(word: Column) -> Column:
-    """The word with each letter in turn left out."""
-    return _at_each_letter(word, lambda before, _, after: F.concat(before, after))
 
-
-def with_letters_swapped(word: Column) -> Column:
-    """The word with each letter in turn put behind the next."""
-    return _at_each_letter(
-        word,
-        lambda before, letter, after: F.concat(
-            before, F.left(after, F.lit(1)), letter, F.substr(after, F.lit(2))
-        ),
+def slips_at(word: Column, position: Column) -> Slips:
+    """The word with that letter, from 1, replaced by ``?``, left out, put behind the next, or cut."""
+    one = F.lit(1)
+    before, after = F.left(word, position - 1), F.substr(word, position + 1)
+    swapped = F.concat(before, F.left(after, one), F.substr(word, position, one))
+    return Slips(
+        masked=F.concat(before, F.lit("?"), after),
+        dropped=F.concat(before, after),
+        swapped=F.concat(swapped, F.substr(word, position + 2)),
+        cut_off=before,
     )
-
-
-def beginnings(word: Column) -> Column:
-    """The word cut off before each of its letters, from empty text on."""
-    return _at_each_letter(word, lambda before, _letter, _after: before)

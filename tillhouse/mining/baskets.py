@@ -122,12 +122,21 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     return counts.where(F.col("n_baskets") >= min_baskets)
 
 
+def _restricted(baskets: Baskets, items: DataFrame) -> Baskets:
+    """The baskets with only these items in them."""
+    small = Baskets(baskets.small, None).members().join(items, "item", "left_semi")
+    if (large := baskets.large) is not None:
+        large = materialize(large.join(items, "item", "left_semi").select(*large.columns))
+    return Baskets(_pack(small, min_size=2), large)
+
+
 def pair_affinity(baskets: Baskets, min_baskets: int) -> DataFrame:
     """`frequent_pairs` with confidence_ab, confidence_ba and the lift over chance."""
     per_item = materialize(baskets.members().groupBy("item").count())
+    common = per_item.where(F.col("count") >= min_baskets)
     together, n_a, n_b = F.col("n_baskets"), F.col("n_a"), F.col("n_b")
     return (
-        frequent_pairs(baskets, min_baskets)
+        frequent_pairs(_restricted(baskets, common), min_baskets)
         .join(per_item.toDF("a", "n_a"), "a")
         .join(per_item.toDF("b", "n_b"), "b")
         .select(
@@ -150,6 +159,8 @@ def frequent_sets(
     item form a basket of the next step, and a frequent pair of them is a frequent larger set.
     Unlike Spark's FPGrowth, this never holds the list of frequent items on one machine.
     """
+    common = materialize(members.groupBy("item").count().where(F.col("count") >= min_baskets))
+    members = members.join(common, "item", "left_semi")
     baskets = gather(members.withColumn("item", F.array("item")), max_array_size, min_size=2)
     joined = F.array_union("a", "b")
     found = []

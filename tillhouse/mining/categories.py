@@ -45,13 +45,15 @@ def learn(labelled: DataFrame) -> DataFrame:
 
 def predict(products: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_category``. It is null only if the model has learned from nothing."""
-    name_words = F.array_append(words(F.col("product_name")), _ANY_NAME)
     scores = (
-        products.select("product_id", F.explode(name_words).alias("word"))
+        products.select("product_id", F.explode(words(F.col("product_name"))).alias("word"))
         .join(model, "word")
         .groupBy("product_id", F.col("category").alias("predicted_category"))
         .agg((F.sum("evidence") + F.max("prior")).alias("score"))
     )
+    if fallback := model.where(F.col("word") == _ANY_NAME).first():
+        claim = F.lit(fallback.category), F.lit(fallback.prior)
+        scores = scores.union(products.select("product_id", *claim))
     best = first_per_group(scores, ["product_id"], [F.desc("score"), "predicted_category"])
     return products.join(best.drop("score"), "product_id", "left")
 

@@ -4,11 +4,14 @@ Ordinary baskets are turned into edges. An oversized basket is not: its items pa
 each draws what the others paid, which is the same flow at a cost linear in the basket's size.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.mining.baskets import Baskets, large_occurrences, small_pairs, tiled_pairs
 from tillhouse.operators.joins import attach, union_all
+from tillhouse.session import cached, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 DAMPING = 0.85
@@ -77,9 +80,9 @@ def _edges(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         _both_ways(pairs)
         .join(nodes, "item")
         .join(targets, "other")
-        .groupBy("id", pack)
+        .groupBy("id", pack, (F.col("n_neighbours") > HUB_DEGREE).alias("is_hub"))
         .agg(F.collect_list(edge).alias("edges"))
-        .select("id", "edges")
+        .select("id", "is_hub", "edges")
     )
 
 
@@ -105,26 +108,37 @@ def page_rank(baskets: Baskets, iterations: int = ITERATIONS) -> DataFrame:
     ).first()
     if n_items == 0:
         return nodes.select("item", "n_neighbours", F.lit(0.0).alias("score"))
-    edges = materialize(_edges(pairs, nodes))
-    stakes = None if baskets.large is None else materialize(_stakes(baskets.large, nodes))
-
-    # Isolated items all have the base score, and give it to everyone. So it follows from a formula
-    # and takes no pass over the data.
-    base_score = 1 / n_items
-    scores = nodes.select("id", F.lit(base_score).alias("score"))
-    for done in range(1, iterations + 1):
-        base_score = (1 - DAMPING + DAMPING * n_isolated * base_score) / n_items
-        if max_degree > HUB_DEGREE:
-            sent = attach(edges, scores, "id")
-        else:
+    has_hubs = max_degree > HUB_DEGREE
+    with ExitStack() as kept:
+
+        def by_id(rows: DataFrame) -> DataFrame:
+            """The rows, shuffled once and kept, so that each iteration moves only the scores."""
+            dealt = materialize(rows).repartition(shuffle_partitions(nodes.sparkSession), "id")
+            return kept.enter_context(cached(dealt))
+
+        edges = _edges(pairs, nodes)
+        hub_edges = materialize(edges.where("is_hub")) if has_hubs else None
+        edges = by_id(edges.where("NOT is_hub"))
+        stakes = None if baskets.large is None else by_id(_stakes(baskets.large, nodes))
+
+        # Isolated items all have the base score, and give it to everyone. So it follows from a
+        # formula and takes no pass over the data.
+        base_score = 1 / n_items
+        scores = nodes.select("id", F.lit(base_score).alias("score"))
+        for done in range(1, iterations + 1):
+            base_score = (1 - DAMPING + DAMPING * n_isolated * base_score) / n_items
             sent = edges.join(scores.hint("shuffle_hash"), "id")
-        sent = sent.select("score", F.inline("edges"))
-        received = sent.select("target", F.col("score") * F.col("share")).toDF("id", "amount")
-        if stakes is not None:
-            received = received.union(_pooled(stakes, scores))
-        scores = received.groupBy("id").agg((base_score + DAMPING * F.sum("amount")).alias("score"))
-        if stakes is not None or done % ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
+            if has_hubs:
+                sent = sent.union(attach(hub_edges, scores, "id"))
+            sent = sent.select("score", F.inline("edges"))
+            received = sent.select("target", F.col("score") * F.col("share")).toDF("id", "amount")
+            if stakes is not None:
+                received = received.union(_pooled(stakes, scores))
+            score = base_score + DAMPING * F.sum("amount")
+            scores = received.groupBy("id").agg(score.alias("score"))
+            is_read_twice = has_hubs or stakes is not None
+            if is_read_twice or done % ITERATIONS_PER_WRITE == 0 or done == iterations:
+                scores = materialize(scores)
 
     score = F.coalesce("score", F.lit(base_score))
     return nodes.join(scores, "id", "left").select("item", "n_neighbours", score.alias("score"))

@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import cached, concurrently, shuffle_partitions
+from tillhouse.session import cached, concurrently
 
-POINTS_PER_TASK = 20_000
+POINTS_PER_TASK = 200_000
 
 # The search ends when no centre moves further than this. Points are expected at a scale of 1.
 TOLERANCE = 0.01
@@ -31,8 +31,9 @@ def k_means(
     if n_rows == 0:
         return rows.withColumn("cluster", F.lit(0))
     points = rows.withColumn("features", array_to_vector(point))
-    # The starting centres are drawn by position, so the rows are put in a fixed order.
-    n_tasks = min(2 + n_rows // POINTS_PER_TASK, shuffle_partitions(spark))
+    # The starting centres are drawn by position, so only the keys' hashes and their number may
+    # decide where a row stands, and no setting of the cluster.
+    n_tasks = 2 + n_rows // POINTS_PER_TASK
     in_order = points.repartition(n_tasks, key).sortWithinPartitions(key)
     settings = {"k": k, "maxIter": max_iterations, "tol": TOLERANCE, "predictionCol": "cluster"}
     starts = [KMeans(seed=seed + number, **settings) for number in range(n_starts)]

@@ -27,11 +27,14 @@ LIKENESS = {
 # What is left of that when the accounts have no store in common.
 APART_FACTOR = 0.65
 
-# Beyond this many accounts with one name, the name says less and less about any two of them.
-MAX_ACCOUNTS_PER_PERSON = 4
+# What is left when the name has a single word, and that differs.
+LONE_WORD_FACTOR = 0.6
 
-# Typing errors are looked for in words of these lengths. Others match only in full.
-TYPO_LENGTHS = (4, 40)
+# With more accounts than this under one name, the name says less and less about any two of them.
+USUAL_ACCOUNTS_PER_PERSON = 4
+
+# In a word shorter than this, one changed letter is ever more likely to make another name.
+TELLING_WORD_LENGTH = 5
 
 
 def identity_clusters(silver: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def identity_clusters(silver: DataFrame) -> DataFrame:
 
 
 def _similar_spellings(spellings: DataFrame) -> DataFrame:
-    """name_id, matched_id and match_kind for spellings that differ in one word.
+    """name_id, matched_id, match_kind and the ``trust`` in it, for spellings that differ in one word.
 
     Each word is looked up, along with the other words of its name, under the few forms that one
     slip of the pen or a shortening would give it. No two names are ever compared, and all that is
@@ -82,48 +85,43 @@ def _similar_spellings(spellings: DataFrame) -> DataFrame:
         F.xxhash64(F.array_join(others, " ")).alias("context"),
         F.size(others).alias("n_others"),
     )
-    # A single word is too little to go on, and other words that no second name has lead nowhere.
-    shared = in_context.where(F.col("n_others") > 0).groupBy("context").count()
-    contested = materialize(
-        attach(in_context, shared.where(F.col("count") > 1), "context", "left_semi")
-    )
-
-    def looked_up_as(*typo_forms: Column, plain_form: Column) -> DataFrame:
-        typos = F.when(F.length(word).between(*TYPO_LENGTHS), F.concat(*typo_forms))
-        forms = F.array_append(F.coalesce(typos, F.array()), plain_form)
-        keyed = contested.withColumn("form", F.explode(forms))
+    # Other words that no second name has lead nowhere.
+    shared = in_context.groupBy("context").count().where(F.col("count") > 1)
+    contested = materialize(attach(in_context, shared, "context", "left_semi"))
+    letters = contested.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(word))))
+    slips, form = names.slips_at(word, F.col("position")), F.col("form")
+
+    def looked_up_as(*forms: Column) -> DataFrame:
+        """Forms in which no letter of the word is left say nothing."""
+        keyed = letters.withColumn("form", F.explode(F.array(*forms))).where(~form.isin("", "?"))
         return keyed.withColumn("key", F.xxhash64("form"))
 
-    masked, form = names.with_a_letter_masked(word), F.col("form")
-    index = looked_up_as(masked, plain_form=word).groupBy("context", "key")
-    probes = looked_up_as(
-        masked,
-        names.with_a_letter_dropped(word),
-        names.with_letters_swapped(word),
-        names.beginnings(word),
-        plain_form=word.substr(1, 1),
-    )
+    index = looked_up_as(slips.masked, F.when(F.col("position") == 1, word))
+    index = index.groupBy("context", "key").agg(F.min("name_id").alias("matched_id"))
     kind = (
         F.when(F.length(form) == 1, "initial")
         .when(F.length(form) < F.length(word) - 1, "shortened")
         .otherwise("misspelt")
     )
-    probes = probes.where((form != word) & (form != "")).withColumn("match_kind", kind)
-    changed = attach(
-        never_broadcast(probes), index.agg(F.min("name_id").alias("matched_id")), ["context", "key"]
-    ).select("name_id", "matched_id", "match_kind")
+    trust = F.least(F.length(word) / TELLING_WORD_LENGTH, F.lit(1.0))
+    trust *= F.when(F.col("n_others") == 0, LONE_WORD_FACTOR).otherwise(1.0)
+    probes = looked_up_as(*slips).where(form != word).withColumns({"match_kind": kind, "trust": trust})
+    changed = attach(never_broadcast(probes), index, ["context", "key"]).select(
+        "name_id", "matched_id", "match_kind", "trust"
+    )
     without_word = in_context.where(F.col("n_others") > 1).select(
-        "name_id", "context", F.lit("extra_word")
+        "name_id", "context", F.lit("extra_word"), F.lit(1.0)
     )
     return changed.where(F.col("name_id") != F.col("matched_id")).union(without_word)
 
 
-def fuzzy_matches(silver: DataFrame, customers: DataFrame, min_score: float = 0.5) -> DataFrame:
+def fuzzy_matches(silver: DataFrame, customers: DataFrame) -> DataFrame:
     """Pairs of accounts that are probably one person, each once, with the evidence and a score.
 
     Names from both tables are reduced to their words, which disposes of case, accents and word
     order. The score, from 0 to 1, starts at the `LIKENESS` of the two names. It is lowered if the
-    accounts share no store, and if many accounts carry the name.
+    accounts share no store, if many accounts carry the name, and if the name or the word that
+    differs is short. However low it gets, the pair stays; filter by the score as the use demands.
     """
     seen = silver.select("customer_id", "customer_name", "store_id")
     spelling = F.array_join(names.person_words(F.col("customer_name")), " ")
@@ -141,7 +139,7 @@ def fuzzy_matches(silver: DataFrame, customers: DataFrame, min_score: float = 0.
     )
     spellings = accounts.select("name_id", "spelling").distinct()
     likenesses = _similar_spellings(spellings).union(
-        spellings.select("name_id", "name_id", F.lit("same_words"))
+        spellings.select("name_id", "name_id", F.lit("same_words"), F.lit(1.0))
     )
     bearers = (
         accounts.withColumnsRenamed({"name_id": "matched_id", "spelling": "matched_spelling"})
@@ -153,14 +151,15 @@ def fuzzy_matches(silver: DataFrame, customers: DataFrame, min_score: float = 0.
     likeness = F.create_map(*(F.lit(part) for entry in LIKENESS.items() for part in entry))
     score = (
         likeness[F.col("match_kind")]
+        * F.col("trust")
         * F.when(shares_store, 1.0).otherwise(APART_FACTOR)
-        * F.least(F.lit(1.0), MAX_ACCOUNTS_PER_PERSON / F.col("n_bearers"))
+        * F.least(F.lit(1.0), USUAL_ACCOUNTS_PER_PERSON / F.col("n_bearers"))
     )
     ids = "customer_id", "matched_customer_id"
     proposals = (
         attach(accounts.join(likenesses, "name_id"), bearers, ["matched_id", "place"])
-        .withColumns({"shares_store": shares_store, "score": F.round(score, 4)})
-        .where((F.col(ids[0]) != F.col(ids[1])) & (F.col("score") >= min_score))
+        .withColumns({"shares_store": shares_store, "score": score})
+        .where(F.col(ids[0]) != F.col(ids[1]))
         .withColumn("pair", F.sort_array(F.array(*ids)))
     )
     evidence = "spelling", "matched_spelling", "match_kind", "shares_store"

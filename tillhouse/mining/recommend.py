@@ -2,9 +2,10 @@
 
 Matrix factorisation gives each customer a taste, and similar tastes are clustered into groups.
 Each group ranks the products by its own buyers, and a customer is offered the best that they do
-not have yet. The work is linear in the purchases: no customer is scored against every product.
+not have yet. No customer is scored against every product, and the model is the same at any size.
 """
 
+import math
 from datetime import date
 
 from pyspark.ml.recommendation import ALS
@@ -14,49 +15,50 @@ from pyspark.sql import functions as F
 from tillhouse.mining.clustering import k_means
 from tillhouse.mining.history import personal, with_age
 from tillhouse.operators.copies import repeat_rows
-from tillhouse.operators.ranking import number_rows, top_per_group
+from tillhouse.operators.ranking import number_rows, running_totals, top_per_group
 from tillhouse.sources.scratch import materialize
 
 # How much more a purchase says about a taste than the lack of one.
 PURCHASE_WEIGHT = 40.0
 
 TASTE_DIMENSIONS = 16
-CUSTOMERS_PER_GROUP = 50
-MAX_GROUPS = 32
 PURCHASES_PER_ID = 100_000
-PURCHASES_PER_BLOCK = 1_000_000
+PURCHASES_PER_BLOCK_PAIR = 10_000
 
 # The group of all customers, whose ranking serves those who have exhausted their own group's.
 EVERYONE = -1
 
 
-def _slice_id(key: str, slice_no: Column) -> Column:
-    """The 32-bit id that the factorisation needs. A collision blurs two tastes and drops nobody."""
-    return F.hash(key, slice_no.cast("bigint"))
+def _slices(bought: DataFrame, key: str) -> DataFrame:
+    """Each key with ``n_bought``, and the ``n_ids`` from ``first_id`` on that stand for it.
 
+    One task solves for an id from all its purchases, so a customer or product with very many gets
+    several ids, each for a random slice of them. Ids are counted out, so no two keys share one.
+    """
+    sizes = bought.groupBy(key).agg(F.count("*").alias("n_bought"))
+    sizes = sizes.withColumn("n_ids", F.ceil(F.col("n_bought") / PURCHASES_PER_ID))
+    numbered, _ = running_totals(sizes, [key], {"end": F.col("n_ids")})
+    return numbered.withColumn("first_id", F.col("end") - F.col("n_ids")).drop("end")
 
-def _ratings(bought: DataFrame) -> DataFrame:
-    """The purchases as user, item and rating.
 
-    One task solves for an id from all its purchases, so a customer or product with very many is
-    entered as several, each with a random slice of them.
-    """
-    ratings = bought
-    sides = {"user": ("customer_id", "product_id"), "item": ("product_id", "customer_id")}
-    for side, (key, other) in sides.items():
-        sizes = bought.groupBy(key).agg(F.ceil(F.count("*") / PURCHASES_PER_ID).alias("n_slices"))
-        slice_no = F.pmod(F.xxhash64(other), F.coalesce("n_slices", F.lit(1)))
-        ratings = (
-            ratings.join(materialize(sizes.where(F.col("n_slices") > 1)), key, "left")
-            .withColumn(side, _slice_id(key, slice_no))
-            .drop("n_slices")
-        )
-    return ratings.select(*sides, F.lit(1.0).alias("rating"))
-
-
-def _taste_groups(bought: DataFrame, n_purchases: int, n_groups: int, seed: int) -> DataFrame:
-    """The ``group`` of each ``id`` that `_ratings` gives to customers."""
-    n_blocks = 4 + n_purchases // PURCHASES_PER_BLOCK
+def _ratings(bought: DataFrame, customers: DataFrame) -> DataFrame:
+    """The purchases as user, item and rating."""
+
+    def slice_id(other_key: str) -> Column:
+        return (F.col("first_id") + F.pmod(F.xxhash64(other_key), "n_ids")).cast("int")
+
+    return (
+        bought.join(customers, "customer_id")
+        .select("customer_id", "product_id", slice_id("product_id").alias("user"))
+        .join(_slices(bought, "product_id"), "product_id")
+        .select("user", slice_id("customer_id").alias("item"), F.lit(1.0).alias("rating"))
+    )
+
+
+def _tastes(bought: DataFrame, customers: DataFrame, n_purchases: int, seed: int) -> DataFrame:
+    """customer_id, n_bought and ``taste``: the sum of the factors of all the customer's slices."""
+    # Every block of users meets every block of items, so it is their product that follows the data.
+    n_blocks = 1 + math.isqrt(n_purchases // PURCHASES_PER_BLOCK_PAIR)
     learner = ALS(
         rank=TASTE_DIMENSIONS,
         maxIter=5,
@@ -67,24 +69,25 @@ def _taste_groups(bought: DataFrame, n_purchases: int, n_groups: int, seed: int)
         numItemBlocks=n_blocks,
         seed=seed,
     )
-    tastes = learner.fit(_ratings(bought)).userFactors.toDF("id", "taste")
-    length = F.sqrt(F.aggregate("taste", F.lit(1e-12), lambda total, x: total + x * x))
-    direction = F.transform("taste", lambda x: x / F.col("length"))
-    tastes = tastes.withColumn("length", length)
-    grouped = k_means(tastes, "id", direction, n_groups, seed=seed, max_iterations=10)
-    return grouped.select("id", F.col("cluster").alias("group"))
+    factors = learner.fit(_ratings(bought, customers)).userFactors
+    ids = F.explode(F.sequence("first_id", F.col("first_id") + F.col("n_ids") - 1))
+    taste = F.array(*(F.sum(F.col("features")[at]) for at in range(TASTE_DIMENSIONS)))
+    slices = customers.withColumn("id", ids).join(factors, "id")
+    return materialize(slices.groupBy("customer_id", "n_bought").agg(taste.alias("taste")))
 
 
 def _grouped_customers(bought: DataFrame, seed: int) -> DataFrame:
-    """customer_id, n_bought and group. Too few customers for two groups all share one."""
-    customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("n_bought")))
+    """customer_id, n_bought and group. With more customers, groups get both finer and larger."""
+    customers = _slices(bought, "customer_id")
     n_customers, n_purchases = customers.select(F.count("*"), F.sum("n_bought")).first()
-    n_groups = min(MAX_GROUPS, n_customers // CUSTOMERS_PER_GROUP)
-    if n_groups < 2:
+    if n_customers == 0:
         return customers.withColumn("group", F.lit(0))
-    groups = _taste_groups(bought, n_purchases, n_groups, seed)
-    first_slices = customers.withColumn("id", _slice_id("customer_id", F.lit(0)))
-    return materialize(first_slices.join(groups, "id", "left").drop("id").fillna(0, "group"))
+    length = F.sqrt(F.aggregate("taste", F.lit(1e-12), lambda total, x: total + x * x))
+    tastes = _tastes(bought, customers, n_purchases, seed).withColumn("norm", length)
+    direction = F.transform("taste", lambda x: x / F.col("norm"))
+    n_groups = 2 + math.isqrt(n_customers) // 2
+    grouped = k_means(tastes, "customer_id", direction, n_groups, seed=seed, max_iterations=10)
+    return materialize(grouped.select("customer_id", "n_bought", F.col("cluster").alias("group")))
 
 
 def recommend(sales: DataFrame, cutoff: date | None, limit: int = 10, seed: int = 0) -> DataFrame:

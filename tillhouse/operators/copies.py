@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import will_be_broadcast
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 COPIES_PER_SLICE = 100_000
 
@@ -25,7 +27,22 @@ def repeat_rows(rows: DataFrame, times: str, slice_size: int = COPIES_PER_SLICE)
     return few.unionByName(many).select(*rows.columns, copy_no.alias("copy_no"))
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copy_no``, which counts equal rows from 1 and so makes every row distinct."""
+def _number_all(rows: DataFrame) -> DataFrame:
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
     return repeat_rows(counted, "n_copies").drop("n_copies")
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy_no``, which counts equal rows from 1 and so makes every row distinct.
+
+    Hashes of the rows are counted first. If those that repeat are few enough to be broadcast, only
+    their rows are shuffled whole; all others are first copies. The numbers are the same either way.
+    """
+    hashed = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
+    repeated = materialize(hashed.groupBy("row_hash").count().where("count > 1").drop("count"))
+    if not will_be_broadcast(repeated):
+        return _number_all(rows)
+    single, doubtful = (
+        hashed.join(repeated, "row_hash", how).drop("row_hash") for how in ("left_anti", "left_semi")
+    )
+    return single.withColumn("copy_no", F.lit(1).cast("bigint")).union(_number_all(doubtful))

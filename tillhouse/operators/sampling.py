@@ -15,29 +15,36 @@ def with_draw(rows: DataFrame, seed: int) -> DataFrame:
     return number_copies(rows).select(*rows.columns, draw.alias("draw"))
 
 
-def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, stratum: str, one_in: int, seed: int, spreads: float = 8
+) -> DataFrame:
     """Exactly ceil(n / ``one_in``) of each stratum's n rows, with a ``weight`` that sums to n.
 
     The sample is the rows with the least draws. A draw tells a row's rank to within a margin, so
     only the rows near the quota, on the order of the square root of n, are ever sorted (Meng,
-    2013). The chance that a stratum's ranks stray beyond the margin is below 1e-13.
+    2013). At 8 ``spreads``, a stratum's ranks stray beyond the margin with a chance below 1e-13.
+    The same sample is then found with a wider one.
     """
     quota, likely_rank = F.col("quota"), F.col("likely_rank")
-    margin = 8 * F.sqrt(quota) + 64
+    margin = spreads * (F.sqrt(quota) + spreads)
     sizes = rows.groupBy(F.struct(stratum).alias("stratum")).agg(
         F.count("*").alias("n_rows"), F.ceil(F.count("*") / one_in).alias("quota")
     )
+    sizes = materialize(sizes)
     candidates = materialize(
         with_draw(rows, seed)
         .withColumn("stratum", F.struct(stratum))
-        .join(materialize(sizes), "stratum")
+        .join(sizes, "stratum")
         .withColumn("likely_rank", (F.col("draw") / 2.0**64 + 0.5) * F.col("n_rows"))
         .where(likely_rank < quota + margin)
     )
     is_sure = likely_rank < quota - margin
     open_places = candidates.groupBy("stratum").agg(
-        (F.max(quota) - F.count_if(is_sure)).alias("n_open")
+        (F.max(quota) - F.count_if(is_sure)).alias("n_open"), F.count_if(~is_sure).alias("n_near")
     )
+    can_be_met = open_places.where("n_open BETWEEN 0 AND n_near")
+    if not sizes.join(can_be_met, "stratum", "left_anti").isEmpty():
+        return stratified_sample(rows, stratum, one_in, seed, 2 * spreads + 1)
     by_draw = Window.partitionBy("stratum").orderBy("draw", *rows.columns)
     admitted = (
         candidates.where(~is_sure)
