@@ -52,8 +52,9 @@ def junk(seed: int, n_words: int = 120) -> str:
 
 def corpus(spark: SparkSession, texts: dict[int, str | None], n_parts: int = 3) -> DataFrame:
     """The texts by id, with a few languages and sources, null among them."""
+    languages, sources = ["en", "en", "de", None], ["web", "books", None]
     rows = [
-        (at, text, ["en", "en", "de", None][at % 4], ["web", "books", None][at % 3], len(text or ""))
+        (at, text, languages[at % 4], sources[at % 3], len(text or ""))
         for at, text in texts.items()
     ]
     return spark.createDataFrame(rows, SCHEMA).repartition(n_parts).cache()
@@ -85,7 +86,7 @@ def run_sql(sql: str, dataset: str) -> list[tuple]:
 
 
 def with_odd_rows(docs: DataFrame) -> DataFrame:
-    """The same documents among repeated rows, null ids and columns named like the operators' own."""
+    """The same documents among repeated rows, null ids and columns with clashing names."""
     rivals = docs.where("text IS NOT NULL").withColumn("text", F.concat("text", F.lit(" later")))
     rows = docs.union(docs).union(rivals).union(docs.withColumn("doc_id", F.lit(None)))
     names = """

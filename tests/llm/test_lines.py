@@ -50,7 +50,8 @@ def test_query_matches_sql(spark, dataset, tmp_path):
 
 
 def test_the_filter_has_all_repeats_and_few_others(spark):
-    single, repeated = np.split(np.random.default_rng(0).integers(-(2**63), 2**63, 205_000), [200_000])
+    drawn = np.random.default_rng(0).integers(-(2**63), 2**63, 205_000)
+    single, repeated = drawn[:200_000], drawn[200_000:]
     hashes = np.concatenate([repeated[:2500].repeat(2), repeated[2500:], single, repeated[2500:]])
     rows = spark.createDataFrame(pa.table({"hash": hashes}))
     seen_twice = SeenTwice.build(rows, lambda batch: batch[0].to_numpy().view("u8"), len(hashes))

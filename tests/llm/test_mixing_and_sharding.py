@@ -20,7 +20,8 @@ def skewed(spark, tmp_path_factory):
         source = draws.choices(["web", "books", "news", None], [10, 3, 3, 2])[0]
         lang = draws.choices(["en", "de"], [8 if source == "web" else 1, 1])[0]
         topic = draws.choices(["art", "law"], [3 if lang == "de" else 1, 2])[0]
-        rows.append((doc_id, "w " * draws.randrange(60 if source == "books" else 30), source, lang, topic))
+        text = "w " * draws.randrange(60 if source == "books" else 30)
+        rows.append((doc_id, text, source, lang, topic))
     folder = str(tmp_path_factory.mktemp("skewed") / "documents")
     schema = "doc_id bigint, text string, source string, lang string, topic string"
     spark.createDataFrame(rows, schema).write.parquet(folder)
@@ -63,7 +64,8 @@ def test_many_cells_are_raked_to_the_same_weights_as_few(skewed):
 def test_scarce_levels_give_all_and_unnamed_ones_nothing(skewed):
     mixed = mix_to_targets(skewed, {"source": {"news": 1, "web": 1}}, 0.5)
     chances = {row.source: row.probability for row in mixed.collect()}
-    assert chances["news"] == 1 and 0 < chances["web"] < 1 and chances["books"] == chances[None] == 0
+    assert chances["news"] == 1 and 0 < chances["web"] < 1
+    assert chances["books"] == chances[None] == 0
 
 
 def test_words_and_topics(spark):

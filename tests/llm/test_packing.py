@@ -53,6 +53,6 @@ def test_pieces_restore_documents_and_fill_sequences(spark, vocabulary, encode):
         assert piece.offset == len(by_sequence[piece.sequence_id]) <= 64 - piece.length
         by_sequence[piece.sequence_id] += np.frombuffer(piece.ids, "<u2").tolist()
     assert len(by_sequence) <= 1.05 * sum(piece.length for piece in pieces) / 64
-    joined = join_pieces(packed).collect()
-    assert {row.sequence_id: np.frombuffer(row.ids, "<u2").tolist() for row in joined} == by_sequence
+    joined = join_pieces(packed).select("sequence_id", "ids").collect()
+    assert {number: np.frombuffer(ids, "<u2").tolist() for number, ids in joined} == by_sequence
     assert pieces == sorted(pack_documents(corpus(spark, texts, 7), vocabulary, 64, 200).collect())

@@ -45,7 +45,7 @@ def test_every_window_is_in_one_segment_with_an_anchor_of_its_own(length, slack,
         for at in range(start, stop - length + 1):
             found.append((text_no, at - bounds[text_no]))
             assert anchor_of.setdefault(joined[at : at + length], anchor) == anchor
-    assert found == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - length + 1)]
+    assert found == [(n, at) for n, t in enumerate(texts) for at in range(len(t) - length + 1)]
 
 
 def brute_force(texts, length):

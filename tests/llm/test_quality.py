@@ -42,8 +42,8 @@ def plain_statistics(text):
 def test_statistics_and_base_rules_without_labels(spark):
     distinct = [f"w{n}" for n in range(50)]
     edges = [distinct[:49], distinct, distinct + ["a"] * 50, distinct + ["a"] * 51]
-    lines = "x\n \n \nx\nx \nX\nx\n\n"
-    texts = numbered([*ODD_TEXTS, *map(junk, range(4)), *map(" ".join, edges), lines, prose(1, 9000)])
+    others = ["x\n \n \nx\nx \nX\nx\n\n", prose(1, 9000), *map(junk, range(4))]
+    texts = numbered([*ODD_TEXTS, *map(" ".join, edges), *others])
     rows = by_id(judge_by_rules(corpus(spark, texts), labelled(spark, {})))
     for doc_id, text in texts.items():
         wanted = plain_statistics(text or "")
@@ -75,7 +75,8 @@ def test_nothing_is_learned_from_one_class_or_from_ties():
 def test_the_first_rule_that_holds_is_named(spark):
     rules = [(Condition("id", True, 1), Condition("id", False, 2)), (Condition("id", True, 0.5),)]
     named = spark.range(4).select(first_matching_rule(rules, {"id": F.col("id")}))
-    assert [row[0] for row in named.collect()] == [None, "id > 0.5", "id > 1 AND id <= 2", "id > 0.5"]
+    wanted = [None, "id > 0.5", "id > 1 AND id <= 2", "id > 0.5"]
+    assert [row[0] for row in named.collect()] == wanted
 
 
 def test_ngrams_stay_within_their_texts():
@@ -97,8 +98,8 @@ def test_weights_are_ratios_of_the_models_without_the_document(spark):
     share = target.total() / raw.total()
     for n, bag in bags.items():
         others, good = raw - bag, target - bag if qualities.get(n) else target
-        logs = [math.log((good[b] + SMOOTHING) / (others[b] * share + SMOOTHING)) for b in bag.elements()]
-        assert rows[n].log_ratio == pytest.approx(sum(logs) / max(len(logs), 1))
+        ratios = [(good[b] + SMOOTHING) / (others[b] * share + SMOOTHING) for b in bag.elements()]
+        assert rows[n].log_ratio == pytest.approx(sum(map(math.log, ratios)) / max(len(ratios), 1))
 
 
 def test_gumbel_top_k_draws_in_proportion_to_the_weights(spark):

@@ -69,7 +69,7 @@ def test_groups_of_documents(spark, tmp_path):
     prints = {doc_id: plain_simhash(text) for doc_id, text in texts.items()}
     near = [(a, b) for a, b in combinations(texts, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
     assert any(prints[a] != prints[b] for a, b in near)
-    assert {doc_id: tuple(row) for doc_id, row in by_id(simhash_groups(spark, str(tmp_path))).items()} == {
+    assert by_id(simhash_groups(spark, str(tmp_path))) == {
         doc_id: (doc_id, f"{prints[doc_id]:016x}", least)
         for doc_id, least in least_reachable(texts, near).items()
     }

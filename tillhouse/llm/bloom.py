@@ -1,4 +1,4 @@
-"""A pair of Bloom filters, of the hashes seen once and of those seen twice, spread over the cluster.
+"""Two Bloom filters, of the hashes seen once and of those seen twice, spread over the cluster.
 
 A hash sets one bit in each quarter of one 64-bit word. A bit of the second filter is set when two
 hashes have set it in the first, so a hash that occurs twice is always in the second filter, and

@@ -50,7 +50,8 @@ def bounded_common_prefixes(transform: np.ndarray, threshold: int) -> np.ndarray
     Level ``n`` holds the intervals of rows that begin with some string of ``n`` bytes. Putting each
     symbol of an interval in front of its string gives the intervals of the next level. Where one of
     these ends at a row that no shorter string ended at, the common prefix is ``n``, and only such
-    intervals are extended further. Rows not reached within ``threshold`` levels share at least that.
+    intervals are extended further. Rows not reached within ``threshold`` levels share at least
+    that.
     """
     n = len(transform)
     by_symbol = np.argsort(transform, kind="stable").astype(np.int32)

@@ -1,9 +1,9 @@
 """Fingerprints of texts that survive insertions and deletions, by content-defined chunking.
 
 A gear hash of the last 16 bytes decides where a chunk ends, so an edit moves only the boundaries
-next to it. Sizes are normalised as in FastCDC (Xia et al., 2016): a boundary is harder to hit before
-the normal size and easier after it. A fingerprint is the set of a text's chunks, sorted, as eight
-big-endian bytes each: 48 bits of the chunk's digest, then its length.
+next to it. Sizes are normalised as in FastCDC (Xia et al., 2016): a boundary is harder to hit
+before the normal size and easier after it. A fingerprint is the set of a text's chunks, sorted, as
+eight big-endian bytes each: 48 bits of the chunk's digest, then its length.
 """
 
 from collections.abc import Iterator, Mapping

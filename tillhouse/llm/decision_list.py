@@ -1,8 +1,8 @@
 """Learning an ordered list of threshold rules by sequential covering.
 
-This is incremental reduced-error pruning (Fürnkranz and Widmer, 1994). A rule is grown on two thirds
-of the examples until it is pure, and cut back to what holds up on the other third. The examples that
-it covers are then set aside, and the next rule is learned from the rest.
+This is incremental reduced-error pruning (Fürnkranz and Widmer, 1994). A rule is grown on two
+thirds of the examples until it is pure, and cut back to what holds up on the other third. The
+examples that it covers are then set aside, and the next rule is learned from the rest.
 """
 
 from collections.abc import Mapping, Sequence

@@ -1,12 +1,13 @@
 """Linking 64-bit fingerprints that differ in few bits, by letting them meet in the middle.
 
 Two fingerprints are within a radius exactly if some value, a variant, lies within half the radius
-of both. Every fingerprint therefore emits all its variants, and equal variants are brought together.
+of both. Every fingerprint therefore emits all its variants, and equal variants are brought
+together.
 
-Variants are shuffled by their fold: the XOR of their bits, taken a few at a time. Folding is linear,
-so the many variants of one fingerprint that share a fold travel as a single row and are spelt out
-on arrival. At radius 4 that is 79 rows instead of 2,081. Every bit takes part in the fold, so even a
-dense cluster of fingerprints spreads over many buckets.
+Variants are shuffled by their fold: the XOR of their bits, taken a few at a time. Folding is
+linear, so the many variants of one fingerprint that share a fold travel as a single row and are
+spelt out on arrival. At radius 4 that is 79 rows instead of 2,081. Every bit takes part in the
+fold, so even a dense cluster of fingerprints spreads over many buckets.
 """
 
 from collections.abc import Iterator

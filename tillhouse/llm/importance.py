@@ -1,9 +1,9 @@
 """Selecting the documents that resemble good ones, by importance resampling (Xie et al., 2023).
 
 Two generative models are bags of hashed unigrams and bigrams: one of the target, which is the
-documents labelled good, and one of the whole raw corpus. A document's importance weight is the ratio
-of its likelihoods under the two. Adding Gumbel noise to the log weights and taking the top k draws k
-documents without replacement, in proportion to their weights.
+documents labelled good, and one of the whole raw corpus. A document's importance weight is the
+ratio of its likelihoods under the two. Adding Gumbel noise to the log weights and taking the top k
+draws k documents without replacement, in proportion to their weights.
 """
 
 import string

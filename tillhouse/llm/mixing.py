@@ -20,7 +20,7 @@ Target = Mapping[str | None, float] | float
 
 MAX_CELLS_IN_A_TASK = 100_000
 SWEEPS_PER_STEP = 4
-_MAX_WEIGHT = 1e6
+_MAX_WEIGHT = 1_000_000
 
 # Lower-case phrases that mark a topic, for corpora that bring none of their own.
 TOPIC_KEYWORDS = {
@@ -97,8 +97,10 @@ def _rake(cells: _Cells, n_dimensions: int, tolerance: float, max_sweeps: int) -
     """Scale the cells' ``weight`` towards their goals until no probability moves any more."""
     probability = F.least("weight", F.lit(1.0))
     drawn_tokens = probability * F.col("n_tokens")
-    factors = (F.try_divide(f"goal_{dimension}", "expected") for dimension in range(n_dimensions))
-    scaled = [F.least(F.col("weight") * F.nvl(by, F.lit(1.0)), F.lit(_MAX_WEIGHT)) for by in factors]
+    scaled = [
+        F.expr(f"least(weight * nvl(try_divide(goal_{dimension}, expected), 1), {_MAX_WEIGHT})")
+        for dimension in range(n_dimensions)
+    ]
     for done in range(0, max_sweeps, SWEEPS_PER_STEP):
         for _ in range(min(SWEEPS_PER_STEP, max_sweeps - done)):
             cells.add(before=probability)

@@ -115,7 +115,7 @@ def pack_documents(
 
 
 def join_pieces(pieces: DataFrame) -> DataFrame:
-    """From `pack_documents`, a row per sequence: its ``doc_ids``, their ``lengths``, all ``ids``."""
+    """From `pack_documents`, a row per sequence: ``doc_ids``, their ``lengths``, all ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         pieces.groupBy("sequence_id")

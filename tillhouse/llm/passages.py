@@ -2,10 +2,10 @@
 
 No single suffix array could hold the corpus, and none has to. Equal strings have equal `anchors`,
 so segments are dealt out by their anchor and each task indexes a small block of them (see `bwt`).
-Before any text moves, segments whose anchor occurs once are ruled out, and equal segments become one
-piece with a count. An anchor whose distinct pieces still overfill a block, as the edge of a very
-common passage does, is searched again with longer anchors. The longest anchor is the whole string,
-so this ends, and no repeat is missed on the way.
+Before any text moves, segments whose anchor occurs once are ruled out, and equal segments become
+one piece with a count. An anchor whose distinct pieces still overfill a block, as the edge of a
+very common passage does, is searched again with longer anchors. The longest anchor is the whole
+string, so this ends, and no repeat is missed on the way.
 """
 
 from collections.abc import Iterator
