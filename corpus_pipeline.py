@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the dataset's folder.
 All but the last return the documents' own columns, extra ones included. Null texts, repeated rows
 and other odd input count as `tillhouse.llm.corpus` says.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATASET OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.corpus import keep_documents, read_documents, read_labels
@@ -13,7 +17,8 @@ from tillhouse.llm.lines import without_repeated_lines
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.queries import balanced_mixture, training_vocabulary
 from tillhouse.llm.simhash import without_near_duplicates
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import build_session
+from tillhouse.sources.scratch import materialize, temporary_steps
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options, spark = parser.parse_args(), build_session()
+    with temporary_steps(spark):
+        run(spark, options.dataset).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
