@@ -121,8 +121,8 @@ def test_copies_are_separate_candidates_for_the_sample(spark):
 
 
 def test_copies_get_the_same_numbers_however_many_repeat(spark, configure):
-    rows = frame(spark, "a string, b string", [("x", None), (None, "x"), ("y", "y"), ("y", "y"), ("z", "")])
     wanted = Counter([("x", None, 1), (None, "x", 1), ("y", "y", 1), ("y", "y", 2), ("z", "", 1)])
+    rows = frame(spark, "a string, b string", [row[:2] for row in wanted])
     assert bag(number_copies(rows)) == wanted
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert bag(number_copies(rows)) == wanted

@@ -222,7 +222,7 @@ def test_appending_keeps_old_rows_and_ignores_the_dimensions(spark, tmp_path, wa
     assert row_count(spark, warehouse.full_name(FACT_SALES.name)).first().n_rows == 4
 
 
-def test_a_stopped_append_adds_each_record_once_when_retried(spark, tmp_path, warehouse, monkeypatch):
+def test_a_retried_append_adds_each_record_once(spark, tmp_path, warehouse, monkeypatch):
     gold = write_export(tmp_path / "gold")
     for number in range(3):
         write_lines(tmp_path / f"gold/fact_sales_csv/{number}.csv", "header", *SOUND["fact_sales"])

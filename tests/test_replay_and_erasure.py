@@ -1,4 +1,4 @@
-"""Replaying the quarantine and erasing customers. All lines and people are made up for the tests."""
+"""Replaying the quarantine and erasing customers. All rows here are made up for the tests."""
 
 from collections import Counter
 from datetime import date
@@ -29,7 +29,7 @@ def test_each_repairable_sale_reaches_silver_once(spark, tmp_path, monkeypatch):
         recoverable[1],
         line(transaction_id="t2", quantity_sold=2, unit_price="2.5"),
         line(quantity_sold="4", store_id=None),
-        *(line(quantity_sold=quantity) for quantity in (" 4", "4.", "+4", "4e0", 4.5, 2.0**31, "0")),
+        *(line(quantity_sold=n) for n in (" 4", "4.", "+4", "4e0", 4.5, 2.0**31, "0")),
         *(line(unit_price=price) for price in ("FREE", ".5", "1,5", "٣", True)),
         line(quantity_sold="4")[:-1],
     ]

@@ -110,4 +110,5 @@ def test_half_the_quantity_at_four_times_the_price_is_an_elasticity_of_minus_a_h
 @pytest.mark.parametrize("name", ["revenue_by_store", "product_abc_classes", "customer_rfm_scores"])
 def test_an_absurd_total_is_summed_like_any_other(spark, tmp_path, name):
     absurd = (MARCH, "S2", "P9", "Z", 1, 1e17, 1e17, "Cash")
-    assert 2e17 in bag(REPORTS[name](spark, write_star(tmp_path, [*SALES, absurd, absurd])), "revenue")
+    dataset = write_star(tmp_path, [*SALES, absurd, absurd])
+    assert 2e17 in bag(REPORTS[name](spark, dataset), "revenue")

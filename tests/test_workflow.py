@@ -74,7 +74,8 @@ def test_odd_files_block_nothing_and_the_tables_lie_in_the_lake(spark, root):
     many = json.dumps({f"f{number}": number for number in range(10_001)})
     write_lines(root / "raw/_notes.json", many, '{"till":{"lane":1,"Lane":2}}')
     assert bag(run_workflow(spark, str(root), "in_the_lake", AT)) == REPORT
-    assert all(f"{root}/warehouse/" in path for path in spark.table("in_the_lake.dim_store").inputFiles())
+    (path,) = spark.table("in_the_lake.dim_store").inputFiles()
+    assert f"{root}/warehouse/" in path
 
 
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path, warehouse):

@@ -1,9 +1,9 @@
 """Reading a line of text as exactly one JSON object.
 
-On its own, Spark's parser stops after the first value and unpacks arrays. So a line is parsed as the
-first of two items of an array, whose second is a marker. Anything after the line's first value then
-is a syntax error or pushes the marker from its place. The names around the line are drawn anew in
-every process, so that no line can imitate them.
+On its own, Spark's parser stops after the first value and unpacks arrays. So a line is parsed as
+the first of two items of an array, whose second is a marker. Anything after the line's first value
+then is a syntax error or pushes the marker from its place. The names around the line are drawn anew
+in every process, so that no line can imitate them.
 """
 
 import uuid

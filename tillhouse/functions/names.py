@@ -41,7 +41,7 @@ class Slips(NamedTuple):
 
 
 def slips_at(word: Column, position: Column) -> Slips:
-    """The word with that letter, from 1, replaced by ``?``, left out, put behind the next, or cut."""
+    """The word with that letter, from 1, made a ``?``, left out, put behind the next, or cut."""
     one = F.lit(1)
     before, after = F.left(word, position - 1), F.substr(word, position + 1)
     swapped = F.concat(before, F.left(after, one), F.substr(word, position, one))

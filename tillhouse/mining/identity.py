@@ -71,7 +71,7 @@ def identity_clusters(silver: DataFrame) -> DataFrame:
 
 
 def _similar_spellings(spellings: DataFrame) -> DataFrame:
-    """name_id, matched_id, match_kind and the ``trust`` in it, for spellings that differ in one word.
+    """name_id, matched_id, match_kind and trust for spellings that differ in one word.
 
     Each word is looked up, along with the other words of its name, under the few forms that one
     slip of the pen or a shortening would give it. No two names are ever compared, and all that is
@@ -105,7 +105,8 @@ def _similar_spellings(spellings: DataFrame) -> DataFrame:
     )
     trust = F.least(F.length(word) / TELLING_WORD_LENGTH, F.lit(1.0))
     trust *= F.when(F.col("n_others") == 0, LONE_WORD_FACTOR).otherwise(1.0)
-    probes = looked_up_as(*slips).where(form != word).withColumns({"match_kind": kind, "trust": trust})
+    probes = looked_up_as(*slips).where(form != word)
+    probes = probes.withColumns({"match_kind": kind, "trust": trust})
     changed = attach(never_broadcast(probes), index, ["context", "key"]).select(
         "name_id", "matched_id", "match_kind", "trust"
     )

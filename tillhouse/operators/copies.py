@@ -42,7 +42,6 @@ def number_copies(rows: DataFrame) -> DataFrame:
     repeated = materialize(hashed.groupBy("row_hash").count().where("count > 1").drop("count"))
     if not will_be_broadcast(repeated):
         return _number_all(rows)
-    single, doubtful = (
-        hashed.join(repeated, "row_hash", how).drop("row_hash") for how in ("left_anti", "left_semi")
-    )
+    single = hashed.join(repeated, "row_hash", "left_anti").drop("row_hash")
+    doubtful = hashed.join(repeated, "row_hash", "left_semi").drop("row_hash")
     return single.withColumn("copy_no", F.lit(1).cast("bigint")).union(_number_all(doubtful))

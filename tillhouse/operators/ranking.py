@@ -52,7 +52,8 @@ def running_totals(
     ranged = materialize(ranged)
     sums = [F.sum(weight).alias(name) for name, weight in weights.items()]
     range_totals = ranged.groupBy("range").agg(*sums)
-    by_range, types = {row["range"]: row for row in range_totals.collect()}, dict(range_totals.dtypes)
+    by_range = {row["range"]: row for row in range_totals.collect()}
+    types = dict(range_totals.dtypes)
     ranges = range(max(by_range, default=0) + 1)
 
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

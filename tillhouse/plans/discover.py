@@ -77,7 +77,8 @@ def update_schema(objects: DataFrame, landing: str, database: str, memory: str)
         storage.make_folder(path)
         return spark.read.schema(schema).parquet(files.literal(path))
 
-    unseen = objects.join(remembered(seen_path, objects.schema.toDDL()), objects.columns, "left_anti")
+    seen = remembered(seen_path, objects.schema.toDDL())
+    unseen = objects.join(seen, objects.columns, "left_anti")
     unseen_keys = (row.object_key for row in unseen.toLocalIterator())
     has_read = False
     for keys in batched(unseen_keys, OBJECTS_PER_READ):

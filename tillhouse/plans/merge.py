@@ -42,7 +42,7 @@ def merged_customers(stored: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def _require_fit(rows: DataFrame, table: Table, warehouse: Warehouse) -> None:
-    """Raise `LoadRefused` if a value is wider than its column. `Warehouse.lift_widths` ends that."""
+    """Raise `LoadRefused` if a value is wider than its column."""
     widths = warehouse.widths(table.name)
     too_wide = (F.count_if(F.length(name) > width).alias(name) for name, width in widths.items())
     counts = rows.select(*too_wide).first().asDict() if widths else {}

@@ -149,7 +149,7 @@ class FileSystem:
         return [join(parent, name) for name in self.glob(parent, f"{_WORK}/*")]
 
     def move_parts(self, folder: str, target: str, depth: int = 0) -> None:
-        """Move the files that Spark wrote, ``depth`` levels down, to the same place in ``target``."""
+        """Move the files that Spark wrote, ``depth`` levels down, to their place in ``target``."""
         concurrently(
             self._spark,
             lambda name: self.move(join(folder, name), join(target, name)),

@@ -63,7 +63,7 @@ class Quoting(NamedTuple):
 
 
 def _read_lines(spark: SparkSession, gold: str, tables: Sequence[Table]) -> DataFrame:
-    """Each line's ``value``, ``file``, ``block`` of the file, and a ``position`` that rises in it."""
+    """Each line's ``value``, ``file``, ``block`` of the file, and rising ``position`` there."""
     folders = [files.literal(files.join(gold, table.gold_folder)) for table in tables]
     lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(folders)
     return lines.select(
@@ -139,7 +139,8 @@ def survey_quoting(spark: SparkSession, gold: str, tables: Sequence[Table]) -> d
     depth = files.FileSystem(spark, gold).url(gold).count("/") + 1
     by_folder = quoted_files(spark, gold, tables).groupBy(F.split("file", "/")[depth])
     misquoted = F.min(F.when(~F.col("is_sound"), F.col("file")))
-    found = {row[0]: row[1:] for row in by_folder.agg(misquoted, F.max("has_line_breaks")).collect()}
+    summary = by_folder.agg(misquoted, F.max("has_line_breaks"))
+    found = {folder: quoting for folder, *quoting in summary.collect()}
     return {table: Quoting(*found.get(table.gold_folder, ())) for table in tables}
 
 
@@ -169,10 +170,12 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     joined = (
         placed.where("record_no IS NOT NULL")
         .groupBy("file", "record_no")
-        .agg(F.array_join(parts["value"], "\n").alias("value"), F.max("is_header").alias("is_header"))
+        .agg(F.array_join(parts["value"], "\n"), F.max("is_header"))
+        .toDF("file", "record_no", "value", "is_header")
     )
     records = placed.where("record_no IS NULL").select(*joined.columns).union(joined)
-    return records.where("NOT is_header").select(_without_line_end(F.col("value")).alias("record_text"))
+    record_text = _without_line_end(F.col("value")).alias("record_text")
+    return records.where("NOT is_header").select(record_text)
 
 
 def read_fields(spark: SparkSession, gold: str, table: Table, has_line_breaks: bool) -> DataFrame:
@@ -188,8 +191,9 @@ def read_fields(spark: SparkSession, gold: str, table: Table, has_line_breaks: b
 @cache
 def typed_columns(table: Table, date_formats: tuple[str, ...]) -> tuple[Column, ...]:
     """The columns of `read_fields` in the table's types."""
-    types = {name: SALE_TYPES[name] for name in table.columns}
-    return tuple(convert(F.col(name), kind, date_formats).alias(name) for name, kind in types.items())
+    return tuple(
+        convert(F.col(name), SALE_TYPES[name], date_formats).alias(name) for name in table.columns
+    )
 
 
 def read_star(

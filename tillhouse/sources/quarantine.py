@@ -9,7 +9,7 @@ _SCHEMA = "line_id bigint, object_key string, reason string, line_text string"
 
 
 class Quarantine(PartitionedFolder):
-    """A quarantine folder. Lines that have left it are on record in a subfolder that readers skip."""
+    """A quarantine folder. Lines that have left it stay on record in a hidden subfolder."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA, ["reason"])

@@ -68,7 +68,7 @@ class LiveDimension:
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, initial_rows: DataFrame):
-        self._warehouse, self._table = warehouse, table
+        self._table, self._name = table, warehouse.full_name(live_name(table))
         path = files.join(warehouse.root, live_name(table))
         schema = f"{table.schema}, last_seen_at timestamp"
         self._folder = PartitionedFolder(warehouse.spark, path, f"{schema}, part int", ["part"])
@@ -84,7 +84,7 @@ class LiveDimension:
         """Merge in silver rows. The outcome does not depend on their order."""
         arrived = self._in_parts(newest_dimension(silver, self._table))
         self._folder.merge(arrived, lambda old, new: newest_variant(old.union(new), self._table))
-        self._warehouse.spark.catalog.refreshTable(self._warehouse.full_name(live_name(self._table)))
+        self._folder.spark.catalog.refreshTable(self._name)
 
     def _in_parts(self, rows: DataFrame) -> DataFrame:
         part = F.pmod(F.hash(self._table.key), F.lit(self._n_parts))
