@@ -13,7 +13,7 @@ from tillhouse.functions.logic import fails
 from tillhouse.functions.money import is_finite, line_total
 from tillhouse.operators.cleaning import POSITIVE_FIELDS, is_positive
 from tillhouse.operators.joins import attach, join_null_safe
-from tillhouse.quality.facts import prices_with_median
+from tillhouse.quality.facts import with_median_price
 from tillhouse.sources.scratch import materialize
 
 # A product or customer with few sales is taken to have had this many more of the ordinary kind.
@@ -56,11 +56,11 @@ def _deviation_surprise(value: Column, ordinary_spread: float) -> Column:
     return (value - mean) * (value - mean) / (2 * variance) * n / (n + 1)
 
 
-def _price_norms(sales: DataFrame, products: DataFrame) -> DataFrame:
+def _price_norms(prices: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's median price and spread. A rare product's spread leans on its category's."""
     deviation = F.abs(F.log("unit_price") - F.log("median_price")) * F.col("n_rows")
     per_product = materialize(
-        prices_with_median(sales)
+        with_median_price(prices)
         .groupBy("product_id", "median_price")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum(deviation).alias("deviation"))
         .join(products.select("product_id", "category"), "product_id", "left")
@@ -75,10 +75,13 @@ def _price_norms(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _product_norms(sales: DataFrame, products: DataFrame) -> DataFrame:
+    moments = _moments(F.log("quantity_sold"))
+    by_price = sales.groupBy("product_id", "unit_price")
+    prices = materialize(by_price.agg(F.count("*").alias("n_rows"), *_summed(moments)))
     return (
-        sales.groupBy("product_id")
-        .agg(*_summed(_moments(F.log("quantity_sold"))))
-        .join(_price_norms(sales, products), "product_id", "left")
+        prices.groupBy("product_id")
+        .agg(*_summed({name: F.col(name) for name in moments}))
+        .join(_price_norms(prices, products), "product_id", "left")
         .join(products.select("product_id", F.lit(True).alias("is_listed")), "product_id", "left")
     )
 

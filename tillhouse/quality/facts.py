@@ -46,22 +46,18 @@ def orphan_keys(star: Star) -> DataFrame:
     return with_revenue(union_all(map(orphans, DIMENSIONS)))
 
 
-def prices_with_median(sales: DataFrame) -> DataFrame:
-    """Each product's distinct valid prices, with the exact lower median over its sales."""
-    price = F.col("unit_price")
-    histogram = (
-        sales.where(is_finite(price) & (price > 0))
-        .groupBy("product_id", "unit_price")
-        .agg(F.count("*").alias("n_rows"))
-    )
-    return with_quantiles(histogram, ["product_id"], "unit_price", {"median_price": Fraction(1, 2)})
+def with_median_price(prices: DataFrame) -> DataFrame:
+    """From ``n_rows`` per product and price, the valid prices with the product's lower median."""
+    valid = prices.where(is_finite(F.col("unit_price")) & (F.col("unit_price") > 0))
+    return with_quantiles(valid, ["product_id"], "unit_price", {"median_price": Fraction(1, 2)})
 
 
 def outlying_prices(sales: DataFrame, factor: float = 4) -> DataFrame:
     """The sales priced more than ``factor`` times above or below their product's median."""
     price, median = F.col("unit_price"), F.col("median_price")
     is_far = (price > median * factor) | (price * factor < median)
-    outlying = prices_with_median(sales).where(is_far)
+    prices = sales.groupBy("product_id", "unit_price").agg(F.count("*").alias("n_rows"))
+    outlying = with_median_price(prices).where(is_far)
     # Few prices are outliers. Once Spark has seen their size, it need not shuffle the sales.
     found = sales.join(materialize(outlying), ["product_id", "unit_price"])
     return found.select(*FACT_SALES.columns, "median_price")
