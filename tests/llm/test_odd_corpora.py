@@ -16,6 +16,7 @@ from tillhouse.llm.quality_rules import judge_by_rules
 from tillhouse.llm.records import read_records, write_records
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.simhash import near_duplicate_groups
+from tillhouse.session import concurrently
 
 NAMES = "records passages simhash lines chunks packing rules mixing sharding importance".split()
 
@@ -42,17 +43,11 @@ def operator(request, spark, vocabulary, tmp_path):
     }[request.param]
 
 
-def test_odd_rows_and_columns_change_nothing(spark, operator):
+def test_odd_corpora_have_the_promised_results(spark, operator):
     docs = corpus(spark, dict(enumerate([prose(0), prose(0), junk(0), junk(4), *ODD_TEXTS])))
-    wanted = sorted(operator(docs).collect())
-    assert {row.doc_id for row in wanted} == set(range(4 + len(ODD_TEXTS)))
-    assert sorted(operator(with_odd_rows(docs)).collect()) == wanted
-
-
-def test_an_empty_corpus_gives_no_rows(spark, operator):
-    assert operator(corpus(spark, {})).collect() == []
-
-
-def test_a_corpus_of_null_texts_keeps_its_documents(spark, operator):
-    rows = operator(corpus(spark, {11: None, 23: None})).collect()
-    assert sorted(row.doc_id for row in rows) == [11, 23]
+    corpora = [docs, with_odd_rows(docs), corpus(spark, {}), corpus(spark, {11: None, 23: None})]
+    plain, odd, empty, nulls = concurrently(spark, lambda rows: operator(rows).collect(), corpora)
+    assert {row.doc_id for row in plain} == set(range(4 + len(ODD_TEXTS)))
+    assert sorted(odd) == sorted(plain)
+    assert empty == []
+    assert sorted(row.doc_id for row in nulls) == [11, 23]
