@@ -84,7 +84,7 @@ def update_schema(objects: DataFrame, landing: str, database: str, memory: str)
     for keys in batched(unseen_keys, OBJECTS_PER_READ):
         field_kinds(read_lines(spark, landing, keys)).write.parquet(kinds_path, mode="append")
         has_read = True
-    kinds = remembered(kinds_path, "column_name string, kind string")
+    kinds = remembered(kinds_path, "column_name string, kind string, n_fields int")
     _register(spark, landing, database, shared_types(kinds))
     if has_read:
         unseen.write.parquet(seen_path, mode="append")
