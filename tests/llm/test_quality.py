@@ -116,6 +116,11 @@ def test_the_cut_lies_in_the_widest_gap_with_fewest_errors():
     assert best_cut(np.zeros(2), np.array([True, False])) == -math.inf
 
 
+def test_one_poor_example_near_the_good_ones_does_not_draw_the_cut_to_them():
+    scores = np.array([-2.0] * 200 + [-0.1] + [0.0] * 200)
+    assert best_cut(scores, scores == 0) == -1.05
+
+
 @pytest.mark.parametrize("judge", [judge_by_rules, resample_by_importance])
 def test_unlabelled_junk_goes_and_clean_documents_stay(spark, judge):
     is_good = {n: n % 5 > 0 for n in range(400)}

@@ -35,6 +35,8 @@ BUCKET_BITS = 18
 SMOOTHING = 5.0
 # Every document is weighed as if it had this many n-grams, so that length alone earns nothing.
 NOMINAL_NGRAMS = 256
+# The share of the poor examples that the cut may misjudge in return for a wider margin.
+SPARED_SHARE = 0.01
 
 _SPACE, _PUNCTUATION, _WORD = range(3)
 _KINDS = np.full(256, _WORD, np.uint8)
@@ -123,9 +125,10 @@ def _score(texts: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def best_cut(scores: np.ndarray, is_good: np.ndarray) -> float:
-    """The score that parts poor from good with the fewest errors, in the widest gap that does.
+    """The middle of the widest gap in the scores that parts poor from good about as well as any.
 
-    Without examples of both kinds nothing is cut off.
+    The cut with the very fewest errors tends to hug the good examples, and would cost good
+    documents that are a little unusual. Without examples of both kinds nothing is cut off.
     """
     if is_good.all() or not is_good.any():
         return -np.inf
@@ -133,7 +136,8 @@ def best_cut(scores: np.ndarray, is_good: np.ndarray) -> float:
     errors = np.cumsum(np.bincount(level_of, np.where(is_good, 1, -1)))[:-1]
     if not (errors < 0).any():
         return -np.inf
-    at = np.lexsort((-np.diff(levels), errors))[0]
+    is_near_best = errors <= errors.min() + SPARED_SHARE * np.count_nonzero(~is_good)
+    at = np.argmax(np.diff(levels) * is_near_best)
     return float(levels[at : at + 2].mean())
 
 
