@@ -14,7 +14,7 @@ _FIRST_BYTES = 7
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in ascending order. The empty suffix is one, and comes first.
 
-    Each round orders the suffixes that still tie by the ranks of as many further prefixes as fit
+    Each pass orders the suffixes that still tie by the ranks of as many further prefixes as fit
     into one integer.
     """
     n = len(data)
