@@ -220,6 +220,7 @@ def test_appending_keeps_old_rows_and_ignores_the_dimensions(spark, tmp_path, wa
     with pytest.raises(LoadRefused):
         append_facts(spark, faulty, warehouse.database)
     assert row_count(spark, warehouse.full_name(FACT_SALES.name)).first().n_rows == 4
+    assert not list((tmp_path / "warehouse").glob("*/_work/*"))
 
 
 def test_a_retried_append_adds_each_record_once(spark, tmp_path, warehouse, monkeypatch):

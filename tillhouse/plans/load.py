@@ -14,7 +14,7 @@ from tillhouse.model import FACT_SALES, STAR, Table
 from tillhouse.operators.constraints import count_duplicate_keys, fault_counts
 from tillhouse.session import concurrently
 from tillhouse.sources import files
-from tillhouse.sources.gold import read_fields, survey_quoting, typed_columns
+from tillhouse.sources.gold import read_fields, scan_quoting, typed_columns
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -49,7 +49,7 @@ def _write_drafts(
     folders = [table.gold_folder for table in drafts]
     if absent := [name for name in folders if not storage.exists(files.join(gold, name))]:
         raise LoadRefused(gold, [f"{name} is missing" for name in absent])
-    quoting = survey_quoting(spark, gold, list(drafts))
+    quoting = scan_quoting(spark, gold, list(drafts))
 
     def write(table: Table) -> list[str]:
         if quoting[table].misquoted_file:

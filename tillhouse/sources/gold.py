@@ -134,7 +134,7 @@ def quoted_files(spark: SparkSession, gold: str, tables: Sequence[Table]) -> Dat
     return by_file.agg(is_sound.alias("is_sound"), has_line_breaks)
 
 
-def survey_quoting(spark: SparkSession, gold: str, tables: Sequence[Table]) -> dict[Table, Quoting]:
+def scan_quoting(spark: SparkSession, gold: str, tables: Sequence[Table]) -> dict[Table, Quoting]:
     """`quoted_files`, summed up for each table."""
     depth = files.FileSystem(spark, gold).url(gold).count("/") + 1
     by_folder = quoted_files(spark, gold, tables).groupBy(F.split("file", "/")[depth])
@@ -204,7 +204,7 @@ def read_star(
 ) -> Star:
     """The tables by name, in their types. Broken quoting raises a ValueError."""
     star = {}
-    for table, quoting in survey_quoting(spark, gold, tables).items():
+    for table, quoting in scan_quoting(spark, gold, tables).items():
         if quoting.misquoted_file:
             raise ValueError(f"{quoting.misquoted_file} has broken quoting or an empty record")
         fields = read_fields(spark, gold, table, quoting.has_line_breaks)

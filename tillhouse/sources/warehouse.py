@@ -9,7 +9,7 @@ import json
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -113,8 +113,14 @@ class Warehouse:
         """
         self.finish_append(name)
         location = self.location(name)
-        with self._files.work_folder(location) as draft:
-            yield draft
+        with ExitStack() as work:
+            draft = work.enter_context(self._files.work_folder(location))
+            try:
+                yield draft
+            except Exception:
+                # Nothing is noted yet, so no later call needs the draft.
+                work.close()
+                raise
             note = json.dumps({"draft": draft, "source": source})
             self._files.write_text(files.join(location, _PENDING_APPEND), note)
             self.finish_append(name)
