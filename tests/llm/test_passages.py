@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, numbered, prose
 from tillhouse.llm import anchors
 from tillhouse.llm.bwt import bounded_common_prefixes, burrows_wheeler, suffix_array
+from tillhouse.llm.corpus import read_documents
 from tillhouse.llm.passages import remove_repeated_passages
 from tillhouse.llm.queries import repeated_passages
 
@@ -51,7 +52,7 @@ def test_every_window_is_in_one_segment_with_an_anchor_of_its_own(length, slack,
 def brute_force(texts, length):
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     windows = {
-        doc_id: [data[at : at + length] for at in range(len(data) - length + 1)]
+        doc_id: [hash(data[at : at + length]) for at in range(len(data) - length + 1)]
         for doc_id, data in encoded.items()
     }
     counts = Counter(window for own in windows.values() for window in own)
@@ -109,3 +110,16 @@ def test_crowded_anchors_are_searched_again_and_lose_nothing(spark):
     texts = numbered([prose(seed, 4) + common + prose(seed + 500, 4) for seed in range(150)])
     texts |= {n: "z" * n for n in range(18, 60)}
     assert removed(spark, texts, 20, 100) == brute_force(texts, 20)
+
+
+def test_strings_that_only_overlap_themselves(spark):
+    draws = random.Random(0)
+    periods = [draws.randbytes(n).hex()[:n] for n in (1, 7, 7, 7, 40, 150, 299, 301, 399, 400) * 6]
+    runs = [(period * 900)[: 399 + len(period) + draws.choice([0, 1, 2, 90])] for period in periods]
+    texts = {n: prose(n, n % 3 * 40) + run + prose(n + 99, n % 2) for n, run in enumerate(runs)}
+    assert removed(spark, texts, 400) == brute_force(texts, 400)
+
+
+def test_a_whole_dataset(spark, dataset):
+    texts = dict(read_documents(spark, dataset).select("doc_id", "text").collect())
+    assert removed(spark, texts, 400) == brute_force(texts, 400)

@@ -28,24 +28,35 @@ BLOCK_BYTES = 1 << 17
 MAX_ANCHOR_BYTES = 3 << 19
 
 
+def _may_overlap_itself(segment: bytes, length: int) -> bool:
+    """False if no two windows of the segment are equal: the bytes that all have would recur."""
+    n_windows = len(segment) - length + 1
+    return segment.find(segment[n_windows - 1 : length], n_windows) >= 0
+
+
 def _segments(sources: DataFrame, length: int, slack: int) -> DataFrame:
     """Where each segment of the sources lies, with its anchor and a 128-bit digest of its bytes."""
 
     def cut(batch: pa.RecordBatch) -> Columns:
         data, bounds = flat_bytes(batch["text"])
         rows, starts, stops, anchors = cut_segments(data, bounds, length, slack)
-        view = memoryview(data)
-        digests = [xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
-        source, n_copies = batch["source"].take(rows), batch["n_copies"].take(rows)
-        return source, n_copies, starts - bounds[rows], stops - starts, anchors, digests
-
-    source_type = sources.schema["source"].dataType.simpleString()
-    return map_slices(
-        sources.where(F.octet_length("text") >= length),
-        "text",
-        cut,
-        f"source {source_type}, n_copies bigint, start int, size int, anchor bigint, digest binary",
+        content = data.tobytes()
+        texts = [content[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
+        return (
+            batch["source"].take(rows),
+            batch["n_copies"].take(rows),
+            starts - bounds[rows],
+            stops - starts,
+            anchors,
+            list(map(xxh3_128_digest, texts)),
+            [_may_overlap_itself(text, length) for text in texts],
+        )
+
+    schema = (
+        f"source {sources.schema['source'].dataType.simpleString()}, n_copies bigint, start int, "
+        "size int, anchor bigint, digest binary, may_overlap boolean"
     )
+    return map_slices(sources.where(F.octet_length("text") >= length), "text", cut, schema)
 
 
 def _with_text(pieces: DataFrame, sources: DataFrame) -> DataFrame:
@@ -96,7 +107,8 @@ def _repeated_ranges(sources: DataFrame, length: int, slack: int, max_bytes: int
     Each row of ``sources`` has a ``text`` that stands for ``n_copies`` places in the corpus.
     """
     segments = materialize(_segments(sources, length, slack))
-    shared = segments.groupBy("anchor").agg(F.sum("n_copies").alias("n")).where("n > 1")
+    may_repeat = (F.sum("n_copies") > 1) | F.bool_or("may_overlap")
+    shared = segments.groupBy("anchor").agg(may_repeat.alias("may_repeat")).where("may_repeat")
     candidates = materialize(attach(segments, shared.select("anchor"), "anchor"))
     pieces = candidates.groupBy("anchor", "digest", "size").agg(
         F.sum("n_copies").alias("n_copies"), F.min(F.struct("source", "start")).alias("first")
