@@ -31,6 +31,7 @@ from tillhouse.plans.publish import Published, publish_newest_day
 from tillhouse.reports.tables import preview, row_count
 from tillhouse.sources import gold as gold_files
 from tillhouse.sources.files import FileSystem
+from tillhouse.sources.gold import Quoting
 from tillhouse.sources.silver import Silver
 from tillhouse.sources.warehouse import Warehouse
 
@@ -104,7 +105,12 @@ def test_odd_values_reach_the_tables_unchanged(spark, tmp_path, warehouse):
 
 
 def read_customers(spark, gold):
-    return gold_files.read_star(spark, str(gold), [DIM_CUSTOMER])[DIM_CUSTOMER.name]
+    """The records, which must be the same whether or not the files may be split."""
+    rows = gold_files.read_star(spark, str(gold), [DIM_CUSTOMER])[DIM_CUSTOMER.name]
+    quoting = gold_files.scan_quoting(spark, str(gold), [DIM_CUSTOMER])[DIM_CUSTOMER]
+    split = gold_files.read_fields(spark, str(gold), DIM_CUSTOMER, quoting)
+    assert bag(split, *DIM_CUSTOMER.columns) == bag(rows)
+    return rows
 
 
 def misquoted_files(spark, gold):
@@ -142,10 +148,10 @@ def test_a_file_passes_exactly_if_all_its_records_are_well_formed(spark, tmp_pat
     assert {bodies[int(file.rsplit("/", 1)[1])] for file in misquoted} == {*bodies} - {*sound}
 
     records = [text[:-1] for text in re.findall(record, "".join(sound))]
-    for has_line_breaks in (True, False):
-        texts = [text for text in records if has_line_breaks or "\n" not in text]
-        gold = write_export(tmp_path / f"{has_line_breaks}", dim_customer=texts)
-        fields = gold_files.read_fields(spark, gold, DIM_CUSTOMER, has_line_breaks)
+    for quoting in (None, Quoting(has_line_breaks=True), Quoting()):
+        texts = [text for text in records if quoting != Quoting() or "\n" not in text]
+        gold = write_export(tmp_path / "joined", dim_customer=texts)
+        fields = gold_files.read_fields(spark, gold, DIM_CUSTOMER, quoting)
         wanted = Counter(not re.fullmatch(f"{field},{field}", text) for text in texts)
         assert Counter(row.is_malformed for row in fields.collect()) == wanted
 

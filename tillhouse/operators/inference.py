@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_lines import parse_line, read_leniently, whole_object
 from tillhouse.operators.parsing import evaluated_once
 
+# By the first letters of the type that Spark finds in a JSON value.
+_KINDS = {
+    "BIG": "bigint",
+    "DEC": "double",
+    "DOU": "double",
+    "BOO": "boolean",
+    "OBJ": "struct",
+    "ARR": "array",
+    "STR": "string",
+}
 _TEXT = r'(?:[^"\\]++|\\.)*+'
 
 
@@ -33,17 +43,16 @@ def field_kinds(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``column_name``. Every line counts, and each task passes on one row per field and kind.
     """
     parsed = parse_line(F.col("line_text"), "map<string, variant>")
-    found = F.col("found")
-    kind = F.when(found == "OBJECT", "struct").when(found.startswith("DECIMAL"), "double")
+    kind = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
     return (
         lines.select(*by, evaluated_once(parsed).alias("parsed"))
         .select(*by, evaluated_once(whole_object(F.col("parsed"), _shallow_values)).alias("fields"))
         .where(F.col("fields").isNotNull())
         .withColumn("n_fields", F.size("fields"))
         .select(*by, "n_fields", F.explode_outer("fields").alias("column_name", "value"))
-        .withColumn("found", F.substring_index(F.schema_of_variant("value"), "<", 1))
-        .groupBy(*by, "column_name", kind.when(found != "VOID", F.lower(found)).alias("kind"))
+        .groupBy(*by, "column_name", F.schema_of_variant("value").substr(1, 3).alias("kind"))
         .agg(F.min("n_fields").alias("n_fields"))
+        .withColumn("kind", kind[F.col("kind")])
     )
 
 

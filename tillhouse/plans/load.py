@@ -5,6 +5,8 @@ written beside the live rows. Primary keys are then checked on what was written.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,13 @@ from tillhouse.model import FACT_SALES, STAR, Table
 from tillhouse.operators.constraints import count_duplicate_keys, fault_counts
 from tillhouse.session import concurrently
 from tillhouse.sources import files
-from tillhouse.sources.gold import read_fields, scan_quoting, typed_columns
+from tillhouse.sources.gold import (
+    Quoting,
+    needs_splitting,
+    read_fields,
+    scan_quoting,
+    typed_columns,
+)
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -26,6 +34,11 @@ class LoadRefused(Exception):
         self.reasons = list(reasons)
 
 
+def _misquoted(quoting: Mapping[Table, Quoting]) -> list[str]:
+    found = ((table.name, seen.misquoted_file) for table, seen in quoting.items())
+    return [f"malformed files in {name}, such as {file}" for name, file in found if file]
+
+
 def _write_typed(
     fields: DataFrame, table: Table, folder: str, date_formats: Sequence[str]
 ) -> list[str]:
@@ -49,15 +62,22 @@ def _write_drafts(
     folders = [table.gold_folder for table in drafts]
     if absent := [name for name in folders if not storage.exists(files.join(gold, name))]:
         raise LoadRefused(gold, [f"{name} is missing" for name in absent])
-    quoting = scan_quoting(spark, gold, list(drafts))
+
+    # Files can only be split once their quoting is known. That of the others is checked meanwhile.
+    large = [table for table in drafts if needs_splitting(spark, gold, table)]
+    quoting = scan_quoting(spark, gold, large)
+    if reasons := _misquoted(quoting):
+        raise LoadRefused(gold, reasons)
+
+    def scan_others() -> list[str]:
+        return _misquoted(scan_quoting(spark, gold, [t for t in drafts if t not in large]))
 
     def write(table: Table) -> list[str]:
-        if quoting[table].misquoted_file:
-            return [f"malformed files in {table.name}, such as {quoting[table].misquoted_file}"]
-        fields = read_fields(spark, gold, table, quoting[table].has_line_breaks)
+        fields = read_fields(spark, gold, table, quoting.get(table))
         return _write_typed(fields, table, drafts[table], date_formats)
 
-    if reasons := sorted(sum(concurrently(spark, write, drafts), [])):
+    steps = [scan_others, *(partial(write, table) for table in drafts)]
+    if reasons := sorted(chain(*concurrently(spark, lambda step: step(), steps))):
         raise LoadRefused(gold, reasons)
 
 

@@ -136,6 +136,8 @@ def quoted_files(spark: SparkSession, gold: str, tables: Sequence[Table]) -> Dat
 
 def scan_quoting(spark: SparkSession, gold: str, tables: Sequence[Table]) -> dict[Table, Quoting]:
     """`quoted_files`, summed up for each table."""
+    if not tables:
+        return {}
     depth = files.FileSystem(spark, gold).url(gold).count("/") + 1
     by_folder = quoted_files(spark, gold, tables).groupBy(F.split("file", "/")[depth])
     misquoted = F.min(F.when(~F.col("is_sound"), F.col("file")))
@@ -178,13 +180,31 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     return records.where("NOT is_header").select(record_text)
 
 
-def read_fields(spark: SparkSession, gold: str, table: Table, has_line_breaks: bool) -> DataFrame:
-    """A table's soundly quoted records by position: its columns as text, and ``is_malformed``."""
-    if has_line_breaks:
+def needs_splitting(spark: SparkSession, gold: str, table: Table) -> bool:
+    """Whether any of a table's files is more than Spark would give to one task."""
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    folder = files.join(gold, table.gold_folder)
+    if files.FileSystem(spark, folder).size(folder) <= limit:
+        return False
+    listing = spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup="true")
+    return not listing.where(F.col("length") > limit).isEmpty()
+
+
+def read_fields(
+    spark: SparkSession, gold: str, table: Table, quoting: Quoting | None = None
+) -> DataFrame:
+    """A table's soundly quoted records by position: its columns as text, and ``is_malformed``.
+
+    Given their ``quoting``, files are split among tasks. Without it each is read whole, which gives
+    the same records and loses nothing unless the table `needs_splitting`.
+    """
+    if quoting and quoting.misquoted_file:
+        raise ValueError(f"{quoting.misquoted_file} has broken quoting or an empty record")
+    if quoting and quoting.has_line_breaks:
         return split_records(_join_lines(_read_lines(spark, gold, [table])), table)
     schema = ddl(dict.fromkeys([*table.columns, "unread_record"], "string"))
-    folder = files.literal(files.join(gold, table.gold_folder))
-    records = spark.read.schema(schema).options(**_READ_OPTIONS).csv(folder)
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS, multiLine=quoting is None)
+    records = reader.csv(files.literal(files.join(gold, table.gold_folder)))
     return records.select(*table.columns, F.col("unread_record").isNotNull().alias("is_malformed"))
 
 
@@ -202,11 +222,12 @@ def read_star(
     tables: Sequence[Table] = STAR,
     date_formats: Sequence[str] = DATE_FORMATS,
 ) -> Star:
-    """The tables by name, in their types. Broken quoting raises a ValueError."""
-    star = {}
-    for table, quoting in scan_quoting(spark, gold, tables).items():
-        if quoting.misquoted_file:
-            raise ValueError(f"{quoting.misquoted_file} has broken quoting or an empty record")
-        fields = read_fields(spark, gold, table, quoting.has_line_breaks)
-        star[table.name] = fields.select(*typed_columns(table, tuple(date_formats)))
-    return star
+    """The tables by name, in their types."""
+    large = [table for table in tables if needs_splitting(spark, gold, table)]
+    quoting = scan_quoting(spark, gold, large)
+    return {
+        table.name: read_fields(spark, gold, table, quoting.get(table)).select(
+            *typed_columns(table, tuple(date_formats))
+        )
+        for table in tables
+    }
