@@ -18,7 +18,7 @@ from tillhouse.llm.records import read_records, write_records
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.tokens import BYTES_AT_ONCE, Vocabulary, widen
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.scratch import materialize, new_folder
 
 # Large sources and languages are damped most; topics keep nearly the shares they have.
 MIXTURE_POWERS = {"topic": 0.9, "lang": 0.7, "source": 0.5}
@@ -76,7 +76,8 @@ def repeated_lines(spark: SparkSession, dataset: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, dataset: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     vocabulary = training_vocabulary(spark)
-    pieces = pack_documents(read_documents(spark, dataset), vocabulary, capacity=2048)
+    # Stored first, so that no task needs one Python worker to pack and another to sum.
+    pieces = materialize(pack_documents(read_documents(spark, dataset), vocabulary, capacity=2048))
     id_bytes = vocabulary.id_bytes
 
     def with_checksums(batch: pa.RecordBatch) -> Columns:
