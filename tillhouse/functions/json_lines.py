@@ -57,3 +57,9 @@ def whole_object(parsed: Column, read_again: Callable[[Column], Column] | None =
     is_sound = F.get(syntax, 1)[_NAME].isNotNull()
     second_look = read_again(doubtful) if read_again else _first_item(parsed)
     return F.when(doubtful.isNull(), _first_item(parsed)).when(is_sound, second_look)
+
+
+def read_object(line: Column, data_type: str, read_again: Callable[[Column], Column]) -> Column:
+    """Generator of one row: the line's `whole_object`, which Spark can neither copy nor repeat."""
+    parsed = F.array(parse_line(line, data_type))
+    return F.explode(F.transform(parsed, lambda once: whole_object(once, read_again)))

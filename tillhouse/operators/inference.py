@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_lines import parse_line, read_leniently, whole_object
-from tillhouse.operators.parsing import evaluated_once
+from tillhouse.functions.json_lines import read_leniently, read_object
 
 # By the first letters of the type that Spark finds in a JSON value.
 _KINDS = {
@@ -42,11 +41,10 @@ def field_kinds(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     of the smallest object with such a value. An object without any field shows as a null
     ``column_name``. Every line counts, and each task passes on one row per field and kind.
     """
-    parsed = parse_line(F.col("line_text"), "map<string, variant>")
+    fields = read_object(F.col("line_text"), "map<string, variant>", _shallow_values)
     kind = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
     return (
-        lines.select(*by, evaluated_once(parsed).alias("parsed"))
-        .select(*by, evaluated_once(whole_object(F.col("parsed"), _shallow_values)).alias("fields"))
+        lines.select(*by, fields.alias("fields"))
         .where(F.col("fields").isNotNull())
         .withColumn("n_fields", F.size("fields"))
         .select(*by, "n_fields", F.explode_outer("fields").alias("column_name", "value"))

@@ -1,13 +1,13 @@
 """Turning lines of JSON and records of CSV into columns, and sales back into lines."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import split_record, unquote
-from tillhouse.functions.json_lines import is_blank, parse_line, read_leniently, whole_object
+from tillhouse.functions.json_lines import is_blank, read_leniently, read_object
 from tillhouse.functions.logic import fails
 from tillhouse.functions.money import is_finite
 from tillhouse.model import RAW_SCHEMA, RAW_TYPES, Table
@@ -25,7 +25,8 @@ def evaluated_once(value: Column) -> Column:
 
 @cache
 def _sale() -> Column:
-    return whole_object(F.col("parsed"), lambda text: read_leniently(text, _RAW_STRUCT))
+    with_quoted_nan = partial(read_leniently, data_type=_RAW_STRUCT)
+    return read_object(F.col("line_text"), _RAW_STRUCT, with_quoted_nan)
 
 
 @cache
@@ -45,11 +46,9 @@ def parse_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A mistyped field is null, and a line that is no JSON object has 14 nulls. ``keep`` may name
     ``is_object``, which tells such a line from an object that has none of the fields.
     """
-    parsed = parse_line(F.col("line_text"), _RAW_STRUCT)
     return (
         lines.where(~is_blank(F.col("line_text")))
-        .withColumn("parsed", evaluated_once(parsed))
-        .withColumn("sale", evaluated_once(_sale()))
+        .withColumn("sale", _sale())
         .withColumn("is_object", F.col("sale").isNotNull())
         .select(*keep, *map(_raw_field, RAW_TYPES))
     )
