@@ -62,3 +62,11 @@ def test_checksums_and_sizes_of_the_queries(spark, tmp_path, encode):
     for doc_id, text in texts.items():
         data, shard = (text or "").encode(), rows[doc_id].shard
         assert rows[doc_id] == (doc_id, len(data) + 8, zlib.crc32(data), "rows", shard, 0, None)
+
+
+def test_a_very_long_document_goes_through_whole(spark, labels_folder):
+    lines = [f"{prose(n % 50, 5)} {n}".replace("\n", " ") for n in range(100_000)]
+    docs = corpus(spark, {1000: lines[0], 1001: "\n".join(lines)})
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = materialize(stage(spark, docs, labels_folder))
+    assert by_id(docs)[1001].text == "\n".join(lines[1:])
