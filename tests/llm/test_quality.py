@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, junk, labelled, numbered, prose
-from tillhouse.llm.corpus import read_documents, read_labels
+from tillhouse.functions.draws import Draws
+from tillhouse.llm.corpus import read_documents, read_labels, sample_labels, shortlist
 from tillhouse.llm.decision_list import Condition, first_matching_rule, learn_rules
 from tillhouse.llm.importance import (
     SMOOTHING,
@@ -51,6 +52,15 @@ def test_statistics_and_base_rules_without_labels(spark):
         assert rows[doc_id].kept is not wanted["base_failed"]
 
 
+@pytest.mark.parametrize("limit", [0, 1, 700, 20_000, 50_000])
+def test_the_label_sample_is_the_least_draws_of_a_short_list(spark, limit):
+    labels = spark.range(40_000).selectExpr("id AS doc_id", "id % 3 AS quality")
+    docs, draw = labels.where("doc_id % 2 = 0"), Draws(5, "doc_id").bits("label")
+    wanted = [doc_id for _, doc_id in sorted(docs.select(draw, "doc_id").collect())[:limit]]
+    assert [row.doc_id for row in sample_labels(labels, docs, limit, seed=5).collect()] == wanted
+    assert shortlist(docs, draw, limit).count() <= 2.2 * limit + 10
+
+
 def test_rules_recover_conjunctions_from_noisy_labels():
     draws = np.random.default_rng(0)
 

@@ -10,11 +10,15 @@ A corpus is a table with an integer ``doc_id`` and a ``text``. All operators agr
 - An empty corpus gives an empty result.
 """
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import Draws
 from tillhouse.operators.ranking import first_per_group
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import table_path
 
 
@@ -56,6 +60,18 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return rows.join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
+def shortlist(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """The ``limit`` rows with the least 64-bit ``draw``, and up to about as many of the next.
+
+    Spark's own limit sends that many rows from every task to a single one. Here the rows are only
+    counted by the magnitude of their draw, and those of the magnitudes that are needed stay.
+    """
+    magnitude = F.ceil(F.log2(F.shiftright(draw, 12) + 2**51 + 1))
+    counts = sorted(rows.groupBy(magnitude).count().collect())
+    last = bisect_left([*accumulate(n_rows for _, n_rows in counts)], limit)
+    return rows.where(magnitude <= counts[last][0]) if last < len(counts) else rows
+
+
 def sample_labels(labels: DataFrame, docs: DataFrame, limit: int, seed: int) -> DataFrame:
     """``doc_id`` and ``is_good`` of at most ``limit`` labelled documents, drawn by their ids.
 
@@ -65,8 +81,9 @@ def sample_labels(labels: DataFrame, docs: DataFrame, limit: int, seed: int) ->
     worst = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(
         (F.min("quality") > 0).alias("is_good")
     )
-    present = worst.dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    return present.orderBy(Draws(seed, "doc_id").bits("label"), "doc_id").limit(limit)
+    present = materialize(worst.dropna().join(docs.select("doc_id"), "doc_id", "left_semi"))
+    draw = Draws(seed, "doc_id").bits("label")
+    return shortlist(present, draw, limit).orderBy(draw, "doc_id").limit(limit)
 
 
 def uniform(seed: int, label: str, identity: str = "doc_id") -> Column:
