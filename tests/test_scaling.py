@@ -4,6 +4,7 @@ import re
 from itertools import accumulate
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -95,6 +96,24 @@ def test_running_totals_continue_across_ranges(spark, configure):
     assert totals == {"place": 1000, "so_far": found[-1].so_far}
 
 
+def test_a_listing_takes_no_call_per_name(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "odd [1] %20"
+    names = {f"day={n % 3}/{name}{n}" for n in range(100) for name in ("part-", "é ,%41\n")}
+    for name in names:
+        (folder / name).mkdir(parents=True)
+    storage, client = FileSystem(spark, str(folder)), spark.sparkContext._gateway._gateway_client
+    send, calls = client.send_command, []
+
+    def record(command, *arguments, **options):
+        calls.append(command)
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", record)
+    assert sorted(storage.glob(str(folder), "day=*/*")) == sorted(names)
+    assert 0 < sum(command.startswith(CALL_COMMAND_NAME) for command in calls) < 10
+    assert storage.glob(str(folder), "absent") == storage.glob(str(folder), "absent/*") == []
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     paths = scratch.materialize(spark.range(3)).inputFiles()
     shared = scratch.shared_folder(spark).removeprefix("file:")

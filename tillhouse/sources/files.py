@@ -69,10 +69,17 @@ class FileSystem:
         return self._path(self.qualified(path)).toUri().toString().rstrip("/")
 
     def glob(self, folder: str, pattern: str) -> list[str]:
-        """The matches of ``pattern`` below ``folder``, relative to it."""
-        found = self._fs.globStatus(self._path(join(literal(folder), pattern))) or []
-        skipped = len(self.absolute(folder)) + 1
-        return [status.getPath().toUri().getPath()[skipped:] for status in found]
+        """The matches of ``pattern`` below ``folder``, relative to it.
+
+        They come from the JVM as one text, which spares several calls for each of them.
+        """
+        found = self._fs.globStatus(self._path(join(literal(folder), pattern)))
+        if not found:
+            return []
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        sequences = getattr(self._spark._jvm, "scala.collection.immutable.ArraySeq")
+        text, depth = sequences.unsafeWrapArray(paths).mkString("/\0"), pattern.count("/") + 1
+        return ["/".join(path.split("/")[-depth:]) for path in text.split("/\0")]
 
     def hidden_below(self, folder: str) -> list[str]:
         """The data that `is_hidden`, at any depth and relative to ``folder``.
