@@ -112,6 +112,17 @@ def test_forecasts_hold_up_against_the_plain_mean(spark, request, tables, bound)
     assert errors.forecast_units <= bound * errors.baseline_units
 
 
+@pytest.mark.parametrize("half", [0, 1])
+@pytest.mark.parametrize("split_by", ["transaction_id", "customer_id", "product_id"])
+def test_forecasts_hold_up_on_half_of_the_sales(spark, large_dataset, split_by, half):
+    sales = read_table(spark, large_dataset, "fact_sales")
+    sales = sales.where(F.pmod(F.xxhash64(split_by), F.lit(2)) == half)
+    (cutoff,) = sales.select(F.date_sub(F.max("date"), 28)).first()
+    rows = forecast_units(sales, cutoff).toPandas()
+    errors = rows[["forecast_units", "baseline_units"]].sub(rows.actual_units, axis=0).pow(2).sum()
+    assert errors.forecast_units <= 0.85 * errors.baseline_units
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"),
     [(churn_scores, "churned"), (forecast_units, "actual_units"), (recommend, "")],
