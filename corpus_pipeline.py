@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents drawn for a mixture that is balanced by source, language and topic."""
-    return keep_documents(docs, balanced_mixture(docs).where("kept"))
+    return balanced_mixture(docs).kept_documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

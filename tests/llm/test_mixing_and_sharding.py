@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import by_id
-from tillhouse.llm.mixing import keyword_topic, mix_to_targets, word_count
+from tests.llm.corpora import by_id, with_odd_rows
+from tillhouse.llm.mixing import fit_mixture, keyword_topic, mix_to_targets, word_count
 from tillhouse.llm.sharding import assign_shards, write_shards
 
 
@@ -68,6 +68,21 @@ def test_scarce_levels_give_all_and_unnamed_ones_nothing(skewed):
     assert chances["books"] == chances[None] == 0
 
 
+def test_the_kept_documents_are_those_decided_on(skewed):
+    docs = with_odd_rows(skewed)
+    mixture = fit_mixture(docs, {"source": 0.5, "lang": 0.0}, 0.4, max_sweeps=2)
+    kept, texts = mixture.kept_documents(), dict(skewed.select("doc_id", "text").collect())
+    assert kept.dtypes == docs.dtypes
+    wanted = {doc_id: texts[doc_id] for doc_id in by_id(mixture.decisions().where("kept"))}
+    assert wanted and {doc_id: row.text for doc_id, row in by_id(kept).items()} == wanted
+
+
+def test_drawing_shuffles_no_document(skewed):
+    kept = fit_mixture(skewed, {"source": 0.5}, 0.4).kept_documents()
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_words_and_topics(spark):
     texts = [(None,), (" \n",), ("MIT License\tapplies",), ("write to a@b",), ("just words",)]
     rows = spark.createDataFrame(texts, "text string").select(word_count(), keyword_topic())

@@ -7,6 +7,7 @@ that each of its documents is drawn. Everything here is Spark SQL; no row reache
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,7 +112,40 @@ def _rake(cells: _Cells, n_dimensions: int, tolerance: float, max_sweeps: int) -
             return
 
 
-def mix_to_targets(
+@dataclass(frozen=True)
+class Mixture:
+    """A corpus with the calibrated ``probability`` of each ``cell``, and the draws that follow.
+
+    ``keys`` computes a document's ``doc_id`` and ``cell``; ``measured`` has these and ``n_tokens``.
+    """
+
+    docs: DataFrame
+    dimensions: Sequence[str]
+    keys: Sequence[Column]
+    measured: DataFrame
+    probabilities: DataFrame
+    seed: int
+
+    def _draw(self, rows: DataFrame) -> DataFrame:
+        is_kept = uniform(self.seed, "mix") < F.col("probability")
+        return rows.join(self.probabilities, "cell").withColumn("kept", is_kept)
+
+    def decisions(self) -> DataFrame:
+        """Every document's ``doc_id``, levels as text, ``n_tokens``, ``probability``, ``kept``."""
+        levels = (F.col("cell")[at].alias(name) for at, name in enumerate(self.dimensions))
+        drawn = self._draw(self.measured)
+        return drawn.select("doc_id", *levels, "n_tokens", "probability", "kept")
+
+    def kept_documents(self) -> DataFrame:
+        """The documents that `decisions` keeps, with all their columns.
+
+        Each is drawn where it lies, so no text is shuffled while the cells can be broadcast.
+        """
+        rows = self.docs.select(*self.keys, F.struct("*").alias("row"))
+        return self._draw(rows).where("kept").select("row.*")
+
+
+def fit_mixture(
     docs: DataFrame,
     targets: Mapping[str, Target],
     token_share: float,
@@ -121,14 +155,13 @@ def mix_to_targets(
     tolerance: float = 1e-3,
     max_sweeps: int = 40,
     max_cells_in_a_task: int = MAX_CELLS_IN_A_TASK,
-) -> DataFrame:
-    """Draw ``token_share`` of the corpus's tokens so that each dimension meets its target.
+) -> Mixture:
+    """Calibrate a draw of ``token_share`` of the tokens in which each dimension meets its target.
 
     ``targets`` is keyed by columns of the documents, or by the names of expressions in
     ``dimensions``. A target either gives each level's share, and then other levels get nothing, or
     is a power of the present shares: 1 keeps them and 0 makes them equal. ``n_tokens`` defaults to
-    `word_count`. Returns every document's ``doc_id``, its levels as text, ``n_tokens``, its
-    ``probability``, and whether it is ``kept``.
+    `word_count`.
 
     No document is drawn twice, so a level with too few tokens gives all it has and stays short.
     Where targets contradict each other, the last one prevails. Null is a level like any other. A
@@ -138,15 +171,11 @@ def mix_to_targets(
         raise ValueError("mixing needs a target, and a share of the tokens above 0 and up to 1")
     levels = [(dimensions or {}).get(name, F.col(name)).cast("string") for name in targets]
     n_tokens = F.greatest(word_count() if n_tokens is None else n_tokens, F.lit(0))
-    documents = materialize(
-        one_row_per_document(docs).select(
-            F.col("doc_id").cast("bigint").alias("doc_id"),
-            F.array(*levels).alias("cell"),
-            n_tokens.cast("bigint").alias("n_tokens"),
-        )
-    )
-
-    totals = documents.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens"))
+    docs = one_row_per_document(docs)
+    keys = [F.col("doc_id").cast("bigint").alias("doc_id"), F.array(*levels).alias("cell")]
+    measured = materialize(docs.select(*keys, n_tokens.cast("bigint").alias("n_tokens")))
+
+    totals = measured.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens"))
     cells = _Cells(totals.withColumn("weight", F.lit(float(token_share))), max_cells_in_a_task)
     cells.add_sum("in_corpus", F.col("n_tokens"))
     for dimension, target in enumerate(targets.values()):
@@ -154,10 +183,11 @@ def mix_to_targets(
     _rake(cells, len(targets), tolerance, max_sweeps)
 
     probability = F.round(F.least("weight", F.lit(1.0)), 9).alias("probability")
-    return documents.join(cells.rows.select("cell", probability), "cell").select(
-        "doc_id",
-        *(F.col("cell")[at].alias(name) for at, name in enumerate(targets)),
-        "n_tokens",
-        "probability",
-        (uniform(seed, "mix") < F.col("probability")).alias("kept"),
-    )
+    return Mixture(docs, [*targets], keys, measured, cells.rows.select("cell", probability), seed)
+
+
+def mix_to_targets(
+    docs: DataFrame, targets: Mapping[str, Target], token_share: float, **options
+) -> DataFrame:
+    """The `Mixture.decisions` of `fit_mixture`, which explains the arguments and odd rows."""
+    return fit_mixture(docs, targets, token_share, **options).decisions()

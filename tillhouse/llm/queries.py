@@ -10,7 +10,7 @@ from tillhouse.llm.batches import Columns, map_slices
 from tillhouse.llm.corpus import read_documents, read_labels, texts_of
 from tillhouse.llm.importance import resample_by_importance
 from tillhouse.llm.lines import dedup_lines
-from tillhouse.llm.mixing import keyword_topic, mix_to_targets
+from tillhouse.llm.mixing import Mixture, fit_mixture, keyword_topic
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.passages import remove_repeated_passages
 from tillhouse.llm.quality_rules import judge_by_rules
@@ -25,9 +25,9 @@ MIXTURE_POWERS = {"topic": 0.9, "lang": 0.7, "source": 0.5}
 MIXTURE_TOKEN_SHARE = 0.6
 
 
-def balanced_mixture(docs: DataFrame) -> DataFrame:
-    """`mix_to_targets` with the production recipe."""
-    return mix_to_targets(docs, MIXTURE_POWERS, MIXTURE_TOKEN_SHARE, {"topic": keyword_topic()})
+def balanced_mixture(docs: DataFrame) -> Mixture:
+    """`fit_mixture` with the production recipe."""
+    return fit_mixture(docs, MIXTURE_POWERS, MIXTURE_TOKEN_SHARE, {"topic": keyword_topic()})
 
 
 def training_vocabulary(spark: SparkSession) -> Vocabulary:
@@ -100,7 +100,7 @@ def rule_verdicts(spark: SparkSession, dataset: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, dataset: str) -> DataFrame:
     """Each document's chance of being in a balanced mixture, and whether it was drawn."""
-    return balanced_mixture(read_documents(spark, dataset))
+    return balanced_mixture(read_documents(spark, dataset)).decisions()
 
 
 def stratified_shards(spark: SparkSession, dataset: str) -> DataFrame:
