@@ -9,14 +9,16 @@ import pytest
 from tests.building import Crash, bag, crash_on_call, frame, line, sale, utc, write_lines
 from tillhouse.plans.erasure import erase_customers, inactive_customers
 from tillhouse.plans.ingest import backfill
-from tillhouse.plans.replay import replay_quarantine
+from tillhouse.plans.replay import recoverable_sales, replay_quarantine
 from tillhouse.quality.raw import quarantine
 from tillhouse.sources.partitioned import PartitionedFolder
 from tillhouse.sources.quarantine import Quarantine
-from tillhouse.sources.raw import read_numbered_lines
+from tillhouse.sources.raw import read_batches, read_numbered_lines
 from tillhouse.sources.silver import Silver
 from tillhouse.sources.warehouse import Warehouse
 
+FIRST, SECOND = "sales_20251001_080000.json", "sales_20251002_235959.json"
+
 
 def test_each_repairable_sale_reaches_silver_once(spark, tmp_path, monkeypatch):
     landing, rejects, silver = (str(tmp_path / name) for name in ("raw", "rejects", "silver"))
@@ -50,6 +52,64 @@ def test_each_repairable_sale_reaches_silver_once(spark, tmp_path, monkeypatch):
     assert bag(Quarantine(spark, rejects).read(), "line_text") == Counter(staying)
 
 
+def test_a_replay_opens_only_the_batches_that_have_a_sale_waiting(spark, tmp_path):
+    landing, rejects, silver = (str(tmp_path / name) for name in ("raw", "rejects", "silver"))
+    write_lines(tmp_path / "raw" / FIRST / "part-0", *[line(quantity_sold="4")] * 2, line())
+    write_lines(tmp_path / "raw" / SECOND / "part-0", line(unit_price="FREE"), line())
+    quarantine(read_numbered_lines(spark, landing), rejects)
+    for batch, n_recovered in [(SECOND, 1), (FIRST, 0)]:
+        # Deliberately corrupted for the test: reading this file would fail the replay.
+        (tmp_path / "raw" / batch / "part-1.gz").write_bytes(b"no gzip")
+        assert replay_quarantine(spark, landing, rejects, silver).count() == n_recovered
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["few waiting", "too many to broadcast"])
+def test_copies_of_landed_sales_are_told_whatever_they_hold(spark, tmp_path, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    landing, odd_batch = tmp_path / "raw [1] +%", f"_re,sent é +%20/{FIRST}"
+    kept = [line(total_amount=-0.0), line(total_amount="NaN"), line(city=None)]
+    write_lines(landing / odd_batch, *kept)
+    write_lines(landing / SECOND, line())
+    rows = [
+        (1, odd_batch, line(quantity_sold="3", total_amount=0.0)),
+        (2, odd_batch, line(quantity_sold="3", total_amount="NaN")),
+        (3, odd_batch, line(quantity_sold="3", city=None)),
+        (4, odd_batch, line(quantity_sold="3", city="North", store_name=None)),
+        (5, odd_batch, line(quantity_sold="3")),
+        (6, SECOND, line(quantity_sold="3")),
+    ]
+    sales = recoverable_sales(frame(spark, "raw_lines", rows), read_batches(spark, str(landing)))
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == (limit != "-1")
+    assert "SortMergeJoin" not in plan
+    assert bag(sales, "line_id") == {4: 1, 5: 1}
+
+
+def test_a_replay_takes_lines_with_null_or_repeated_ids(spark, tmp_path):
+    landing, silver = str(tmp_path / "raw"), str(tmp_path / "silver")
+    write_lines(tmp_path / "raw" / FIRST, line())
+    rows = [
+        (1, FIRST, line(quantity_sold="4")),
+        (1, FIRST, line(quantity_sold="4")),
+        (1, FIRST, line(quantity_sold="5")),
+        (2, FIRST, line(quantity_sold="5")),
+        (None, FIRST, line(quantity_sold="6")),
+        (3, FIRST, line(quantity_sold="6")),
+        (4, None, line(quantity_sold="3")),
+        (5, SECOND, line(quantity_sold="3")),
+        (6, FIRST, None),
+        (7, FIRST, ""),
+    ]
+    rejects = Quarantine(spark, str(tmp_path / "rejects"))
+    assert replay_quarantine(spark, landing, rejects.path, silver).isEmpty()
+    rejects.create(frame(spark, "raw_lines", rows).selectExpr("*", "'bad_quantity' AS reason"))
+
+    recovered = replay_quarantine(spark, landing, rejects.path, silver)
+    assert bag(recovered, "line_id", "quantity_sold") == Counter([(1, 4), (1, 5), (4, 3), (5, 3)])
+    assert replay_quarantine(spark, landing, rejects.path, silver).isEmpty()
+    assert bag(rejects.read(), "line_id") == Counter([2, None, 3, 6, 7])
+
+
 def test_inactive_customers_have_a_dated_sale_but_no_recent_one(spark):
     since = date(2025, 4, 1)
     silver = [sale(customer_id="gone"), sale(customer_id="back"), sale(customer_id="?", date=None)]

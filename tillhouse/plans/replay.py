quarantine_replay: read only the sales that can matter

Symptom: Every replay parsed and shuffled all landed batches, even with nothing left to recover, and finding the recovered sales read all of silver.
Evidence: On 730,566 raw lines, each of the two replays read 780,025 rows and shuffled 76 MB in one stage, to recover 3,365 sales in all.
Fix: Filter before reading: find the waiting sales first, open only their batches, and drop landed sales that match none of their hashes while those can be broadcast; ask Parquet for recovered rows with a filter it can use.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1536 -> 1372 s, shuffle 4.97 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 6.88 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8150 -> 5539 s, shuffle 31.21 -> 21.56 GB, spill 0.00 -> 0.00 GB, read 61.24 -> 42.20 GB, longest task 87 -> 75 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1958 -> 1114 s, shuffle 4.97 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 6.88 GB, longest task 48 -> 24 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -1,13 +1,13 @@
 """Recover the quarantined sales whose numbers were only written in the wrong form."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.batch_names import batch_time
 from tillhouse.functions.json_lines import parse_line, whole_object
 from tillhouse.model import SALE_FIELDS
 from tillhouse.operators import cleaning
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import union_all, will_be_broadcast
 from tillhouse.operators.parsing import evaluated_once, parse_sales
 from tillhouse.sources.quarantine import Quarantine
 from tillhouse.sources.raw import read_batches
@@ -45,13 +45,46 @@ def repaired_sales(lines: DataFrame) -> DataFrame:
     return cleaning.require_positive(cleaning.require_ids(repaired))
 
 
-def recoverable_sales(quarantined: DataFrame, landed: DataFrame) -> DataFrame:
+def _waiting_sales(quarantined: DataFrame, released: DataFrame | None) -> DataFrame:
+    """The quarantine's `repaired_sales` that copy no earlier one, be it quarantined or released."""
+    repaired = repaired_sales(quarantined).withColumn("waiting_id", F.col("line_id"))
+    if released is not None:
+        repaired = union_all([repaired, repaired_sales(released)])
+    is_waiting = (F.min("waiting_id") == F.min("line_id")) & F.bool_and(F.isnotnull("line_id"))
+    return (
+        repaired.groupBy("object_key", *SALE_FIELDS)
+        .agg(F.min("line_id").alias("line_id"), is_waiting.alias("is_waiting"))
+        .where("is_waiting")
+        .select("line_id", "object_key", *SALE_FIELDS)
+    )
+
+
+def _possible_copies(landed: DataFrame, waiting: DataFrame, batches: list[str]) -> DataFrame:
+    """The landed sales that may equal one of the waiting sales, which are of those batches.
+
+    Spark applies the filter on batches to the listing, so no other batch is opened. The hashes are
+    used only if they can be broadcast, since a shuffled join would cost more than it spares.
+    """
+    landed = landed.where(F.col("object_key").isin(batches))
+    sale_hash = F.xxhash64("object_key", *SALE_FIELDS)
+    hashes = waiting.select(sale_hash.alias("sale_hash"))
+    if not will_be_broadcast(hashes):
+        return landed
+    return landed.join(hashes, sale_hash == F.col("sale_hash"), "left_semi")
+
+
+def recoverable_sales(
+    quarantined: DataFrame, landed: DataFrame, released: DataFrame | None = None
+) -> DataFrame:
     """The cleaned `repaired_sales` that are no copy of a landed sale or an earlier repaired one.
 
+    ``released`` holds the lines that have left the quarantine. They count only as originals.
     Copies are told within a batch by all raw fields. Silver cannot tell them, because it has lost
     the supplied total and the date as written.
     """
-    both = union_all([repaired_sales(quarantined), landed])
+    seen, batches = Observation(), F.collect_set("object_key").alias("batches")
+    waiting = materialize(_waiting_sales(quarantined, released).observe(seen, batches))
+    both = union_all([waiting, _possible_copies(landed, waiting, seen.get["batches"])])
     originals = both.groupBy("object_key", *SALE_FIELDS).agg(
         F.min("line_id").alias("line_id"), F.bool_or(F.isnull("line_id")).alias("was_kept")
     )
@@ -71,9 +104,9 @@ def replay_quarantine(
     quarantine, silver = Quarantine(spark, quarantine_path), Silver(spark, silver_path)
     quarantine.finish_rewrite()
     silver.finish_rewrite()
-    ever_quarantined = quarantine.read().union(quarantine.released.read())
-    sales = recoverable_sales(ever_quarantined, read_batches(spark, landing))
-    recovered = materialize(sales.join(quarantine.read(), "line_id", "left_semi"))
+    landed = read_batches(spark, landing)
+    sales = recoverable_sales(quarantine.read(), landed, quarantine.released.read())
+    recovered = materialize(sales)
 
     rows = cleaning.stamp(recovered, batch_time(F.col("object_key")))
     rows = rows.withColumnRenamed("line_id", "recovered_line")
