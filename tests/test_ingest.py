@@ -6,16 +6,17 @@ from datetime import date
 
 import pytest
 
-from tests.building import INFINITY, NAN, bag, frame, line, utc, write_lines
+from tests.building import INFINITY, NAN, bag, frame, line, sale, utc, write_lines
 from tillhouse.model import INGESTION_DAY, SALE_FIELDS
 from tillhouse.operators.cleaning import conform
 from tillhouse.operators.inference import infer_fields
 from tillhouse.operators.parsing import parse_sales
-from tillhouse.plans import discover
+from tillhouse.plans import discover, ingest
 from tillhouse.plans.discover import discover_schema, update_schema
 from tillhouse.plans.ingest import Ingested, backfill, ingest_latest_batch
 from tillhouse.quality.raw import rejected_lines
 from tillhouse.sources import raw
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.silver import Silver
 
 BATCH = "sales_20251001_080000.json"
@@ -165,6 +166,32 @@ def test_backfill_replaces_only_the_days_of_the_batches(spark, landing, silver):
         assert bag(silver.read(), "ingested_at") == {utc("2025-10-01 08:00"): 2, AT: 1}
 
 
+def test_backfill_keeps_every_recovered_sale(spark, landing, silver):
+    write_lines(landing / BATCH, line(), "", "not json")
+    ids = [(BATCH, 0), (BATCH, 0), (None, 7), (BATCH, None), (None, None)]
+    stored = [sale(object_key=key, recovered_line=line_id, city=None) for key, line_id in ids]
+    silver.append(frame(spark, silver.schema.toDDL(), stored))
+    for _ in range(2):
+        backfill(spark, str(landing), silver.path)
+        found = bag(silver.read(), "object_key", "recovered_line", "city")
+        assert found == {(BATCH, 0, None): 2, (None, 7, None): 1, (BATCH, None, "Alder"): 1}
+
+
+def test_backfill_asks_parquet_for_the_recovered_sales_alone(spark, landing, silver, monkeypatch):
+    plans = []
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(ingest, "materialize", record)
+    write_lines(landing / BATCH, line())
+    for _ in range(2):
+        backfill(spark, str(landing), silver.path)
+    (plan,) = plans
+    assert "PushedFilters: [IsNotNull(recovered_line)]" in plan
+
+
 def test_values_that_do_not_fit_their_type_become_null(spark):
     rows = frame(spark, "n string, day string", [("3", "2025-03-14"), ("FREE", "soon")])
     typed = conform(rows, {"n": "int", "day": "date"})

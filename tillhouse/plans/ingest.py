@@ -98,5 +98,7 @@ def backfill(spark: SparkSession, landing: str, silver_path: str) -> None:
         silver.note_batch(object_key)
         days.add(partition_of(day))
     if days & set(silver.partitions()):
-        rows = rows.unionByName(materialize(silver.read(days).dropna(subset="recovered_line")))
+        # Unlike dropna, this filter reaches Parquet, which skips row groups without such a sale.
+        recovered = silver.read(days).where(F.col("recovered_line").isNotNull())
+        rows = rows.unionByName(materialize(recovered))
     silver.overwrite_partitions(rows)
