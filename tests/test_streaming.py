@@ -88,6 +88,37 @@ def test_a_new_batch_opens_no_stored_file(spark, inbox, tmp_path, target, checkp
     assert bag(Silver(spark, target).read(), "object_key") == {FIRST: 1, f"_re,sent [2]/{FIRST}": 1}
 
 
+def test_new_batches_are_noted_without_being_read_back(
+    spark, inbox, target, checkpoint, monkeypatch
+):
+    write_lines(inbox / FIRST, line(), line())
+    write_lines(inbox / SECOND, line(city=None))
+    crash_on_call(monkeypatch, PartitionedFolder, "read")
+    ingest.start_ingest(spark, str(inbox), target, checkpoint).awaitTermination()
+    assert all(map(Silver(spark, target).may_hold, [FIRST, SECOND]))
+
+
+def test_a_batch_is_noted_only_once_it_has_a_valid_sale(spark, inbox, target, checkpoint):
+    silver, again = Silver(spark, target), f"again/{FIRST}"
+
+    def noted() -> list[str]:
+        ingest.start_ingest(spark, str(inbox), target, checkpoint).awaitTermination()
+        return list(filter(silver.may_hold, [FIRST, SECOND, again]))
+
+    # The broken lines are made up for the test.
+    write_lines(inbox / FIRST / "part-0", "", "not json", line(transaction_id=None))
+    write_lines(inbox / SECOND / "part-0")
+    assert noted() == []
+    write_lines(inbox / FIRST / "part-1", line(), line())
+    write_lines(inbox / SECOND / "part-1", line(store_id=None))
+    assert noted() == [FIRST]
+    write_lines(inbox / FIRST / "part-2", line(), line(city=None))
+    write_lines(inbox / again, line())
+    assert noted() == [FIRST, again]
+    wanted = [(FIRST, "Alder"), (FIRST, None), (again, "Alder")]
+    assert bag(silver.read(), "object_key", "city") == Counter(wanted)
+
+
 def test_a_batch_whose_parts_arrive_apart_is_cleaned_as_a_whole(spark, inbox, target, checkpoint):
     parts = [[line(), line(city="Birch")], [line()], [line(total_amount=1), line(city="Birch")]]
     for number, lines in enumerate(parts):

@@ -5,7 +5,7 @@ from contextlib import suppress
 from datetime import UTC, datetime
 from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,15 +29,17 @@ def append_arrivals(arrived: DataFrame, landing: str, silver: Silver) -> None:
     are found, and only the rows that silver lacks are added. Silver's ledger tells those batches,
     so a new one opens no stored file. The keys are no more than a micro-batch has files.
     """
+    seen, batches = Observation(), F.collect_set("object_key").alias("batches")
     with silver.appending() as draft:
-        draft.overwrite(clean_batches(arrived))
-        days, new = draft.partitions(), draft.read()
-        keys = [key for (key,) in new.select("object_key").distinct().collect()]
+        draft.overwrite(clean_batches(arrived).observe(seen, batches))
+        days = draft.partitions()
+        # Spark drops the observation along with a shuffle that turns out to be empty.
+        keys = seen.get["batches"] if days else []
         if begun := list(compress(keys, concurrently(silver.spark, silver.may_hold, keys))):
             is_begun = F.col("object_key").isin(begun)
             stored = silver.read(days).where(is_begun & F.isnull("recovered_line"))
             lacking = clean_batches(read_sales(silver.spark, landing, begun), without=stored)
-            draft.rewrite(days, new.where(~is_begun).unionByName(lacking))
+            draft.rewrite(days, draft.read().where(~is_begun).unionByName(lacking))
         concurrently(silver.spark, silver.note_batch, keys)
 
 
