@@ -1,8 +1,10 @@
 """Column expressions, against plain Python."""
 
+from calendar import monthrange
 from collections import Counter
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 from random import Random
 
 import pytest
@@ -76,6 +78,24 @@ def test_only_exact_batch_names_have_a_time(spark):
     assert applied(spark, batch_names.batch_epoch, wanted) == list(wanted.values())
 
 
+def test_a_batch_name_needs_a_real_day_and_nothing_around_it(spark):
+    def is_real(year: int, month: int, day: int) -> bool:
+        return year > 0 and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+
+    days = [*product([0, 1582, 2024, 2025], range(14), range(33))]
+    days += [(year, 2, 29) for year in range(10_000)]
+    wanted = {"a/sales_{:04}{:02}{:02}_235959.json".format(*day): is_real(*day) for day in days}
+    name = "sales_20251001_080000.json"
+    wanted |= dict.fromkeys([None, "", f"\n{name}", f"{name} x", f"{name}/", name * 2], False)
+    assert applied(spark, batch_names.is_batch, wanted) == list(wanted.values())
+
+
+def test_a_filter_on_batch_names_computes_the_key_once(spark):
+    keys = spark.range(1).select(F.hex("id").alias("key"))
+    batches = keys.where(batch_names.is_batch(F.col("key"))).select(F.lit(1))
+    assert batches._jdf.queryExecution().executedPlan().toString().count("hex(") == 1
+
+
 def test_csv_records_are_split_strictly(spark):
     wanted = {
         'a,,"", b ,"x,""y""\n\\"': ["a", None, "", " b ", 'x,"y"\n\\'],

quarantine_replay: check a batch name in one step

Symptom: The filter on batch names worked out every line's key and its last segment four times, in each pass over raw lines.
Evidence: The plan repeats the key's expression for the pattern, year, month and day; on 730,566 raw lines the two passes that fill the quarantine took 17 and 31 CPU seconds.
Fix: is_batch checks the name and the calendar with one pattern, so the key is worked out once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1536 -> 1372 s, shuffle 4.97 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 6.88 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8150 -> 5539 s, shuffle 31.21 -> 21.56 GB, spill 0.00 -> 0.00 GB, read 61.24 -> 42.20 GB, longest task 87 -> 75 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1958 -> 1114 s, shuffle 4.97 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 6.88 GB, longest task 48 -> 24 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import as_utc
 
-_BATCH_NAME = r"\Asales_(?!0000)[0-9]{8}_(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\.json\z"
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"(?:[0-9][0-9]{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
+_DAY_OF_ANY_YEAR = "(?!0229|0230|0[2469]31|1131)(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])"
+_DATE = f"(?:(?!0000)[0-9]{{4}}{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}0229)"
+_BATCH_NAME = rf"\Asales_{_DATE}_(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\.json\z"
 _NAME_FORMAT = "'sales_'yyyyMMdd_HHmmss'.json'"
 
 
@@ -23,9 +27,9 @@ def batch_name(moment: datetime) -> str:
 def is_batch(key: Column) -> Column:
     """Whether the key's last segment is a batch name with a real date and time."""
     name = F.substring_index(key, "/", -1)
-    # This runs on every raw line, and a cast checks a date much faster than a formatter does.
-    day = F.concat_ws("-", name.substr(7, 4), name.substr(11, 2), name.substr(13, 2))
-    return name.rlike(_BATCH_NAME) & day.try_cast("date").isNotNull()
+    # This runs on every raw line, and a filter computes the key anew for each mention of it.
+    # So one pattern checks the calendar too.
+    return F.coalesce(name.rlike(_BATCH_NAME), F.lit(False))
 
 
 def batch_time(key: Column) -> Column:
